@@ -1,0 +1,64 @@
+"""Graph searches as repeated joins. Both halve path lengths at each step, so long chains need few steps."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetgauge.sources.scratch import materialize
+
+
+def find_roots(parents: DataFrame) -> DataFrame:
+    """`node`, `root` and `depth` for a table of two columns: each node, and its parent or null.
+
+    Every parent must be a node. A path that runs into a loop has a null root and depth.
+    """
+    paths = materialize(
+        parents.toDF("node", "parent").selectExpr(
+            "node",
+            "coalesce(parent, node) AS reached",
+            "bigint(parent IS NOT NULL) AS depth",
+            "parent IS NULL AS at_root",
+        )
+    )
+    # Each step doubles the paths. Once a step finishes none of them, the rest all end in loops.
+    previous = None
+    while (unfinished := paths.where("NOT at_root").count()) not in (0, previous):
+        onward = paths.toDF("reached", "further", "more", "at_root")
+        extended = (
+            paths.where("NOT at_root")
+            .drop("at_root")
+            .join(onward, "reached")
+            .selectExpr("node", "further AS reached", "depth + more AS depth", "at_root")
+        )
+        paths, previous = materialize(paths.where("at_root").unionByName(extended)), unfinished
+    return paths.selectExpr("node", "IF(at_root, reached, NULL) AS root", "int(IF(at_root, depth, NULL)) AS depth")
+
+
+def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
+    return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_leaf)")
+    degrees = ends.groupBy("node").agg(F.expr("some(is_leaf) AND count(*) > 1 AS tangled"))
+    return degrees.where("tangled").isEmpty()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each `node` that `links` connect to a smaller one, with the smallest of those as its `component`.
+
+    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014). The number of edges never grows, and no node's neighbours are ever gathered.
+    """
+    ordered = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    edges = materialize(ordered.distinct())
+    while not _only_stars(edges):
+        large = (
+            edges.join(_lowest_neighbours(edges, "low"), "low", "left")
+            .selectExpr("high", "coalesce(lowest, low) AS low")
+        )
+        small = (
+            large.join(_lowest_neighbours(large, "high"), "high")
+            .selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
+        )
+        edges = materialize(small.distinct())
+    return edges.toDF("node", "component")

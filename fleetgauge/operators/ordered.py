@@ -1,0 +1,256 @@
+"""Window functions that hold up when one group has a large share of all rows.
+
+A plain window sorts each group in one task. Here a sample shows which groups are too large for that, and
+gives cut points that divide them into blocks of consecutive rows. The window runs within each block. What
+a row needs from other blocks comes from one summary row per block. The cut points only spread the work:
+results are exact wherever they fall. Without large groups, all that remains is the plain window.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from fleetgauge.sources.scratch import materialize
+
+MIN_ROWS_SETTING = "spark.fleetgauge.block.minRows"
+MAX_CUTS_SETTING = "spark.fleetgauge.block.maxCuts"
+BLOCK = "_block"
+
+_DEFAULT_MIN_ROWS = 250_000
+_CUTS_PER_PARTITION = 8
+_SAMPLES_PER_BLOCK = 32
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
+
+@dataclass(frozen=True)
+class Scan:
+    """A window function in four parts, so that it can be put together from blocks."""
+
+    value: Column
+    within: Callable[[str, WindowSpec], Column]
+    summary: Callable[[str, Column], Column]
+    across: Callable[[str, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def _nearest(value: Column | str, offset_function: str, pick: Callable[[Column, Column], Column]) -> Scan:
+    def neighbour(name: str, window: WindowSpec) -> Column:
+        return F.expr(f"{offset_function}(`{name}`) IGNORE NULLS").over(window)
+
+    def summary(name: str, place: Column) -> Column:
+        return pick(F.col(name), F.when(F.isnotnull(name), place))
+
+    return Scan(F.col(value) if isinstance(value, str) else value, neighbour, summary, neighbour, F.coalesce)
+
+
+def before(value: Column | str) -> Scan:
+    """The nearest non-null `value` among the group's earlier rows."""
+    return _nearest(value, "lag", F.max_by)
+
+
+def after(value: Column | str) -> Scan:
+    """The nearest non-null `value` among the group's later rows."""
+    return _nearest(value, "lead", F.min_by)
+
+
+def row_number() -> Scan:
+    """The row's place in its group, from 1."""
+    return Scan(
+        value=F.lit(1),
+        within=lambda _, window: F.row_number().over(window).cast("bigint"),
+        summary=lambda name, _: F.count(name),
+        across=lambda name, window: F.sum(name).over(window) - F.col(name),
+        combine=lambda own, earlier: own + F.coalesce(earlier, F.lit(0)),
+    )
+
+
+def group_size() -> Scan:
+    """The number of rows in the group."""
+    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
+    return Scan(
+        value=F.lit(1),
+        within=lambda name, window: F.count(name).over(window.rowsBetween(*everything)),
+        summary=lambda name, _: F.count(name),
+        across=lambda name, window: F.sum(name).over(window.rowsBetween(*everything)),
+        combine=lambda own, whole: F.coalesce(whole, own),
+    )
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """How large groups are divided: whether a row's group `is_cut`, and the row's block `number`."""
+
+    is_cut: Column
+    number: Column
+    rows_each: int
+
+
+def _count_at_most(ascending: Column, length: int, value: Column) -> Column:
+    """How many elements of a sorted array are at most `value`, by binary search."""
+    steps = F.lit([2**bit for bit in reversed(range(length.bit_length()))])
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda at, step: F.when(F.try_element_at(ascending, at + step) <= value, at + step).otherwise(at),
+    )
+
+
+def _plan_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample_on: str) -> Blocks | None:
+    conf = rows.sparkSession.conf
+    min_rows = int(conf.get(MIN_ROWS_SETTING, None) or _DEFAULT_MIN_ROWS)
+    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    max_cuts = int(conf.get(MAX_CUTS_SETTING, None) or _CUTS_PER_PARTITION * partitions)
+    stride = min(_SAMPLES_PER_BLOCK, min_rows)
+    group = F.xxhash64(*keys)
+
+    def sample(rows_each: int) -> DataFrame:
+        # Unlike `DataFrame.sample`, a filter on a hash is pushed down to the scan.
+        bound = 2**64 * stride // rows_each - 2**63 - 1
+        return rows.where(F.xxhash64(sample_on) <= bound).select(group.alias("_group"), *order)
+
+    sizes = sample(min_rows).groupBy("_group").count()
+    largest, sampled = sizes.agg(F.max("count"), F.sum("count")).first()
+    rows_each = max(min_rows, (sampled or 0) * min_rows // stride // max_cuts)
+    if (largest or 0) * min_rows <= rows_each * stride:
+        return None
+
+    candidates = sample(rows_each)
+    cuts = (
+        candidates.withColumn("_rank", F.row_number().over(Window.partitionBy("_group").orderBy(*order)))
+        .where(f"_rank > 1 AND pmod(_rank - 1, {stride}) = 0")
+        .select(F.struct("_group", *order).alias("cut"))
+        .limit(2 * max_cuts)
+    )
+    listed = F.to_json(F.sort_array(F.collect_list("cut")), _EXACT_TIMES)
+    groups, text, count = cuts.agg(F.collect_set("cut._group"), listed, F.count("*")).first()
+    if not count:
+        return None
+    ascending = F.from_json(F.lit(text), ArrayType(candidates.schema), _EXACT_TIMES)
+    number = _count_at_most(ascending, count, F.struct(group.alias("_group"), *order))
+    is_cut = group.isin(groups)
+    return Blocks(is_cut, F.when(is_cut, number).otherwise(0), rows_each)
+
+
+class Ordered:
+    """Groups of rows with equal `keys`, each sorted by the non-null columns `order`, without ties.
+
+    Creating this runs a small job on a sample of `like`: the rows themselves, or any cheaper table with
+    about the same groups. The sample is drawn by a column with many values, by default the last of `order`.
+    At most twice `spark.fleetgauge.block.maxCuts` cut points are kept, which bounds all that is collected
+    or broadcast here.
+    """
+
+    def __init__(
+        self, like: DataFrame, keys: Sequence[str], order: Sequence[str], sample_on: str | None = None
+    ):
+        self.keys, self.order = list(keys), list(order)
+        self.blocks = _plan_blocks(like, self.keys, self.order, sample_on or self.order[-1])
+
+    def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
+        """Add one column for each of `scans`."""
+        unit = self.keys if self.blocks is None else [*self.keys, BLOCK]
+        if self.blocks is not None and BLOCK not in rows.columns:
+            return self.scan(rows.withColumn(BLOCK, self.blocks.number), **scans).drop(BLOCK)
+
+        values = {name: scan.value for name, scan in scans.items()}
+        window = Window.partitionBy(*unit).orderBy(*self.order)
+        # Left alone, Spark would reuse a partitioning by only some of the keys, which may be skewed.
+        scanned = (
+            rows.repartition(*unit)
+            .withColumns(values)
+            .withColumns({name: scan.within(name, window) for name, scan in scans.items()})
+        )
+        if self.blocks is None:
+            return scanned
+
+        carried = self._carry(rows.where(self.blocks.is_cut).withColumns(values), scans)
+        joined = scanned.join(F.broadcast(carried), F.struct(*unit) == F.col("_unit"), "left")
+        return joined.withColumns(
+            {name: scan.combine(F.col(name), F.col("_carry")[name]) for name, scan in scans.items()}
+        ).drop("_unit", "_carry")
+
+    def _carry(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        """One row per block of a cut group, holding what its other blocks contribute."""
+        place = F.struct(*self.order)
+        summaries = rows.groupBy(*self.keys, BLOCK).agg(
+            *(scan.summary(name, place).alias(name) for name, scan in scans.items())
+        )
+        window = Window.partitionBy(*self.keys).orderBy(BLOCK)
+        carry = F.struct(*(scan.across(name, window).alias(name) for name, scan in scans.items()))
+        unit = F.struct(*self.keys, BLOCK)
+        return materialize(summaries.select(unit.alias("_unit"), carry.alias("_carry")))
+
+    def runs(
+        self,
+        rows: DataFrame,
+        columns: Sequence[str],
+        continues: Callable[[Column, Column], Column],
+        **scans: Scan,
+    ) -> DataFrame:
+        """Divide each group into maximal runs in which each row `continues` the one before it.
+
+        `continues` gets the earlier and the later row as structs of `columns`. Besides `scans`, every row
+        gains `run_row` (from 1), `run_length` and three such structs: `run_first`, `run_last` and
+        `run_next`, the row after the run, which is null for a group's last run.
+        """
+        if self.blocks is not None:
+            rows = rows.withColumn(BLOCK, self.blocks.number)
+        own = F.struct(*columns)
+        linked = self.scan(rows, _previous=before(own), _next=after(own), _place=row_number(), **scans)
+        opens = F.isnull("_previous") | ~continues(F.col("_previous"), own)
+        closes = F.isnull("_next") | ~continues(own, F.col("_next"))
+        head = F.when(opens, F.struct("_place", own.alias("row")))
+        tail = F.when(closes, F.struct("_place", own.alias("row"), "_next"))
+        return (
+            self.scan(linked, _head=before(head), _tail=after(tail))
+            .withColumns({"_head": F.coalesce(head, "_head"), "_tail": F.coalesce(tail, "_tail")})
+            .selectExpr(
+                "*",
+                "_place - _head._place + 1 AS run_row",
+                "_tail._place - _head._place + 1 AS run_length",
+                "_head.row AS run_first",
+                "_tail.row AS run_last",
+                "_tail._next AS run_next",
+            )
+            .drop(BLOCK, "_previous", "_next", "_place", "_head", "_tail")
+        )
+
+    def trailing(self, rows: DataFrame, depth: int, **aggregates: Column) -> DataFrame:
+        """Add `aggregates` over the up to `depth` rows just before each row."""
+
+        def over(window: WindowSpec) -> dict[str, Column]:
+            frame = window.orderBy(*self.order).rowsBetween(-depth, -1)
+            return {name: aggregate.over(frame) for name, aggregate in aggregates.items()}
+
+        if self.blocks is None:
+            return rows.repartition(*self.keys).withColumns(over(Window.partitionBy(*self.keys)))
+
+        # The last `depth` rows of each chunk also visit the next one, as its history.
+        size = max(self.blocks.rows_each, depth)
+        home = f"(_place - 1) DIV {size}"
+        return (
+            self.scan(rows, _place=row_number())
+            .withColumn("_chunk", F.expr(f"explode(sequence({home}, (_place - 1 + {depth}) DIV {size}))"))
+            .withColumns(over(Window.partitionBy(*self.keys, "_chunk")))
+            .where(f"_chunk = {home}")
+            .drop("_place", "_chunk")
+        )
+
+
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, unique: str) -> DataFrame:
+    """`keys`, `n_rows`, `median` and `maximum` of `value` per group. `unique` tells a group's rows apart.
+
+    Spark's own `median` gathers all values of a group in one task's memory; this ranks them instead.
+    """
+    rows = rows.select(*keys, value, unique)
+    ranked = Ordered(rows, keys, [value, unique]).scan(rows, place=row_number(), n_rows=group_size())
+    in_middle = F.expr("2 * place - n_rows BETWEEN 0 AND 2")
+    middle = F.when(in_middle, F.col(value))
+    return (
+        ranked.where(in_middle | F.expr("place = n_rows"))
+        .groupBy(*keys, "n_rows")
+        .agg((F.min(middle) / 2 + F.max(middle) / 2).alias("median"), F.max(value).alias("maximum"))
+    )

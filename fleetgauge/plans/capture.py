@@ -1,0 +1,116 @@
+"""Queries on captured datagrams, from decoding to the health of the polling."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fleetgauge.fleet import Fleet
+from fleetgauge.jobs import captures, conversion
+from fleetgauge.operators import audits, availability, inventory, packets, polls
+from fleetgauge.sources.scratch import scratch_folder
+
+_ENVELOPE = ("packet_id", "ts", "target", "flow", "request_id")
+
+
+def capture_to_otlp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job on a two-way capture: one stored OTLP document for each successful planned poll."""
+    return conversion.convert_capture(Fleet(spark, data_dir), scratch_folder(spark, "capture"))
+
+
+def replies_to_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captured replies as a stored table of gauge points, without regard to the requests."""
+    return conversion.convert_replies(Fleet(spark, data_dir), scratch_folder(spark, "replies"))
+
+
+def capture_redact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored copy of the capture without its credentials, for sharing and keeping."""
+    return captures.redact_capture(Fleet(spark, data_dir), scratch_folder(spark, "redacted"))
+
+
+def response_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The malformed replies, stored with the first check that each fails."""
+    return captures.quarantine_responses(Fleet(spark, data_dir), scratch_folder(spark, "malformed"))
+
+
+def response_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The header and first varbind of every reply."""
+    return packets.decode_responses(Fleet(spark, data_dir).table("packets")).select(
+        *_ENVELOPE, "error_status", "error_index", "oid", "value_tag", "int_value", "raw_value", "reason"
+    )
+
+
+def request_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who was asked for which OID under which request id."""
+    return packets.decode_requests(Fleet(spark, data_dir).table("packets")).select(*_ENVELOPE, "oid", "reason")
+
+
+def attempt_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request with the reply that its poller took for it, and the outcome."""
+    fleet = Fleet(spark, data_dir)
+    attempts = polls.match_attempts(fleet.messages, fleet.devices)
+    return attempts.select(*_ENVELOPE, "oid", "outcome", "reply_packet_id", "latency_us")
+
+
+def retry_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request and its retries as one poll."""
+    return Fleet(spark, data_dir).polls.select(*polls.POLL_COLUMNS)
+
+
+def stray_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The late, surplus and unsolicited replies."""
+    fleet = Fleet(spark, data_dir)
+    return polls.stray_replies(fleet.messages, fleet.devices)
+
+
+def device_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each device's polls succeeded, failed or were retried, per hour."""
+    fleet = Fleet(spark, data_dir)
+    return availability.hourly_availability(fleet.polls, fleet.devices)
+
+
+def device_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of three or more unanswered polls, with the time of recovery."""
+    fleet = Fleet(spark, data_dir)
+    return availability.outages(fleet.polls, fleet.devices)
+
+
+def retry_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each further attempt wins for a device, to choose its number of retries."""
+    fleet = Fleet(spark, data_dir)
+    return availability.retry_yield(fleet.polls, fleet.devices)
+
+
+def timeout_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's attempts judged under five timeouts, one of them recommended."""
+    fleet = Fleet(spark, data_dir)
+    return availability.tune_timeouts(polls.next_replies(fleet.messages), fleet.devices)
+
+
+def reply_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median and tail reply latency of each target."""
+    fleet = Fleet(spark, data_dir)
+    return availability.latency_quantiles(polls.match_attempts(fleet.messages, fleet.devices))
+
+
+def cycle_period_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each device's real polling period stretches beyond its interval."""
+    fleet = Fleet(spark, data_dir)
+    return availability.cycle_drift(fleet.polls, fleet.plan)
+
+
+def reply_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted replies with another OID or community, an error status or further varbinds."""
+    fleet = Fleet(spark, data_dir)
+    messages = packets.decode_messages(fleet.table("packets"), with_secrets=True)
+    return audits.reply_mismatches(messages, fleet.devices)
+
+
+def community_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which devices have the default community, and which are asked with one that is not theirs."""
+    fleet = Fleet(spark, data_dir)
+    requests = packets.decode_requests(fleet.table("packets"), with_secrets=True)
+    return audits.community_usage(requests, inventory.devices(fleet.table("targets"), with_community=True))
+
+
+def poller_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every address that sends requests, flagged if it behaves like a scanner or a rogue poller."""
+    fleet = Fleet(spark, data_dir)
+    return audits.poller_profiles(packets.decode_requests(fleet.table("packets")), fleet.plan)

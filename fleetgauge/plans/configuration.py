@@ -1,0 +1,53 @@
+"""Queries on the inventory, the OID lists and the mapping files."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fleetgauge.fleet import Fleet
+from fleetgauge.jobs.configuration import build_plan
+from fleetgauge.operators import coverage, inventory, oid_lists, planning
+from fleetgauge.sources.scratch import scratch_folder
+
+
+def poll_plan_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validated and stored plan: what each device is polled for, how often, and for which collector."""
+    return build_plan(Fleet(spark, data_dir), scratch_folder(spark, "plan"))
+
+
+def target_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every inventory row with its defaults filled in, and the reason if it is not in force."""
+    return inventory.resolve_targets(Fleet(spark, data_dir).table("targets"))
+
+
+def endpoint_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collector of every inventory row, as scheme, host, port and path."""
+    return inventory.route_endpoints(Fleet(spark, data_dir).table("targets"))
+
+
+def oid_list_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered lines of the OID lists, without blank lines and comments."""
+    return oid_lists.scan_lines(Fleet(spark, data_dir).table("oid_files"))
+
+
+def oid_list_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every OID list line with its position in the polling cycle, or the reason it has none."""
+    return Fleet(spark, data_dir).oids.select("list_id", "line_no", "oid", "n_arcs", "position", "reason")
+
+
+def mapping_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of the mapping files in written order, and one row for each bad file."""
+    return Fleet(spark, data_dir).mapping_entries
+
+
+def mapping_first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mapping entry in force for each file and OID, and the number of later ones that it hides."""
+    return Fleet(spark, data_dir).mapping
+
+
+def metric_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of OIDs that shared metric names tie together, which a renaming must treat as one."""
+    return coverage.alias_groups(Fleet(spark, data_dir).mapping)
+
+
+def collector_load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load that the configuration puts on each collector."""
+    return planning.collector_load(Fleet(spark, data_dir).plan)

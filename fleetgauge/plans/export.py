@@ -1,0 +1,77 @@
+"""Queries on the way out: documents, their delivery, and what the collectors logged."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fleetgauge.fleet import Fleet
+from fleetgauge.jobs import archive, export
+from fleetgauge.operators import collector_logs, delivery, documents, failures, packets
+from fleetgauge.plans.configuration import target_resolve
+from fleetgauge.plans.samples import sample_quarantine
+from fleetgauge.sources.scratch import scratch_folder
+from fleetgauge.sources.transports import RehearsalTransport
+
+
+def otlp_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every gauge point as an OTLP JSON document of its own."""
+    encoded = documents.encode_points(Fleet(spark, data_dir).gauges)
+    return encoded.select("sample_id", "target", "name", "unit", "as_double", "time_unix_nano", "body")
+
+
+def otlp_encode_batched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's gauge points in stored documents of 500, so that a backlog needs few posts."""
+    return export.export_backlog(Fleet(spark, data_dir), scratch_folder(spark, "backlog"))
+
+
+def otlp_deliver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipts of a dry run of the export, which opens no connection."""
+    output = scratch_folder(spark, "delivery")
+    receipts = export.deliver_samples(Fleet(spark, data_dir), output, RehearsalTransport())
+    return receipts.select("sample_id", "target", "host", "port", "path", "status_line", "status", "ok")
+
+
+def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.classify_receipts(Fleet(spark, data_dir).table("receipts"))
+
+
+def delivery_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The HTTP status of every past post, and whether it succeeded."""
+    return _classified(spark, data_dir).drop("first_nano")
+
+
+def collector_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each collector's successes and kinds of failure, per hour."""
+    return delivery.collector_health(_classified(spark, data_dir))
+
+
+def delivery_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts checked against the collectors' logs, to find lost and doubled exports."""
+    logged = collector_logs.logged_points(Fleet(spark, data_dir).table("collector_log"))
+    return delivery.reconcile(_classified(spark, data_dir), logged)
+
+
+def collector_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents in the collectors' logs, loaded back into a stored table of points."""
+    return archive.ingest_logs(Fleet(spark, data_dir), scratch_folder(spark, "logged"))
+
+
+def collector_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per logged request, showing cut bodies and missing answers."""
+    return collector_logs.request_records(Fleet(spark, data_dir).table("collector_log"))
+
+
+def gauge_rename_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of logged points, after those with a fallback name have been given their mapped one."""
+    return archive.backfill_names(Fleet(spark, data_dir), scratch_folder(spark, "archive"))
+
+
+def failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that went wrong, from refused settings to failed exports, counted in one report."""
+    fleet = Fleet(spark, data_dir)
+    failed_posts = _classified(spark, data_dir).where("NOT ok")
+    return failures.summarise_failures(
+        config=target_resolve(spark, data_dir),
+        sample=sample_quarantine(spark, data_dir),
+        reply=packets.malformed_responses(fleet.table("packets")),
+        poll=fleet.polls.selectExpr("nullif(outcome, 'ok') AS reason", "target", "oid", "ts"),
+        export=failed_posts.selectExpr("concat('status_', status) AS reason", "target", "ts"),
+    )

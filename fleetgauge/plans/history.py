@@ -1,0 +1,76 @@
+"""Queries on the history of readings."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fleetgauge.fleet import Fleet
+from fleetgauge.functions import oids
+from fleetgauge.jobs import history
+from fleetgauge.operators import anomalies, correlation, series, statistics
+from fleetgauge.operators.deadband import Deadband
+from fleetgauge.sources.scratch import scratch_folder
+
+
+def reading_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history after each day's load of new, late and corrected samples has been merged in."""
+    return history.load_readings(Fleet(spark, data_dir), scratch_folder(spark, "history"))
+
+
+def gauge_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored hourly and daily summaries of every series."""
+    return history.store_rollups(Fleet(spark, data_dir), scratch_folder(spark, "rollups"))
+
+
+def series_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All series on one grid of quarter hours."""
+    return series.resample(Fleet(spark, data_dir).readings)
+
+
+def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holes that failed polls leave in each series."""
+    fleet = Fleet(spark, data_dir)
+    return series.gaps(fleet.readings, fleet.devices)
+
+
+def deadband_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings worth exporting: those that moved by over 5%, and a heartbeat every six hours."""
+    return Deadband().thin(Fleet(spark, data_dir).readings)
+
+
+def memory_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Used over total memory, from two OIDs that are never polled at quite the same time."""
+    return series.nearest_ratio(Fleet(spark, data_dir).readings, oids.MEMORY_USED, oids.MEMORY_TOTAL)
+
+
+def top_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten targets with the highest daily peak of each OID."""
+    return statistics.top_devices(Fleet(spark, data_dir).readings)
+
+
+def gauge_quantile_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each OID's daily distribution across the fleet, as a basis for alert thresholds."""
+    return statistics.daily_quantiles(Fleet(spark, data_dir).readings)
+
+
+def capacity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The straight trend of every varying series, projected a week ahead."""
+    return statistics.linear_trends(Fleet(spark, data_dir).readings)
+
+
+def stuck_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frozen sensors: long runs of one value in series that otherwise vary."""
+    return anomalies.stuck_runs(Fleet(spark, data_dir).readings)
+
+
+def rolling_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that jump far from the twenty before them."""
+    return anomalies.rolling_spikes(Fleet(spark, data_dir).readings)
+
+
+def peer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Targets whose daily level of an OID lies far from that of their peers."""
+    return anomalies.peer_outliers(Fleet(spark, data_dir).readings)
+
+
+def metric_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of OIDs that move together on a device, of which one may not need polling."""
+    return correlation.correlated_series(Fleet(spark, data_dir).readings)

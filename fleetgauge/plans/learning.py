@@ -1,0 +1,33 @@
+"""Queries that fit models to the readings."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fleetgauge.fleet import Fleet
+from fleetgauge.jobs.training import train_fault_model
+from fleetgauge.models import behaviour, forecast, level_shifts, profiles
+from fleetgauge.sources.scratch import scratch_folder
+
+
+def gauge_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's processor load in the last six hours, as forecast from the hours before."""
+    return forecast.backtest(Fleet(spark, data_dir).readings)
+
+
+def fault_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last twelve hours of verdicts, scored by a model that was trained on the earlier ones and saved."""
+    return train_fault_model(Fleet(spark, data_dir), scratch_folder(spark, "faults"))
+
+
+def device_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The devices in four operating profiles."""
+    return profiles.cluster_devices(profiles.device_traits(Fleet(spark, data_dir).readings))
+
+
+def gauge_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every device hour, scored by how unusual its values are together."""
+    return behaviour.score_device_hours(Fleet(spark, data_dir).readings)
+
+
+def series_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series, split into segments at the times where its level changes for good."""
+    return level_shifts.level_segments(Fleet(spark, data_dir).readings)

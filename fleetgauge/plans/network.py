@@ -1,0 +1,35 @@
+"""Queries on restarts, traffic and the shape of the network."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fleetgauge.fleet import Fleet
+from fleetgauge.operators import availability, counters, restarts, topology
+
+
+def reboot_detect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fall in a target's uptime, as a restart or a wrap of the tick count."""
+    return counters.uptime_falls(Fleet(spark, data_dir).table("samples"))
+
+
+def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counters that the gauge export drops, as rates per second."""
+    samples = Fleet(spark, data_dir).table("samples")
+    return counters.counter_rates(samples, counters.uptime_falls(samples))
+
+
+def shared_restart_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of targets that repeatedly restart together."""
+    return restarts.restart_groups(reboot_detect(spark, data_dir))
+
+
+def uplink_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's upstream neighbour, and its root and depth in the network."""
+    fleet = Fleet(spark, data_dir)
+    return topology.uplink_tree(topology.uplinks(fleet.table("samples"), fleet.devices))
+
+
+def outage_root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outage traced to the topmost device that was down with it, so that one failure is one incident."""
+    fleet = Fleet(spark, data_dir)
+    uplinks = topology.uplinks(fleet.table("samples"), fleet.devices)
+    return topology.root_causes(availability.outages(fleet.polls, fleet.devices), uplinks)

@@ -1,0 +1,78 @@
+"""Queries that turn decoded samples into gauges, and reports on that conversion."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fleetgauge.fleet import Fleet
+from fleetgauge.jobs.conversion import convert_samples
+from fleetgauge.jobs.history import store_cardinality
+from fleetgauge.operators import coverage, gauges, planning, volume
+from fleetgauge.sources.scratch import scratch_folder
+
+
+def samples_to_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fleet's samples as a stored table of named gauge points."""
+    return convert_samples(Fleet(spark, data_dir), scratch_folder(spark, "gauges"))
+
+
+def gauge_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and the epoch nanoseconds of every sample of a convertible type, planned or not."""
+    samples = gauges.keep_gauge_types(gauges.distinct_samples(Fleet(spark, data_dir).table("samples")))
+    return gauges.add_value(gauges.add_timestamp(samples)).select(
+        "sample_id", "target", "oid", "value_tag", "ts", "time_unix_nano", "value"
+    )
+
+
+def metric_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metric name and unit of every series that a device reports."""
+    fleet = Fleet(spark, data_dir)
+    return gauges.series_identities(fleet.table("samples"), fleet.devices, fleet.mapping)
+
+
+def sample_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sample that yields no gauge, with the reason."""
+    fleet = Fleet(spark, data_dir)
+    screened = gauges.screen(fleet.table("samples"), planning.device_profiles(fleet.devices, fleet.oids))
+    refused = screened.where("reason IS NOT NULL")
+    return gauges.distinct_samples(refused, "target", "oid", "value_tag", "ts", "reason")
+
+
+def plan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which planned series report, which are missing, and which series nobody planned."""
+    fleet = Fleet(spark, data_dir)
+    return coverage.plan_coverage(fleet.table("samples"), fleet.plan)
+
+
+def _exported_volumes(fleet: Fleet) -> DataFrame:
+    volumes = coverage.series_volumes(gauges.keep_gauge_types(fleet.table("samples")))
+    return gauges.keep_planned(volumes, fleet.profiles)
+
+
+def mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The OIDs that go out under a fallback name, by cause and volume: the mapping entries worth adding."""
+    fleet = Fleet(spark, data_dir)
+    return coverage.mapping_coverage(_exported_volumes(fleet), fleet.table("mapping_files"))
+
+
+def metric_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported names that mix OIDs or units, which a collector would merge into one misleading metric."""
+    return coverage.name_conflicts(gauges.add_identity(_exported_volumes(Fleet(spark, data_dir))))
+
+
+def conversion_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the export drops, zeroes or rounds without a word, per OID and wire type."""
+    return coverage.conversion_loss(Fleet(spark, data_dir).table("samples"))
+
+
+def oid_subtree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sample volume under every node of the OID tree."""
+    return volume.subtree_rollup(Fleet(spark, data_dir).table("samples"))
+
+
+def heavy_talkers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The targets and OIDs that make up at least half a percent of the ingest load."""
+    return volume.heavy_talkers(Fleet(spark, data_dir).table("samples"))
+
+
+def series_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated number of distinct series that each endpoint receives per hour and per day."""
+    return store_cardinality(Fleet(spark, data_dir), scratch_folder(spark, "cardinality"))

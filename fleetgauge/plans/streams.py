@@ -1,0 +1,51 @@
+"""The streaming jobs, replayed over the stored tables. Each query returns its job's final table."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fleetgauge.fleet import Fleet
+from fleetgauge.sources.scratch import scratch_folder
+from fleetgauge.streaming.gauges import GaugeStream, LatestGauges
+from fleetgauge.streaming.incidents import SilentDevices, ThresholdAlerts
+from fleetgauge.streaming.job import StreamJob
+from fleetgauge.streaming.polls import PollStream
+from fleetgauge.streaming.replay import replay
+from fleetgauge.streaming.windows import DeliveryErrors, GaugeWindows
+
+
+def _replayed(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    return replay(job(Fleet(spark, data_dir), scratch_folder(spark, "stream")), scratch_folder(spark, "replay"))
+
+
+def gauge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving reply datagrams as gauge points and OTLP documents."""
+    return _replayed(GaugeStream, spark, data_dir).drop("ts")
+
+
+def retry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving requests and replies as finished polls."""
+    return _replayed(PollStream, spark, data_dir)
+
+
+def stream_latest_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current value of every series."""
+    return _replayed(LatestGauges, spark, data_dir)
+
+
+def stream_gauge_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each OID across the fleet in windows of five minutes."""
+    return _replayed(GaugeWindows, spark, data_dir)
+
+
+def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overheating alerts, raised at 65 degrees and cleared at 60."""
+    return _replayed(ThresholdAlerts, spark, data_dir)
+
+
+def stream_silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times when a device stopped reporting, and when it came back."""
+    return _replayed(SilentDevices, spark, data_dir)
+
+
+def stream_delivery_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sliding windows in which an endpoint failed more than a fifth of its posts."""
+    return _replayed(DeliveryErrors, spark, data_dir)

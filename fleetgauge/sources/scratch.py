@@ -1,0 +1,39 @@
+"""Working storage that outlives executors: the shared folder named by `spark.checkpoint.dir`."""
+
+import atexit
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _own_folder(context.master))
+    return context.getCheckpointDir()
+
+
+def _own_folder(master: str) -> str:
+    if not re.fullmatch(r"local(\[.*\])?", master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    folder = tempfile.TemporaryDirectory(prefix="fleetgauge-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new location in the shared folder."""
+    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared folder and return them without their lineage.
+
+    As Parquet they keep column pruning and filter pushdown, and later joins are planned on their real size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
