@@ -30,18 +30,27 @@ def stuck_runs(readings: DataFrame, min_run: int = 10, min_distinct: int = 10) -
 
 def rolling_spikes(readings: DataFrame, history: int = 20, limit: float = 4.0) -> DataFrame:
     """Readings more than `limit` standard deviations from the mean of the `history` readings before them."""
+    earlier = [f"back_{steps}" for steps in range(1, history + 1)]
+    # Measured from one of their own, large values keep the small differences that their spread is made of.
+    offsets = [f"({name} - back_1)" for name in earlier]
     return (
         in_time_order(readings)
-        .trailing(
-            readings,
-            history,
-            known=F.count("value"),
-            recent_mean=F.avg("value"),
-            recent_sd=F.stddev_samp("value"),
+        .lags(readings, "value", earlier)
+        .where(f"{earlier[-1]} IS NOT NULL")
+        .selectExpr(
+            "*",
+            f"{' + '.join(offsets)} AS total",
+            f"{' + '.join(f'{offset} * {offset}' for offset in offsets)} AS squares",
+        )
+        .selectExpr(
+            *SERIES,
+            "ts",
+            "value",
+            f"back_1 + total / {history} AS recent_mean",
+            f"sqrt((squares - total * total / {history}) / {history - 1}) AS recent_sd",
+            f"try_divide(value - back_1 - total / {history}, recent_sd) AS score",
         )
-        .withColumn("score", F.expr("try_divide(value - recent_mean, recent_sd)"))
-        .where(f"known = {history} AND abs(score) > {limit} AND NOT isnan(score)")
-        .select(*SERIES, "ts", "value", "recent_mean", "recent_sd", "score")
+        .where(f"nanvl(abs(score), 0) > {limit}")
     )
 
 

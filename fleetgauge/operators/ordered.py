@@ -218,12 +218,13 @@ class Ordered:
             .drop(BLOCK, "_previous", "_next", "_place", "_head", "_tail")
         )
 
-    def trailing(self, rows: DataFrame, depth: int, **aggregates: Column) -> DataFrame:
-        """Add `aggregates` over the up to `depth` rows just before each row."""
+    def lags(self, rows: DataFrame, value: str, names: Sequence[str]) -> DataFrame:
+        """Add one column for each of `names`: the `value` of the row before, of the one before that, and so on."""
+        depth = len(names)
 
         def over(window: WindowSpec) -> dict[str, Column]:
-            frame = window.orderBy(*self.order).rowsBetween(-depth, -1)
-            return {name: aggregate.over(frame) for name, aggregate in aggregates.items()}
+            in_order = window.orderBy(*self.order)
+            return {name: F.lag(value, back).over(in_order) for back, name in enumerate(names, 1)}
 
         if self.blocks is None:
             return rows.repartition(*self.keys).withColumns(over(Window.partitionBy(*self.keys)))

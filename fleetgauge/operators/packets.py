@@ -27,11 +27,12 @@ def decode_messages(packets: DataFrame, with_secrets: bool = False) -> DataFrame
     `with_secrets` adds the `community` and the `payload` that holds it; neither may be stored.
     """
     expected_pdu = f"IF(direction = 'request', {REQUEST_PDU}, {RESPONSE_PDU})"
-    foreign = f"""
+    wrong_kind = f"""
         CASE WHEN wire.version != {VERSION} THEN 'version_mismatch'
              WHEN wire.pdu_tag != {expected_pdu} THEN 'unexpected_pdu' END
     """
-    header = {name: f"wire.{name}" for name in ("request_id", "error_status", "error_index")}
+    header = ("request_id", "error_status", "error_index")
+    has_header = "wrong_kind IS NULL AND wire.error_index IS NOT NULL"
     varbind = {
         "oid": "wire.oid",
         "value_tag": "wire.value_tag",
@@ -42,15 +43,15 @@ def decode_messages(packets: DataFrame, with_secrets: bool = False) -> DataFrame
     secrets = ["substring(payload, wire.community_at, wire.community_size) AS community", "payload"]
     return (
         _located(packets.where("direction IN ('request', 'response')"))
-        .withColumn("foreign", F.expr(foreign))
-        .withColumn("reason", F.coalesce("foreign", "wire.fault"))
+        .withColumn("wrong_kind", F.expr(wrong_kind))
+        .withColumn("reason", F.coalesce("wrong_kind", "wire.fault"))
         .selectExpr(
             "packet_id",
             "ts",
             "target",
             "flow",
             "direction",
-            *(f"IF(`foreign` IS NULL, {field}, NULL) AS {name}" for name, field in header.items()),
+            *(f"IF({has_header}, wire.{name}, NULL) AS {name}" for name in header),
             *(f"IF(reason IS NULL, {field}, NULL) AS {name}" for name, field in varbind.items()),
             "reason",
             "length(payload) AS payload_len",

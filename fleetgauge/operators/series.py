@@ -74,14 +74,14 @@ def resample(readings: DataFrame, step: int = 15 * MINUTE, max_age: int = HOUR)
 
 def gaps(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Consecutive readings more than two of their device's intervals apart, and the polls missed between."""
-    interval = f"interval_s * {SECOND}L"
+    interval = f"(interval_s * {SECOND}L)"
     return (
         in_time_order(readings)
         .scan(readings, gap_start=before("ts"))
         .withColumn("distance", micros_between("gap_start", "ts"))
         .join(devices.select("target", "interval_s"), "target")
         .where(f"distance > 2 * {interval}")
-        .selectExpr(*SERIES, "gap_start", "ts AS gap_end", f"distance DIV ({interval}) - 1 AS missed_polls")
+        .selectExpr(*SERIES, "gap_start", "ts AS gap_end", f"distance DIV {interval} - 1 AS missed_polls")
     )
 
 

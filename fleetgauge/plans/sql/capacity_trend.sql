@@ -1,0 +1,9 @@
+WITH timed AS (
+    SELECT *, (epoch_us(ts) - epoch_us(max(ts) OVER (PARTITION BY target, oid))) / 86400e6 AS days
+    FROM reading_store_upsert
+)
+SELECT target, oid, count(*) AS n_readings, max(ts) AS last_ts, regr_slope(value, days) AS slope_per_day,
+       regr_intercept(value, days) + 7 * slope_per_day AS projected
+FROM timed
+GROUP BY target, oid
+HAVING n_readings >= 10 AND count(DISTINCT value) >= 2 AND last_ts >= min(ts) + INTERVAL 6 HOUR

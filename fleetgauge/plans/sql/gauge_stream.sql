@@ -1,0 +1 @@
+SELECT * EXCLUDE (ts) FROM replies_to_gauges

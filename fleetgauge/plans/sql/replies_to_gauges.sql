@@ -1,0 +1 @@
+SELECT * FROM reply_gauges SEMI JOIN planned_series USING (target, oid)

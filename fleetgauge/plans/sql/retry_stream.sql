@@ -1,0 +1 @@
+SELECT * FROM retry_resolve
