@@ -63,13 +63,16 @@ class Fleet:
 
     @cached_property
     def profiles(self) -> DataFrame:
-        """One row per device, with its planned series and their labels."""
-        return planning.device_profiles(self.devices, self.oids, self.mapping)
+        """One row per device, with its planned series and their labels.
+
+        It is stored on first use, so joins see its true size and a stream parses the configuration once.
+        """
+        return materialize(planning.device_profiles(self.devices, self.oids, self.mapping))
 
     @cached_property
-    def frozen_profiles(self) -> DataFrame:
-        """`profiles` as of first use, so that a stream does not parse the configuration for every batch."""
-        return materialize(self.profiles)
+    def unnamed_profiles(self) -> DataFrame:
+        """`profiles` for work that needs no labels, and so no mapping files."""
+        return materialize(planning.device_profiles(self.devices, self.oids))
 
     @cached_property
     def gauges(self) -> DataFrame:
@@ -90,3 +93,9 @@ class Fleet:
     def polls(self) -> DataFrame:
         """One row per request and its retries."""
         return polls.resolve_polls(self.messages, self.devices)
+
+    @cached_property
+    def screened_polls(self) -> DataFrame:
+        """One row per poll, with the value it won or the `reason` why it yields no gauge."""
+        answered = polls.resolve_polls(self.messages, self.devices, ["oid", *gauges.VALUE_COLUMNS])
+        return gauges.screen_polls(answered, self.profiles, self.mapping)

@@ -34,3 +34,8 @@ def utc_date(ts: Column | str) -> Column:
 def epoch_nanos(ts: Column | str) -> Column:
     """`ts` in epoch nanoseconds; null outside the years 1677 to 2262, which a BIGINT cannot hold."""
     return F.try_multiply(F.unix_micros(ts), F.lit(1000))
+
+
+def from_epoch_nanos(nanos: str) -> Column:
+    """The column `nanos` as a timestamp, cut to whole microseconds."""
+    return F.expr(f"timestamp_micros(`{nanos}` DIV 1000)")

@@ -5,51 +5,38 @@ element of an array whose second element is made from the text's own digest: onl
 place was the text exactly one value.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
-def allow_repeated_members(spark: SparkSession) -> None:
-    """Have variants keep the last of an object's repeated members instead of refusing the whole text."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
-def _seal(text: Column | str) -> Column:
-    return F.xxhash64(text).cast("string")
-
-
-def _sealed(text: Column | str) -> Column:
-    return F.concat(F.lit("["), text, F.lit(',{"'), _seal(text), F.lit('":{}}]'))
+from fleetgauge.functions.evaluation import once
 
+_STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once however often `body` uses it."""
-    return F.transform(F.array(value), body)[0]
 
+def _sealed(text: str) -> Column:
+    return F.expr(f"""concat('[', {text}, ',{{"seal":{{"digest":', xxhash64({text}), '}}}}]')""")
 
-def parse_as(text: Column | str, schema: str) -> Column:
-    """`text` read as `schema`, members of another shape being null; null unless it is one JSON value."""
 
-    def unseal(pair: Column) -> Column:
-        second = F.try_variant_get(pair, "$[1]", "map<string, variant>")
-        return F.when(F.map_contains_key(second, _seal(text)), F.try_variant_get(pair, "$[0]", schema))
+def _unsealed(rows: DataFrame, pair: Column, text: str, name: str) -> DataFrame:
+    # Otherwise a variant refuses an object with a repeated member, which the standard allows.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    intact = f"try_cast(get({name}, 1)['seal']['digest'] AS bigint) = xxhash64({text})"
+    return rows.withColumn(name, once(pair)).withColumn(name, F.expr(f"IF({intact}, get({name}, 0), NULL)"))
 
-    return _bind(F.try_parse_json(_sealed(text)), unseal)
 
+def with_object(rows: DataFrame, text: str, name: str, fields: str) -> DataFrame:
+    """Add the column `text` as the struct `name`; null unless it is exactly one JSON object.
 
-def parse_objects(text: Column | str) -> Column:
-    """An object of objects as nested maps of variants, with order and repeated keys kept; else null."""
+    A member, at any depth, that does not have the shape given in `fields` is null.
+    """
+    schema = f"array<struct<{fields}, seal: struct<digest: bigint>>>"
+    return _unsealed(rows, F.try_variant_get(F.try_parse_json(_sealed(text)), "$", schema), text, name)
 
-    def unseal(pair: Column) -> Column:
-        members = F.get(pair, 0)
-        all_objects = F.forall(F.map_values(members), lambda member: member.isNotNull())
-        return F.when(F.map_contains_key(F.get(pair, 1), _seal(text)) & all_objects, members)
 
-    return _bind(F.from_json(_sealed(text), "array<map<string, map<string, variant>>>", _STANDARD), unseal)
+def with_nested_maps(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Like `with_object` for an object of objects, as maps of variants that keep order and repeated keys."""
+    schema = "array<map<string, map<string, variant>>>"
+    return _unsealed(rows, F.from_json(_sealed(text), schema, _STANDARD), text, name)
 
 
 def is_text(value: Column) -> Column:

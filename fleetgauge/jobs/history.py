@@ -32,7 +32,7 @@ def load_readings(fleet: Fleet, output: str) -> DataFrame:
     merged = store.loads()
     for day, content in sorted(loads):
         if merged.get(str(day)) != content:
-            store.merge(series.readings(_received_on(samples, day)), series.supersede, {str(day): content})
+            store.merge(series.sample_values(_received_on(samples, day)), series.supersede, {str(day): content})
     return store.read() if store.exists() else series.readings(samples)
 
 

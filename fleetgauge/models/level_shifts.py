@@ -5,6 +5,8 @@ left is added, again and again, while it is significant. Steps that are soon und
 help the fit but do not split the series; neither does anything that the trend or the wave explains.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,8 +17,11 @@ from fleetgauge.functions.clock import DAY, HOUR, MINUTE, floor_time
 from fleetgauge.operators.series import SERIES
 
 _MIN_SLOTS = 5
-_MIN_T_STATISTIC = 6
-_MIN_SIZE_IN_SD = 4
+# In standard errors: what a step needs to enter the fit, and what a shift needs to be reported.
+_T_TO_FIT = 4
+_T_TO_REPORT = 7
+# In standard deviations of the readings, so that a dense series does not report trifles.
+_MIN_SHIFT = 4
 
 
 def _smooth_terms(at: np.ndarray) -> np.ndarray:
@@ -33,7 +38,7 @@ def _significant_steps(smooth: np.ndarray, values: np.ndarray, noise: float) ->
     steps = []
     while basis.shape[1] < len(values) / 2:
         gains = residual.cumsum() ** 2 / np.where(unexplained > 1e-6, unexplained, np.inf)
-        if gains.max() <= (_MIN_T_STATISTIC * noise) ** 2:
+        if gains.max() <= (_T_TO_FIT * noise) ** 2:
             break
         steps.append(int(gains.argmax()) + 1)
         direction = (np.arange(len(values)) < steps[-1]) - basis @ basis[: steps[-1]].sum(axis=0)
@@ -60,21 +65,24 @@ def lasting_shifts(at: np.ndarray, values: np.ndarray, min_duration: int) -> lis
     steps = _significant_steps(smooth, despiked, noise)
     if not steps:
         return []
-    design = np.column_stack([smooth, np.arange(len(raw))[:, None] >= steps])
-    fit = np.linalg.lstsq(design, despiked)[0]
-    levels = np.append(0, fit[smooth.shape[1] :].cumsum())
-    spread = max(noise, (despiked - design @ fit).std())
-
-    plateaus = [
-        (start, level)
-        for start, end, level in zip([0, *steps], [*steps, len(raw)], levels, strict=True)
+    edges = [0, *steps, len(raw)]
+    segments = np.repeat(np.eye(len(steps) + 1), np.diff(edges), axis=0)
+    design = np.column_stack([segments, smooth[:, 1:]])
+    weights = np.linalg.pinv(design)
+    spread = max(noise, (despiked - design @ (weights @ despiked)).std())
+
+    lasting = [
+        number
+        for number, (start, end) in enumerate(pairwise(edges))
         if end - start >= _MIN_SLOTS and at[end - 1] - at[start] >= min_duration
     ]
-    return [
-        (start, (level - earlier) * scale)
-        for (_, earlier), (start, level) in zip(plateaus, plateaus[1:], strict=False)
-        if abs(level - earlier) >= _MIN_SIZE_IN_SD * spread
-    ]
+    shifts = []
+    for earlier, later in pairwise(lasting):
+        contrast = weights[later] - weights[earlier]
+        size = contrast @ despiked
+        if abs(size) >= spread * max(_MIN_SHIFT, _T_TO_REPORT * np.linalg.norm(contrast)):
+            shifts.append((edges[later], size * scale))
+    return shifts
 
 
 def level_segments(readings: DataFrame, min_duration: int = 6 * HOUR, slot: int = 15 * MINUTE) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import utc_date
+from fleetgauge.operators.lookup import lookup
 from fleetgauge.operators.ordered import exact_medians
 from fleetgauge.operators.series import SERIES, in_time_order
 from fleetgauge.sources.scratch import materialize
@@ -14,9 +15,8 @@ def stuck_runs(readings: DataFrame, min_run: int = 10, min_distinct: int = 10) -
     varying = readings.select(*SERIES, "value").distinct().groupBy(*SERIES).count()
     return (
         in_time_order(readings)
-        .runs(readings, ["ts", "value"], lambda earlier, later: earlier["value"] == later["value"])
-        .where(f"run_row = 1 AND run_length >= {min_run}")
-        .join(varying.where(F.col("count") >= min_distinct), list(SERIES))
+        .long_runs(readings, ["ts", "value"], lambda a, b: a["value"] == b["value"], min_run)
+        .transform(lookup, varying.where(F.col("count") >= min_distinct), SERIES)
         .selectExpr(
             *SERIES,
             "ts AS start_ts",
@@ -61,9 +61,9 @@ def peer_outliers(readings: DataFrame, min_peers: int = 5, limit: float = 5.0) -
     levels = materialize(daily.selectExpr(*peers, "target", "median AS level"))
     centres = exact_medians(levels, peers, "level", "target").where(F.col("n_rows") >= min_peers)
     distances = materialize(
-        levels.join(centres, peers).selectExpr(
+        lookup(levels, centres, peers).selectExpr(
             *levels.columns, "n_rows AS peers", "median AS peer_median", "abs(level - median) AS distance"
         )
     )
     spreads = exact_medians(distances, peers, "distance", "target").selectExpr(*peers, "median AS peer_mad")
-    return distances.join(spreads, peers).where(f"peer_mad > 0 AND distance > {limit} * peer_mad").drop("distance")
+    return lookup(distances, spreads, peers).where(f"peer_mad > 0 AND distance > {limit} * peer_mad").drop("distance")

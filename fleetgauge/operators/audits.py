@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.inventory import DEFAULTS
+from fleetgauge.operators.lookup import lookup
 from fleetgauge.operators.polls import match_attempts
 
 
@@ -32,18 +33,20 @@ def community_usage(requests: DataFrame, devices: DataFrame) -> DataFrame:
     Both inputs must carry their `community`.
     """
     default = f"binary('{DEFAULTS['community']}')"
-    used = requests.where("reason IS NULL").groupBy("target", F.col("community").alias("used")).count()
-    return (
-        devices.selectExpr("target", "binary(community) AS configured")
-        .join(used, "target", "left")
-        .groupBy("target", F.expr(f"configured = {default} AS configured_default"))
+    configured = devices.selectExpr("target", "binary(community) AS configured")
+    used = requests.where("reason IS NULL").groupBy("target", "community").count()
+    usage = (
+        lookup(used, configured, "target")
+        .groupBy("target")
         .agg(
-            F.expr("sum(coalesce(count, 0)) AS requests"),
-            F.expr(f"sum(IF(used = {default}, count, 0)) AS default_requests"),
-            F.expr("sum(IF(used != configured, count, 0)) AS foreign_requests"),
-            F.expr("count(used) AS communities"),
+            F.expr("sum(count) AS requests"),
+            F.expr(f"sum(IF(community = {default}, count, 0)) AS default_requests"),
+            F.expr("sum(IF(community != configured, count, 0)) AS foreign_requests"),
+            F.expr("count(*) AS communities"),
         )
     )
+    every_device = configured.selectExpr("target", f"configured = {default} AS configured_default")
+    return every_device.join(usage, "target", "left").fillna(0)
 
 
 def poller_profiles(requests: DataFrame, plan: DataFrame) -> DataFrame:
@@ -56,7 +59,7 @@ def poller_profiles(requests: DataFrame, plan: DataFrame) -> DataFrame:
     )
     planned = plan.selectExpr("target", "oid", "true AS planned").distinct()
     return (
-        asked.join(planned, ["target", "oid"], "left")
+        lookup(asked, planned, ["target", "oid"], "left")
         .groupBy("address")
         .agg(
             F.expr("sum(sent) AS requests"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import HOUR, MILLISECOND, SECOND, floor_time, micros_between
+from fleetgauge.operators.lookup import lookup
 from fleetgauge.operators.ordered import Ordered, before, exact_medians
 from fleetgauge.operators.polls import outcome_within
 from fleetgauge.sources.scratch import materialize
@@ -14,7 +15,7 @@ CANDIDATE_TIMEOUTS_MS = (250, 500, 1000, 2000, 5000)
 
 
 def _of_devices(rows: DataFrame, devices: DataFrame) -> DataFrame:
-    return rows.join(devices.select("target"), "target")
+    return lookup(rows, devices.select("target"), "target")
 
 
 def hourly_availability(polls: DataFrame, devices: DataFrame) -> DataFrame:
@@ -34,10 +35,10 @@ def outages(polls: DataFrame, devices: DataFrame, min_polls: int = 3) -> DataFra
     history = materialize(
         _of_devices(polls, devices).selectExpr("target", "ts", "poll_id", "outcome = 'exhausted' AS silent")
     )
-    runs = Ordered(history, ["target"], ["ts", "poll_id"]).runs(
-        history, ["ts", "silent"], lambda earlier, later: earlier["silent"] == later["silent"]
+    runs = Ordered(history, ["target"], ["ts", "poll_id"]).long_runs(
+        history, ["ts", "silent"], lambda earlier, later: earlier["silent"] & later["silent"], min_polls
     )
-    return runs.where(f"silent AND run_row = 1 AND run_length >= {min_polls}").selectExpr(
+    return runs.where("silent").selectExpr(
         "poll_id AS outage_id",
         "target",
         "ts AS start_ts",
@@ -111,7 +112,7 @@ def cycle_drift(polls: DataFrame, plan: DataFrame) -> DataFrame:
     A poller sleeps only after a whole cycle, so the period exceeds the interval by the factor `stretch`.
     """
     openers = plan.where("position = 1").select("target", "oid", "interval_s")
-    starts = materialize(polls.join(openers, ["target", "oid"]).select("target", "interval_s", "ts", "poll_id"))
+    starts = materialize(lookup(polls, openers, ["target", "oid"]).select("target", "interval_s", "ts", "poll_id"))
     periods = (
         Ordered(starts, ["target", "interval_s"], ["ts", "poll_id"])
         .scan(starts, previous_ts=before("ts"))

@@ -4,28 +4,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import strict_json
-from fleetgauge.functions.evaluation import once
 from fleetgauge.functions.otlp import HOST_ATTRIBUTE
 from fleetgauge.functions.text import captured
-from fleetgauge.operators.gauges import FALLBACK_PREFIX
-from fleetgauge.operators.mappings import attach_mapping
+from fleetgauge.operators.gauges import FALLBACK_PREFIX, label
 from fleetgauge.operators.ordered import Ordered, after
 
 POINT_COLUMNS = ("log_id", "line_no", "point_no", "target", "name", "unit", "value", "time_unix_nano")
 
 # Leaves stay variants, so that a number is not mistaken for text or the other way about.
 _DOCUMENT = """
-    struct<resourceMetrics: array<struct<
+    resourceMetrics: array<struct<
         resource: struct<attributes: array<struct<key: string, value: struct<stringValue: variant>>>>,
         scopeMetrics: array<struct<metrics: array<struct<
             name: variant,
             unit: variant,
             gauge: struct<dataPoints: array<struct<asDouble: variant, timeUnixNano: variant>>>
         >>>>
-    >>>
+    >>
 """
 _POINTS = f"""
-    flatten(transform(resources, r ->
+    flatten(transform(document.resourceMetrics, r ->
         flatten(transform(coalesce(r.scopeMetrics, array()), s ->
             flatten(transform(coalesce(s.metrics, array()), m ->
                 transform(coalesce(m.gauge.dataPoints, array()), p -> struct(
@@ -55,26 +53,24 @@ def _bigint(value: Column) -> Column:
     return F.when(whole, value.try_cast("bigint"))
 
 
-def scan_documents(log: DataFrame) -> DataFrame:
-    """The gauge points in a log (`kind` 'points') and the lines that only look like documents ('quarantine').
+def scan_documents(lines: DataFrame) -> DataFrame:
+    """The gauge points in the column `line` (`kind` 'points'), and broken documents ('quarantine').
 
     A document is a line of standard JSON with an array `resourceMetrics`. Within it a member of the wrong
-    type counts as absent, so one odd field does not cost the other points.
+    type counts as absent, so one odd field does not cost the other points. Other columns are kept.
     """
-    strict_json.allow_repeated_members(log.sparkSession)
+    others = lines.drop("line").columns
     return (
-        log.where(F.col("line").rlike(r"\A[ \t\r\n]*\{"))
-        .withColumn("resources", once(strict_json.parse_as("line", _DOCUMENT)["resourceMetrics"]))
+        lines.where(F.col("line").rlike(r"\A[ \t\r\n]*\{"))
+        .transform(strict_json.with_object, "line", "document", _DOCUMENT)
         .selectExpr(
-            "log_id",
-            "line_no",
-            "IF(resources IS NULL AND startswith(line, '{'), line, NULL) AS line",
+            *others,
+            "IF(document.resourceMetrics IS NULL AND startswith(line, '{'), line, NULL) AS line",
             f"posexplode_outer({_POINTS}) AS (index, point)",
         )
         .where("index IS NOT NULL OR line IS NOT NULL")
         .select(
-            "log_id",
-            "line_no",
+            *others,
             F.expr("index + 1 AS point_no"),
             strict_json.text_of(F.col("point.host.stringValue")).alias("target"),
             strict_json.text_of(F.col("point.name")).alias("name"),
@@ -137,9 +133,8 @@ def rename_fallbacks(archive: DataFrame, devices: DataFrame, mapping: DataFrame)
     The former name moves to `old_name`, and a point that has one is never renamed again.
     """
     candidate = f"old_name IS NULL AND target IS NOT NULL AND startswith(name, '{FALLBACK_PREFIX}')"
-    owned = archive.where(candidate).join(devices.select("target", "mapping_id"), "target", "left")
-    mapped = attach_mapping(owned.withColumn("oid", F.substr("name", F.lit(len(FALLBACK_PREFIX) + 1))), mapping)
-    renamed = mapped.withColumns(
+    unnamed = archive.where(candidate).withColumn("oid", F.substr("name", F.lit(len(FALLBACK_PREFIX) + 1)))
+    renamed = label(unnamed, devices, mapping, "left").withColumns(
         {
             "name": F.expr("IF(map_name != '', map_name, name)"),
             "unit": F.expr("IF(map_name != '' AND map_unit != '', map_unit, unit)"),

@@ -8,7 +8,9 @@ from fleetgauge.functions.otlp import round_significant
 from fleetgauge.functions.values import has_gauge_type, is_finite, reported_number
 from fleetgauge.operators.gauges import distinct_samples
 from fleetgauge.operators.graphs import connected_components
+from fleetgauge.operators.lookup import lookup
 from fleetgauge.operators.mappings import parse_files
+from fleetgauge.sources.scratch import materialize
 
 
 def plan_coverage(samples: DataFrame, plan: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def mapping_coverage(planned_volumes: DataFrame, mapping_files: DataFrame) -> Da
             F.expr("sum(points) AS points"),
             F.expr("count(DISTINCT target) AS devices"),
         )
-        .join(files, "mapping_id", "left")
+        .transform(lookup, files, "mapping_id", "left")
         .selectExpr("mapping_id", "oid", f"{cause} AS cause", "points", "devices")
     )
 
@@ -82,10 +84,10 @@ def name_conflicts(named_volumes: DataFrame) -> DataFrame:
 
 def alias_groups(mapping: DataFrame) -> DataFrame:
     """Every named OID with the group of OIDs that shared names tie it to, directly or in chains."""
-    named = mapping.where("name != ''").select("oid", "name").distinct()
+    named = materialize(mapping.where("name != ''").select("oid", "name").distinct())
     # Linking each OID to the smallest of its name connects the same groups as linking all pairs.
     hubs = named.groupBy("name").agg(F.min("oid").alias("hub"))
-    links = named.join(hubs, "name")
+    links = lookup(named, hubs, "name")
     components = connected_components(links.select("oid", "hub")).toDF("oid", "group_oid")
     members = (
         links.groupBy("oid")
@@ -94,7 +96,7 @@ def alias_groups(mapping: DataFrame) -> DataFrame:
         .withColumn("group_oid", F.coalesce("group_oid", "oid"))
     )
     sizes = members.groupBy("group_oid").agg(F.expr("count(*) AS n_oids"), F.expr("sum(names_led) AS n_names"))
-    return members.join(sizes, "group_oid").select("oid", "group_oid", "n_oids", "n_names")
+    return lookup(members, sizes, "group_oid").select("oid", "group_oid", "n_oids", "n_names")
 
 
 def conversion_loss(samples: DataFrame) -> DataFrame:

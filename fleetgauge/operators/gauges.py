@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import epoch_nanos
 from fleetgauge.functions.values import TIME_TICKS, gauge_number, has_gauge_type
+from fleetgauge.operators.lookup import lookup
 from fleetgauge.operators.mappings import attach_mapping
 
 # A series that no mapping names goes out as this prefix and its OID.
@@ -54,14 +55,19 @@ def add_identity(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"name": F.expr(name), "unit": F.expr(unit)})
 
 
-def _look_up(rows: DataFrame, profiles: DataFrame, how: str) -> DataFrame:
-    found = rows.join(profiles, "target", how).withColumn("entry", F.try_element_at("series", "oid"))
+def label(rows: DataFrame, devices: DataFrame, mapping: DataFrame, how: str = "inner") -> DataFrame:
+    """Add `map_name` and `map_unit` from each device's mapping. With 'left', unknown targets stay too."""
+    return attach_mapping(lookup(rows, devices.select("target", "mapping_id"), "target", how), mapping)
+
+
+def _with_profile(rows: DataFrame, profiles: DataFrame, how: str) -> DataFrame:
+    found = lookup(rows, profiles, "target", how).withColumn("entry", F.try_element_at("series", "oid"))
     return found.select("*", "entry.*")
 
 
 def keep_planned(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     """The rows of planned series, with their device's endpoint and mapping and their mapped labels."""
-    return _look_up(rows, profiles, "inner").where("entry IS NOT NULL").drop("series", "entry")
+    return _with_profile(rows, profiles, "inner").where("entry IS NOT NULL").drop("series", "entry")
 
 
 def screen(rows: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -73,7 +79,7 @@ def screen(rows: DataFrame, profiles: DataFrame) -> DataFrame:
         .when(~has_gauge_type(), "unsupported_type")
     )
     reason = F.coalesce("reason", fault) if "reason" in rows.columns else fault
-    return _look_up(rows, profiles, "left").withColumn("reason", reason).drop("series", "entry")
+    return _with_profile(rows, profiles, "left").withColumn("reason", reason).drop("series", "entry")
 
 
 def complete_points(rows: DataFrame) -> DataFrame:
@@ -115,5 +121,4 @@ def screen_polls(polls: DataFrame, profiles: DataFrame, mapping: DataFrame) -> D
 def series_identities(samples: DataFrame, devices: DataFrame, mapping: DataFrame) -> DataFrame:
     """`name` and `unit` of each target, OID and value type that a device reported, planned or not."""
     reported = keep_gauge_types(samples).select("target", "oid", "value_tag").distinct()
-    mapped = attach_mapping(reported.join(devices.select("target", "mapping_id"), "target"), mapping)
-    return add_identity(mapped).select("target", "oid", "value_tag", "name", "unit")
+    return add_identity(label(reported, devices, mapping)).select("target", "oid", "value_tag", "name", "unit")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.operators.lookup import lookup
 from fleetgauge.sources.scratch import materialize
 
 
@@ -26,7 +27,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
         extended = (
             paths.where("NOT at_root")
             .drop("at_root")
-            .join(onward, "reached")
+            .transform(lookup, onward, "reached")
             .selectExpr("node", "further AS reached", "depth + more AS depth", "at_root")
         )
         paths, previous = materialize(paths.where("at_root").unionByName(extended)), unfinished
@@ -52,13 +53,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     ordered = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     edges = materialize(ordered.distinct())
     while not _only_stars(edges):
-        large = (
-            edges.join(_lowest_neighbours(edges, "low"), "low", "left")
-            .selectExpr("high", "coalesce(lowest, low) AS low")
+        large = lookup(edges, _lowest_neighbours(edges, "low"), "low", "left").selectExpr(
+            "high", "coalesce(lowest, low) AS low"
         )
-        small = (
-            large.join(_lowest_neighbours(large, "high"), "high")
-            .selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
+        small = lookup(large, _lowest_neighbours(large, "high"), "high").selectExpr(
+            "IF(low = lowest, high, low) AS high", "lowest AS low"
         )
         edges = materialize(small.distinct())
     return edges.toDF("node", "component")

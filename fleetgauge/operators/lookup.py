@@ -1,0 +1,20 @@
+"""The join of many rows to a table that has few per key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """`rows.join(table, keys, how)`, in a form that stays balanced when one key has many of the `rows`.
+
+    Nothing is hinted: adaptive execution broadcasts `table` if its size allows, and otherwise splits the
+    partitions that a busy key has swollen. But it only splits a join that is fed directly by two shuffles
+    and whose partitioning nothing later relies on. Joining on a key of the join's own ensures both.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    own_key = F.struct(*(F.col(name).alias(f"{name} of {' '.join(table.columns)}") for name in keys))
+    keyed = table.where(" AND ".join(f"{name} IS NOT NULL" for name in keys))
+    keyed = keyed.withColumn("_key", own_key).drop(*keys)
+    return rows.join(keyed, own_key == F.col("_key"), how).drop("_key")

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import strict_json
-from fleetgauge.functions.evaluation import once
+from fleetgauge.operators.lookup import lookup
 
 _TEXT_FIELDS = ("name", "unit", "type")
 
 
 def _is_sound(entry: Column) -> Column:
-    return F.forall(
+    return entry.isNotNull() & F.forall(
         F.map_entries(entry),
         lambda field: ~field["key"].isin(*_TEXT_FIELDS) | strict_json.is_text(field["value"]),
     )
@@ -23,8 +23,7 @@ def _last_field(name: str) -> Column:
 
 def parse_files(mapping_files: DataFrame) -> DataFrame:
     """One row per file with its `entries` in order; they are null if the file is not a sound mapping."""
-    strict_json.allow_repeated_members(mapping_files.sparkSession)
-    parsed = mapping_files.select("mapping_id", once(strict_json.parse_objects("content")).alias("members"))
+    parsed = strict_json.with_nested_maps(mapping_files, "content", "members")
     sound = F.forall(F.map_values("members"), _is_sound)
     return parsed.select("mapping_id", F.when(sound, F.map_entries("members")).alias("entries"))
 
@@ -63,4 +62,4 @@ def first_wins(entries: DataFrame) -> DataFrame:
 def attach_mapping(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     """Add `map_name` and `map_unit` from `first_wins` by `mapping_id` and `oid`; null without an entry."""
     labels = mapping.selectExpr("mapping_id", "oid", "name AS map_name", "unit AS map_unit")
-    return rows.join(labels, ["mapping_id", "oid"], "left")
+    return lookup(rows, labels, ["mapping_id", "oid"], "left")

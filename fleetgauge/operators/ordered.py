@@ -17,13 +17,16 @@ from fleetgauge.sources.scratch import materialize
 
 MIN_ROWS_SETTING = "spark.fleetgauge.block.minRows"
 MAX_CUTS_SETTING = "spark.fleetgauge.block.maxCuts"
-BLOCK = "_block"
 
+_BLOCK = "_block"
 _DEFAULT_MIN_ROWS = 250_000
+_BYTES_PER_ROW = 32
 _CUTS_PER_PARTITION = 8
 _SAMPLES_PER_BLOCK = 32
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+Continues = Callable[[Column, Column], Column]
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -98,9 +101,17 @@ def _count_at_most(ascending: Column, length: int, value: Column) -> Column:
     )
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The stored size of all that `rows` are computed from. A source of unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+
+
 def _plan_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample_on: str) -> Blocks | None:
     conf = rows.sparkSession.conf
     min_rows = int(conf.get(MIN_ROWS_SETTING, None) or _DEFAULT_MIN_ROWS)
+    if _input_bytes(rows) < min_rows * _BYTES_PER_ROW:
+        return None
     partitions = int(conf.get("spark.sql.shuffle.partitions"))
     max_cuts = int(conf.get(MAX_CUTS_SETTING, None) or _CUTS_PER_PARTITION * partitions)
     stride = min(_SAMPLES_PER_BLOCK, min_rows)
@@ -151,12 +162,12 @@ class Ordered:
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column for each of `scans`."""
-        unit = self.keys if self.blocks is None else [*self.keys, BLOCK]
-        if self.blocks is not None and BLOCK not in rows.columns:
-            return self.scan(rows.withColumn(BLOCK, self.blocks.number), **scans).drop(BLOCK)
+        unit = self.keys if self.blocks is None else [*self.keys, _BLOCK]
+        if self.blocks is not None and _BLOCK not in rows.columns:
+            return self.scan(rows.withColumn(_BLOCK, self.blocks.number), **scans).drop(_BLOCK)
 
         values = {name: scan.value for name, scan in scans.items()}
-        window = Window.partitionBy(*unit).orderBy(*self.order)
+        window = self._window(*unit)
         # Left alone, Spark would reuse a partitioning by only some of the keys, which may be skewed.
         scanned = (
             rows.repartition(*unit)
@@ -172,50 +183,62 @@ class Ordered:
             {name: scan.combine(F.col(name), F.col("_carry")[name]) for name, scan in scans.items()}
         ).drop("_unit", "_carry")
 
+    def _window(self, *unit: str) -> WindowSpec:
+        return Window.partitionBy(*unit).orderBy(*self.order)
+
     def _carry(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """One row per block of a cut group, holding what its other blocks contribute."""
         place = F.struct(*self.order)
-        summaries = rows.groupBy(*self.keys, BLOCK).agg(
+        summaries = rows.groupBy(*self.keys, _BLOCK).agg(
             *(scan.summary(name, place).alias(name) for name, scan in scans.items())
         )
-        window = Window.partitionBy(*self.keys).orderBy(BLOCK)
+        window = Window.partitionBy(*self.keys).orderBy(_BLOCK)
         carry = F.struct(*(scan.across(name, window).alias(name) for name, scan in scans.items()))
-        unit = F.struct(*self.keys, BLOCK)
+        unit = F.struct(*self.keys, _BLOCK)
         return materialize(summaries.select(unit.alias("_unit"), carry.alias("_carry")))
 
-    def runs(
-        self,
-        rows: DataFrame,
-        columns: Sequence[str],
-        continues: Callable[[Column, Column], Column],
-        **scans: Scan,
-    ) -> DataFrame:
+    def runs(self, rows: DataFrame, columns: Sequence[str], continues: Continues, **scans: Scan) -> DataFrame:
         """Divide each group into maximal runs in which each row `continues` the one before it.
 
         `continues` gets the earlier and the later row as structs of `columns`. Besides `scans`, every row
         gains `run_row` (from 1), `run_length` and three such structs: `run_first`, `run_last` and
         `run_next`, the row after the run, which is null for a group's last run.
         """
+        return self._measure_runs(self._mark_runs(rows, columns, continues, scans))
+
+    def long_runs(self, rows: DataFrame, columns: Sequence[str], continues: Continues, min_length: int) -> DataFrame:
+        """The first row of each of the `runs` that has at least `min_length` rows."""
+        ends = "_opens != _closes" if min_length > 1 else "_opens OR _closes"
+        measured = self._measure_runs(self._mark_runs(rows, columns, continues, {}).where(ends))
+        return measured.where(f"run_row = 1 AND run_length >= {min_length}")
+
+    def _mark_runs(self, rows: DataFrame, columns: Sequence[str], continues: Continues, scans: dict[str, Scan]) -> DataFrame:
         if self.blocks is not None:
-            rows = rows.withColumn(BLOCK, self.blocks.number)
+            rows = rows.withColumn(_BLOCK, self.blocks.number)
         own = F.struct(*columns)
-        linked = self.scan(rows, _previous=before(own), _next=after(own), _place=row_number(), **scans)
-        opens = F.isnull("_previous") | ~continues(F.col("_previous"), own)
-        closes = F.isnull("_next") | ~continues(own, F.col("_next"))
-        head = F.when(opens, F.struct("_place", own.alias("row")))
-        tail = F.when(closes, F.struct("_place", own.alias("row"), "_next"))
+        return self.scan(rows, _previous=before(own), _next=after(own), _place=row_number(), **scans).withColumns(
+            {
+                "_own": own,
+                "_opens": F.isnull("_previous") | ~continues(F.col("_previous"), own),
+                "_closes": F.isnull("_next") | ~continues(own, F.col("_next")),
+            }
+        )
+
+    def _measure_runs(self, marked: DataFrame) -> DataFrame:
+        head = F.expr("IF(_opens, struct(_place, _own), NULL)")
+        tail = F.expr("IF(_closes, struct(_place, _own, _next), NULL)")
         return (
-            self.scan(linked, _head=before(head), _tail=after(tail))
+            self.scan(marked, _head=before(head), _tail=after(tail))
             .withColumns({"_head": F.coalesce(head, "_head"), "_tail": F.coalesce(tail, "_tail")})
             .selectExpr(
                 "*",
                 "_place - _head._place + 1 AS run_row",
                 "_tail._place - _head._place + 1 AS run_length",
-                "_head.row AS run_first",
-                "_tail.row AS run_last",
+                "_head._own AS run_first",
+                "_tail._own AS run_last",
                 "_tail._next AS run_next",
             )
-            .drop(BLOCK, "_previous", "_next", "_place", "_head", "_tail")
+            .drop(_BLOCK, "_own", "_previous", "_next", "_place", "_opens", "_closes", "_head", "_tail")
         )
 
     def lags(self, rows: DataFrame, value: str, names: Sequence[str]) -> DataFrame:
@@ -223,11 +246,10 @@ class Ordered:
         depth = len(names)
 
         def over(window: WindowSpec) -> dict[str, Column]:
-            in_order = window.orderBy(*self.order)
-            return {name: F.lag(value, back).over(in_order) for back, name in enumerate(names, 1)}
+            return {name: F.lag(value, back).over(window) for back, name in enumerate(names, 1)}
 
         if self.blocks is None:
-            return rows.repartition(*self.keys).withColumns(over(Window.partitionBy(*self.keys)))
+            return rows.repartition(*self.keys).withColumns(over(self._window(*self.keys)))
 
         # The last `depth` rows of each chunk also visit the next one, as its history.
         size = max(self.blocks.rows_each, depth)
@@ -235,7 +257,7 @@ class Ordered:
         return (
             self.scan(rows, _place=row_number())
             .withColumn("_chunk", F.expr(f"explode(sequence({home}, (_place - 1 + {depth}) DIV {size}))"))
-            .withColumns(over(Window.partitionBy(*self.keys, "_chunk")))
+            .withColumns(over(self._window(*self.keys, "_chunk")))
             .where(f"_chunk = {home}")
             .drop("_place", "_chunk")
         )

@@ -15,17 +15,15 @@ RESPONSE_PDU = 0xA2
 REDACTION_BYTE = b"x"
 
 
-def _located(packets: DataFrame) -> DataFrame:
-    columns = ("packet_id", "ts", "target", "flow", "direction", "payload")
-    return packets.select(*columns).distinct().withColumn("wire", once(message_fields("payload")))
+def _distinct(packets: DataFrame) -> DataFrame:
+    return packets.select("packet_id", "ts", "target", "flow", "direction", "payload").distinct()
 
 
-def decode_messages(packets: DataFrame, with_secrets: bool = False) -> DataFrame:
-    """Each distinct request and response with its header fields and first varbind, or a `reason`.
+def _located(packets: DataFrame) -> DataFrame:
+    return packets.withColumn("wire", once(message_fields("payload")))
 
-    The header is kept even if the varbind is broken, because a poller checks the request id first.
-    `with_secrets` adds the `community` and the `payload` that holds it; neither may be stored.
-    """
+
+def _decoded(packets: DataFrame, with_secrets: bool = False) -> DataFrame:
     expected_pdu = f"IF(direction = 'request', {REQUEST_PDU}, {RESPONSE_PDU})"
     wrong_kind = f"""
         CASE WHEN wire.version != {VERSION} THEN 'version_mismatch'
@@ -60,6 +58,15 @@ def decode_messages(packets: DataFrame, with_secrets: bool = False) -> DataFrame
     )
 
 
+def decode_messages(packets: DataFrame, with_secrets: bool = False) -> DataFrame:
+    """Each distinct request and response with its header fields and first varbind, or a `reason`.
+
+    The header is kept even if the varbind is broken, because a poller checks the request id first.
+    `with_secrets` adds the `community` and the `payload` that holds it; neither may be stored.
+    """
+    return _decoded(_distinct(packets), with_secrets)
+
+
 def decode_requests(packets: DataFrame, with_secrets: bool = False) -> DataFrame:
     """`decode_messages` for the requests only."""
     return decode_messages(packets.where("direction = 'request'"), with_secrets)
@@ -74,12 +81,13 @@ def unusable_packets(packets: DataFrame) -> DataFrame:
     """`packet_id`, `ts`, `target` and `reason` of each packet that is malformed or cannot be placed."""
     identity = ("packet_id", "ts", "target")
     reason = "coalesce(reason, IF(target IS NULL OR flow IS NULL, 'unknown_socket', NULL)) AS reason"
-    undirected = packets.where("(direction IN ('request', 'response')) IS NOT TRUE").select(*identity).distinct()
+    undirected = packets.where("(direction IN ('request', 'response')) IS NOT TRUE")
     return (
-        decode_messages(packets)
+        _decoded(packets)
         .selectExpr(*identity, reason)
         .where("reason IS NOT NULL")
-        .union(undirected.withColumn("reason", F.lit("unknown_direction")))
+        .union(undirected.selectExpr(*identity, "'unknown_direction'"))
+        .distinct()
     )
 
 
@@ -93,15 +101,15 @@ def malformed_responses(packets: DataFrame, hex_dump: bool = False) -> DataFrame
     `hex_dump` adds `payload_hex`. It is off by default because it shows the community.
     """
     dump = [_spaced_hex("payload").alias("payload_hex")] if hex_dump else []
-    malformed = decode_responses(packets, with_secrets=hex_dump).where("reason IS NOT NULL")
-    return malformed.select("packet_id", "ts", "target", "reason", "payload_len", *dump)
+    malformed = _decoded(packets.where("direction = 'response'"), hex_dump).where("reason IS NOT NULL")
+    return malformed.select("packet_id", "ts", "target", "reason", "payload_len", *dump).distinct()
 
 
 def redact(packets: DataFrame) -> DataFrame:
     """Each distinct packet with its community overwritten. Where none can be found, the payload is dropped."""
     blank = F.expr(f"rpad(X'', wire.community_size, X'{REDACTION_BYTE.hex()}')")
     return (
-        _located(packets)
+        _located(_distinct(packets))
         .withColumn("payload", F.overlay("payload", blank, "wire.community_at"))
         .withColumn("redacted", F.isnotnull("wire.community_at"))
         .drop("wire")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.text import ascii_lower
+from fleetgauge.operators.lookup import lookup
 from fleetgauge.operators.mappings import attach_mapping
 
 
@@ -13,7 +14,7 @@ def _kept(oids: DataFrame) -> DataFrame:
 
 def expand_plan(devices: DataFrame, oids: DataFrame) -> DataFrame:
     """One row per device and kept line of its list, adding `position` and `oid`. Repeated OIDs stay."""
-    return devices.join(_kept(oids), "list_id")
+    return lookup(devices, _kept(oids), "list_id")
 
 
 def device_profiles(devices: DataFrame, oids: DataFrame, mapping: DataFrame | None = None) -> DataFrame:
@@ -22,7 +23,7 @@ def device_profiles(devices: DataFrame, oids: DataFrame, mapping: DataFrame | No
     A single join with this tells a fact whether its device is known, whether it is planned and what it is
     called, and cannot multiply it. A map is no longer than one OID list.
     """
-    rows = devices.join(_kept(oids), "list_id", "left")
+    rows = lookup(devices, _kept(oids), "list_id", "left")
     if mapping is None:
         rows = rows.selectExpr("*", "string(NULL) AS map_name", "string(NULL) AS map_unit")
     else:
@@ -41,7 +42,7 @@ def refused_settings(
     Takes the verdicts of `resolve_targets`, `validate_lists` and `scan_entries`, and adds the devices that
     are left with nothing to poll. `name` is the target or file; `row_no` is the config_id or line number.
     """
-    idle = devices.join(_kept(oids), "list_id", "left_anti")
+    idle = lookup(devices, _kept(oids), "list_id", "left_anti")
     return (
         targets.selectExpr("'inventory' AS source", "target AS name", "config_id AS row_no", "reason")
         .union(idle.selectExpr("'inventory'", "target", "config_id", "'no_valid_oids'"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import MILLISECOND, SECOND, micros_between
 from fleetgauge.operators.inventory import DEFAULTS
+from fleetgauge.operators.lookup import lookup
 from fleetgauge.operators.ordered import Ordered, after, before
 
 POLL_COLUMNS = ("poll_id", "target", "request_id", "oid", "ts", "attempts", "outcome", "reply_packet_id")
@@ -34,7 +35,7 @@ def _with_next_reply(messages: DataFrame, sockets: Ordered, reply_columns: Seque
 
 def _with_settings(rows: DataFrame, devices: DataFrame) -> DataFrame:
     defaults = {name: DEFAULTS[name] for name in ("timeout_ms", "retries")}
-    settled = rows.join(devices.select("target", *defaults), "target", "left").fillna(defaults)
+    settled = lookup(rows, devices.select("target", *defaults), "target", "left").fillna(defaults)
     return settled.withColumn("timeout_us", F.col("timeout_ms").cast("bigint") * MILLISECOND)
 
 

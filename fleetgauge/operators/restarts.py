@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import HOUR, SECOND
 from fleetgauge.operators.graphs import connected_components
+from fleetgauge.operators.lookup import lookup
 from fleetgauge.operators.ordered import Ordered, group_size, row_number
 from fleetgauge.sources.scratch import materialize
 
@@ -50,7 +51,7 @@ def _aligned(reboots: DataFrame, tolerance: int) -> DataFrame:
     runs = Ordered(marks, ["hour"], ["at", "real"], sample_on="at").runs(
         marks, ["at", "real"], lambda earlier, later: earlier["real"] & later["real"]
     )
-    return reboots.join(runs.where("real"), "at").select("target", "run_first.at")
+    return lookup(reboots, runs.where("real").select("at", "run_first"), "at").select("target", "run_first.at")
 
 
 def _links_by_pairs(nodes: DataFrame, tolerance: int) -> DataFrame:
@@ -89,7 +90,7 @@ def restart_groups(falls: DataFrame, tolerance: int = 30 * SECOND) -> DataFrame:
     Takes the output of `uptime_falls`. Reboots coincide if at most `tolerance` microseconds apart.
     """
     reboots = materialize(_aligned(_telling_reboots(falls, tolerance), tolerance))
-    counted = reboots.join(reboots.groupBy("target").count(), "target")
+    counted = lookup(reboots, reboots.groupBy("target").count(), "target")
     frequent = counted.where(F.col("count") > _MAX_PAIRED_REBOOTS).selectExpr("target AS node", "at")
     histories = (
         counted.where(F.col("count").between(2, _MAX_PAIRED_REBOOTS))
@@ -99,7 +100,7 @@ def restart_groups(falls: DataFrame, tolerance: int = 30 * SECOND) -> DataFrame:
     # Targets with one history are all linked to each other. They share a node, named after the smallest.
     twins = histories.groupBy("times").agg(F.expr("min(target) AS node"), F.expr("count(*) AS weight"))
     loners = frequent.selectExpr("node AS target", "node", "1L AS weight").distinct()
-    members = materialize(histories.join(twins, "times").unionByName(loners, allowMissingColumns=True))
+    members = materialize(lookup(histories, twins, "times").unionByName(loners, allowMissingColumns=True))
     nodes = members.where("target = node")
 
     everyone = nodes.selectExpr("node", "explode(times) AS at").union(frequent)
@@ -108,17 +109,17 @@ def restart_groups(falls: DataFrame, tolerance: int = 30 * SECOND) -> DataFrame:
     )
     neighbours = (
         edges.union(edges.select("other", "node"))
-        .join(nodes.selectExpr("node AS other", "weight"), "other")
+        .transform(lookup, nodes.selectExpr("node AS other", "weight"), "other")
         .groupBy("node")
         .agg(F.sum("weight").alias("neighbours"))
     )
     linked = (
-        members.join(neighbours, "node", "left")
-        .join(connected_components(edges), "node", "left")
+        lookup(members, neighbours, "node", "left")
+        .transform(lookup, connected_components(edges), "node", "left")
         .selectExpr(
             "target", "weight - 1 + coalesce(neighbours, 0) AS links", "coalesce(component, node) AS group_target"
         )
         .where("links > 0")
     )
     sizes = linked.groupBy("group_target").agg(F.count("*").alias("group_size"))
-    return linked.join(sizes, "group_target").select("target", "links", "group_target", "group_size")
+    return lookup(linked, sizes, "group_target").select("target", "links", "group_target", "group_size")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_time, micros_between
 from fleetgauge.functions.values import is_finite
 from fleetgauge.operators.gauges import add_value, keep_gauge_types, timed
+from fleetgauge.operators.lookup import lookup
 from fleetgauge.operators.ordered import Ordered, after, before
 
 SERIES = ("target", "oid")
@@ -25,9 +26,14 @@ def supersede(values: DataFrame) -> DataFrame:
     )
 
 
+def sample_values(samples: DataFrame) -> DataFrame:
+    """`target`, `oid`, `ts`, `sample_id` and `value` of every convertible sample, copies included."""
+    return add_value(keep_gauge_types(timed(samples))).select(*SERIES, "ts", "sample_id", "value")
+
+
 def readings(samples: DataFrame) -> DataFrame:
-    """`target`, `oid`, `ts`, `sample_id` and `value` of every reading. Inventory and plan don't matter."""
-    return supersede(add_value(keep_gauge_types(timed(samples))))
+    """The readings among `sample_values`. Inventory and plan don't matter."""
+    return supersede(sample_values(samples))
 
 
 def in_time_order(readings: DataFrame) -> Ordered:
@@ -79,7 +85,7 @@ def gaps(readings: DataFrame, devices: DataFrame) -> DataFrame:
         in_time_order(readings)
         .scan(readings, gap_start=before("ts"))
         .withColumn("distance", micros_between("gap_start", "ts"))
-        .join(devices.select("target", "interval_s"), "target")
+        .transform(lookup, devices.select("target", "interval_s"), "target")
         .where(f"distance > 2 * {interval}")
         .selectExpr(*SERIES, "gap_start", "ts AS gap_end", f"distance DIV {interval} - 1 AS missed_polls")
     )

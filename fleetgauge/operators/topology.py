@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions import oids
 from fleetgauge.functions.values import OCTET_STRING
 from fleetgauge.operators.graphs import find_roots
+from fleetgauge.operators.lookup import lookup
 from fleetgauge.operators.ordered import Ordered, after
 from fleetgauge.sources.scratch import materialize
 
@@ -20,7 +21,7 @@ def uplinks(samples: DataFrame, devices: DataFrame, oid: str = oids.UPLINK) -> D
         .groupBy("target")
         .agg(F.expr("max_by(raw_value, struct(ts, sample_id)) AS named"))
     )
-    known = reported.join(devices.selectExpr("binary(target) AS named", "target AS uplink"), "named")
+    known = lookup(reported, devices.selectExpr("binary(target) AS named", "target AS uplink"), "named")
     return devices.join(known, "target", "left").select("target", "uplink")
 
 
@@ -55,6 +56,6 @@ def root_causes(outages: DataFrame, uplinks: DataFrame) -> DataFrame:
         find_roots(parents)
         .toDF("outage_id", "cause_outage_id", "hops")
         .join(spans.select("outage_id", "target"), "outage_id")
-        .join(spans.selectExpr("outage_id AS cause_outage_id", "target AS cause_target"), "cause_outage_id", "left")
+        .transform(lookup, spans.selectExpr("outage_id AS cause_outage_id", "target AS cause_target"), "cause_outage_id", "left")
         .select("outage_id", "target", "cause_outage_id", "cause_target", "hops")
     )

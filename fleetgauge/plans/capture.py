@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.fleet import Fleet
 from fleetgauge.jobs import captures, conversion
-from fleetgauge.operators import audits, availability, inventory, packets, polls
+from fleetgauge.operators import audits, availability, gauges, inventory, packets, polls
 from fleetgauge.sources.scratch import scratch_folder
 
 _ENVELOPE = ("packet_id", "ts", "target", "flow", "request_id")
@@ -15,6 +15,12 @@ def capture_to_otlp(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.convert_capture(Fleet(spark, data_dir), scratch_folder(spark, "capture"))
 
 
+def capture_to_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gauge point of each successful planned poll, at full precision and without storing anything."""
+    won = Fleet(spark, data_dir).screened_polls.where("reason IS NULL")
+    return gauges.complete_points(won).select("poll_id", *conversion.POINT_COLUMNS)
+
+
 def replies_to_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captured replies as a stored table of gauge points, without regard to the requests."""
     return conversion.convert_replies(Fleet(spark, data_dir), scratch_folder(spark, "replies"))

@@ -13,6 +13,11 @@ def poll_plan_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_plan(Fleet(spark, data_dir), scratch_folder(spark, "plan"))
 
 
+def poll_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests of one polling cycle: each device's address with its OIDs in order."""
+    return Fleet(spark, data_dir).plan.select("target", "port", "position", "oid")
+
+
 def target_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every inventory row with its defaults filled in, and the reason if it is not in force."""
     return inventory.resolve_targets(Fleet(spark, data_dir).table("targets"))
@@ -28,6 +33,22 @@ def oid_list_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return oid_lists.scan_lines(Fleet(spark, data_dir).table("oid_files"))
 
 
+def oid_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every OID list line beside its canonical form, or marked as no OID at all."""
+    return oid_lists.parse_oids(oid_list_scan(spark, data_dir))
+
+
+def oid_scalar_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed OIDs that a Get can ask for, however long their list is."""
+    judged = oid_lists.refuse_non_scalars(oid_validate(spark, data_dir))
+    return judged.where("reason IS NULL").select("list_id", "line_no", "oid")
+
+
+def oid_list_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The OIDs that are polled: the first 128 scalars of each list."""
+    return Fleet(spark, data_dir).oids.where("reason IS NULL").select("list_id", "position", "oid")
+
+
 def oid_list_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every OID list line with its position in the polling cycle, or the reason it has none."""
     return Fleet(spark, data_dir).oids.select("list_id", "line_no", "oid", "n_arcs", "position", "reason")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.fleet import Fleet
+from fleetgauge.functions.clock import from_epoch_nanos
 from fleetgauge.jobs import archive, export
 from fleetgauge.operators import collector_logs, delivery, documents, failures, packets
 from fleetgauge.plans.configuration import target_resolve
@@ -22,6 +23,14 @@ def otlp_encode_batched(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.export_backlog(Fleet(spark, data_dir), scratch_folder(spark, "backlog"))
 
 
+def otlp_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents in the collectors' logs as gauge points again, without storing anything."""
+    points = collector_logs.logged_points(Fleet(spark, data_dir).table("collector_log"))
+    return points.select(
+        "target", "name", "unit", "value", from_epoch_nanos("time_unix_nano").alias("ts"), "time_unix_nano"
+    )
+
+
 def otlp_deliver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipts of a dry run of the export, which opens no connection."""
     output = scratch_folder(spark, "delivery")

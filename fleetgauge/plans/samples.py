@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.fleet import Fleet
 from fleetgauge.jobs.conversion import convert_samples
 from fleetgauge.jobs.history import store_cardinality
-from fleetgauge.operators import coverage, gauges, planning, volume
+from fleetgauge.operators import coverage, gauges, volume
 from fleetgauge.sources.scratch import scratch_folder
 
 
@@ -16,12 +16,34 @@ def samples_to_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gauge_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and the epoch nanoseconds of every sample of a convertible type, planned or not."""
-    samples = gauges.keep_gauge_types(gauges.distinct_samples(Fleet(spark, data_dir).table("samples")))
-    return gauges.add_value(gauges.add_timestamp(samples)).select(
+    return gauges.add_value(gauges.add_timestamp(type_filter(spark, data_dir))).select(
         "sample_id", "target", "oid", "value_tag", "ts", "time_unix_nano", "value"
     )
 
 
+def type_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples that hold an integer, text or time ticks, as the device sent them."""
+    return gauges.keep_gauge_types(gauges.distinct_samples(Fleet(spark, data_dir).table("samples")))
+
+
+def gauge_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time under which each sample would be exported."""
+    return gauges.add_timestamp(gauges.distinct_samples(Fleet(spark, data_dir).table("samples"), "ts"))
+
+
+def plan_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples of planned series, whatever their type."""
+    fleet, columns = Fleet(spark, data_dir), ("target", "oid", "value_tag", "ts")
+    return gauges.distinct_samples(gauges.keep_planned(fleet.table("samples"), fleet.unnamed_profiles), *columns)
+
+
+def mapping_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sample of a device with the name and unit that the device's mapping has for it, if any."""
+    fleet = Fleet(spark, data_dir)
+    samples = gauges.distinct_samples(fleet.table("samples"), "target", "oid")
+    return gauges.label(samples, fleet.devices, fleet.mapping).drop("mapping_id")
+
+
 def metric_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric name and unit of every series that a device reports."""
     fleet = Fleet(spark, data_dir)
@@ -31,8 +53,7 @@ def metric_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample that yields no gauge, with the reason."""
     fleet = Fleet(spark, data_dir)
-    screened = gauges.screen(fleet.table("samples"), planning.device_profiles(fleet.devices, fleet.oids))
-    refused = screened.where("reason IS NOT NULL")
+    refused = gauges.screen(fleet.table("samples"), fleet.unnamed_profiles).where("reason IS NOT NULL")
     return gauges.distinct_samples(refused, "target", "oid", "value_tag", "ts", "reason")
 
 

@@ -1,7 +1,3 @@
 -- capture_to_otlp without its bodies, whose spelling is free.
-SELECT poll_id, p.target, endpoint_url, g.oid, name, unit, printf('%.9e', value)::DOUBLE AS as_double, time_unix_nano
-FROM retry_resolve p
-JOIN planned_series USING (target, oid)
-JOIN devices USING (target)
-JOIN reply_gauges g ON g.packet_id = reply_packet_id
-WHERE outcome = 'ok'
+SELECT poll_id, target, endpoint_url, oid, name, unit, printf('%.9e', value)::DOUBLE AS as_double, time_unix_nano
+FROM capture_to_gauges JOIN devices USING (target)

@@ -4,18 +4,21 @@ import atexit
 import re
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _own_folder(context.master))
-    return context.getCheckpointDir()
+    if named := spark.conf.get("spark.checkpoint.dir", None):
+        return f"{named}/fleetgauge-{context.applicationId}"
+    return context.getCheckpointDir() or _own_folder(context.master)
 
 
+@cache
 def _own_folder(master: str) -> str:
+    """A temporary folder for the life of this process, which will do only when Spark runs on one machine."""
     if not re.fullmatch(r"local(\[.*\])?", master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     folder = tempfile.TemporaryDirectory(prefix="fleetgauge-", ignore_cleanup_errors=True)

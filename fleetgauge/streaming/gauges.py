@@ -30,7 +30,7 @@ class GaugeStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         table = point_table(self.fleet.spark, self.output, "packet_id")
-        screened = gauges.screen(decode_responses(table.unseen(batch)), self.fleet.frozen_profiles)
+        screened = gauges.screen(decode_responses(table.unseen(batch)), self.fleet.profiles)
         with cached(gauges.triage(screened)) as judged:
             documents = encode_points(judged.where("kind = 'gauges'"))
             publish_documents(documents, f"{self.output}/documents/batch={batch_id}")
@@ -65,7 +65,7 @@ class LatestGauges(StreamJob):
     buckets: int = 8
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(newest_points(gauges.to_gauges(gauges.timed(batch), self.fleet.frozen_profiles))) as changes:
+        with cached(newest_points(gauges.to_gauges(gauges.timed(batch), self.fleet.profiles))) as changes:
             self._table().merge(changes, newest_points)
 
     def result(self) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions import oids
 from fleetgauge.functions.clock import MINUTE, SECOND
+from fleetgauge.operators.lookup import lookup
 from fleetgauge.operators.ordered import Ordered, after
 from fleetgauge.sources.tables import VersionedTable
 from fleetgauge.streaming.job import CarryingJob, Snapshot
@@ -106,7 +107,7 @@ class SilentDevices(IncidentJob):
 
     def advance(self, previous: Snapshot | None, batch: DataFrame, horizon: int) -> DataFrame:
         limits = self.fleet.devices.selectExpr("target", f"interval_s * {self.missed_intervals * SECOND}L AS patience")
-        spans = batch.join(limits, "target").selectExpr(
+        spans = lookup(batch, limits, "target").selectExpr(
             "target", "patience", "unix_micros(received_at) AS first", "unix_micros(received_at) AS last"
         )
         if previous:
