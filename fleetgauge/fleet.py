@@ -7,8 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators import gauges, inventory, mappings, oid_lists, packets, planning, polls, series
+from fleetgauge.scaling.scratch import materialize
 from fleetgauge.sources import inputs
-from fleetgauge.sources.scratch import materialize
 
 
 @dataclass(frozen=True)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from fleetgauge.fleet import Fleet
 from fleetgauge.functions.clock import HOUR, micros_between
 from fleetgauge.models import faults
+from fleetgauge.scaling.scratch import materialize
 from fleetgauge.sources import filesystem
-from fleetgauge.sources.scratch import materialize
 
 
 def _last_model_no(spark: SparkSession, output: str) -> int:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.matrices import hourly_matrix, row_medians
 from fleetgauge.models.hourly import hourly_means
-from fleetgauge.operators.ordered import Ordered, row_number
 from fleetgauge.operators.series import SERIES
+from fleetgauge.scaling.ordered import Ordered, row_number
 
 _MIN_HOURS = 8
 _TYPICAL_SHARE = 0.75
@@ -31,7 +31,9 @@ def _deviations(values: np.ndarray) -> np.ndarray:
 
     hours = np.isfinite(values).sum(axis=1, keepdims=True)
     centred = values - row_medians(values)
-    spread = np.maximum(_MAD_TO_SD * row_medians(np.abs(centred)), np.nansum(np.abs(centred), axis=1, keepdims=True) / hours / 2)
+    # The median deviation is 0 for a series that mostly holds one value; the mean deviation then takes over.
+    mean_deviation = np.nansum(np.abs(centred), axis=1, keepdims=True) / hours
+    spread = np.maximum(_MAD_TO_SD * row_medians(np.abs(centred)), mean_deviation / 2)
     return np.where(hours >= _MIN_HOURS, centred / spread, np.nan)
 
 

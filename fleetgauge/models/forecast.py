@@ -3,15 +3,18 @@
 The wave is fitted to the changes between nearby hours rather than to the values, by iteratively reweighted
 least squares. A fault or a lasting shift then spoils only the few changes that span its edges, and the
 weights discount those. The level is the median of what the wave leaves of the last hours.
+
+A device has one row per hour of the calendar here, so plain windows over it are safe.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import oids
 from fleetgauge.functions.clock import DAY, HOUR
+from fleetgauge.functions.values import is_finite
 from fleetgauge.models.hourly import hourly_means
-from fleetgauge.sources.scratch import materialize
+from fleetgauge.scaling.scratch import materialize
 
 _LAGS = (1, 2, 3)
 _REWEIGHTINGS = 3
@@ -19,48 +22,52 @@ _RIDGE = 0.1
 _LEVEL_HOURS = 12
 
 _ANGLE = f"2 * pi() * pmod(unix_micros(hour_start), {DAY}) / {DAY}"
-_WAVE = f"sine * sin({_ANGLE}) + cosine * cos({_ANGLE})"
+_WAVE = f"(sine * sin({_ANGLE}) + cosine * cos({_ANGLE}))"
 
 
-def fit_daily_waves(history: DataFrame) -> DataFrame:
-    """One model per target, from its hourly means: `sine`, `cosine`, `level`, `n_hours` and `last_value`."""
-    in_order = Window.partitionBy("target").orderBy("hour_start")
-    device = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    hour = F.expr(f"struct(value, sin({_ANGLE}) AS s, cos({_ANGLE}) AS c)")
-    changes = (
-        history.withColumns({"now": hour, "earlier": F.array(*(F.lag(hour, lag).over(in_order) for lag in _LAGS))})
-        .selectExpr("*", "posexplode(earlier) AS (step, past)")
-        .selectExpr(
-            "target", "hour_start", "value", "step", "value - past.value AS y", "now.s - past.s AS s", "now.c - past.c AS c"
-        )
-        .withColumns({"sine": F.lit(0.0), "cosine": F.lit(0.0)})
+def _by_hour() -> WindowSpec:
+    return Window.partitionBy("target").orderBy("hour_start")
+
+
+def _changes(history: DataFrame) -> DataFrame:
+    """For each hour and lag, the change `y` of the value and those, `s` and `c`, of the sine and cosine."""
+    state = F.expr(f"struct(value AS y, sin({_ANGLE}) AS s, cos({_ANGLE}) AS c)")
+    earlier = F.array(*(F.lag(state, lag).over(_by_hour()) for lag in _LAGS))
+    return (
+        history.withColumns({"now": state, "earlier": earlier})
+        .selectExpr("*", "posexplode(earlier) AS (lag_no, past)")
+        .selectExpr(*history.columns, "lag_no", *(f"now.{part} - past.{part} AS {part}" for part in "ysc"))
     )
 
-    miss = "abs(y - sine * s - cosine * c)"
-    typical_miss = F.percentile(F.col("miss"), 0.5).over(device)
-    weight = F.expr("pow(1 + pow(miss / (2 * typical_miss + 1e-9), 2), -2)")
+
+def _refit(changes: DataFrame) -> DataFrame:
+    """Solve anew for `sine` and `cosine`, giving less weight to the changes that they miss by much."""
+    device = _by_hour().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {a + b: F.expr(f"sum(weight * {a} * {b})").over(device) for a, b in ("ss", "sc", "cc", "sy", "cy")}
-    determinant = f"((ss + {_RIDGE}) * (cc + {_RIDGE}) - sc * sc)"
-    for _ in range(_REWEIGHTINGS):
-        changes = (
-            changes.selectExpr("* EXCEPT (sine, cosine)", f"{miss} AS miss")
-            .withColumn("typical_miss", typical_miss)
-            .withColumn("weight", weight)
-            .withColumns(sums)
-            .selectExpr(
-                f"* EXCEPT (miss, typical_miss, weight, {', '.join(sums)})",
-                f"(sy * (cc + {_RIDGE}) - cy * sc) / {determinant} AS sine",
-                f"(cy * (ss + {_RIDGE}) - sy * sc) / {determinant} AS cosine",
-            )
+    return (
+        changes.withColumn("miss", F.expr("abs(y - sine * s - cosine * c)"))
+        .withColumn("typical_miss", F.percentile("miss", 0.5).over(device))
+        .withColumn("weight", F.expr("pow(1 + pow(miss / (2 * typical_miss + 1e-9), 2), -2)"))
+        .withColumns(sums | {square: sums[square] + _RIDGE for square in ("ss", "cc")})
+        .selectExpr(
+            *changes.drop("sine", "cosine").columns,
+            "coalesce((sy * cc - cy * sc) / (ss * cc - sc * sc), 0) AS sine",
+            "coalesce((cy * ss - sy * sc) / (ss * cc - sc * sc), 0) AS cosine",
         )
+    )
 
+
+def fit_daily_waves(history: DataFrame) -> DataFrame:
+    """One model per target, from its hourly means: `sine`, `cosine`, `level`, `n_hours` and `last_value`."""
+    fitted = _changes(history).selectExpr("*", "0D AS sine", "0D AS cosine")
+    for _ in range(_REWEIGHTINGS):
+        fitted = _refit(fitted)
     return (
-        changes.where("step = 0")
-        .fillna(0.0, ["sine", "cosine"])
-        .withColumn("recent", F.lead("step", _LEVEL_HOURS).over(in_order).isNull())
+        fitted.where("lag_no = 0")
+        .withColumn("recent", F.lead("hour_start", _LEVEL_HOURS).over(_by_hour()).isNull())
         .groupBy("target", "sine", "cosine")
         .agg(
-            F.expr(f"median(IF(recent, value - ({_WAVE}), NULL)) AS level"),
+            F.expr(f"median(IF(recent, value - {_WAVE}, NULL)) AS level"),
             F.expr("count(*) AS n_hours"),
             F.expr("max_by(value, hour_start) AS last_value"),
         )
@@ -69,12 +76,10 @@ def fit_daily_waves(history: DataFrame) -> DataFrame:
 
 def predict(models: DataFrame, first_hour: int, hours: int) -> DataFrame:
     """Each model's `forecast` for `hours` hours, the first starting at `first_hour` epoch microseconds."""
-    starts = f"explode(sequence({first_hour}L, {first_hour + (hours - 1) * HOUR}L, {HOUR}L))"
-    return (
-        models.withColumn("hour_start", F.expr(starts))
-        .withColumn("hour_start", F.timestamp_micros("hour_start"))
-        .withColumn("forecast", F.expr(f"round(level + {_WAVE}, 6)"))
-    )
+    starts = F.array(*(F.timestamp_micros(F.lit(first_hour + ahead * HOUR)) for ahead in range(hours)))
+    modelled = F.expr(f"round(level + {_WAVE}, 6)")
+    forecast = F.when(is_finite(modelled), modelled).otherwise(F.col("last_value"))
+    return models.withColumn("hour_start", F.explode(starts)).withColumn("forecast", forecast)
 
 
 def backtest(readings: DataFrame, oid: str = oids.PROCESSOR_LOAD, hours: int = 6, min_history: int = 12) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import oids
-from fleetgauge.sources.scratch import materialize
+from fleetgauge.scaling.scratch import materialize
 
 TRAITS = ("load_mean", "load_sd", "temp_mean", "temp_sd")
 

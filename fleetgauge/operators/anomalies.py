@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import utc_date
-from fleetgauge.operators.lookup import lookup
-from fleetgauge.operators.ordered import exact_medians
+from fleetgauge.functions.evaluation import once
 from fleetgauge.operators.series import SERIES, in_time_order
-from fleetgauge.sources.scratch import materialize
+from fleetgauge.scaling.lookup import lookup
+from fleetgauge.scaling.ordered import exact_medians
+from fleetgauge.scaling.scratch import materialize
 
 
 def stuck_runs(readings: DataFrame, min_run: int = 10, min_distinct: int = 10) -> DataFrame:
@@ -32,23 +33,20 @@ def rolling_spikes(readings: DataFrame, history: int = 20, limit: float = 4.0) -
     """Readings more than `limit` standard deviations from the mean of the `history` readings before them."""
     earlier = [f"back_{steps}" for steps in range(1, history + 1)]
     # Measured from one of their own, large values keep the small differences that their spread is made of.
-    offsets = [f"({name} - back_1)" for name in earlier]
+    total = " + ".join(f"({name} - back_1)" for name in earlier)
+    squares = " + ".join(f"({name} - back_1) * ({name} - back_1)" for name in earlier)
     return (
         in_time_order(readings)
         .lags(readings, "value", earlier)
         .where(f"{earlier[-1]} IS NOT NULL")
-        .selectExpr(
-            "*",
-            f"{' + '.join(offsets)} AS total",
-            f"{' + '.join(f'{offset} * {offset}' for offset in offsets)} AS squares",
-        )
+        .withColumn("offsets", once(F.expr(f"struct(({total}) / {history} AS mean, {squares} AS squares)")))
         .selectExpr(
             *SERIES,
             "ts",
             "value",
-            f"back_1 + total / {history} AS recent_mean",
-            f"sqrt((squares - total * total / {history}) / {history - 1}) AS recent_sd",
-            f"try_divide(value - back_1 - total / {history}, recent_sd) AS score",
+            "back_1 + offsets.mean AS recent_mean",
+            f"sqrt((offsets.squares - {history} * offsets.mean * offsets.mean) / {history - 1}) AS recent_sd",
+            "try_divide(value - back_1 - offsets.mean, recent_sd) AS score",
         )
         .where(f"nanvl(abs(score), 0) > {limit}")
     )

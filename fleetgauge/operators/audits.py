@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.inventory import DEFAULTS
-from fleetgauge.operators.lookup import lookup
 from fleetgauge.operators.polls import match_attempts
+from fleetgauge.scaling.lookup import lookup
 
 
 def reply_mismatches(messages: DataFrame, devices: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import HOUR, MILLISECOND, SECOND, floor_time, micros_between
-from fleetgauge.operators.lookup import lookup
-from fleetgauge.operators.ordered import Ordered, before, exact_medians
 from fleetgauge.operators.polls import outcome_within
-from fleetgauge.sources.scratch import materialize
+from fleetgauge.scaling.lookup import lookup
+from fleetgauge.scaling.ordered import Ordered, before, exact_medians
+from fleetgauge.scaling.scratch import materialize
 
 CANDIDATE_TIMEOUTS_MS = (250, 500, 1000, 2000, 5000)
 
@@ -53,17 +53,26 @@ def retry_yield(polls: DataFrame, devices: DataFrame) -> DataFrame:
     tallies = polls.groupBy("target", "attempts").agg(
         F.expr("count(*) AS polls"), F.expr("count_if(outcome = 'ok') AS ok_polls")
     )
-    # From here a device has one row per attempt number, so its windows are small.
-    device = Window.partitionBy("target")
+    # From here a device has one row per number of attempts that occurs, so its windows are small.
+    rising = Window.partitionBy("target").orderBy("attempts")
+    totals = {
+        "all_polls": F.sum("polls").over(Window.partitionBy("target")),
+        "ended": F.sum("polls").over(rising),
+        "all_won": F.sum("ok_polls").over(rising),
+        "fewer": F.lag("attempts", default=0).over(rising),
+    }
     return (
         _of_devices(tallies, devices)
-        .withColumn("all_polls", F.sum("polls").over(device))
+        .withColumns(totals)
         .where("attempts > 0")
-        .withColumn("attempt_no", F.expr("explode(sequence(1, attempts))"))
-        .groupBy("target", "attempt_no", "all_polls")
-        .agg(F.expr("sum(polls) AS reached"), F.expr("sum(IF(attempt_no = attempts, ok_polls, 0)) AS won"))
-        .withColumn("cumulative_share", F.sum("won").over(device.orderBy("attempt_no")) / F.col("all_polls"))
-        .drop("all_polls")
+        .withColumn("attempt_no", F.expr("explode(sequence(fewer + 1, attempts))"))
+        .selectExpr(
+            "target",
+            "attempt_no",
+            "all_polls - ended + polls AS reached",
+            "IF(attempt_no = attempts, ok_polls, 0) AS won",
+            "(all_won - ok_polls + won) / all_polls AS cumulative_share",
+        )
     )
 
 

@@ -7,7 +7,8 @@ from fleetgauge.functions import strict_json
 from fleetgauge.functions.otlp import HOST_ATTRIBUTE
 from fleetgauge.functions.text import captured
 from fleetgauge.operators.gauges import FALLBACK_PREFIX, label
-from fleetgauge.operators.ordered import Ordered, after
+from fleetgauge.scaling.ordered import Ordered, after
+from fleetgauge.scaling.sizes import spread_out
 
 POINT_COLUMNS = ("log_id", "line_no", "point_no", "target", "name", "unit", "value", "time_unix_nano")
 
@@ -62,6 +63,7 @@ def scan_documents(lines: DataFrame) -> DataFrame:
     others = lines.drop("line").columns
     return (
         lines.where(F.col("line").rlike(r"\A[ \t\r\n]*\{"))
+        .transform(spread_out)
         .transform(strict_json.with_object, "line", "document", _DOCUMENT)
         .selectExpr(
             *others,

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import HOUR, floor_time
 from fleetgauge.functions.matrices import hourly_matrix
-from fleetgauge.operators.ordered import Ordered, group_size, row_number
 from fleetgauge.operators.series import SERIES
+from fleetgauge.scaling.ordered import Ordered, group_size, row_number
 
 _PAIRS = "target string, oid_a string, oid_b string, n_hours bigint, correlation double"
 _VALUES_AT_ONCE = 1_000_000

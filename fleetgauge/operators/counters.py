@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions import oids
 from fleetgauge.functions.clock import MILLISECOND, SECOND, micros_between, shift
 from fleetgauge.functions.values import COUNTER32, COUNTER64, MILLIS_PER_TICK, TIME_TICKS, unsigned_halves
-from fleetgauge.operators.ordered import Ordered, before
+from fleetgauge.scaling.ordered import Ordered, before
 
 _WRAP = 2**32
 _TICK = MILLIS_PER_TICK * MILLISECOND
@@ -71,7 +71,7 @@ def counter_rates(samples: DataFrame, falls: DataFrame) -> DataFrame:
     rate = F.col("increase") / (micros_between("previous_ts", "ts") / SECOND)
     trusted = F.expr("increase >= 0 AND (last_boot > previous_ts) IS NOT TRUE")
     return (
-        Ordered(counts, ["target"], ["ts", "value_tag", "oid"], sample_on="ts")
+        Ordered(counts, ["target"], ["ts", "value_tag", "oid"])
         .scan(events, last_boot=before(F.expr("IF(value_tag = 0, ts, NULL)")))
         .where("previous_ts IS NOT NULL")
         .select(*counter, "ts", "previous_ts", F.when(trusted, rate).alias("rate_per_s"))

@@ -7,10 +7,10 @@ from fleetgauge.functions.evaluation import once
 from fleetgauge.functions.otlp import round_significant
 from fleetgauge.functions.values import has_gauge_type, is_finite, reported_number
 from fleetgauge.operators.gauges import distinct_samples
-from fleetgauge.operators.graphs import connected_components
-from fleetgauge.operators.lookup import lookup
 from fleetgauge.operators.mappings import parse_files
-from fleetgauge.sources.scratch import materialize
+from fleetgauge.scaling.graphs import connected_components
+from fleetgauge.scaling.lookup import lookup
+from fleetgauge.scaling.scratch import materialize
 
 
 def plan_coverage(samples: DataFrame, plan: DataFrame) -> DataFrame:

@@ -1,30 +1,65 @@
 """Thins series for export: a reading is kept only if it differs enough from the last one kept.
 
 Each decision depends on the one before, which no window function can express, so a small kernel walks the
-sorted readings. A series too long for one task is walked in chunks at once, each from a guess at the last
-reading kept before it. Chunks whose guess proves wrong are walked again until all agree.
+sorted readings. A series too long for one task is walked in chunks at once, each from a guess at its anchor,
+the last reading kept before it. Chunks whose guess proves wrong are walked again until all agree.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import HOUR
-from fleetgauge.operators.ordered import row_number
 from fleetgauge.operators.series import SERIES, in_time_order
-from fleetgauge.sources.scratch import materialize
+from fleetgauge.scaling.ordered import row_number
+from fleetgauge.scaling.scratch import materialize
 
 _CHUNK = [*SERIES, "chunk"]
-_READING = "struct<place: bigint, at: bigint, value: double>"
-_KEPT = "target string, oid string, chunk bigint, place bigint, at bigint, value double, cause string, skipped bigint"
+_NO_READING = "CAST(NULL AS struct<place: bigint, at: bigint, value: double>)"
+_KEPT = (
+    "target string, oid string, chunk bigint, place bigint, at bigint, value double, "
+    "cause string, skipped bigint"
+)
+
+
+def _keep(batches: Iterator[pa.RecordBatch], parts: int, heartbeat: int) -> Iterator[pa.RecordBatch]:
+    """The kept rows of consecutive sorted chunks. A row that `opens` a chunk brings its anchor, if any."""
+    kept_place = kept_at = kept_value = None
+    for batch in batches:
+        anchors = iter(batch["anchor"].filter(batch["opens"]).to_pylist())
+        columns = (batch[name].to_numpy(False).tolist() for name in ("opens", "place", "at", "value"))
+        rows, causes, skipped = [], [], []
+        for row, (opens, place, at, value) in enumerate(zip(*columns, strict=True)):
+            if opens:
+                anchor = next(anchors)
+                kept_place, kept_at, kept_value = anchor.values() if anchor else (place - 1, None, None)
+            if kept_value is None:
+                cause = "first"
+            elif parts * abs(value - kept_value) > abs(kept_value):
+                cause = "change"
+            elif at - kept_at >= heartbeat:
+                cause = "heartbeat"
+            else:
+                continue
+            rows.append(row)
+            causes.append(cause)
+            skipped.append(place - kept_place - 1)
+            kept_place, kept_at, kept_value = place, at, value
+        yield (
+            batch.drop_columns(["opens", "anchor"])
+            .take(pa.array(rows, pa.int64()))
+            .append_column("cause", pa.array(causes, pa.string()))
+            .append_column("skipped", pa.array(skipped, pa.int64()))
+        )
 
 
 @dataclass(frozen=True)
 class Deadband:
-    """Keeps a reading that moved by more than one part in `parts`, or comes `heartbeat` microseconds later."""
+    """Keeps a reading that moved by over one part in `parts`, or that comes `heartbeat` microseconds later."""
 
     parts: int = 20
     heartbeat: int = 6 * HOUR
@@ -32,25 +67,25 @@ class Deadband:
     def thin(self, readings: DataFrame) -> DataFrame:
         """The kept readings with their `cause`, and how many were `skipped` since the previous one."""
         series = in_time_order(readings)
-        numbered = series.scan(readings, place=row_number()).selectExpr(
-            *SERIES, "ts", "place", "value", "0L AS chunk", f"CAST(NULL AS {_READING}) AS anchor"
-        )
+        numbered = series.scan(readings, place=row_number()).select(*SERIES, "ts", "place", "value")
+        whole = numbered.selectExpr("*", "0L AS chunk", f"{_NO_READING} AS anchor", "place = 1 AS opens")
         if series.blocks is None:
-            kept = self._walk(numbered, SERIES)
+            kept = self._walk(whole, SERIES)
         else:
-            chunk = F.expr(f"(place - 1) DIV {series.blocks.rows_each}")
-            long = materialize(numbered.where(series.blocks.is_cut).withColumn("chunk", chunk).drop("anchor"))
-            anchored = long.join(self._settle(long), _CHUNK)
-            kept = self._walk(numbered.where(~series.blocks.is_cut).unionByName(anchored), _CHUNK)
+            size, is_cut = series.blocks.rows_each, series.blocks.is_cut
+            chunking = (f"(place - 1) DIV {size} AS chunk", f"pmod(place - 1, {size}) = 0 AS opens")
+            long = materialize(numbered.where(is_cut).selectExpr("*", *chunking))
+            kept = self._walk(whole.where(~is_cut).unionByName(long.join(self._anchors(long), _CHUNK)), _CHUNK)
         return kept.selectExpr(*SERIES, "timestamp_micros(at) AS ts", "value", "cause", "skipped")
 
-    def _settle(self, long: DataFrame) -> DataFrame:
-        """The `anchor` of every chunk: the last reading kept before it."""
-        outline = long.groupBy(*_CHUNK).agg(
+    def _anchors(self, long: DataFrame) -> DataFrame:
+        """The true `anchor` of every chunk. Each pass settles at least one more chunk of every series."""
+        outlines = long.groupBy(*_CHUNK).agg(
             F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("unix_micros(max(ts)) AS end")
         )
-        no_reading = F.lit(None).cast(_READING)
-        chunks = materialize(outline.withColumns({"anchor": no_reading, "last_kept": no_reading, "stale": F.lit(True)}))
+        chunks = materialize(
+            outlines.selectExpr("*", f"{_NO_READING} AS anchor", f"{_NO_READING} AS last_kept", "true AS stale")
+        )
         # Its outline alone shows when a chunk keeps nothing, which spares slow series most of the walking.
         quiet = f"""
             {self.parts} * greatest(abs(low - anchor.value), abs(high - anchor.value)) <= abs(anchor.value)
@@ -73,40 +108,10 @@ class Deadband:
             )
         return chunks.select(*_CHUNK, "anchor")
 
-    def _walk(self, rows: DataFrame, unit: list[str] | tuple[str, ...]) -> DataFrame:
-        opens = F.row_number().over(Window.partitionBy(*unit).orderBy("ts")) == 1
+    def _walk(self, rows: DataFrame, unit: Sequence[str]) -> DataFrame:
         return (
-            rows.withColumn("opens", opens)
+            rows.repartition(*unit)
             .sortWithinPartitions(*unit, "ts")
             .selectExpr(*_CHUNK, "place", "unix_micros(ts) AS at", "value", "opens", "anchor")
-            .mapInArrow(self._keep, _KEPT)
+            .mapInArrow(partial(_keep, parts=self.parts, heartbeat=self.heartbeat), _KEPT)
         )
-
-    def _keep(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept_place = kept_at = kept_value = None
-        for batch in batches:
-            anchors = iter(batch["anchor"].filter(batch["opens"]).to_pylist())
-            columns = (batch[name].to_numpy(False).tolist() for name in ("opens", "place", "at", "value"))
-            rows, causes, skipped = [], [], []
-            for row, (opens, place, at, value) in enumerate(zip(*columns, strict=True)):
-                if opens:
-                    anchor = next(anchors)
-                    kept_place, kept_at, kept_value = anchor.values() if anchor else (place - 1, None, None)
-                if kept_value is None:
-                    cause = "first"
-                elif self.parts * abs(value - kept_value) > abs(kept_value):
-                    cause = "change"
-                elif at - kept_at >= self.heartbeat:
-                    cause = "heartbeat"
-                else:
-                    continue
-                rows.append(row)
-                causes.append(cause)
-                skipped.append(place - kept_place - 1)
-                kept_place, kept_at, kept_value = place, at, value
-            yield (
-                batch.drop_columns(["opens", "anchor"])
-                .take(pa.array(rows, pa.int64()))
-                .append_column("cause", pa.array(causes, pa.string()))
-                .append_column("skipped", pa.array(skipped, pa.int64()))
-            )

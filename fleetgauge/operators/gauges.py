@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import epoch_nanos
 from fleetgauge.functions.values import TIME_TICKS, gauge_number, has_gauge_type
-from fleetgauge.operators.lookup import lookup
 from fleetgauge.operators.mappings import attach_mapping
+from fleetgauge.scaling.lookup import lookup
 
 # A series that no mapping names goes out as this prefix and its OID.
 FALLBACK_PREFIX = "snmp."

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import strict_json
-from fleetgauge.operators.lookup import lookup
+from fleetgauge.scaling.lookup import lookup
+from fleetgauge.scaling.sizes import spread_out
 
 _TEXT_FIELDS = ("name", "unit", "type")
 
@@ -23,7 +24,7 @@ def _last_field(name: str) -> Column:
 
 def parse_files(mapping_files: DataFrame) -> DataFrame:
     """One row per file with its `entries` in order; they are null if the file is not a sound mapping."""
-    parsed = strict_json.with_nested_maps(mapping_files, "content", "members")
+    parsed = strict_json.with_nested_maps(spread_out(mapping_files), "content", "members")
     sound = F.forall(F.map_values("members"), _is_sound)
     return parsed.select("mapping_id", F.when(sound, F.map_entries("members")).alias("entries"))
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.text import ascii_lower
-from fleetgauge.operators.lookup import lookup
 from fleetgauge.operators.mappings import attach_mapping
+from fleetgauge.scaling.lookup import lookup
 
 
 def _kept(oids: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import MILLISECOND, SECOND, micros_between
 from fleetgauge.operators.inventory import DEFAULTS
-from fleetgauge.operators.lookup import lookup
-from fleetgauge.operators.ordered import Ordered, after, before
+from fleetgauge.scaling.lookup import lookup
+from fleetgauge.scaling.ordered import Ordered, after, before
 
 POLL_COLUMNS = ("poll_id", "target", "request_id", "oid", "ts", "attempts", "outcome", "reply_packet_id")
 
@@ -22,9 +22,9 @@ IS_REPLY = "direction = 'response'"
 _POLL_KEYS = ("target", "request_id", "oid")
 
 
-def _sockets(messages: DataFrame) -> Ordered:
+def _sockets(messages: DataFrame, match_on: str = "flow") -> Ordered:
     # 'request' sorts before 'response', so a reply in the same microsecond still follows its request.
-    return Ordered(messages, ["target", "flow"], ["ts", "direction", "packet_id"])
+    return Ordered(messages, ["target", match_on], ["ts", "direction", "packet_id"], sample_on=["packet_id"])
 
 
 def _with_next_reply(messages: DataFrame, sockets: Ordered, reply_columns: Sequence[str]) -> DataFrame:
@@ -39,9 +39,9 @@ def _with_settings(rows: DataFrame, devices: DataFrame) -> DataFrame:
     return settled.withColumn("timeout_us", F.col("timeout_ms").cast("bigint") * MILLISECOND)
 
 
-def next_replies(messages: DataFrame, reply_columns: Sequence[str] = ()) -> DataFrame:
+def next_replies(messages: DataFrame, reply_columns: Sequence[str] = (), match_on: str = "flow") -> DataFrame:
     """Each sound request with the next `reply` on its socket, however late, and its `latency_us`."""
-    return _with_next_reply(messages, _sockets(messages), reply_columns).where(IS_ATTEMPT)
+    return _with_next_reply(messages, _sockets(messages, match_on), reply_columns).where(IS_ATTEMPT)
 
 
 def outcome_within(timeout_us: Column | int) -> Column:
@@ -54,14 +54,17 @@ def outcome_within(timeout_us: Column | int) -> Column:
     return F.when(F.col("latency_us") <= timeout_us, F.expr(answered)).otherwise("timeout")
 
 
-def match_attempts(messages: DataFrame, devices: DataFrame, reply_columns: Sequence[str] = ()) -> DataFrame:
+def match_attempts(
+    messages: DataFrame, devices: DataFrame, reply_columns: Sequence[str] = (), match_on: str = "flow"
+) -> DataFrame:
     """Each sound request with its `outcome` under its device's timeout.
 
     `reply` holds the header of the reply and its `reply_columns`. It is null after a timeout, as are
     `reply_packet_id` and `latency_us`. A target outside the inventory has the default settings.
+    `match_on="request_id"` suits pollers that have several requests open on one socket.
     """
     in_time = F.expr("latency_us <= timeout_us")
-    return _with_settings(next_replies(messages, reply_columns), devices).withColumns(
+    return _with_settings(next_replies(messages, reply_columns, match_on), devices).withColumns(
         {
             "outcome": outcome_within(F.col("timeout_us")),
             "reply": F.when(in_time, F.col("reply")),
@@ -80,7 +83,7 @@ def group_attempts(messages: DataFrame, devices: DataFrame, reply_columns: Seque
     """
     decisive = F.expr("outcome IN ('ok', 'malformed')")
     requests = messages.where("direction = 'request'")
-    runs = Ordered(requests, _POLL_KEYS, ["ts", "packet_id"]).runs(
+    runs = Ordered(requests, _POLL_KEYS, ["ts", "packet_id"], sample_on=["packet_id"]).runs(
         match_attempts(messages, devices, reply_columns),
         ["ts", "packet_id"],
         lambda earlier, later: micros_between(earlier["ts"], later["ts"]) <= 2 * F.col("timeout_us"),
@@ -126,7 +129,8 @@ def stray_replies(messages: DataFrame, devices: DataFrame, look_back: int = 60 *
     """
     sockets = _sockets(messages)
     asked = F.expr(f"IF({IS_ATTEMPT}, struct(packet_id, ts, reply.packet_id AS reply_id, latency_us), NULL)")
-    replies = sockets.scan(_with_next_reply(messages, sockets, ()), request=before(asked)).where(IS_REPLY)
+    traffic = _with_next_reply(sockets.pin(messages), sockets, ())
+    replies = sockets.scan(traffic, request=before(asked)).where(IS_REPLY)
     # If any request accepted a reply, the last one before that reply did too.
     answered = "request.latency_us <= timeout_us"
     recent = f"delay_us <= {look_back}"

@@ -1,30 +1,45 @@
 """Devices that restart together again and again, which points to shared power or a shared fault.
 
-Two targets are linked if each has two reboots that coincide with reboots of the other. In a large fleet
-every reboot coincides with many others by chance, so single reboots are not joined. Each target is indexed
-by pairs of its own reboots instead, and only targets that are close in both times of a pair ever meet.
+Two targets are linked if each has two reboots that coincide with reboots of the other. Three measures keep
+this from growing with the square of the fleet, and none of them changes the result:
+
+- In a large fleet every reboot coincides with many others by chance. So a target is indexed by pairs of its
+  own reboots, and meets only targets that are close in both times of a pair.
+- The devices of one power cut usually cannot be told apart, and become a single weighted node.
+- Links are counted where they are found. Only one per node and cell is kept, which connects the same groups.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import HOUR, SECOND
-from fleetgauge.operators.graphs import connected_components
-from fleetgauge.operators.lookup import lookup
-from fleetgauge.operators.ordered import Ordered, group_size, row_number
-from fleetgauge.sources.scratch import materialize
+from fleetgauge.scaling.graphs import connected_components
+from fleetgauge.scaling.lookup import lookup
+from fleetgauge.scaling.ordered import Ordered, group_size, row_number
+from fleetgauge.scaling.scratch import materialize
 
 # A target with more reboots has too many pairs of them, and is matched reboot by reboot.
 _MAX_PAIRED_REBOOTS = 16
+_RESIDENTS_PER_TILE = 500
 
 
-def _cell(at: str, tolerance: int) -> str:
-    width = 2 * tolerance
-    return f"(({at}) - pmod({at}, {width})) DIV {width}"
+def _cell(at: str, tolerance: int) -> Column:
+    """Numbers the stretches of time within which all reboots coincide."""
+    return F.expr(f"({at} - pmod({at}, {tolerance + 1})) DIV {tolerance + 1}")
 
 
 def _cells_near(at: str, tolerance: int) -> Column:
-    return F.expr(f"explode(array({_cell(f'{at} - {tolerance}', tolerance)}, {_cell(f'{at} + {tolerance}', tolerance)}))")
+    return F.explode(F.sequence(_cell(at, tolerance) - 1, _cell(at, tolerance) + 1))
+
+
+def _meet(visitors: DataFrame, residents: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """Join on `cell`. A crowded cell is divided into tiles, so that its work goes to many tasks."""
+    crowds = residents.groupBy(*cell).agg(F.expr(f"ceil(count(*) / {_RESIDENTS_PER_TILE}) AS tiles"))
+    seated = lookup(residents, crowds, cell).withColumn("tile", F.expr("pmod(xxhash64(other), tiles)"))
+    touring = lookup(visitors, crowds, cell).withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
+    return touring.join(seated.hint("merge"), [*cell, "tile"]).where("node != other")
 
 
 def _telling_reboots(falls: DataFrame, tolerance: int) -> DataFrame:
@@ -33,55 +48,69 @@ def _telling_reboots(falls: DataFrame, tolerance: int) -> DataFrame:
     What is near another reboot is always a head or a tail of a cell, so those between cannot decide a link.
     """
     reboots = falls.where("boot_ts IS NOT NULL").selectExpr("target", "ts", "unix_micros(boot_ts) AS at")
-    reboots = materialize(reboots.withColumn("cell", F.expr(_cell("at", tolerance))))
-    ranked = Ordered(reboots, ["target", "cell"], ["at", "ts"]).scan(reboots, place=row_number(), n=group_size())
-    return ranked.where("place <= 2 OR place > n - 2").select("target", "at")
+    reboots = materialize(reboots.withColumn("cell", _cell("at", tolerance)))
+    cells = Ordered(reboots, ["target", "cell"], ["at", "ts"])
+    ranked = cells.scan(reboots, place=row_number(), size=group_size())
+    return ranked.where("place <= 2 OR place > size - 2").select("target", "at")
 
 
 def _aligned(reboots: DataFrame, tolerance: int) -> DataFrame:
     """Move times that coincide with exactly the same reboots onto the earliest of them.
 
-    No link changes, but the devices of one power cut come to have equal times and can be treated as one.
+    Those are the times between which no other reboot's reach begins or ends.
     """
-    marks = (
-        reboots.selectExpr(f"stack(3, at, true, at - {tolerance}, false, at + {tolerance} + 1, false) AS (at, real)")
-        .distinct()
-        .withColumn("hour", F.expr(f"at DIV {HOUR}"))
+    kinds = f"stack(3, at, true, at - {tolerance}, false, at + {tolerance} + 1, false) AS (at, is_boot)"
+    marks = reboots.selectExpr(kinds).distinct().withColumn("hour", F.expr(f"at DIV {HOUR}"))
+    runs = Ordered(marks, ["hour"], ["at", "is_boot"]).runs(
+        marks, ["at", "is_boot"], lambda earlier, later: earlier["is_boot"] & later["is_boot"]
     )
-    runs = Ordered(marks, ["hour"], ["at", "real"], sample_on="at").runs(
-        marks, ["at", "real"], lambda earlier, later: earlier["real"] & later["real"]
-    )
-    return lookup(reboots, runs.where("real").select("at", "run_first"), "at").select("target", "run_first.at")
+    moves = runs.where("is_boot").selectExpr("at", "run_first.at AS earliest")
+    return lookup(reboots, moves, "at").selectExpr("target", "earliest AS at")
 
 
 def _links_by_pairs(nodes: DataFrame, tolerance: int) -> DataFrame:
-    pairs = nodes.selectExpr("node", "times", "posexplode(times) AS (i, t1)").selectExpr(
-        "node", "t1", "explode(slice(times, i + 2, size(times))) AS t2"
+    """Per `node` and cell: the weight of its linked `neighbours` there, and the smallest of them, `other`."""
+    pairs = nodes.selectExpr("node", "weight", "times", "posexplode(times) AS (i1, t1)")
+    pairs = pairs.selectExpr("*", "posexplode(times) AS (i2, t2)").where("i1 < i2")
+    residents = pairs.toDF("other", "other_weight", "other_times", "j1", "u1", "j2", "u2").withColumns(
+        {"c1": _cell("u1", tolerance), "c2": _cell("u2", tolerance)}
     )
-    homes = pairs.selectExpr("*", f"{_cell('t1', tolerance)} AS c1", f"{_cell('t2', tolerance)} AS c2")
-    visits = (
-        pairs.toDF("other", "u1", "u2")
-        .withColumn("c1", _cells_near("u1", tolerance))
-        .withColumn("c2", _cells_near("u2", tolerance))
+    visitors = pairs.withColumn("c1", _cells_near("t1", tolerance)).withColumn("c2", _cells_near("t2", tolerance))
+    # Two nodes can meet through several pairs of reboots. Their link counts at the earliest.
+    met_before = f"""
+        size(times) + size(other_times) > 4
+        AND exists(sequence(0, size(times) - 1), i -> exists(sequence(0, size(other_times) - 1), j ->
+            abs(times[i] - other_times[j]) <= {tolerance}
+            AND (i < i1 OR j < j1 OR (i > i1 AND j > j1 AND (i < i2 OR j < j2)))))
+    """
+    return (
+        _meet(visitors, residents, ["c1", "c2"])
+        .where(f"abs(t1 - u1) <= {tolerance} AND abs(t2 - u2) <= {tolerance}")
+        .groupBy("node", "c1", "c2")
+        .agg(F.expr("min(other) AS other"), F.expr(f"sum(IF({met_before}, 0, other_weight)) AS neighbours"))
+        .drop("c1", "c2")
     )
-    close = f"node < other AND abs(t1 - u1) <= {tolerance} AND abs(t2 - u2) <= {tolerance}"
-    return homes.join(visits, ["c1", "c2"]).where(close).select("node", "other")
 
 
-def _links_by_reboots(frequent: DataFrame, everyone: DataFrame, tolerance: int) -> DataFrame:
-    def tallied(reboots: DataFrame, *names: str) -> DataFrame:
-        return reboots.groupBy("node", "at").count().toDF(*names)
-
-    homes = tallied(everyone, "other", "u", "u_copies").withColumn("cell", F.expr(_cell("u", tolerance)))
-    visits = tallied(frequent, "node", "t", "t_copies").withColumn("cell", _cells_near("t", tolerance))
-    return (
-        homes.join(visits, "cell")
-        .where(f"node != other AND abs(t - u) <= {tolerance}")
-        .groupBy("node", "other")
-        .agg(F.expr("(min(t) < max(t) OR max(t_copies) > 1) AND (min(u) < max(u) OR max(u_copies) > 1) AS twice"))
-        .where("twice")
-        .selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
+def _links_by_reboots(frequent: DataFrame, nodes: DataFrame, tolerance: int) -> DataFrame:
+    """Like `_links_by_pairs`, for the links that have a target with `frequent` reboots at either end."""
+    everyone = frequent.selectExpr("target", "1L AS weight", "true AS is_frequent", "at").union(
+        nodes.selectExpr("node", "weight", "false", "explode(times)")
     )
+    tallies = everyone.groupBy(*everyone.columns).count()
+    residents = tallies.toDF("other", "weight", "is_frequent", "u", "u_copies")
+    visitors = tallies.where("is_frequent").selectExpr("target AS node", "at AS t", "count AS t_copies")
+    twice = "(min(t) < max(t) OR max(t_copies) > 1) AND (min(u) < max(u) OR max(u_copies) > 1)"
+    links = (
+        visitors.withColumn("cell", _cells_near("t", tolerance))
+        .transform(_meet, residents.withColumn("cell", _cell("u", tolerance)), ["cell"])
+        .where(f"abs(t - u) <= {tolerance}")
+        .groupBy("node", "other", "weight", "is_frequent")
+        .agg(F.expr(twice).alias("linked"))
+    )
+    # Another frequent target finds this link itself. Any other node has to be told.
+    ends = "stack(2, node, other, weight, linked, other, node, 1L, linked AND NOT is_frequent)"
+    return links.selectExpr(f"{ends} AS (node, other, neighbours, counts)").where("counts").drop("counts")
 
 
 def restart_groups(falls: DataFrame, tolerance: int = 30 * SECOND) -> DataFrame:
@@ -91,7 +120,7 @@ def restart_groups(falls: DataFrame, tolerance: int = 30 * SECOND) -> DataFrame:
     """
     reboots = materialize(_aligned(_telling_reboots(falls, tolerance), tolerance))
     counted = lookup(reboots, reboots.groupBy("target").count(), "target")
-    frequent = counted.where(F.col("count") > _MAX_PAIRED_REBOOTS).selectExpr("target AS node", "at")
+    frequent = counted.where(F.col("count") > _MAX_PAIRED_REBOOTS)
     histories = (
         counted.where(F.col("count").between(2, _MAX_PAIRED_REBOOTS))
         .groupBy("target")
@@ -99,27 +128,17 @@ def restart_groups(falls: DataFrame, tolerance: int = 30 * SECOND) -> DataFrame:
     )
     # Targets with one history are all linked to each other. They share a node, named after the smallest.
     twins = histories.groupBy("times").agg(F.expr("min(target) AS node"), F.expr("count(*) AS weight"))
-    loners = frequent.selectExpr("node AS target", "node", "1L AS weight").distinct()
+    loners = frequent.selectExpr("target", "target AS node", "1L AS weight").distinct()
     members = materialize(lookup(histories, twins, "times").unionByName(loners, allowMissingColumns=True))
-    nodes = members.where("target = node")
 
-    everyone = nodes.selectExpr("node", "explode(times) AS at").union(frequent)
-    edges = materialize(
-        _links_by_pairs(nodes, tolerance).union(_links_by_reboots(frequent, everyone, tolerance)).distinct()
-    )
-    neighbours = (
-        edges.union(edges.select("other", "node"))
-        .transform(lookup, nodes.selectExpr("node AS other", "weight"), "other")
-        .groupBy("node")
-        .agg(F.sum("weight").alias("neighbours"))
-    )
+    nodes = members.where("target = node")
+    links = materialize(_links_by_pairs(nodes, tolerance).union(_links_by_reboots(frequent, nodes, tolerance)))
+    neighbours = links.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
     linked = (
         lookup(members, neighbours, "node", "left")
-        .transform(lookup, connected_components(edges), "node", "left")
-        .selectExpr(
-            "target", "weight - 1 + coalesce(neighbours, 0) AS links", "coalesce(component, node) AS group_target"
-        )
+        .transform(lookup, connected_components(links.select("node", "other")), "node", "left")
+        .withColumn("links", F.expr("weight - 1 + coalesce(neighbours, 0)"))
         .where("links > 0")
+        .selectExpr("target", "links", "coalesce(component, node) AS group_target")
     )
-    sizes = linked.groupBy("group_target").agg(F.count("*").alias("group_size"))
-    return lookup(linked, sizes, "group_target").select("target", "links", "group_target", "group_size")
+    return lookup(linked, linked.groupBy("group_target").agg(F.count("*").alias("group_size")), "group_target")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_time, micros_between
 from fleetgauge.functions.values import is_finite
 from fleetgauge.operators.gauges import add_value, keep_gauge_types, timed
-from fleetgauge.operators.lookup import lookup
-from fleetgauge.operators.ordered import Ordered, after, before
+from fleetgauge.scaling.lookup import lookup
+from fleetgauge.scaling.ordered import Ordered, after, before
 
 SERIES = ("target", "oid")
 
@@ -105,7 +105,7 @@ def nearest_ratio(
     later_is_nearer = micros_between("ts", "later.total_ts") < micros_between("earlier.total_ts", "ts")
     nearest = F.when(later_is_nearer, F.col("later")).otherwise(F.coalesce("earlier", "later"))
     return (
-        Ordered(both, ["target"], ["ts", "is_used"], sample_on="ts")
+        Ordered(both, ["target"], ["ts", "is_used"])
         .scan(both, earlier=before(total), later=after(total))
         .where("is_used")
         .withColumn("partner", F.when(F.abs(micros_between("ts", nearest["total_ts"])) <= tolerance, nearest))

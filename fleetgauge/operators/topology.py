@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions import oids
 from fleetgauge.functions.values import OCTET_STRING
-from fleetgauge.operators.graphs import find_roots
-from fleetgauge.operators.lookup import lookup
-from fleetgauge.operators.ordered import Ordered, after
-from fleetgauge.sources.scratch import materialize
+from fleetgauge.scaling.graphs import find_roots
+from fleetgauge.scaling.lookup import lookup
+from fleetgauge.scaling.ordered import Ordered, after
+from fleetgauge.scaling.scratch import materialize
 
 _FOR_EVER = 2**63 - 1
 
@@ -34,7 +34,7 @@ def uplink_tree(uplinks: DataFrame) -> DataFrame:
 def root_causes(outages: DataFrame, uplinks: DataFrame) -> DataFrame:
     """Each outage with the topmost outage that a chain of overlapping upstream outages leads to."""
     spans = materialize(
-        outages.join(uplinks, "target", "left").selectExpr(
+        lookup(outages, uplinks, "target", "left").selectExpr(
             "outage_id",
             "target",
             "uplink",
@@ -52,10 +52,11 @@ def root_causes(outages: DataFrame, uplinks: DataFrame) -> DataFrame:
         .where("asks")
         .selectExpr("outage_id", "IF(upstream.start < end, upstream.outage_id, NULL)")
     )
+    causes = spans.selectExpr("outage_id AS cause_outage_id", "target AS cause_target")
     return (
         find_roots(parents)
         .toDF("outage_id", "cause_outage_id", "hops")
         .join(spans.select("outage_id", "target"), "outage_id")
-        .transform(lookup, spans.selectExpr("outage_id AS cause_outage_id", "target AS cause_target"), "cause_outage_id", "left")
+        .transform(lookup, causes, "cause_outage_id", "left")
         .select("outage_id", "target", "cause_outage_id", "cause_target", "hops")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.fleet import Fleet
 from fleetgauge.jobs import captures, conversion
 from fleetgauge.operators import audits, availability, gauges, inventory, packets, polls
-from fleetgauge.sources.scratch import scratch_folder
+from fleetgauge.scaling.scratch import scratch_folder
 
 _ENVELOPE = ("packet_id", "ts", "target", "flow", "request_id")
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.fleet import Fleet
 from fleetgauge.jobs.configuration import build_plan
 from fleetgauge.operators import coverage, inventory, oid_lists, planning
-from fleetgauge.sources.scratch import scratch_folder
+from fleetgauge.scaling.scratch import scratch_folder
 
 
 def poll_plan_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from fleetgauge.jobs import archive, export
 from fleetgauge.operators import collector_logs, delivery, documents, failures, packets
 from fleetgauge.plans.configuration import target_resolve
 from fleetgauge.plans.samples import sample_quarantine
-from fleetgauge.sources.scratch import scratch_folder
+from fleetgauge.scaling.scratch import scratch_folder
 from fleetgauge.sources.transports import RehearsalTransport
 
 

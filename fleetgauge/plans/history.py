@@ -7,7 +7,7 @@ from fleetgauge.functions import oids
 from fleetgauge.jobs import history
 from fleetgauge.operators import anomalies, correlation, series, statistics
 from fleetgauge.operators.deadband import Deadband
-from fleetgauge.sources.scratch import scratch_folder
+from fleetgauge.scaling.scratch import scratch_folder
 
 
 def reading_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

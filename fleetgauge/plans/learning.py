@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.fleet import Fleet
 from fleetgauge.jobs.training import train_fault_model
 from fleetgauge.models import behaviour, forecast, level_shifts, profiles
-from fleetgauge.sources.scratch import scratch_folder
+from fleetgauge.scaling.scratch import scratch_folder
 
 
 def gauge_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.fleet import Fleet
 from fleetgauge.jobs.conversion import convert_samples
 from fleetgauge.jobs.history import store_cardinality
-from fleetgauge.operators import coverage, gauges, volume
-from fleetgauge.sources.scratch import scratch_folder
+from fleetgauge.operators import arrivals, coverage, gauges, volume
+from fleetgauge.scaling.scratch import scratch_folder
 
 
 def samples_to_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +84,16 @@ def conversion_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.conversion_loss(Fleet(spark, data_dir).table("samples"))
 
 
+def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their stamps each target's samples arrive, which shows wrong clocks and backlogs."""
+    return arrivals.arrival_lag(Fleet(spark, data_dir).table("samples"))
+
+
+def resend_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points that were sent again with another value, which leaves a collector with two for one time."""
+    return arrivals.resend_conflicts(Fleet(spark, data_dir).table("samples"))
+
+
 def oid_subtree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample volume under every node of the OID tree."""
     return volume.subtree_rollup(Fleet(spark, data_dir).table("samples"))

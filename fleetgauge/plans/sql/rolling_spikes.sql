@@ -1,5 +1,6 @@
 WITH histories AS (
-    SELECT *, list(value) OVER (PARTITION BY target, oid ORDER BY ts ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS recent
+    SELECT *,
+           list(value) OVER (PARTITION BY target, oid ORDER BY ts ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS recent
     FROM reading_store_upsert
 )
 SELECT target, oid, ts, value, list_avg(recent) AS recent_mean,

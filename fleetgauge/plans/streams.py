@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.fleet import Fleet
-from fleetgauge.sources.scratch import scratch_folder
+from fleetgauge.scaling.scratch import scratch_folder
 from fleetgauge.streaming.gauges import GaugeStream, LatestGauges
 from fleetgauge.streaming.incidents import SilentDevices, ThresholdAlerts
 from fleetgauge.streaming.job import StreamJob

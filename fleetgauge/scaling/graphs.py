@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.operators.lookup import lookup
-from fleetgauge.sources.scratch import materialize
+from fleetgauge.scaling.lookup import lookup
+from fleetgauge.scaling.scratch import materialize
 
 
 def find_roots(parents: DataFrame) -> DataFrame:

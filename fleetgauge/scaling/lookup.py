@@ -15,6 +15,5 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     own_key = F.struct(*(F.col(name).alias(f"{name} of {' '.join(table.columns)}") for name in keys))
-    keyed = table.where(" AND ".join(f"{name} IS NOT NULL" for name in keys))
-    keyed = keyed.withColumn("_key", own_key).drop(*keys)
-    return rows.join(keyed, own_key == F.col("_key"), how).drop("_key")
+    keyed = table.where(" AND ".join(f"{name} IS NOT NULL" for name in keys)).withColumn("_key", own_key)
+    return rows.join(keyed.drop(*keys), own_key == F.col("_key"), how).drop("_key")

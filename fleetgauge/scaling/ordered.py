@@ -11,19 +11,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from fleetgauge.sources.scratch import materialize
-
-MIN_ROWS_SETTING = "spark.fleetgauge.block.minRows"
-MAX_CUTS_SETTING = "spark.fleetgauge.block.maxCuts"
+from fleetgauge.scaling.blocks import plan_blocks
+from fleetgauge.scaling.scratch import materialize
 
 _BLOCK = "_block"
-_DEFAULT_MIN_ROWS = 250_000
-_BYTES_PER_ROW = 32
-_CUTS_PER_PARTITION = 8
-_SAMPLES_PER_BLOCK = 32
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 Continues = Callable[[Column, Column], Column]
 
@@ -82,90 +74,30 @@ def group_size() -> Scan:
     )
 
 
-@dataclass(frozen=True)
-class Blocks:
-    """How large groups are divided: whether a row's group `is_cut`, and the row's block `number`."""
-
-    is_cut: Column
-    number: Column
-    rows_each: int
-
-
-def _count_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most `value`, by binary search."""
-    steps = F.lit([2**bit for bit in reversed(range(length.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda at, step: F.when(F.try_element_at(ascending, at + step) <= value, at + step).otherwise(at),
-    )
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The stored size of all that `rows` are computed from. A source of unknown size counts as huge."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
-
-
-def _plan_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample_on: str) -> Blocks | None:
-    conf = rows.sparkSession.conf
-    min_rows = int(conf.get(MIN_ROWS_SETTING, None) or _DEFAULT_MIN_ROWS)
-    if _input_bytes(rows) < min_rows * _BYTES_PER_ROW:
-        return None
-    partitions = int(conf.get("spark.sql.shuffle.partitions"))
-    max_cuts = int(conf.get(MAX_CUTS_SETTING, None) or _CUTS_PER_PARTITION * partitions)
-    stride = min(_SAMPLES_PER_BLOCK, min_rows)
-    group = F.xxhash64(*keys)
-
-    def sample(rows_each: int) -> DataFrame:
-        # Unlike `DataFrame.sample`, a filter on a hash is pushed down to the scan.
-        bound = 2**64 * stride // rows_each - 2**63 - 1
-        return rows.where(F.xxhash64(sample_on) <= bound).select(group.alias("_group"), *order)
-
-    sizes = sample(min_rows).groupBy("_group").count()
-    largest, sampled = sizes.agg(F.max("count"), F.sum("count")).first()
-    rows_each = max(min_rows, (sampled or 0) * min_rows // stride // max_cuts)
-    if (largest or 0) * min_rows <= rows_each * stride:
-        return None
-
-    candidates = sample(rows_each)
-    cuts = (
-        candidates.withColumn("_rank", F.row_number().over(Window.partitionBy("_group").orderBy(*order)))
-        .where(f"_rank > 1 AND pmod(_rank - 1, {stride}) = 0")
-        .select(F.struct("_group", *order).alias("cut"))
-        .limit(2 * max_cuts)
-    )
-    listed = F.to_json(F.sort_array(F.collect_list("cut")), _EXACT_TIMES)
-    groups, text, count = cuts.agg(F.collect_set("cut._group"), listed, F.count("*")).first()
-    if not count:
-        return None
-    ascending = F.from_json(F.lit(text), ArrayType(candidates.schema), _EXACT_TIMES)
-    number = _count_at_most(ascending, count, F.struct(group.alias("_group"), *order))
-    is_cut = group.isin(groups)
-    return Blocks(is_cut, F.when(is_cut, number).otherwise(0), rows_each)
-
-
 class Ordered:
     """Groups of rows with equal `keys`, each sorted by the non-null columns `order`, without ties.
 
-    Creating this runs a small job on a sample of `like`: the rows themselves, or any cheaper table with
-    about the same groups. The sample is drawn by a column with many values, by default the last of `order`.
-    At most twice `spark.fleetgauge.block.maxCuts` cut points are kept, which bounds all that is collected
-    or broadcast here.
+    On a large input, creating this runs a job on a sample of `like`: the rows themselves, or any cheaper
+    table with about the same groups. Where keys or order are costly to compute, `sample_on` names stored
+    columns that tell the rows apart, so that only the sampled rows are computed.
     """
 
     def __init__(
-        self, like: DataFrame, keys: Sequence[str], order: Sequence[str], sample_on: str | None = None
+        self, like: DataFrame, keys: Sequence[str], order: Sequence[str], sample_on: Sequence[str] = ()
     ):
         self.keys, self.order = list(keys), list(order)
-        self.blocks = _plan_blocks(like, self.keys, self.order, sample_on or self.order[-1])
+        self.blocks = plan_blocks(like, keys, order, sample_on or [*keys, *order])
+
+    def pin(self, rows: DataFrame) -> DataFrame:
+        """Tie `rows` to their blocks by a hidden column, so that consecutive scans share one shuffle."""
+        return rows if self.blocks is None else rows.withColumn(_BLOCK, self.blocks.number)
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column for each of `scans`."""
-        unit = self.keys if self.blocks is None else [*self.keys, _BLOCK]
         if self.blocks is not None and _BLOCK not in rows.columns:
-            return self.scan(rows.withColumn(_BLOCK, self.blocks.number), **scans).drop(_BLOCK)
+            return self.scan(self.pin(rows), **scans).drop(_BLOCK)
 
+        unit = self.keys if self.blocks is None else [*self.keys, _BLOCK]
         values = {name: scan.value for name, scan in scans.items()}
         window = self._window(*unit)
         # Left alone, Spark would reuse a partitioning by only some of the keys, which may be skewed.
@@ -178,6 +110,7 @@ class Ordered:
             return scanned
 
         carried = self._carry(rows.where(self.blocks.is_cut).withColumns(values), scans)
+        # Its rows are bounded by the number of cut points, not by the data.
         joined = scanned.join(F.broadcast(carried), F.struct(*unit) == F.col("_unit"), "left")
         return joined.withColumns(
             {name: scan.combine(F.col(name), F.col("_carry")[name]) for name, scan in scans.items()}
@@ -204,19 +137,18 @@ class Ordered:
         gains `run_row` (from 1), `run_length` and three such structs: `run_first`, `run_last` and
         `run_next`, the row after the run, which is null for a group's last run.
         """
-        return self._measure_runs(self._mark_runs(rows, columns, continues, scans))
+        return self._measure_runs(self._mark_runs(rows, columns, continues, **scans))
 
     def long_runs(self, rows: DataFrame, columns: Sequence[str], continues: Continues, min_length: int) -> DataFrame:
         """The first row of each of the `runs` that has at least `min_length` rows."""
         ends = "_opens != _closes" if min_length > 1 else "_opens OR _closes"
-        measured = self._measure_runs(self._mark_runs(rows, columns, continues, {}).where(ends))
+        measured = self._measure_runs(self._mark_runs(rows, columns, continues).where(ends))
         return measured.where(f"run_row = 1 AND run_length >= {min_length}")
 
-    def _mark_runs(self, rows: DataFrame, columns: Sequence[str], continues: Continues, scans: dict[str, Scan]) -> DataFrame:
-        if self.blocks is not None:
-            rows = rows.withColumn(_BLOCK, self.blocks.number)
+    def _mark_runs(self, rows: DataFrame, columns: Sequence[str], continues: Continues, **scans: Scan) -> DataFrame:
         own = F.struct(*columns)
-        return self.scan(rows, _previous=before(own), _next=after(own), _place=row_number(), **scans).withColumns(
+        neighbours = {"_previous": before(own), "_next": after(own), "_place": row_number()}
+        return self.scan(self.pin(rows), **neighbours, **scans).withColumns(
             {
                 "_own": own,
                 "_opens": F.isnull("_previous") | ~continues(F.col("_previous"), own),
@@ -269,7 +201,8 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, unique: str)
     Spark's own `median` gathers all values of a group in one task's memory; this ranks them instead.
     """
     rows = rows.select(*keys, value, unique)
-    ranked = Ordered(rows, keys, [value, unique]).scan(rows, place=row_number(), n_rows=group_size())
+    groups = Ordered(rows, keys, [value, unique], sample_on=[*keys, unique])
+    ranked = groups.scan(rows, place=row_number(), n_rows=group_size())
     in_middle = F.expr("2 * place - n_rows BETWEEN 0 AND 2")
     middle = F.when(in_middle, F.col(value))
     return (

@@ -6,9 +6,9 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.operators.ordered import Ordered, row_number
+from fleetgauge.scaling.ordered import Ordered, row_number
+from fleetgauge.scaling.scratch import materialize
 from fleetgauge.sources.schemas import INPUTS
-from fleetgauge.sources.scratch import materialize
 
 
 def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:

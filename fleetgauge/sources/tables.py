@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge.functions.clock import utc_date
+from fleetgauge.scaling.lookup import lookup
 from fleetgauge.sources import filesystem
 
 
@@ -51,7 +52,7 @@ class AppendTable:
         if self.dated_by:
             folders = [f"{folder}/utc_date={date}" for folder in folders for date in dates]
         stored = self._scan(folders).where(lead.between(low, high)).select(*self.keys)
-        return rows.join(stored, list(self.keys), "left_anti")
+        return lookup(rows, stored, self.keys, "left_anti")
 
     def append(self, rows: DataFrame, commit_each_task: bool = False) -> None:
         """Add `rows`. With `commit_each_task`, the rows of finished tasks stay even if the job fails."""

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions import oids
 from fleetgauge.functions.clock import MINUTE, SECOND
-from fleetgauge.operators.lookup import lookup
-from fleetgauge.operators.ordered import Ordered, after
+from fleetgauge.scaling.lookup import lookup
+from fleetgauge.scaling.ordered import Ordered, after
 from fleetgauge.sources.tables import VersionedTable
 from fleetgauge.streaming.job import CarryingJob, Snapshot
 from fleetgauge.streaming.windows import finite_values, on_time, time_partition
@@ -77,8 +77,8 @@ class ThresholdAlerts(IncidentJob):
     def incidents(self, state: Snapshot) -> DataFrame:
         return (
             state.rows.where("high")
-            .selectExpr("run_first.sample_id", "target", "run_first.ts AS opened_ts", "run_next.ts AS closed_ts", "value")
-            .groupBy("sample_id", "target", "opened_ts", "closed_ts")
+            .withColumns({"opened_ts": F.col("run_first.ts"), "closed_ts": F.col("run_next.ts")})
+            .groupBy("run_first.sample_id", "target", "opened_ts", "closed_ts")
             .agg(F.max("value").alias("peak"))
             .withColumn("settled", F.expr(self._is_past("closed_ts", state)))
         )

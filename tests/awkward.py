@@ -4,7 +4,6 @@ All of it is made up for the tests, including the communities and the deliberate
 """
 
 import json
-from datetime import timedelta
 from pathlib import Path
 from random import Random
 
@@ -30,6 +29,15 @@ TEXTS = [
     *(b"0x2F", b"-0X.8", b"0x1.8p1", b"0x1p", b"0xg", b"inflow", b"-INF", b"-nan", b"1e999", b"1e-999", b"3f"),
     *(b"9\xfe\xff", b"\xa05", b" " * 126 + b"12", b"12345678905", b"1.2345678905", b"0.1234567891500", None),
 ]
+WIRE_VALUES = [
+    *(integer(-123), integer(2**32 - 1, 0x43), element(0x43, b"\xff" * 4), element(0x02, b"\x01" * 9)),
+    *(element(0x02), integer(7, 0x41)),
+]
+ODD_REPLIES = [
+    *({"request_id": 2**62}, {"version": 0}, {"error_status": 5}, {"varbinds": 2}, {"pdu": 0xA7}),
+    *({"oid": b"\xff" * 7}, {"oid": b"\x2b" + b"\x01" * 70}, {"oid": GAUGES[1]}, {"length_bytes": 8}),
+]
+LOG_TIMES = [*["11/Mar/2025 22:05:09"] * 5, "30/Feb/2025 22:05:09", "11/MAR/2025 22:05:09", "11/Mar/2025 24:00:00"]
 STATUS_LINES = [
     *["HTTP/1.1 200 OK"] * 12,
     *("HTTP/1.1 299", "HTTP/1.1 404 No", "HTTP/1.1 503 Busy", "HTTP/2 200", "HTTP/1.0 \t+202x", "HTTP/1.1 OK 200"),
@@ -74,7 +82,8 @@ def _targets(rng: Random) -> list[dict]:
 
 
 def _oid_files() -> list[tuple]:
-    odd = ["", " # note", "\t01.003.00", "1.3.0 ", "1.3.0\r", "\ufeff1.0", ".1.0", "1..0", "1.3.10", "0", "1.4294967296.0"]
+    odd = ["", " # note", "\t01.003.00", "1.3.0 ", "1.3.0\r", "\ufeff1.0"]
+    odd += [".1.0", "1..0", "1.3.10", "0", "1.4294967296.0"]
     deep = [".".join(["1"] * count + ["0"]) for count in (63, 64)]
     return [
         ("full", "\n".join([*PLANNED, *odd, *deep, PLANNED[0]])),
@@ -146,13 +155,8 @@ def _packets(rng: Random) -> list[dict]:
             asked = {"request_id": rng.choice([1, 1, -2]), "oid": rng.choice([*[PLANNED[0]] * 3, GAUGES[0], "1.3.0"])}
             add(target, seconds, flow, "request", message(0xA0, community=rng.choice([b"public", b""]), **asked))
             for _ in range(0 if seconds % 1500 < 600 else rng.choice([0, 1, 1, 1, 2])):
-                odd = [
-                    *({"request_id": 2**62}, {"version": 0}, {"error_status": 5}, {"varbinds": 2}, {"pdu": 0xA7}),
-                    *({"oid": b"\xff" * 7}, {"oid": b"\x2b" + b"\x01" * 70}, {"oid": GAUGES[1]}, {"length_bytes": 8}),
-                ]
-                kinds = [integer(-123), integer(2**32 - 1, 0x43), element(0x43, b"\xff" * 4), element(0x02, b"\x01" * 9)]
-                value = rng.choice([*kinds, element(0x02), integer(7, 0x41), element(0x04, rng.choice(TEXTS) or b"")])
-                answer = message(**asked | {"value": value} | rng.choice(odd + [{}] * 20))
+                value = rng.choice([*WIRE_VALUES, element(0x04, rng.choice(TEXTS) or b"")])
+                answer = message(**asked | {"value": value} | rng.choice(ODD_REPLIES + [{}] * 20))
                 add(target, seconds + rng.choice([0, 0.25, 0.25, 0.5, 1, 1.000001, 5, 60]), flow, "response", answer)
     return _with_copies(rng, rows, "packet_id")
 
@@ -195,8 +199,11 @@ def _document(rng: Random) -> str:
         key = rng.choice(["host.name", "host.name", "service.name"])
         return {"key": mostly(key), "value": mostly({"stringValue": mostly(rng.choice(TARGETS[:3]))})}
 
+    def scope() -> dict:
+        return {"metrics": some(metric)}
+
     def resource() -> dict:
-        return {"resource": mostly({"attributes": some(attribute)}), "scopeMetrics": some(lambda: {"metrics": some(metric)})}
+        return {"resource": mostly({"attributes": some(attribute)}), "scopeMetrics": some(scope)}
 
     text = json.dumps({"resourceMetrics": some(resource)})
     return rng.choice([text] * 14 + [f" {text}\r", text[:-1], text + "]", f"[{text}]", text.replace('"NaN"', "nan")])
@@ -206,7 +213,7 @@ def _collector_log(rng: Random) -> list[tuple]:
     lines = []
     for _ in range(400):
         body = _document(rng)
-        stamp = rng.choice(["11/Mar/2025 22:05:09"] * 5 + ["30/Feb/2025 22:05:09", "11/MAR/2025 22:05:09", "11/Mar/2025 24:00:00"])
+        stamp = rng.choice(LOG_TIMES)
         header = rng.choice([f"host /v1 len={len(body)}"] * 6 + ["{h /v1 len=0", "h  /v1 len=1", "h / len=" + "1" * 19])
         parts = [header, body, f'host - - [{stamp}] "POST /v1 HTTP/1.1" {rng.choice(["200", "050"])} -']
         lines += [line if rng.random() < 0.93 else rng.choice([None, "", "{é}"]) for line in parts]
@@ -217,7 +224,7 @@ def _collector_log(rng: Random) -> list[tuple]:
 def write_awkward_fleet(folder: Path, seed: int) -> str:
     """Write the fleet that `seed` gives to `folder`."""
     rng = Random(seed)
-    labels = [(n, rng.choice(TARGETS), at(0) + timedelta(hours=n % 30), rng.choice([0, 1, 2, None])) for n in range(200)]
+    labels = [(n, rng.choice(TARGETS), at(n % 30 * 3600), rng.choice([0, 1, 2, None])) for n in range(200)]
     return write_tables(
         folder,
         targets=_targets(rng),

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import chdir
 from itertools import count
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.fleet import Fleet
-from fleetgauge.operators.ordered import MAX_CUTS_SETTING, MIN_ROWS_SETTING
+from fleetgauge.scaling.blocks import MAX_CUTS_SETTING, MIN_ROWS_SETTING
 from fleetgauge.session import build_session
 from tests.awkward import write_awkward_fleet
 from tests.builders import arrow_table, write_tables
@@ -26,7 +27,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }
-    session = build_session("local[*]", settings)
+    # Started from elsewhere, the Python workers cannot import this package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = build_session("local[*]", settings)
     yield session
     session.stop()
 

@@ -28,7 +28,7 @@ RECORDED_EXPORTS = [
     (7303538, 1759500802058429000),
 ]
 
-_NEAR_TIES = st.builds(lambda head, power: float(f"{head}5e{power}"), st.integers(10**9, 10**10), st.integers(-330, 290))
+_NEAR_TIES = st.builds("{}5e{}".format, st.integers(10**9, 10**10), st.integers(-330, 290)).map(float)
 _NEAR_POWERS = st.builds(math.nextafter, st.integers(-30, 40).map(lambda power: 10.0**power), st.floats(0))
 
 

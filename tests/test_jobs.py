@@ -44,7 +44,7 @@ def test_refused_samples_are_stored_with_their_reasons(spark, awkward_dir, outpu
 
 def test_a_capture_is_accounted_for_and_each_document_written_once(spark, make_fleet, output, monkeypatch):
     # The community is made up for the test.
-    secret = {"community": b"made-up-secret"}
+    secret = {"community": b"made-up"}
     rows = [
         *(request(1, 0, **secret), reply(2, 0.1, oid="1.3.7.0", **secret)),
         *(request(3, 10, "b"), reply(4, 10.1, "b")),
@@ -55,7 +55,7 @@ def test_a_capture_is_accounted_for_and_each_document_written_once(spark, make_f
         *(request(12, 60, flow=None), request(13, 70) | {"direction": None}),
     ]
     tables = {
-        "targets": [device(1, "a", mapping_id="m", community="made-up-secret"), device(2, "b", endpoint_url="http://h")],
+        "targets": [device(1, "a", mapping_id="m", community="made-up"), device(2, "b", endpoint_url="http://h")],
         "oid_files": [("list", OID)],
         "mapping_files": [("m", json.dumps({"1.3.7.0": {"name": "other"}}))],
     }

@@ -5,8 +5,8 @@ from random import Random
 
 import pytest
 
-from fleetgauge.operators.graphs import connected_components, find_roots
 from fleetgauge.operators.restarts import restart_groups
+from fleetgauge.scaling.graphs import connected_components, find_roots
 from tests.builders import at, values
 
 

@@ -7,8 +7,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from fleetgauge.operators import ordered
-from fleetgauge.operators.ordered import Ordered
+from fleetgauge.scaling import ordered
+from fleetgauge.scaling.blocks import MIN_ROWS_SETTING
+from fleetgauge.scaling.ordered import Ordered
 from tests.builders import values
 
 _RNG = Random(3)
@@ -72,7 +73,7 @@ def test_medians(rows, either_way):
 
 
 def test_no_task_gets_a_busy_group_even_if_it_is_all_at_one_time(spark, configure):
-    configure({ordered.MIN_ROWS_SETTING: 1000, "spark.sql.shuffle.partitions": 32})
+    configure({MIN_ROWS_SETTING: 1000, "spark.sql.shuffle.partitions": 32})
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(300_000).selectExpr("id", "greatest(id, 100000) AS key", "timestamp_micros(1) AS ts")
     scanned = Ordered(rows, ["key"], ["ts", "id"]).scan(rows, place=ordered.row_number())
@@ -83,5 +84,5 @@ def test_no_task_gets_a_busy_group_even_if_it_is_all_at_one_time(spark, configur
 
 
 def test_small_groups_are_left_whole(spark, configure):
-    configure({ordered.MIN_ROWS_SETTING: 1000})
+    configure({MIN_ROWS_SETTING: 1000})
     assert Ordered(spark.range(100_000).selectExpr("id", "id DIV 50 AS key"), ["key"], ["id"]).blocks is None

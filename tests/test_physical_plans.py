@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.fleet import Fleet
 from fleetgauge.operators import packets
-from fleetgauge.operators.lookup import lookup
 from fleetgauge.plans import capture, export, history
+from fleetgauge.scaling.lookup import lookup
 
 
 @pytest.fixture

@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from fleetgauge.sources import filesystem, scratch
+from fleetgauge.scaling import scratch
+from fleetgauge.sources import filesystem
 from fleetgauge.sources.inputs import read_log_files
 from fleetgauge.sources.tables import AppendTable, VersionedTable
 from tests.builders import at, values
