@@ -81,8 +81,13 @@ class Fleet:
 
     @cached_property
     def readings(self) -> DataFrame:
-        """The finite value in force for each target, OID and time."""
-        return series.readings(self.table("samples"))
+        """The finite value in force for each target, OID and time. Inventory and plan don't matter."""
+        return series.supersede(series.finite_values(self.table("samples")))
+
+    @cached_property
+    def series(self) -> series.Series:
+        """The same readings, laid out for work on all series."""
+        return series.Series.from_samples(self.table("samples"))
 
     @cached_property
     def messages(self) -> DataFrame:

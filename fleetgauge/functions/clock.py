@@ -16,6 +16,12 @@ def floor_time(ts: Column | str, width: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(width)))
 
 
+def hour_and_day(ts: Column | str) -> Column:
+    """Selects two rows of `grain` and `bucket_start`: one for the UTC 'hour' of `ts`, one for its 'day'."""
+    pairs = F.stack(F.lit(2), F.lit("hour"), floor_time(ts, HOUR), F.lit("day"), floor_time(ts, DAY))
+    return pairs.alias("grain", "bucket_start")
+
+
 def shift(ts: Column | str, micros: Column | int) -> Column:
     """The instant `micros` microseconds after `ts`."""
     return F.timestamp_micros(F.unix_micros(ts) + micros)

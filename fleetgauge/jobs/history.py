@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.fleet import Fleet
-from fleetgauge.functions.clock import DAY, floor_time, utc_date
+from fleetgauge.functions.clock import DAY, hour_and_day, utc_date
 from fleetgauge.operators import series, volume
 from fleetgauge.sources.tables import VersionedTable
 
@@ -32,14 +32,14 @@ def load_readings(fleet: Fleet, output: str) -> DataFrame:
     merged = store.loads()
     for day, content in sorted(loads):
         if merged.get(str(day)) != content:
-            store.merge(series.sample_values(_received_on(samples, day)), series.supersede, {str(day): content})
-    return store.read() if store.exists() else series.readings(samples)
+            store.merge(series.finite_values(_received_on(samples, day)), series.supersede, {str(day): content})
+    return store.read() if store.exists() else fleet.readings
 
 
 def store_rollups(fleet: Fleet, output: str) -> DataFrame:
     """Replace the table `rollups` with hourly and daily summaries of every series."""
     table = VersionedTable(fleet.spark, f"{output}/rollups", F.col("grain"))
-    table.replace(series.rollup(fleet.readings))
+    table.replace(series.rollup(fleet.series.readings))
     return table.read()
 
 
@@ -47,6 +47,5 @@ def store_cardinality(fleet: Fleet, output: str) -> DataFrame:
     """Replace the table of hourly series `sketches`, and estimate each endpoint's hours and days from it."""
     table = VersionedTable(fleet.spark, f"{output}/sketches")
     table.replace(volume.hourly_series_sketches(fleet.gauges))
-    grains = F.stack(F.lit(2), F.lit("hour"), "hour_start", F.lit("day"), floor_time("hour_start", DAY))
-    buckets = table.read().select("*", grains.alias("grain", "bucket_start"))
+    buckets = table.read().select("*", hour_and_day("hour_start"))
     return volume.estimate_series(buckets, "endpoint_url", "grain", "bucket_start")

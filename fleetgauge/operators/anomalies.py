@@ -5,18 +5,17 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import utc_date
 from fleetgauge.functions.evaluation import once
-from fleetgauge.operators.series import SERIES, in_time_order
+from fleetgauge.operators.series import SERIES, Series
 from fleetgauge.scaling.lookup import lookup
 from fleetgauge.scaling.ordered import exact_medians
 from fleetgauge.scaling.scratch import materialize
 
 
-def stuck_runs(readings: DataFrame, min_run: int = 10, min_distinct: int = 10) -> DataFrame:
+def stuck_runs(series: Series, min_run: int = 10, min_distinct: int = 10) -> DataFrame:
     """Runs of at least `min_run` equal readings in series that have at least `min_distinct` values."""
-    varying = readings.select(*SERIES, "value").distinct().groupBy(*SERIES).count()
+    varying = series.readings.select(*SERIES, "value").distinct().groupBy(*SERIES).count()
     return (
-        in_time_order(readings)
-        .long_runs(readings, ["ts", "value"], lambda a, b: a["value"] == b["value"], min_run)
+        series.in_order.long_runs(series.readings, ["ts", "value"], lambda a, b: a["value"] == b["value"], min_run)
         .transform(lookup, varying.where(F.col("count") >= min_distinct), SERIES)
         .selectExpr(
             *SERIES,
@@ -29,15 +28,14 @@ def stuck_runs(readings: DataFrame, min_run: int = 10, min_distinct: int = 10) -
     )
 
 
-def rolling_spikes(readings: DataFrame, history: int = 20, limit: float = 4.0) -> DataFrame:
+def rolling_spikes(series: Series, history: int = 20, limit: float = 4.0) -> DataFrame:
     """Readings more than `limit` standard deviations from the mean of the `history` readings before them."""
     earlier = [f"back_{steps}" for steps in range(1, history + 1)]
     # Measured from one of their own, large values keep the small differences that their spread is made of.
     total = " + ".join(f"({name} - back_1)" for name in earlier)
     squares = " + ".join(f"({name} - back_1) * ({name} - back_1)" for name in earlier)
     return (
-        in_time_order(readings)
-        .lags(readings, "value", earlier)
+        series.in_order.lags(series.readings, "value", earlier)
         .where(f"{earlier[-1]} IS NOT NULL")
         .withColumn("offsets", once(F.expr(f"struct(({total}) / {history} AS mean, {squares} AS squares)")))
         .selectExpr(

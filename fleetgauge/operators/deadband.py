@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import HOUR
-from fleetgauge.operators.series import SERIES, in_time_order
+from fleetgauge.operators.series import SERIES, Series
 from fleetgauge.scaling.ordered import row_number
 from fleetgauge.scaling.scratch import materialize
 
@@ -64,15 +64,15 @@ class Deadband:
     parts: int = 20
     heartbeat: int = 6 * HOUR
 
-    def thin(self, readings: DataFrame) -> DataFrame:
+    def thin(self, series: Series) -> DataFrame:
         """The kept readings with their `cause`, and how many were `skipped` since the previous one."""
-        series = in_time_order(readings)
-        numbered = series.scan(readings, place=row_number()).select(*SERIES, "ts", "place", "value")
+        blocks = series.in_order.blocks
+        numbered = series.in_order.scan(series.readings, place=row_number()).select(*SERIES, "ts", "place", "value")
         whole = numbered.selectExpr("*", "0L AS chunk", f"{_NO_READING} AS anchor", "place = 1 AS opens")
-        if series.blocks is None:
+        if blocks is None:
             kept = self._walk(whole, SERIES)
         else:
-            size, is_cut = series.blocks.rows_each, series.blocks.is_cut
+            size, is_cut = blocks.rows_each, blocks.is_cut
             chunking = (f"(place - 1) DIV {size} AS chunk", f"pmod(place - 1, {size}) = 0 AS opens")
             long = materialize(numbered.where(is_cut).selectExpr("*", *chunking))
             kept = self._walk(whole.where(~is_cut).unionByName(long.join(self._anchors(long), _CHUNK)), _CHUNK)

@@ -4,69 +4,85 @@ A reading is the finite value in force for a target, OID and time. A series is t
 and OID in time order.
 """
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_time, micros_between
-from fleetgauge.functions.values import is_finite
-from fleetgauge.operators.gauges import add_value, keep_gauge_types, timed
+from fleetgauge.functions.clock import HOUR, MINUTE, SECOND, floor_time, hour_and_day, micros_between
+from fleetgauge.functions.evaluation import once
+from fleetgauge.functions.values import gauge_number, is_finite
+from fleetgauge.operators.gauges import keep_gauge_types, timed
 from fleetgauge.scaling.lookup import lookup
 from fleetgauge.scaling.ordered import Ordered, after, before
 
 SERIES = ("target", "oid")
 
 
+def sample_values(samples: DataFrame) -> DataFrame:
+    """Every convertible sample with its `value`, copies included."""
+    return keep_gauge_types(timed(samples)).withColumn("value", once(gauge_number()))
+
+
+def finite_values(samples: DataFrame, *more: str) -> DataFrame:
+    """`target`, `oid`, `ts`, `sample_id`, `value` and any `more` columns of the `sample_values` that are finite."""
+    return sample_values(samples).where(is_finite("value")).select(*SERIES, "ts", "sample_id", "value", *more)
+
+
 def supersede(values: DataFrame) -> DataFrame:
-    """One reading per series and `ts`: of the finite values, the one with the highest `sample_id`."""
-    rank = F.when(is_finite("value"), F.col("sample_id"))
-    return (
-        values.groupBy(*SERIES, "ts")
-        .agg(F.max(rank).alias("sample_id"), F.max_by("value", rank).alias("value"))
-        .where("sample_id IS NOT NULL")
+    """The readings among `finite_values`: per series and `ts`, the one with the highest `sample_id`."""
+    return values.groupBy(*SERIES, "ts").agg(
+        F.expr("max(sample_id) AS sample_id"), F.expr("max_by(value, sample_id) AS value")
     )
 
 
-def sample_values(samples: DataFrame) -> DataFrame:
-    """`target`, `oid`, `ts`, `sample_id` and `value` of every convertible sample, copies included."""
-    return add_value(keep_gauge_types(timed(samples))).select(*SERIES, "ts", "sample_id", "value")
-
+@dataclass(frozen=True)
+class Series:
+    """`readings`, with the means to go through each series `in_order`."""
 
-def readings(samples: DataFrame) -> DataFrame:
-    """The readings among `sample_values`. Inventory and plan don't matter."""
-    return supersede(sample_values(samples))
+    readings: DataFrame
+    in_order: Ordered
 
+    @classmethod
+    def from_readings(cls, readings: DataFrame) -> Self:
+        """The series of readings that are already clean, such as the stored history."""
+        return cls(readings, Ordered(readings, SERIES, ["ts"]))
 
-def in_time_order(readings: DataFrame) -> Ordered:
-    """The series of `readings`, ready for window functions."""
-    return Ordered(readings, SERIES, ["ts"])
+    @classmethod
+    def from_samples(cls, samples: DataFrame) -> Self:
+        """The series of raw samples. Superseding shares its shuffle with whatever is then done per series."""
+        in_order = Ordered(keep_gauge_types(timed(samples)), SERIES, ["ts"], sample_on=())
+        return cls(in_order.break_ties(finite_values(samples), "sample_id"), in_order)
 
 
 def rollup(readings: DataFrame) -> DataFrame:
     """Count, extremes, mean and last value of each series per UTC hour and per UTC day (`grain`)."""
-    hours = readings.groupBy(*SERIES, floor_time("ts", HOUR).alias("bucket_start")).agg(
+    hours = readings.groupBy(*SERIES, floor_time("ts", HOUR).alias("hour_start")).agg(
         F.expr("count(*) AS n_readings"),
         F.expr("min(value) AS min_value"),
         F.expr("max(value) AS max_value"),
-        F.expr("avg(value) AS mean_value"),
+        F.expr("sum(value) AS total"),
         F.expr("max_by(value, ts) AS last_value"),
     )
-    days = hours.groupBy(*SERIES, floor_time("bucket_start", DAY)).agg(
-        F.expr("sum(n_readings)"),
-        F.expr("min(min_value)"),
-        F.expr("max(max_value)"),
-        F.expr("sum(mean_value * n_readings) / sum(n_readings)"),
-        F.expr("max_by(last_value, bucket_start)"),
+    return (
+        hours.select("*", hour_and_day("hour_start"))
+        .groupBy(*SERIES, "grain", "bucket_start")
+        .agg(
+            F.expr("sum(n_readings) AS n_readings"),
+            F.expr("min(min_value) AS min_value"),
+            F.expr("max(max_value) AS max_value"),
+            F.expr("sum(total) / sum(n_readings) AS mean_value"),
+            F.expr("max_by(last_value, hour_start) AS last_value"),
+        )
     )
-    both = hours.withColumn("grain", F.lit("hour")).union(days.withColumn("grain", F.lit("day")))
-    return both.select(*SERIES, "grain", *hours.drop(*SERIES).columns)
 
 
-def resample(readings: DataFrame, step: int = 15 * MINUTE, max_age: int = HOUR) -> DataFrame:
+def resample(series: Series, step: int = 15 * MINUTE, max_age: int = HOUR) -> DataFrame:
     """Each series on a UTC grid of `step` microseconds, carrying values forward for less than `max_age`."""
     at = "unix_micros(ts)"
     return (
-        in_time_order(readings)
-        .scan(readings, next_ts=after("ts"))
+        series.in_order.scan(series.readings, next_ts=after("ts"))
         .selectExpr(
             "*",
             f"{at} + pmod(-{at}, {step}) AS first_tick",
@@ -78,12 +94,11 @@ def resample(readings: DataFrame, step: int = 15 * MINUTE, max_age: int = HOUR)
     )
 
 
-def gaps(readings: DataFrame, devices: DataFrame) -> DataFrame:
+def gaps(series: Series, devices: DataFrame) -> DataFrame:
     """Consecutive readings more than two of their device's intervals apart, and the polls missed between."""
     interval = f"(interval_s * {SECOND}L)"
     return (
-        in_time_order(readings)
-        .scan(readings, gap_start=before("ts"))
+        series.in_order.scan(series.readings, gap_start=before("ts"))
         .withColumn("distance", micros_between("gap_start", "ts"))
         .transform(lookup, devices.select("target", "interval_s"), "target")
         .where(f"distance > 2 * {interval}")

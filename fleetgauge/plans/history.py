@@ -22,18 +22,18 @@ def gauge_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """All series on one grid of quarter hours."""
-    return series.resample(Fleet(spark, data_dir).readings)
+    return series.resample(Fleet(spark, data_dir).series)
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes that failed polls leave in each series."""
     fleet = Fleet(spark, data_dir)
-    return series.gaps(fleet.readings, fleet.devices)
+    return series.gaps(fleet.series, fleet.devices)
 
 
 def deadband_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings worth exporting: those that moved by over 5%, and a heartbeat every six hours."""
-    return Deadband().thin(Fleet(spark, data_dir).readings)
+    return Deadband().thin(Fleet(spark, data_dir).series)
 
 
 def memory_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def memory_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten targets with the highest daily peak of each OID."""
-    return statistics.top_devices(Fleet(spark, data_dir).readings)
+    return statistics.top_devices(Fleet(spark, data_dir).series.readings)
 
 
 def gauge_quantile_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,17 +53,17 @@ def gauge_quantile_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capacity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The straight trend of every varying series, projected a week ahead."""
-    return statistics.linear_trends(Fleet(spark, data_dir).readings)
+    return statistics.linear_trends(Fleet(spark, data_dir).series.readings)
 
 
 def stuck_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frozen sensors: long runs of one value in series that otherwise vary."""
-    return anomalies.stuck_runs(Fleet(spark, data_dir).readings)
+    return anomalies.stuck_runs(Fleet(spark, data_dir).series)
 
 
 def rolling_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that jump far from the twenty before them."""
-    return anomalies.rolling_spikes(Fleet(spark, data_dir).readings)
+    return anomalies.rolling_spikes(Fleet(spark, data_dir).series)
 
 
 def peer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,4 +73,4 @@ def peer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of OIDs that move together on a device, of which one may not need polling."""
-    return correlation.correlated_series(Fleet(spark, data_dir).readings)
+    return correlation.correlated_series(Fleet(spark, data_dir).series.readings)

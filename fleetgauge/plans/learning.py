@@ -25,9 +25,9 @@ def device_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gauge_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device hour, scored by how unusual its values are together."""
-    return behaviour.score_device_hours(Fleet(spark, data_dir).readings)
+    return behaviour.score_device_hours(Fleet(spark, data_dir).series.readings)
 
 
 def series_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series, split into segments at the times where its level changes for good."""
-    return level_shifts.level_segments(Fleet(spark, data_dir).readings)
+    return level_shifts.level_segments(Fleet(spark, data_dir).series.readings)

@@ -44,11 +44,11 @@ def _count_at_most(ascending: Column, length: int, value: Column) -> Column:
     return F.transform(F.array(value), search)[0]
 
 
-def plan_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample_on: Sequence[str]
-) -> Blocks | None:
+def plan_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample_on: Sequence[str]) -> Blocks | None:
     """Choose cut points from a sample of `rows`; None if every group fits in a task.
 
+    Rows are drawn by a hash of `sample_on`, which Spark can test in the scan, before any costly step. If
+    that is empty they are drawn at random, which also reveals a group that is large only through copies.
     At most twice `MAX_CUTS_SETTING` cut points are kept, however large the input.
     """
     conf = rows.sparkSession.conf
@@ -61,7 +61,8 @@ def plan_blocks(
     group = F.xxhash64(*keys).alias("_group")
 
     def sample(rows_each: int) -> DataFrame:
-        # Unlike `DataFrame.sample`, a filter on a hash is pushed down to the scan.
+        if not sample_on:
+            return rows.sample(stride / rows_each, seed=0).select(group, *order)
         bound = 2**64 * stride // rows_each - 2**63 - 1
         return rows.where(F.xxhash64(*sample_on) <= bound).select(group, *order).distinct()
 

@@ -8,6 +8,8 @@ results are exact wherever they fall. Without large groups, all that remains is
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -78,31 +80,41 @@ class Ordered:
     """Groups of rows with equal `keys`, each sorted by the non-null columns `order`, without ties.
 
     On a large input, creating this runs a job on a sample of `like`: the rows themselves, or any cheaper
-    table with about the same groups. Where keys or order are costly to compute, `sample_on` names stored
-    columns that tell the rows apart, so that only the sampled rows are computed.
+    table with about the same groups. `sample_on` is as for `plan_blocks`, and by default keys and order.
     """
 
     def __init__(
-        self, like: DataFrame, keys: Sequence[str], order: Sequence[str], sample_on: Sequence[str] = ()
+        self, like: DataFrame, keys: Sequence[str], order: Sequence[str], sample_on: Sequence[str] | None = None
     ):
         self.keys, self.order = list(keys), list(order)
-        self.blocks = plan_blocks(like, keys, order, sample_on or [*keys, *order])
+        self.blocks = plan_blocks(like, keys, order, [*keys, *order] if sample_on is None else sample_on)
+        self._unit = self.keys if self.blocks is None else [*keys, _BLOCK]
 
     def pin(self, rows: DataFrame) -> DataFrame:
         """Tie `rows` to their blocks by a hidden column, so that consecutive scans share one shuffle."""
-        return rows if self.blocks is None else rows.withColumn(_BLOCK, self.blocks.number)
+        return rows if self._is_pinned(rows) else rows.withColumn(_BLOCK, self.blocks.number)
+
+    def break_ties(self, rows: DataFrame, rank: str) -> DataFrame:
+        """Of rows that tie, keep one with the highest `rank`. Scans of the result need no further shuffle."""
+        if self.blocks is not None:
+            # Ties cannot be cut apart, so those of large groups are reduced before they move.
+            winners = (F.max_by(name, rank).alias(name) for name in rows.drop(*self.keys, *self.order).columns)
+            reduced = rows.where(self.blocks.is_cut).groupBy(*self.keys, *self.order).agg(*winners)
+            rows = self.pin(rows.where(~self.blocks.is_cut).unionByName(reduced))
+        ranked = Window.partitionBy(*self._unit).orderBy(*self.order, rank)
+        beaten = reduce(and_, (F.lead(name).over(ranked).eqNullSafe(F.col(name)) for name in self.order))
+        return rows.repartition(*self._unit).withColumn("_beaten", beaten).where("NOT _beaten").drop("_beaten")
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column for each of `scans`."""
-        if self.blocks is not None and _BLOCK not in rows.columns:
+        if not self._is_pinned(rows):
             return self.scan(self.pin(rows), **scans).drop(_BLOCK)
 
-        unit = self.keys if self.blocks is None else [*self.keys, _BLOCK]
         values = {name: scan.value for name, scan in scans.items()}
-        window = self._window(*unit)
+        window = self._window(*self._unit)
         # Left alone, Spark would reuse a partitioning by only some of the keys, which may be skewed.
         scanned = (
-            rows.repartition(*unit)
+            rows.repartition(*self._unit)
             .withColumns(values)
             .withColumns({name: scan.within(name, window) for name, scan in scans.items()})
         )
@@ -111,11 +123,14 @@ class Ordered:
 
         carried = self._carry(rows.where(self.blocks.is_cut).withColumns(values), scans)
         # Its rows are bounded by the number of cut points, not by the data.
-        joined = scanned.join(F.broadcast(carried), F.struct(*unit) == F.col("_unit"), "left")
+        joined = scanned.join(F.broadcast(carried), F.struct(*self._unit) == F.col("_unit"), "left")
         return joined.withColumns(
             {name: scan.combine(F.col(name), F.col("_carry")[name]) for name, scan in scans.items()}
         ).drop("_unit", "_carry")
 
+    def _is_pinned(self, rows: DataFrame) -> bool:
+        return self.blocks is None or _BLOCK in rows.columns
+
     def _window(self, *unit: str) -> WindowSpec:
         return Window.partitionBy(*unit).orderBy(*self.order)
 
@@ -127,8 +142,7 @@ class Ordered:
         )
         window = Window.partitionBy(*self.keys).orderBy(_BLOCK)
         carry = F.struct(*(scan.across(name, window).alias(name) for name, scan in scans.items()))
-        unit = F.struct(*self.keys, _BLOCK)
-        return materialize(summaries.select(unit.alias("_unit"), carry.alias("_carry")))
+        return materialize(summaries.select(F.struct(*self._unit).alias("_unit"), carry.alias("_carry")))
 
     def runs(self, rows: DataFrame, columns: Sequence[str], continues: Continues, **scans: Scan) -> DataFrame:
         """Divide each group into maximal runs in which each row `continues` the one before it.

@@ -122,6 +122,8 @@ class VersionedTable:
         latest = self._latest()
         kept = {name: folder for name, folder in latest["folders"].items() if name not in discard}
         touched = changes.agg(F.collect_set(self._partition())).first()[0] if kept else []
+        if kept and not (touched or loads or discard):
+            return
         stored = self._scan(changes.schema, [kept.pop(name) for name in touched if name in kept])
         rows = combine(stored.unionByName(changes))
         self._commit(rows, latest["version"] + 1, kept, {**latest["loads"], **(loads or {})})

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions import oids
 from fleetgauge.functions.clock import MINUTE, SECOND
+from fleetgauge.operators.series import finite_values
 from fleetgauge.scaling.lookup import lookup
 from fleetgauge.scaling.ordered import Ordered, after
 from fleetgauge.sources.tables import VersionedTable
 from fleetgauge.streaming.job import CarryingJob, Snapshot
-from fleetgauge.streaming.windows import finite_values, on_time, time_partition
+from fleetgauge.streaming.windows import on_time, time_partition
 
 _UNSETTLED = "unsettled"
 
@@ -62,11 +63,8 @@ class ThresholdAlerts(IncidentJob):
 
     def advance(self, previous: Snapshot | None, batch: DataFrame, horizon: int) -> DataFrame:
         # Values between the thresholds change nothing. Among the others, an alert is a run of high ones.
-        decisive = (
-            finite_values(batch.where(F.col("oid") == self.oid))
-            .where(on_time(self.tolerance) & F.expr(f"value >= {self.raise_at} OR value <= {self.clear_at}"))
-            .select("target", "ts", "sample_id", "value")
-        )
+        watched = finite_values(batch.where((F.col("oid") == self.oid) & on_time(self.tolerance))).drop("oid")
+        decisive = watched.where(f"value >= {self.raise_at} OR value <= {self.clear_at}")
         if previous:
             decisive = decisive.union(self._pending(previous))
         rows = decisive.distinct().withColumn("high", F.col("value") >= self.raise_at)

@@ -4,27 +4,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetgauge.functions.clock import HOUR, MINUTE, SECOND, floor_time, micros_between
-from fleetgauge.functions.evaluation import once
-from fleetgauge.functions.values import gauge_number, is_finite
 from fleetgauge.operators.delivery import classify_receipts
-from fleetgauge.operators.gauges import keep_gauge_types, timed
+from fleetgauge.operators.series import finite_values
 from fleetgauge.sources.tables import AppendTable, VersionedTable
-from fleetgauge.streaming.job import StreamJob, cached
+from fleetgauge.streaming.job import DEFAULT_INTERVAL, StreamJob, cached
 
 _PARTITION_SPAN = 6 * HOUR
 
 
-def finite_values(samples: DataFrame) -> DataFrame:
-    """The samples that convert to a finite `value`."""
-    return keep_gauge_types(timed(samples)).withColumn("value", once(gauge_number())).where(is_finite("value"))
-
-
 def on_time(tolerance: int) -> Column:
     """Whether a sample's `ts` is within `tolerance` microseconds of its arrival, before or after."""
-    return F.abs(micros_between("ts", "received_at")) <= tolerance
+    return F.isnull("ts") | (F.abs(micros_between("ts", "received_at")) <= tolerance)
 
 
 def time_partition(ts: str) -> Column:
@@ -47,6 +40,8 @@ class GaugeWindows(StreamJob):
 
     Samples stamped more than `tolerance` from their arrival go to the table `off_time` instead. Arrival
     times may be out of order by `disorder`; a window leaves memory once no sample can reach it any more.
+    Spark fixes the number of `state_stores` at the first start. By default there is one for each core that
+    the application has then, so give the number where executors are allocated dynamically.
     """
 
     source = "samples"
@@ -54,14 +49,24 @@ class GaugeWindows(StreamJob):
     width: int = 5 * MINUTE
     tolerance: int = 10 * MINUTE
     disorder: int = 10 * MINUTE
+    state_stores: int | None = None
+
+    def start(self, arrivals: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> list[StreamingQuery]:
+        # Every batch commits every store, so the shuffle partitions of a batch session are far too many.
+        spark, setting = arrivals.sparkSession, "spark.sql.shuffle.partitions"
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, self.state_stores or spark.sparkContext.defaultParallelism)
+        try:
+            return super().start(arrivals, interval)
+        finally:
+            spark.conf.set(setting, usual)
 
     def sinks(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        values = finite_values(arrivals)
         # One clock may run ahead by the tolerance and the next behind. A watermark excludes its own instant.
         delay = 2 * self.tolerance + self.disorder + SECOND
         windows = (
-            values.where(on_time(self.tolerance))
-            .select("sample_id", "oid", "ts", "value")
+            finite_values(arrivals.where(on_time(self.tolerance)))
+            .drop("target")
             .withWatermark("ts", f"{delay} microseconds")
             .dropDuplicates(["sample_id", "ts"])
             .groupBy("oid", F.window("ts", f"{self.width} microseconds"))
@@ -73,9 +78,7 @@ class GaugeWindows(StreamJob):
             )
             .selectExpr("oid", "window.start AS window_start", "* EXCEPT (oid, window)")
         )
-        off_time = values.where(~on_time(self.tolerance)).select(
-            "sample_id", "target", "oid", "ts", "received_at", "value"
-        )
+        off_time = finite_values(arrivals.where(~on_time(self.tolerance)), "received_at")
         return {
             "windows": windows.writeStream.outputMode("update").foreachBatch(self.process),
             "off_time": off_time.writeStream.format("parquet").option("path", f"{self.output}/off_time"),

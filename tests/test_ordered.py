@@ -72,6 +72,16 @@ def test_medians(rows, either_way):
     assert set(values(medians)) == {(key, len(v), statistics.median(v), max(v)) for key, v in present.items()}
 
 
+@pytest.mark.parametrize("spill_after", [2**31 - 1, 1000])
+def test_scans_of_a_group_that_outgrows_the_window_buffer(spark, configure, spill_after):
+    configure({"spark.sql.windowExec.buffer.spill.threshold": spill_after})
+    rows = spark.range(20_001).selectExpr("id", "id DIV 30000 AS key")
+    mark = F.expr("IF(pmod(id, 100) = 0, struct(id, string(id) AS text), NULL)")
+    scanned = Ordered(rows, ["key"], ["id"]).scan(rows, a=ordered.before(mark), b=ordered.after(mark))
+    found = values(scanned.selectExpr("id", "a.text AS a", "b.text AS b").where("id BETWEEN 1 AND 19999"), "a", "b")
+    assert found == [(str((n - 1) // 100 * 100), str(n // 100 * 100 + 100)) for n in range(1, 20_000)]
+
+
 def test_no_task_gets_a_busy_group_even_if_it_is_all_at_one_time(spark, configure):
     configure({MIN_ROWS_SETTING: 1000, "spark.sql.shuffle.partitions": 32})
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
@@ -83,6 +93,13 @@ def test_no_task_gets_a_busy_group_even_if_it_is_all_at_one_time(spark, configur
     assert largest < 20_000
 
 
+def test_a_group_of_copies_counts_as_large(spark, configure):
+    configure({MIN_ROWS_SETTING: 1000})
+    rows = spark.range(90_000).selectExpr("greatest(id, 30000) AS key", "0 AS place", "id AS rank")
+    groups = Ordered(rows, ["key"], ["place"], sample_on=())
+    assert values(groups.break_ties(rows, "rank").where(groups.blocks.is_cut), "key", "rank") == [(30_000, 30_000)]
+
+
 def test_small_groups_are_left_whole(spark, configure):
     configure({MIN_ROWS_SETTING: 1000})
     assert Ordered(spark.range(100_000).selectExpr("id", "id DIV 50 AS key"), ["key"], ["id"]).blocks is None

@@ -9,16 +9,22 @@ from tests.builders import at, device, sample, values
 from tests.comparison import assert_same, defined
 
 
-def test_the_highest_finite_sample_is_the_reading(make_fleet):
+def test_the_highest_finite_sample_is_the_reading(make_fleet, either_way):
     infinite = sample(3, 0, None, value_tag=4, raw_value=b"inf")
     fleet = make_fleet(samples=[sample(2, 0, 20), sample(1, 0, 10), infinite, infinite | {"sample_id": 4, "ts": at(1)}])
-    assert values(fleet.readings, "sample_id", "value") == [(2, 20.0)]
+    for readings in (fleet.readings, fleet.series.readings):
+        assert values(readings, "sample_id", "value") == [(2, 20.0)]
+
+
+def test_stored_readings_serve_like_raw_samples(spark, awkward_dir):
+    fleet = Fleet(spark, awkward_dir)
+    assert_same(series.resample(series.Series.from_readings(fleet.readings)), series.resample(fleet.series))
 
 
 def test_the_deadband_compares_with_the_last_kept_reading(make_fleet, either_way):
     history = [(0, 100), (1, 103), (2, 105), (3, 106), *((n, 107) for n in range(4, 12)), (21_602, 107), (21_603, 107)]
     fleet = make_fleet(samples=[sample(seconds, seconds, number) for seconds, number in history])
-    assert values(Deadband().thin(fleet.readings).drop("target", "oid")) == [
+    assert values(Deadband().thin(fleet.series).drop("target", "oid")) == [
         (at(0), 100.0, "first", 0),
         (at(3), 106.0, "change", 2),
         (at(21_603), 107.0, "heartbeat", 9),
@@ -28,14 +34,14 @@ def test_the_deadband_compares_with_the_last_kept_reading(make_fleet, either_way
 def test_a_value_is_carried_forward_for_less_than_an_hour(make_fleet):
     fleet = make_fleet(samples=[sample(1, 0, 1), sample(2, 7199, 2), sample(3, 8100, 3)])
     quarters = {0: 1, 1: 1, 2: 1, 3: 1, 8: 2, 9: 3, 10: 3, 11: 3, 12: 3}
-    grid = series.resample(fleet.readings).select("grid_ts", "value")
+    grid = series.resample(fleet.series).select("grid_ts", "value")
     assert values(grid) == [(at(quarter * 900), value) for quarter, value in quarters.items()]
 
 
 def test_a_gap_is_more_than_two_intervals(make_fleet):
     rows = [sample(n, seconds, 1) for n, seconds in enumerate([0, 20, 40.000001, 90])]
     fleet = make_fleet(targets=[device(1, "a")], samples=rows)
-    assert sorted(values(series.gaps(fleet.readings, fleet.devices), "missed_polls")) == [1, 3]
+    assert sorted(values(series.gaps(fleet.series, fleet.devices), "missed_polls")) == [1, 3]
 
 
 def test_counters_wrap_but_a_restart_voids_the_rate(frame):
