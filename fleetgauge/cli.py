@@ -14,6 +14,7 @@ from fleetgauge.streaming.gauges import GaugeStream, LatestGauges
 from fleetgauge.streaming.incidents import SilentDevices, ThresholdAlerts
 from fleetgauge.streaming.job import DEFAULT_INTERVAL
 from fleetgauge.streaming.polls import PollStream
+from fleetgauge.streaming.replay import replay
 from fleetgauge.streaming.windows import DeliveryErrors, GaugeWindows
 
 JOBS = {
@@ -55,6 +56,9 @@ def _run_job(fleet: Fleet, args: argparse.Namespace) -> None:
 
 def _run_stream(fleet: Fleet, args: argparse.Namespace) -> None:
     job = args.work(fleet, args.output, **_own_options(args))
+    if args.replay:
+        replay(job, args.arrivals, args.replay)
+        return
     job.run(args.arrivals, None if args.drain or args.finish else args.every, args.max_files)
     if args.finish:
         job.finish()
@@ -93,6 +97,7 @@ def _stream_options() -> argparse.ArgumentParser:
     timing.add_argument("--every", default=DEFAULT_INTERVAL, help="time between batches (%(default)s)")
     timing.add_argument("--drain", action="store_true", help="stop once the files present are processed")
     timing.add_argument("--finish", action="store_true", help="drain, then declare the input complete")
+    timing.add_argument("--replay", type=int, metavar="N", help="stage the stored table as N arrivals, then finish")
     return options
 
 

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators import gauges, inventory, mappings, oid_lists, packets, planning, polls, series
-from fleetgauge.scaling.scratch import materialize
+from fleetgauge.scaling.lookup import prepare_for_lookups
 from fleetgauge.sources import inputs
 
 
@@ -65,14 +65,14 @@ class Fleet:
     def profiles(self) -> DataFrame:
         """One row per device, with its planned series and their labels.
 
-        It is stored on first use, so joins see its true size and a stream parses the configuration once.
+        It is stored on first use, so a stream parses the configuration only once.
         """
-        return materialize(planning.device_profiles(self.devices, self.oids, self.mapping))
+        return prepare_for_lookups(planning.device_profiles(self.devices, self.oids, self.mapping))
 
     @cached_property
     def unnamed_profiles(self) -> DataFrame:
         """`profiles` for work that needs no labels, and so no mapping files."""
-        return materialize(planning.device_profiles(self.devices, self.oids))
+        return prepare_for_lookups(planning.device_profiles(self.devices, self.oids))
 
     @cached_property
     def gauges(self) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import DAY, HOUR, utc_date
-from fleetgauge.operators.series import SERIES
+from fleetgauge.functions.clock import DAY, HOUR, micros_between, utc_date
+from fleetgauge.operators.series import SERIES, Series
+from fleetgauge.scaling.ordered import first
 
 
 def top_devices(readings: DataFrame, places: int = 10) -> DataFrame:
@@ -36,25 +37,20 @@ def daily_quantiles(readings: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 
 def linear_trends(
-    readings: DataFrame, horizon: int = 7 * DAY, min_readings: int = 10, min_span: int = 6 * HOUR
+    series: Series, horizon: int = 7 * DAY, min_readings: int = 10, min_span: int = 6 * HOUR
 ) -> DataFrame:
     """The least-squares line of every varying series, and its value `horizon` after the last reading."""
+    # Measured from the first reading, a slight drift in a large value is not lost to rounding.
     fits = (
-        readings.withColumn("at", F.unix_micros("ts"))
+        series.in_order.scan(series.readings, first_ts=first("ts"), first_value=first("value"))
+        .withColumns({"x": micros_between("first_ts", "ts"), "y": F.expr("value - first_value")})
         .groupBy(*SERIES)
         .agg(
             F.expr("count(*) AS n_readings"),
-            F.expr("min(at) AS first_at"),
-            F.expr("max(at) AS last_at"),
-            F.expr("min(value) < max(value) AS varies"),
-            F.expr("regr_slope(value, at) AS slope"),
-            F.expr("regr_intercept(value, at) AS intercept"),
+            F.expr("max(ts) AS last_ts"),
+            F.expr(f"regr_slope(y, x) * {DAY} AS slope_per_day"),
+            F.expr(f"regr_intercept(y, x) + regr_slope(y, x) * (max(x) + {horizon}) + max(first_value) AS projected"),
+            F.expr(f"some(y != 0) AND count(*) >= {min_readings} AND max(x) >= {min_span} AS telling"),
         )
     )
-    return fits.where(f"varies AND n_readings >= {min_readings} AND last_at - first_at >= {min_span}").selectExpr(
-        *SERIES,
-        "n_readings",
-        "timestamp_micros(last_at) AS last_ts",
-        f"slope * {DAY} AS slope_per_day",
-        f"intercept + slope * (last_at + {horizon}) AS projected",
-    )
+    return fits.where("telling").drop("telling")

@@ -1,5 +1,5 @@
 """Ready-made queries. Each takes a session and the folder of the input tables, and returns a DataFrame.
 
 Those that run a job give it a new output folder under `spark.checkpoint.dir`. To choose the folder, call the
-job itself or use the command line. The folder `sql` states most results a second time, in plain SQL.
+job itself or use the command line. The `.sql` files beside the queries state most results a second time.
 """

@@ -5,7 +5,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.plans import capture, configuration, export, history, learning, network, samples, streams
+from fleetgauge.plans.capture import queries as capture
+from fleetgauge.plans.configuration import queries as configuration
+from fleetgauge.plans.export import queries as export
+from fleetgauge.plans.history import queries as history
+from fleetgauge.plans.learning import queries as learning
+from fleetgauge.plans.network import queries as network
+from fleetgauge.plans.samples import queries as samples
+from fleetgauge.plans.streams import queries as streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 

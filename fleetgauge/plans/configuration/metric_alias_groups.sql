@@ -3,7 +3,7 @@ WITH RECURSIVE named AS (
 ), links AS (
     SELECT DISTINCT a.oid, b.oid AS other FROM named a JOIN named b USING (name)
 ), reach AS (
-    SELECT oid AS origin, oid FROM named
+    SELECT oid AS origin, oid FROM links GROUP BY oid HAVING oid = min(other)
     UNION
     SELECT origin, other FROM reach JOIN links USING (oid) WHERE origin < other
 ), groups AS (

@@ -1,19 +1,18 @@
 """The results of the queries, stated in DuckDB SQL as simply as possible and with no thought for scale.
 
-Each file in `sql` is one SELECT over the input tables and over the other files, which it names without
+Each `.sql` file is one SELECT over the input tables and over the other files, which it names without
 their suffix. The tests hold every query to its file.
 """
 
 import re
 from functools import cache
 from graphlib import TopologicalSorter
-from importlib.resources import files
+from pathlib import Path
 
 
 @cache
 def _statements() -> dict[str, str]:
-    folder = files(__package__) / "sql"
-    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in folder.iterdir()}
+    return {file.stem: file.read_text("utf-8") for file in Path(__file__).parent.glob("*/*.sql")}
 
 
 def defined_names() -> set[str]:

@@ -6,8 +6,8 @@ from fleetgauge.fleet import Fleet
 from fleetgauge.functions.clock import from_epoch_nanos
 from fleetgauge.jobs import archive, export
 from fleetgauge.operators import collector_logs, delivery, documents, failures, packets
-from fleetgauge.plans.configuration import target_resolve
-from fleetgauge.plans.samples import sample_quarantine
+from fleetgauge.plans.configuration.queries import target_resolve
+from fleetgauge.plans.samples.queries import sample_quarantine
 from fleetgauge.scaling.scratch import scratch_folder
 from fleetgauge.sources.transports import RehearsalTransport
 

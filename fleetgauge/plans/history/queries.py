@@ -53,7 +53,7 @@ def gauge_quantile_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capacity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The straight trend of every varying series, projected a week ahead."""
-    return statistics.linear_trends(Fleet(spark, data_dir).series.readings)
+    return statistics.linear_trends(Fleet(spark, data_dir).series)
 
 
 def stuck_series(spark: SparkSession, data_dir: str) -> DataFrame:

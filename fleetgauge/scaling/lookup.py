@@ -5,15 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.scaling.scratch import materialize
+
+MAX_BROADCAST_SETTING = "spark.fleetgauge.broadcast.maxBytes"
+
+_DEFAULT_MAX_BROADCAST = 128 * 2**20
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """`rows.join(table, keys, how)`, in a form that stays balanced when one key has many of the `rows`.
 
-    Nothing is hinted: adaptive execution broadcasts `table` if its size allows, and otherwise splits the
-    partitions that a busy key has swollen. But it only splits a join that is fed directly by two shuffles
-    and whose partitioning nothing later relies on. Joining on a key of the join's own ensures both.
+    Spark broadcasts `table` if its size allows, and otherwise splits the partitions that a busy key has
+    swollen. But adaptive execution only splits a join that is fed directly by two shuffles and whose
+    partitioning nothing later relies on. Joining on a key of the join's own ensures both.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     own_key = F.struct(*(F.col(name).alias(f"{name} of {' '.join(table.columns)}") for name in keys))
     keyed = table.where(" AND ".join(f"{name} IS NOT NULL" for name in keys)).withColumn("_key", own_key)
     return rows.join(keyed.drop(*keys), own_key == F.col("_key"), how).drop("_key")
+
+
+def prepare_for_lookups(table: DataFrame) -> DataFrame:
+    """Store a table that is costly to compute, and settle by measuring it whether it is broadcast.
+
+    Spark would go by the size of the files, and repetitive rows can be a hundred times larger in memory.
+    """
+    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_SETTING, None) or _DEFAULT_MAX_BROADCAST)
+    stored = materialize(table)
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return stored.hint("broadcast" if size <= limit else "merge")

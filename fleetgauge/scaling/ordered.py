@@ -53,6 +53,17 @@ def after(value: Column | str) -> Scan:
     return _nearest(value, "lead", F.min_by)
 
 
+def first(value: str) -> Scan:
+    """The non-null column `value` of the group's first row."""
+    return Scan(
+        value=F.col(value),
+        within=lambda name, window: F.first(name).over(window),
+        summary=F.min_by,
+        across=lambda name, window: F.first(name).over(window),
+        combine=lambda own, whole: F.coalesce(whole, own),
+    )
+
+
 def row_number() -> Scan:
     """The row's place in its group, from 1."""
     return Scan(

@@ -14,6 +14,10 @@ from fleetgauge.functions.clock import utc_date
 from fleetgauge.scaling.lookup import lookup
 from fleetgauge.sources import filesystem
 
+# Each task of an append reveals its files as it ends. By default they would wait in a hidden folder, where a
+# killed job leaves them for the next append to reveal alongside its own copy of the same rows.
+COMMIT_EACH_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table, known to the optimizer to be empty."""
@@ -54,15 +58,12 @@ class AppendTable:
         stored = self._scan(folders).where(lead.between(low, high)).select(*self.keys)
         return lookup(rows, stored, self.keys, "left_anti")
 
-    def append(self, rows: DataFrame, commit_each_task: bool = False) -> None:
-        """Add `rows`. With `commit_each_task`, the rows of finished tasks stay even if the job fails."""
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows`. Those of finished tasks stay even if the job fails."""
         rows, partitions = rows.select(*self._columns()), [self.split_by] if self.split_by else []
         if self.dated_by:
             rows, partitions = rows.withColumn("utc_date", utc_date(self.dated_by)), [*partitions, "utc_date"]
-        writer = rows.write.mode("append").partitionBy(*partitions)
-        if commit_each_task:
-            writer = writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-        writer.parquet(self.path)
+        rows.write.mode("append").options(**COMMIT_EACH_TASK).partitionBy(*partitions).parquet(self.path)
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
@@ -129,7 +130,8 @@ class VersionedTable:
         self._commit(rows, latest["version"] + 1, kept, {**latest["loads"], **(loads or {})})
 
     def _partition(self) -> Column:
-        return F.lit("all") if self.partition is None else self.partition.cast("string")
+        rest = F.lit("all")
+        return rest if self.partition is None else F.coalesce(self.partition.cast("string"), rest)
 
     def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]

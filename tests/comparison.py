@@ -13,7 +13,7 @@ from fleetgauge.sources.schemas import INPUTS
 
 def defined(name: str, data_dir: str) -> pa.Table:
     """The result `name`, computed by DuckDB from the tables in `data_dir`."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "3GB"}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in INPUTS:
             path = Path(data_dir, f"{table}.parquet")

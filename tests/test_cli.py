@@ -32,6 +32,13 @@ def test_a_stream_can_be_run_to_its_end(spark, make_fleet, tmp_path, output):
     assert values(spark.read.parquet(f"{output}/polls"), "outcome") == ["exhausted"]
 
 
+def test_a_stream_can_replay_the_stored_table_and_do_so_again(spark, make_fleet, tmp_path, output):
+    data = make_fleet(packets=[request(n, 1000 * n) for n in range(3)]).data_dir
+    for _ in range(2):
+        main(["stream", "polls", "--replay", "2", "--data", data, "--arrivals", f"{tmp_path}/in", "--output", output])
+        assert values(spark.read.parquet(f"{output}/polls"), "poll_id") == [0, 1, 2]
+
+
 def test_a_query_is_shown_or_written(make_fleet, capsys, output):
     command = ["query", "endpoint_route", "--data", make_fleet(targets=[device(1, "a")]).data_dir]
     main(command)

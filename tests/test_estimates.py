@@ -5,8 +5,8 @@ import pytest
 from fleetgauge.fleet import Fleet
 from fleetgauge.jobs.history import store_cardinality
 from fleetgauge.operators.volume import estimate_series
-from fleetgauge.plans.capture import reply_latency_quantiles
-from fleetgauge.plans.history import gauge_quantile_rollup
+from fleetgauge.plans.capture.queries import reply_latency_quantiles
+from fleetgauge.plans.history.queries import gauge_quantile_rollup
 from fleetgauge.sources.tables import VersionedTable
 from tests.comparison import defined
 

@@ -11,7 +11,7 @@ from fleetgauge.fleet import Fleet
 from fleetgauge.functions.clock import HOUR, MINUTE
 from fleetgauge.jobs.training import train_fault_model
 from fleetgauge.models import behaviour, faults, forecast, level_shifts, profiles
-from fleetgauge.plans import learning
+from fleetgauge.plans.learning import queries as learning
 from tests.builders import OID, at, values
 from tests.comparison import assert_same
 

@@ -1,7 +1,7 @@
 """Window functions on groups that are cut into blocks, against plain Python."""
 
 import statistics
-from itertools import groupby
+from itertools import accumulate, groupby
 from random import Random
 
 import pytest
@@ -46,6 +46,12 @@ def test_scans(rows, either_way):
     ]
 
 
+def test_first(rows, either_way):
+    starts = accumulate(map(len, GROUPS.values()), initial=0)
+    expected = [start for start, group in zip(starts, GROUPS.values(), strict=False) for _ in group]
+    assert values(Ordered(rows, ["key"], ["n"]).scan(rows, start=ordered.first("n")), "start") == expected
+
+
 def test_runs(rows, either_way):
     lengths = [len(list(run)) for group in GROUPS.values() for _, run in groupby(group)]
     groups = Ordered(rows, ["key"], ["n"])

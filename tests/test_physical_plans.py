@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.fleet import Fleet
-from fleetgauge.operators import packets
-from fleetgauge.plans import capture, export, history
-from fleetgauge.scaling.lookup import lookup
+from fleetgauge.operators import collector_logs, packets
+from fleetgauge.plans.capture import queries as capture
+from fleetgauge.plans.export import queries as export
+from fleetgauge.plans.history import queries as history
+from fleetgauge.scaling.lookup import MAX_BROADCAST_SETTING, lookup
 
 
 @pytest.fixture
@@ -29,6 +31,12 @@ def test_samples_become_gauges_in_the_jvm_with_one_shuffle(spark, data_dir, plan
     assert "In(value_tag, [2,4,67])" in plan
 
 
+def test_the_plan_is_broadcast_only_while_it_is_small(spark, data_dir, configure, plan_of):
+    assert "BroadcastHashJoin" in plan_of(Fleet(spark, data_dir).gauges)
+    configure({MAX_BROADCAST_SETTING: 50_000})
+    assert "Broadcast" not in plan_of(Fleet(spark, data_dir).gauges)
+
+
 def test_polls_decode_each_datagram_once_and_join_no_packets(spark, data_dir, plan_of):
     plan = plan_of(capture.retry_resolve(spark, data_dir))
     assert plan.count("ArrowEvalPython") == 1
@@ -41,12 +49,21 @@ def test_a_time_filter_reaches_the_scan_through_the_decoder(spark, data_dir, pla
     assert re.search(r"PushedFilters: .*GreaterThan\(ts", plan)
 
 
-def test_a_log_line_is_parsed_once_and_not_shuffled(spark, data_dir, plan_of):
-    plan = plan_of(export.otlp_scan(spark, data_dir))
+def test_a_log_line_is_parsed_once_and_not_shuffled(spark, plan_of):
+    plan = plan_of(collector_logs.scan_documents(spark.range(10**10).selectExpr("string(id) AS line")))
     assert plan.count("parseJson") == 1
     assert "Exchange" not in plan
 
 
+def test_a_log_too_small_to_split_is_spread_out_before_it_is_parsed(spark, data_dir, plan_of):
+    after, before = plan_of(export.otlp_scan(spark, data_dir)).split("Exchange")
+    assert (before.count("parseJson"), after.count("parseJson")) == (0, 1)
+
+
+def test_superseding_and_resampling_share_one_shuffle(spark, data_dir, plan_of):
+    assert plan_of(history.series_resample(spark, data_dir)).count("Exchange") == 1
+
+
 def test_a_ranking_is_cut_before_its_shuffle(spark, data_dir, plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of(history.top_devices(spark, data_dir)))
 

@@ -27,6 +27,14 @@ def test_an_append_table_takes_each_key_once(spark, frame, output):
     assert values(table.read()) == rows
 
 
+def test_the_leftovers_of_a_killed_append_do_not_come_back(spark, frame, output):
+    rows = frame("id bigint", [(1,)])
+    rows.write.parquet(f"{output}/_temporary/0/task_202503101800_0000_m_000099")
+    table = AppendTable(spark, output, "id bigint", ["id"], dated_by=None)
+    table.append(table.unseen(rows))
+    assert values(table.read()) == [1]
+
+
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, frame, output):
     table = VersionedTable(spark, output, F.col("key"))
     table.merge(frame("key int, value int", [(1, 1), (2, 2), (3, 3)]), _highest, {"first": "x"})

@@ -42,8 +42,8 @@ def _stop_once_after_each_write(patch: pytest.MonkeyPatch) -> None:
     written = set()
 
     def stopping(write, destination):
-        def wrapper(*args, **options):
-            write(*args, **options)
+        def wrapper(*args):
+            write(*args)
             if destination(*args) not in written:
                 written.add(destination(*args))
                 raise InterruptedError
