@@ -6,7 +6,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.operators import gauges, inventory, mappings, oid_lists, packets, planning, polls, series
+from fleetgauge.operators import inventory, mappings, oid_lists, packets, planning
+from fleetgauge.operators.gauges import VALUE_COLUMNS, distinct_samples, screen_polls, to_gauges
+from fleetgauge.operators.polls import resolve_polls
+from fleetgauge.operators.series import Series, finite_values, supersede
 from fleetgauge.scaling.lookup import prepare_for_lookups
 from fleetgauge.sources import inputs
 
@@ -77,17 +80,17 @@ class Fleet:
     @cached_property
     def gauges(self) -> DataFrame:
         """The gauge points of the distinct samples."""
-        return gauges.to_gauges(gauges.distinct_samples(self.table("samples")), self.profiles)
+        return to_gauges(distinct_samples(self.table("samples")), self.profiles)
 
     @cached_property
     def readings(self) -> DataFrame:
-        """The finite value in force for each target, OID and time. Inventory and plan don't matter."""
-        return series.supersede(series.finite_values(self.table("samples")))
+        """The finite value in force for each target, OID and time. Filters on these three reach the scan."""
+        return supersede(finite_values(self.table("samples")))
 
     @cached_property
-    def series(self) -> series.Series:
-        """The same readings, laid out for work on all series."""
-        return series.Series.from_samples(self.table("samples"))
+    def series(self) -> Series:
+        """The same readings, laid out for work on every series."""
+        return Series.from_samples(self.table("samples"))
 
     @cached_property
     def messages(self) -> DataFrame:
@@ -97,10 +100,10 @@ class Fleet:
     @cached_property
     def polls(self) -> DataFrame:
         """One row per request and its retries."""
-        return polls.resolve_polls(self.messages, self.devices)
+        return resolve_polls(self.messages, self.devices)
 
     @cached_property
     def screened_polls(self) -> DataFrame:
         """One row per poll, with the value it won or the `reason` why it yields no gauge."""
-        answered = polls.resolve_polls(self.messages, self.devices, ["oid", *gauges.VALUE_COLUMNS])
-        return gauges.screen_polls(answered, self.profiles, self.mapping)
+        answered = resolve_polls(self.messages, self.devices, ["oid", *VALUE_COLUMNS])
+        return screen_polls(answered, self.profiles, self.mapping)

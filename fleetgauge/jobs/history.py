@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetgauge.fleet import Fleet
 from fleetgauge.functions.clock import DAY, hour_and_day, utc_date
 from fleetgauge.operators import series, volume
+from fleetgauge.operators.gauges import timed
 from fleetgauge.sources.tables import VersionedTable
 
 
@@ -32,7 +33,8 @@ def load_readings(fleet: Fleet, output: str) -> DataFrame:
     merged = store.loads()
     for day, content in sorted(loads):
         if merged.get(str(day)) != content:
-            store.merge(series.finite_values(_received_on(samples, day)), series.supersede, {str(day): content})
+            load = _received_on(samples, day)
+            store.merge(series.finite_values(load), series.supersede, {str(day): content}, like=timed(load))
     return store.read() if store.exists() else fleet.readings
 
 

@@ -1,7 +1,5 @@
 """Series of one device that move together."""
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -70,7 +68,6 @@ def correlated_series(
         .agg(F.expr("collect_list(struct(at, value)) AS hours"), F.expr("min(value) < max(value) AS varies"))
         .where(f"varies AND size(hours) >= {min_hours}")
     )
-    compare = partial(_strong_pairs, min_hours=min_hours, min_strength=min_strength)
     return (
         Ordered(readings.select(*SERIES).distinct(), ["target"], ["oid"])
         .scan(candidates, place=row_number(), n_series=group_size())
@@ -79,5 +76,5 @@ def correlated_series(
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
         .repartition("target", "low", "high")
         .groupBy("target", "low", "high")
-        .applyInArrow(lambda series: compare(series), _PAIRS)
+        .applyInArrow(lambda series: _strong_pairs(series, min_hours, min_strength), _PAIRS)
     )

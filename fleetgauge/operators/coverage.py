@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.evaluation import once
 from fleetgauge.functions.otlp import round_significant
 from fleetgauge.functions.values import has_gauge_type, is_finite, reported_number
-from fleetgauge.operators.gauges import distinct_samples
+from fleetgauge.operators.gauges import add_identity, distinct_samples, keep_gauge_types, keep_planned
 from fleetgauge.operators.mappings import parse_files
+from fleetgauge.operators.series import SERIES, count_samples
 from fleetgauge.scaling.graphs import connected_components
 from fleetgauge.scaling.lookup import lookup
 from fleetgauge.scaling.scratch import materialize
@@ -15,32 +16,25 @@ from fleetgauge.scaling.scratch import materialize
 
 def plan_coverage(samples: DataFrame, plan: DataFrame) -> DataFrame:
     """Every series that is planned or seen, with its `state`: 'reporting', 'missing' or 'unplanned'."""
-    seen = (
-        distinct_samples(samples.where("target IS NOT NULL AND oid IS NOT NULL"), "target", "oid", "ts")
-        .selectExpr("target", "oid", "ts", "false AS planned")
-    )
-    state = "CASE WHEN every(planned) THEN 'missing' WHEN some(planned) THEN 'reporting' ELSE 'unplanned' END"
-    return (
-        seen.union(plan.selectExpr("target", "oid", "NULL", "true"))
-        .groupBy("target", "oid")
-        .agg(
-            F.expr(state).alias("state"),
-            F.expr("count_if(NOT planned) AS n_samples"),
-            F.expr("max(ts) AS last_ts"),
-        )
+    seen = count_samples(samples.where("target IS NOT NULL AND oid IS NOT NULL"))
+    planned = plan.selectExpr(*SERIES, "true AS planned").distinct()
+    return seen.join(planned, list(SERIES), "full").selectExpr(
+        *SERIES,
+        "CASE WHEN n_samples IS NULL THEN 'missing' WHEN planned THEN 'reporting' ELSE 'unplanned' END AS state",
+        "coalesce(n_samples, 0) AS n_samples",
+        "last_ts",
     )
 
 
-def series_volumes(samples: DataFrame) -> DataFrame:
-    """The number of distinct samples, as `points`, per target, OID and value type.
+def exported_volumes(samples: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The `n_samples` of each exported series and value type, with its labels and its `name` and `unit`.
 
-    Reports on names look these few rows up in the plan instead of every sample.
+    Counting first leaves one row per series to look up in the plan instead of every sample.
     """
-    series = ("target", "oid", "value_tag")
-    return distinct_samples(samples, *series).groupBy(*series).agg(F.count("*").alias("points"))
+    return add_identity(keep_planned(count_samples(keep_gauge_types(samples), "value_tag"), profiles))
 
 
-def mapping_coverage(planned_volumes: DataFrame, mapping_files: DataFrame) -> DataFrame:
+def mapping_coverage(volumes: DataFrame, mapping_files: DataFrame) -> DataFrame:
     """The OIDs of each mapping that go out under a fallback name, with the `cause` and their volume."""
     files = parse_files(mapping_files).selectExpr("mapping_id", "entries IS NOT NULL AS sound")
     cause = """
@@ -51,12 +45,12 @@ def mapping_coverage(planned_volumes: DataFrame, mapping_files: DataFrame) -> Da
              ELSE 'empty_name' END
     """
     return (
-        planned_volumes.where("coalesce(map_name, '') = ''")
+        volumes.where("coalesce(map_name, '') = ''")
         .fillna({"mapping_id": ""})
         .groupBy("mapping_id", "oid")
         .agg(
             F.expr("max(map_name) AS map_name"),
-            F.expr("sum(points) AS points"),
+            F.expr("sum(n_samples) AS points"),
             F.expr("count(DISTINCT target) AS devices"),
         )
         .transform(lookup, files, "mapping_id", "left")
@@ -64,15 +58,15 @@ def mapping_coverage(planned_volumes: DataFrame, mapping_files: DataFrame) -> Da
     )
 
 
-def name_conflicts(named_volumes: DataFrame) -> DataFrame:
+def name_conflicts(volumes: DataFrame) -> DataFrame:
     """The metric names that mix several OIDs or units, and how many devices mix them on their own."""
     # A device has at most a few rows per planned OID here, so this window is small.
     mixed = "min(oid) OVER (PARTITION BY target, name) != max(oid) OVER (PARTITION BY target, name)"
     return (
-        named_volumes.withColumn("collides", F.expr(mixed))
+        volumes.withColumn("collides", F.expr(mixed))
         .groupBy("name")
         .agg(
-            F.expr("sum(points) AS points"),
+            F.expr("sum(n_samples) AS points"),
             F.expr("count(DISTINCT oid) AS n_oids"),
             F.expr("count(DISTINCT unit) AS n_units"),
             F.expr("count(DISTINCT target) AS devices"),

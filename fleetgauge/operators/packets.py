@@ -23,7 +23,12 @@ def _located(packets: DataFrame) -> DataFrame:
     return packets.withColumn("wire", once(message_fields("payload")))
 
 
-def _decoded(packets: DataFrame, with_secrets: bool = False) -> DataFrame:
+def decode_each(packets: DataFrame, with_secrets: bool = False) -> DataFrame:
+    """Each request and response with its header fields and first varbind, or a `reason`. Needs no shuffle.
+
+    The header is kept even if the varbind is broken, because a poller checks the request id first.
+    `with_secrets` adds the `community` and the `payload` that holds it; neither may be stored.
+    """
     expected_pdu = f"IF(direction = 'request', {REQUEST_PDU}, {RESPONSE_PDU})"
     wrong_kind = f"""
         CASE WHEN wire.version != {VERSION} THEN 'version_mismatch'
@@ -59,12 +64,8 @@ def _decoded(packets: DataFrame, with_secrets: bool = False) -> DataFrame:
 
 
 def decode_messages(packets: DataFrame, with_secrets: bool = False) -> DataFrame:
-    """Each distinct request and response with its header fields and first varbind, or a `reason`.
-
-    The header is kept even if the varbind is broken, because a poller checks the request id first.
-    `with_secrets` adds the `community` and the `payload` that holds it; neither may be stored.
-    """
-    return _decoded(_distinct(packets), with_secrets)
+    """`decode_each`, with copies of a packet counted once."""
+    return decode_each(_distinct(packets), with_secrets)
 
 
 def decode_requests(packets: DataFrame, with_secrets: bool = False) -> DataFrame:
@@ -83,7 +84,7 @@ def unusable_packets(packets: DataFrame) -> DataFrame:
     reason = "coalesce(reason, IF(target IS NULL OR flow IS NULL, 'unknown_socket', NULL)) AS reason"
     undirected = packets.where("(direction IN ('request', 'response')) IS NOT TRUE")
     return (
-        _decoded(packets)
+        decode_each(packets)
         .selectExpr(*identity, reason)
         .where("reason IS NOT NULL")
         .union(undirected.selectExpr(*identity, "'unknown_direction'"))
@@ -101,7 +102,7 @@ def malformed_responses(packets: DataFrame, hex_dump: bool = False) -> DataFrame
     `hex_dump` adds `payload_hex`. It is off by default because it shows the community.
     """
     dump = [_spaced_hex("payload").alias("payload_hex")] if hex_dump else []
-    malformed = _decoded(packets.where("direction = 'response'"), hex_dump).where("reason IS NOT NULL")
+    malformed = decode_each(packets.where("direction = 'response'"), hex_dump).where("reason IS NOT NULL")
     return malformed.select("packet_id", "ts", "target", "reason", "payload_len", *dump).distinct()
 
 

@@ -20,6 +20,13 @@ from fleetgauge.scaling.ordered import Ordered, after, before
 SERIES = ("target", "oid")
 
 
+def count_samples(samples: DataFrame, *also_by: str) -> DataFrame:
+    """Per series and `also_by`: the number of distinct samples of any type, `n_samples`, and their `last_ts`."""
+    rows = timed(samples).select(*SERIES, *also_by, "sample_id", "ts")
+    distinct = Ordered(rows, SERIES, ["sample_id"], sample_on=()).break_ties(rows, "sample_id")
+    return distinct.groupBy(*SERIES, *also_by).agg(F.expr("count(*) AS n_samples"), F.expr("max(ts) AS last_ts"))
+
+
 def sample_values(samples: DataFrame) -> DataFrame:
     """Every convertible sample with its `value`, copies included."""
     return keep_gauge_types(timed(samples)).withColumn("value", once(gauge_number()))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import HOUR, floor_time
 from fleetgauge.functions.evaluation import once
 from fleetgauge.functions.oids import canonical_oid, subtrees
-from fleetgauge.operators.gauges import distinct_samples
+from fleetgauge.operators.series import count_samples
 
 # 2**14 registers: about 8 KiB per sketch and a standard error below 1%.
 SKETCH_PRECISION = 14
@@ -15,13 +15,13 @@ SKETCH_PRECISION = 14
 def subtree_rollup(samples: DataFrame) -> DataFrame:
     """The distinct samples, OIDs and targets under every node of the OID tree."""
     # Samples shrink to one row per series before they fan out to their ancestors.
-    per_series = distinct_samples(samples, "oid", "target").groupBy("oid", "target").count()
     return (
-        per_series.withColumn("oid", once(canonical_oid("oid")))
+        count_samples(samples)
+        .withColumn("oid", once(canonical_oid("oid")))
         .select("*", F.posexplode(subtrees("oid")).alias("index", "subtree"))
         .groupBy("subtree", F.expr("index + 1 AS n_arcs"))
         .agg(
-            F.expr("sum(count) AS n_samples"),
+            F.expr("sum(n_samples) AS n_samples"),
             F.expr("count(DISTINCT oid) AS n_oids"),
             F.expr("count(DISTINCT target) AS n_targets"),
         )

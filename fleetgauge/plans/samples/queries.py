@@ -63,20 +63,17 @@ def plan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.plan_coverage(fleet.table("samples"), fleet.plan)
 
 
-def _exported_volumes(fleet: Fleet) -> DataFrame:
-    volumes = coverage.series_volumes(gauges.keep_gauge_types(fleet.table("samples")))
-    return gauges.keep_planned(volumes, fleet.profiles)
-
-
 def mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The OIDs that go out under a fallback name, by cause and volume: the mapping entries worth adding."""
     fleet = Fleet(spark, data_dir)
-    return coverage.mapping_coverage(_exported_volumes(fleet), fleet.table("mapping_files"))
+    volumes = coverage.exported_volumes(fleet.table("samples"), fleet.profiles)
+    return coverage.mapping_coverage(volumes, fleet.table("mapping_files"))
 
 
 def metric_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported names that mix OIDs or units, which a collector would merge into one misleading metric."""
-    return coverage.name_conflicts(gauges.add_identity(_exported_volumes(Fleet(spark, data_dir))))
+    fleet = Fleet(spark, data_dir)
+    return coverage.name_conflicts(coverage.exported_volumes(fleet.table("samples"), fleet.profiles))
 
 
 def conversion_loss(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,15 +114,17 @@ class VersionedTable:
         combine: Callable[[DataFrame], DataFrame],
         loads: dict[str, str] | None = None,
         discard: Sequence[str] = (),
+        like: DataFrame | None = None,
     ) -> None:
         """Rewrite the partitions that `changes` touch as `combine` of their stored rows and the changes.
 
         `loads` is recorded in the same step, so that a caller can tell later what has been merged.
         The stored rows of the partitions in `discard` are left out of the new version.
+        `like` is a cheaper table that has rows in at least the partitions of `changes`.
         """
         latest = self._latest()
         kept = {name: folder for name, folder in latest["folders"].items() if name not in discard}
-        touched = changes.agg(F.collect_set(self._partition())).first()[0] if kept else []
+        touched = (changes if like is None else like).agg(F.collect_set(self._partition())).first()[0] if kept else []
         if kept and not (touched or loads or discard):
             return
         stored = self._scan(changes.schema, [kept.pop(name) for name in touched if name in kept])

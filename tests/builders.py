@@ -1,5 +1,7 @@
 """Builds small inputs for the tests. Every host, community and value in them is made up."""
 
+import json
+import uuid
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -9,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from fleetgauge.sources.schemas import INPUTS
+from fleetgauge.sources.transports import Transport
 
 START = datetime(2025, 3, 10, 18, tzinfo=UTC)
 OID = "1.3.6.1.2.1.1.3.0"
@@ -113,3 +116,20 @@ def reply(packet_id: int, seconds: float, target: str = "a", flow: str = "poller
     """A captured response, by default with the integer 7."""
     envelope = {"packet_id": packet_id, "ts": at(seconds), "target": target, "flow": flow}
     return envelope | {"direction": "response", "payload": message(**{"value": integer(7), **fields})}
+
+
+def recording_transport(folder: Path) -> Transport:
+    """A transport that leaves one file in `folder` per post, and cannot reach the host 'down'."""
+    folder.mkdir()
+
+    class Recorder:
+        def post(self, endpoint, body, content_type):
+            (folder / uuid.uuid4().hex).write_text(json.dumps([*endpoint, content_type, body.decode()]))
+            if endpoint.host == "down":
+                raise TimeoutError("no answer")
+            return "HTTP/1.1 202 Accepted"
+
+        def close(self):
+            pass
+
+    return Recorder()

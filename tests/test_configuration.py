@@ -1,5 +1,6 @@
 """The inventory, OID lists and mapping files, and the plan made from them."""
 
+import json
 from dataclasses import replace
 
 from fleetgauge.jobs.configuration import build_plan
@@ -86,6 +87,12 @@ def test_the_first_entry_and_the_last_field_win(frame):
     assert sorted(values(mappings.first_wins(entries))) == [("m", "01.0", 3, "", "", 0), ("m", "1.0", 1, "café", "", 1)]
 
 
+def test_long_names_and_units_are_kept_whole(frame):
+    content = json.dumps({"1.0": {"name": "n" * 5000, "unit": "u" * 300}})
+    entries = mappings.scan_entries(frame("mapping_files", [("m", content)]))
+    assert values(entries, "name", "unit") == [("n" * 5000, "u" * 300)]
+
+
 def test_a_bad_mapping_gives_one_row_and_no_entries(frame):
     files = frame("mapping_files", [(str(n), content) for n, content in enumerate(BAD_MAPPINGS)])
     rows = values(mappings.scan_entries(files), "entry_no", "oid", "name", "unit", "reason")

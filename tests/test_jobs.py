@@ -91,11 +91,11 @@ def test_loading_resumes_with_the_first_unfinished_day(spark, make_fleet, output
     rows = [sample(1, 0, 10), sample(2, 60, 20), correction, sample(4, 172_800, 40)]
     merged, merge = [], VersionedTable.merge
 
-    def merge_or_stop(table, changes, combine, loads):
+    def merge_or_stop(table, changes, combine, loads, like):
         merged.extend(loads)
         if len(merged) == 2:
             raise InterruptedError
-        merge(table, changes, combine, loads)
+        merge(table, changes, combine, loads, like=like)
 
     monkeypatch.setattr(VersionedTable, "merge", merge_or_stop)
     with pytest.raises(InterruptedError):

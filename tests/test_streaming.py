@@ -12,24 +12,28 @@ from pyspark.errors import StreamingQueryException
 from fleetgauge.fleet import Fleet
 from fleetgauge.functions import oids
 from fleetgauge.functions.clock import DAY, MINUTE
+from fleetgauge.operators.documents import encode_points
+from fleetgauge.operators.gauges import to_gauges
+from fleetgauge.operators.packets import decode_each
 from fleetgauge.sources import filesystem
 from fleetgauge.sources.documents import read_documents
+from fleetgauge.sources.inputs import read_arrivals
 from fleetgauge.sources.tables import AppendTable
 from fleetgauge.streaming.gauges import GaugeStream, LatestGauges
 from fleetgauge.streaming.incidents import SilentDevices, ThresholdAlerts
 from fleetgauge.streaming.job import StreamJob
 from fleetgauge.streaming.polls import PollStream
 from fleetgauge.streaming.windows import DeliveryErrors, GaugeWindows
-from tests.builders import OID, URL, arrow_table, at, device, reply, request, sample, values
+from tests.builders import OID, URL, arrow_table, at, device, recording_transport, reply, request, sample, values
 from tests.comparison import assert_same, defined
-from tests.test_delivery import recording_transport
 
 
 def _arrive(job: StreamJob, rows: pa.Table | list) -> str:
     inbox = Path(job.output).with_name("inbox")
     inbox.mkdir(exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else arrow_table(job.source, rows)
-    pq.write_table(table, inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    pq.write_table(table, inbox / "_writing")
+    (inbox / "_writing").rename(inbox / f"{len(list(inbox.iterdir()))}.parquet")
     return str(inbox)
 
 
@@ -86,6 +90,31 @@ def test_a_stream_ends_with_the_batch_result(spark, awkward_dir, output, kind, e
         assert read_documents(spark, f"{output}/documents").count() == job.result().count()
 
 
+def test_the_row_operators_run_on_a_stream_without_state(spark, make_fleet, tmp_path, output):
+    fleet = make_fleet(targets=[device(1, "a")], oid_files=[("list", OID)])
+    arrivals = read_arrivals(spark, "packets", _arrive(GaugeStream(fleet, output), [request(1, 0), reply(2, 1)]))
+    documents = encode_points(to_gauges(decode_each(arrivals), fleet.profiles))
+    sink = documents.writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint")
+    query = sink.trigger(availableNow=True).start(output)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators == []
+    assert values(spark.read.parquet(output), "packet_id", "as_double") == [(2, 7.0)]
+
+
+def test_a_running_stream_picks_up_each_new_file(spark, make_fleet, output):
+    job = LatestGauges(make_fleet(targets=[device(1, "a")], oid_files=[("list", OID)]), output)
+    [query] = job.start(read_arrivals(spark, "samples", _arrive(job, [])), "100 milliseconds")
+    try:
+        for arriving, newest in [(sample(1, 10, 1), 1), (sample(2, 5, 2), 1), (sample(3, 10, 3), 3)]:
+            _arrive(job, [arriving])
+            # The first wait may end on a trigger that had listed the folder just before the file came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert values(job.result(), "value") == [newest]
+    finally:
+        query.stop()
+
+
 def test_the_main_loop_posts_each_new_point_once(make_fleet, tmp_path, output):
     fleet = make_fleet(targets=[device(1, "a")], oid_files=[("list", OID)])
     job = GaugeStream(fleet, output, recording_transport(tmp_path / "posts"))
