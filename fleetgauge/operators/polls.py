@@ -74,30 +74,32 @@ def match_attempts(
     )
 
 
-def group_attempts(messages: DataFrame, devices: DataFrame, reply_columns: Sequence[str] = ()) -> DataFrame:
+def group_attempts(
+    messages: DataFrame, devices: DataFrame, reply_columns: Sequence[str] = (), opener_columns: Sequence[str] = ()
+) -> DataFrame:
     """`match_attempts`, with each attempt placed in its poll.
 
-    A retry repeats the target, request id and OID within twice the timeout; after a longer pause the id has
-    merely been used again. Adds `poll_id`, `poll_ts`, `attempt_no`, `open_until` (the last moment at which
-    another retry could join) and `concludes`, which marks the one attempt at which the poller stopped.
+    A retry repeats the target, request id and OID within `retry_us`, twice the timeout; after a longer pause
+    the id has merely been used again. Also adds `attempt_no`; `concludes`, which marks the one attempt at which
+    the poller stopped; the poll's `last_ts`; and its first attempt's id, time and `opener_columns` as `opener`.
     """
     decisive = F.expr("outcome IN ('ok', 'malformed')")
     requests = messages.where("direction = 'request'")
     runs = Ordered(requests, _POLL_KEYS, ["ts", "packet_id"], sample_on=["packet_id"]).runs(
-        match_attempts(messages, devices, reply_columns),
-        ["ts", "packet_id"],
-        lambda earlier, later: micros_between(earlier["ts"], later["ts"]) <= 2 * F.col("timeout_us"),
+        match_attempts(messages, devices, reply_columns).withColumn("retry_us", F.expr("2 * timeout_us")),
+        ["ts", "packet_id", *opener_columns],
+        lambda earlier, later: micros_between(earlier["ts"], later["ts"]) <= F.col("retry_us"),
         last_decision=before(F.when(decisive, F.struct("ts", "packet_id"))),
     )
     last_counting = "least(greatest(retries + 1L, 1), run_length)"
-    undecided = F.expr(f"run_row <= {last_counting} AND (last_decision >= run_first) IS NOT TRUE")
+    decided_before = "last_decision >= struct(run_first.ts AS ts, run_first.packet_id AS packet_id)"
+    undecided = F.expr(f"run_row <= {last_counting} AND ({decided_before}) IS NOT TRUE")
     return runs.withColumns(
         {
-            "poll_id": F.col("run_first.packet_id"),
-            "poll_ts": F.col("run_first.ts"),
             "attempt_no": F.col("run_row"),
-            "open_until": F.expr("timestamp_micros(unix_micros(run_last.ts) + greatest(2 * timeout_us, 0))"),
             "concludes": undecided & (decisive | F.expr(f"run_row = {last_counting}")),
+            "last_ts": F.col("run_last.ts"),
+            "opener": F.col("run_first"),
         }
     ).drop("last_decision", "run_row", "run_length", "run_first", "run_last", "run_next")
 
@@ -106,9 +108,9 @@ def conclude_polls(grouped: DataFrame) -> DataFrame:
     """One row per poll of `group_attempts`: 'ok' or 'malformed' with the deciding `reply`, or 'exhausted'."""
     decided = "retries >= 0 AND outcome IN ('ok', 'malformed')"
     return grouped.where("concludes").selectExpr(
-        "poll_id",
+        "opener.packet_id AS poll_id",
         *_POLL_KEYS,
-        "poll_ts AS ts",
+        "opener.ts",
         "int(IF(retries >= 0, attempt_no, 0)) AS attempts",
         f"IF({decided}, outcome, 'exhausted') AS outcome",
         f"IF({decided}, reply.packet_id, NULL) AS reply_packet_id",

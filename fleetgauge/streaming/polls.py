@@ -3,8 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fleetgauge.operators.packets import decode_messages
+from fleetgauge.operators.packets import decode_each
 from fleetgauge.operators.polls import IS_REPLY, POLL_COLUMNS, conclude_polls, group_attempts
 from fleetgauge.sources import filesystem
 from fleetgauge.sources.tables import no_rows
@@ -17,11 +18,25 @@ _POLL = (
 )
 
 
+def _settled(horizon: int) -> str:
+    """Whether an attempt's poll can no longer change: no retry can join it, or none that would count."""
+    pause = "greatest(retry_us, 0)"
+    ended = f"unix_micros(last_ts) + {pause} < {horizon}"
+    used_up = f"try_multiply(greatest(retries + 1L, 1), {pause}) < {horizon} - unix_micros(opener.ts)"
+    return f"(opener.reported OR {ended} OR {used_up}) IS TRUE"
+
+
 def _pending(state: Snapshot) -> DataFrame:
-    """The messages that still matter: open polls' requests and replies, and replies to requests yet to come."""
-    unfinished = state.rows.where(f"open_until IS NULL OR unix_micros(open_until) >= {state.horizon}")
-    answers = unfinished.where("reply IS NOT NULL").selectExpr("target", "flow", "'response'", "NULL", "reply.*")
-    return unfinished.select(*_MESSAGE).union(answers)
+    """The messages that still matter.
+
+    Those are the requests and replies of unsettled polls, the replies whose request may yet come, and the last
+    requests of a poller that keeps repeating a settled poll. Marked as `reported`, they keep its next repeats
+    from counting as a new poll.
+    """
+    settled, horizon = _settled(state.horizon), state.horizon
+    needed = state.rows.where(f"NOT {settled} OR unix_micros(ts) + greatest(retry_us, 0) >= {horizon}")
+    answers = needed.where("reply IS NOT NULL").selectExpr("target", "flow", "'response'", "NULL", "reply.*", "false")
+    return needed.selectExpr(*_MESSAGE, f"{settled} AND unix_micros(ts) < {horizon}").union(answers)
 
 
 @dataclass(frozen=True)
@@ -35,22 +50,22 @@ class PollStream(CarryingJob):
     def advance(self, previous: Snapshot | None, batch: DataFrame, horizon: int) -> DataFrame:
         if filesystem.exists(self.fleet.spark, f"{self.output}/polls/batch=final"):
             raise RuntimeError(f"the input of {self.output} was declared complete")
-        messages = decode_messages(batch).selectExpr(
-            *(f"IF({IS_REPLY}, NULL, oid) AS oid" if name == "oid" else name for name in _MESSAGE)
-        )
-        if previous:
-            messages = messages.union(_pending(previous)).distinct()
+        # A reply keeps only what an attempt stores of it, so that its copies stay equal.
+        fresh = decode_each(batch).withColumn("oid", F.expr(f"IF({IS_REPLY}, NULL, oid)"))
+        messages = fresh.selectExpr(*_MESSAGE, "false AS reported")
+        messages = (messages.union(_pending(previous)) if previous else messages).distinct()
         early_replies = messages.where(f"{IS_REPLY} AND unix_micros(ts) >= {horizon}")
-        return group_attempts(messages, self.fleet.devices).unionByName(early_replies, allowMissingColumns=True)
+        attempts = group_attempts(messages, self.fleet.devices, opener_columns=["reported"])
+        return attempts.unionByName(early_replies, allowMissingColumns=True)
 
     def emit(self, state: Snapshot, batch_id: int) -> None:
-        self._publish(state.rows.where(f"unix_micros(open_until) < {state.horizon}"), batch_id)
+        self._publish(state.rows.where(_settled(state.horizon)), batch_id)
 
     def finish(self) -> DataFrame:
         """Also store the polls that are still open. The job cannot take more input afterwards."""
         if batches := filesystem.children(self.fleet.spark, f"{self.output}/state"):
             state = self.snapshot(max(map(int, batches)))
-            self._publish(state.rows.where(f"unix_micros(open_until) >= {state.horizon}"), "final")
+            self._publish(state.rows.where(f"NOT {_settled(state.horizon)}"), "final")
         return self.result()
 
     def result(self) -> DataFrame:
@@ -60,5 +75,5 @@ class PollStream(CarryingJob):
         return spark.read.schema(_POLL).parquet(folder).select(*POLL_COLUMNS)
 
     def _publish(self, attempts: DataFrame, batch: int | str) -> None:
-        polls = conclude_polls(attempts).select(*POLL_COLUMNS)
+        polls = conclude_polls(attempts.where("NOT opener.reported")).select(*POLL_COLUMNS)
         filesystem.publish(self.fleet.spark, f"{self.output}/polls/batch={batch}", polls.write.parquet)

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from fleetgauge.fleet import Fleet
 from fleetgauge.functions import oids
-from fleetgauge.functions.clock import DAY, MINUTE
+from fleetgauge.functions.clock import DAY, MINUTE, SECOND
 from fleetgauge.operators.documents import encode_points
 from fleetgauge.operators.gauges import to_gauges
 from fleetgauge.operators.packets import decode_each
@@ -136,6 +136,15 @@ def test_a_poll_is_emitted_when_nothing_can_change_it_and_then_forgotten(spark,
         _feed(job, request(6, 800))
 
 
+def test_a_request_that_is_repeated_for_ever_is_one_poll_and_does_not_pile_up(make_fleet, output):
+    job = PollStream(make_fleet(), output, disorder=10 * SECOND)
+    for batch_id in range(3):
+        repeats = (request(n, 2 * n) for n in range(100 * batch_id, 100 * batch_id + 100))
+        assert _feed(job, *repeats) == [(0, "a", 1, OID, at(0), 3, "exhausted", None)]
+        assert job.snapshot(batch_id).rows.count() < 110
+    assert job.finish().count() == 1
+
+
 def test_an_alert_is_stored_at_once_and_revised(make_fleet, output):
     def heat(sample_id, seconds, degrees, **columns):
         return sample(sample_id, seconds, degrees, oid=oids.TEMPERATURE, **columns)
