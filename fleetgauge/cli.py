@@ -43,7 +43,7 @@ STREAMS = {
     "delivery-errors": DeliveryErrors,
 }
 
-_OWN_OPTIONS = ("transport", "hex_dump", "max_points", "state_stores")
+_OWN_OPTIONS = ("transport", "in_flight", "hex_dump", "max_points", "state_stores")
 
 
 def _own_options(args: argparse.Namespace) -> dict[str, object]:
@@ -129,6 +129,8 @@ def build_parser() -> argparse.ArgumentParser:
     transport = {"dest": "transport", "action": "store_const"}
     jobs["deliver"].add_argument("--dry-run", const=RehearsalTransport(), help="open no connection", **transport)
     streams["gauges"].add_argument("--post", const=HttpTransport(), help="post the documents too", **transport)
+    for posting in (jobs["deliver"], streams["gauges"]):
+        posting.add_argument("--in-flight", type=int, help="posts that each task has open at once (1)")
     streams["windows"].add_argument("--state-stores", type=int, help="fixed at the first start (one per core)")
     jobs["quarantine-responses"].add_argument("--hex-dump", action="store_true", help="keep the payloads")
     jobs["export-backlog"].add_argument("--max-points", type=int, help="points per document (500)")

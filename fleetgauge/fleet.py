@@ -6,9 +6,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.operators import inventory, mappings, oid_lists, packets, planning
+from fleetgauge.operators import inventory, mappings, oid_lists, planning
 from fleetgauge.operators.gauges import VALUE_COLUMNS, distinct_samples, screen_polls, to_gauges
-from fleetgauge.operators.polls import resolve_polls
+from fleetgauge.operators.polls import Traffic, resolve_polls
 from fleetgauge.operators.series import Series, finite_values, supersede
 from fleetgauge.scaling.lookup import prepare_for_lookups
 from fleetgauge.sources import inputs
@@ -93,17 +93,17 @@ class Fleet:
         return Series.from_samples(self.table("samples"))
 
     @cached_property
-    def messages(self) -> DataFrame:
-        """The decoded requests and responses of the capture."""
-        return packets.decode_messages(self.table("packets"))
+    def traffic(self) -> Traffic:
+        """The decoded requests and responses of the capture, laid out for matching."""
+        return Traffic.from_packets(self.table("packets"))
 
     @cached_property
     def polls(self) -> DataFrame:
         """One row per request and its retries."""
-        return resolve_polls(self.messages, self.devices)
+        return resolve_polls(self.traffic, self.devices)
 
     @cached_property
     def screened_polls(self) -> DataFrame:
         """One row per poll, with the value it won or the `reason` why it yields no gauge."""
-        answered = resolve_polls(self.messages, self.devices, ["oid", *VALUE_COLUMNS])
-        return screen_polls(answered, self.profiles, self.mapping)
+        answered = resolve_polls(self.traffic, self.devices, ["oid", *VALUE_COLUMNS])
+        return screen_polls(answered, self.unnamed_profiles, self.mapping)

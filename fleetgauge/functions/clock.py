@@ -37,6 +37,11 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / (DAY // SECOND)).cast("int"))
 
 
+def utc_hour(ts: Column | str) -> Column:
+    """The UTC hour of the day of `ts`, from 0 to 23."""
+    return (F.pmod(F.unix_micros(ts), F.lit(DAY)) / HOUR).cast("int")
+
+
 def epoch_nanos(ts: Column | str) -> Column:
     """`ts` in epoch nanoseconds; null outside the years 1677 to 2262, which a BIGINT cannot hold."""
     return F.try_multiply(F.unix_micros(ts), F.lit(1000))

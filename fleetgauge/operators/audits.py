@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.inventory import DEFAULTS
-from fleetgauge.operators.polls import match_attempts
+from fleetgauge.operators.polls import Traffic, match_attempts
 from fleetgauge.scaling.lookup import lookup
 
 
-def reply_mismatches(messages: DataFrame, devices: DataFrame) -> DataFrame:
+def reply_mismatches(traffic: Traffic, devices: DataFrame) -> DataFrame:
     """Accepted replies that differ from what was asked, which a poller does not check.
 
-    `messages` must be decoded with their secrets.
+    `traffic` must be decoded with its secrets.
     """
     flags = {
         "oid_differs": "reply.oid != oid",
@@ -20,7 +20,7 @@ def reply_mismatches(messages: DataFrame, devices: DataFrame) -> DataFrame:
         "extra_content": "reply.extra_content",
     }
     return (
-        match_attempts(messages, devices, ["oid", "community", "error_status", "extra_content"])
+        match_attempts(traffic, devices, ["oid", "community", "error_status", "extra_content"])
         .where("outcome = 'ok'")
         .select("packet_id", "reply_packet_id", "target", *(F.expr(flags[name]).alias(name) for name in flags))
         .where(" OR ".join(flags))

@@ -63,19 +63,14 @@ def decode_each(packets: DataFrame, with_secrets: bool = False) -> DataFrame:
     )
 
 
-def decode_messages(packets: DataFrame, with_secrets: bool = False) -> DataFrame:
-    """`decode_each`, with copies of a packet counted once."""
-    return decode_each(_distinct(packets), with_secrets)
-
-
 def decode_requests(packets: DataFrame, with_secrets: bool = False) -> DataFrame:
-    """`decode_messages` for the requests only."""
-    return decode_messages(packets.where("direction = 'request'"), with_secrets)
+    """`decode_each` for the requests only, with copies of a packet counted once."""
+    return decode_each(_distinct(packets.where("direction = 'request'")), with_secrets)
 
 
 def decode_responses(packets: DataFrame, with_secrets: bool = False) -> DataFrame:
-    """`decode_messages` for the responses only."""
-    return decode_messages(packets.where("direction = 'response'"), with_secrets)
+    """`decode_each` for the responses only, with copies of a packet counted once."""
+    return decode_each(_distinct(packets.where("direction = 'response'")), with_secrets)
 
 
 def unusable_packets(packets: DataFrame) -> DataFrame:

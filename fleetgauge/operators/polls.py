@@ -1,18 +1,22 @@
 """Rebuilds from a two-way capture what each poller saw: attempts, their replies, and polls.
 
 Requests and replies are never joined. They are sorted together per socket, where the reply to a request is
-simply the next reply, so a poller that sends everything from one port costs no more than any other.
+simply the next reply, so a poller that sends everything from one port costs no more than any other. The
+same sort brings the copies of a packet together, so payloads are decoded where they are read and never move.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import MILLISECOND, SECOND, micros_between
 from fleetgauge.operators.inventory import DEFAULTS
+from fleetgauge.operators.packets import decode_each
 from fleetgauge.scaling.lookup import lookup
-from fleetgauge.scaling.ordered import Ordered, after, before
+from fleetgauge.scaling.ordered import Ordered, after, before, is_copy
 
 POLL_COLUMNS = ("poll_id", "target", "request_id", "oid", "ts", "attempts", "outcome", "reply_packet_id")
 
@@ -22,15 +26,36 @@ IS_REPLY = "direction = 'response'"
 _POLL_KEYS = ("target", "request_id", "oid")
 
 
-def _sockets(messages: DataFrame, match_on: str = "flow") -> Ordered:
-    # 'request' sorts before 'response', so a reply in the same microsecond still follows its request.
-    return Ordered(messages, ["target", match_on], ["ts", "direction", "packet_id"], sample_on=["packet_id"])
+@dataclass(frozen=True)
+class Traffic:
+    """Decoded `messages`, copies included, with the means to go through each of their `sockets` in order."""
+
+    messages: DataFrame
+    sockets: Ordered
+
+    @classmethod
+    def from_messages(cls, messages: DataFrame, match_on: str = "flow", like: DataFrame | None = None) -> Self:
+        """The attempts and replies among decoded `messages`.
+
+        `match_on="request_id"` suits pollers that have several requests open on one socket. `like` is a
+        cheaper table in which to look for busy sockets, such as the packets before decoding.
+        """
+        # 'request' sorts before 'response', so a reply in the same microsecond still follows its request.
+        order = ["ts", "direction", "packet_id"]
+        directed = (messages if like is None else like).where("direction IS NOT NULL")
+        sockets = Ordered(directed, ["target", match_on], order, sample_on=())
+        return cls(sockets.shrink_ties(messages.where(f"({IS_ATTEMPT}) OR {IS_REPLY}"), "packet_id"), sockets)
+
+    @classmethod
+    def from_packets(cls, packets: DataFrame, with_secrets: bool = False) -> Self:
+        """The attempts and replies of a capture, decoded as by `decode_each`."""
+        return cls.from_messages(decode_each(packets, with_secrets), like=packets)
 
 
 def _with_next_reply(messages: DataFrame, sockets: Ordered, reply_columns: Sequence[str]) -> DataFrame:
     reply = F.when(F.expr(IS_REPLY), F.struct("packet_id", "ts", "request_id", "reason", *reply_columns))
-    traffic = messages.where(f"({IS_ATTEMPT}) OR {IS_REPLY}")
-    return sockets.scan(traffic, reply=after(reply)).withColumn("latency_us", micros_between("ts", "reply.ts"))
+    scanned = sockets.scan(messages, reply=after(reply), copy=is_copy("packet_id"))
+    return scanned.where("NOT copy").drop("copy").withColumn("latency_us", micros_between("ts", "reply.ts"))
 
 
 def _with_settings(rows: DataFrame, devices: DataFrame) -> DataFrame:
@@ -39,9 +64,9 @@ def _with_settings(rows: DataFrame, devices: DataFrame) -> DataFrame:
     return settled.withColumn("timeout_us", F.col("timeout_ms").cast("bigint") * MILLISECOND)
 
 
-def next_replies(messages: DataFrame, reply_columns: Sequence[str] = (), match_on: str = "flow") -> DataFrame:
+def next_replies(traffic: Traffic, reply_columns: Sequence[str] = ()) -> DataFrame:
     """Each sound request with the next `reply` on its socket, however late, and its `latency_us`."""
-    return _with_next_reply(messages, _sockets(messages, match_on), reply_columns).where(IS_ATTEMPT)
+    return _with_next_reply(traffic.messages, traffic.sockets, reply_columns).where(IS_ATTEMPT)
 
 
 def outcome_within(timeout_us: Column | int) -> Column:
@@ -54,17 +79,14 @@ def outcome_within(timeout_us: Column | int) -> Column:
     return F.when(F.col("latency_us") <= timeout_us, F.expr(answered)).otherwise("timeout")
 
 
-def match_attempts(
-    messages: DataFrame, devices: DataFrame, reply_columns: Sequence[str] = (), match_on: str = "flow"
-) -> DataFrame:
+def match_attempts(traffic: Traffic, devices: DataFrame, reply_columns: Sequence[str] = ()) -> DataFrame:
     """Each sound request with its `outcome` under its device's timeout.
 
     `reply` holds the header of the reply and its `reply_columns`. It is null after a timeout, as are
     `reply_packet_id` and `latency_us`. A target outside the inventory has the default settings.
-    `match_on="request_id"` suits pollers that have several requests open on one socket.
     """
     in_time = F.expr("latency_us <= timeout_us")
-    return _with_settings(next_replies(messages, reply_columns, match_on), devices).withColumns(
+    return _with_settings(next_replies(traffic, reply_columns), devices).withColumns(
         {
             "outcome": outcome_within(F.col("timeout_us")),
             "reply": F.when(in_time, F.col("reply")),
@@ -75,7 +97,7 @@ def match_attempts(
 
 
 def group_attempts(
-    messages: DataFrame, devices: DataFrame, reply_columns: Sequence[str] = (), opener_columns: Sequence[str] = ()
+    traffic: Traffic, devices: DataFrame, reply_columns: Sequence[str] = (), opener_columns: Sequence[str] = ()
 ) -> DataFrame:
     """`match_attempts`, with each attempt placed in its poll.
 
@@ -84,9 +106,9 @@ def group_attempts(
     the poller stopped; the poll's `last_ts`; and its first attempt's id, time and `opener_columns` as `opener`.
     """
     decisive = F.expr("outcome IN ('ok', 'malformed')")
-    requests = messages.where("direction = 'request'")
+    requests = traffic.messages.where("direction = 'request'")
     runs = Ordered(requests, _POLL_KEYS, ["ts", "packet_id"], sample_on=["packet_id"]).runs(
-        match_attempts(messages, devices, reply_columns).withColumn("retry_us", F.expr("2 * timeout_us")),
+        match_attempts(traffic, devices, reply_columns).withColumn("retry_us", F.expr("2 * timeout_us")),
         ["ts", "packet_id", *opener_columns],
         lambda earlier, later: micros_between(earlier["ts"], later["ts"]) <= F.col("retry_us"),
         last_decision=before(F.when(decisive, F.struct("ts", "packet_id"))),
@@ -118,21 +140,21 @@ def conclude_polls(grouped: DataFrame) -> DataFrame:
     )
 
 
-def resolve_polls(messages: DataFrame, devices: DataFrame, reply_columns: Sequence[str] = ()) -> DataFrame:
-    """From decoded messages to one row per poll."""
-    return conclude_polls(group_attempts(messages, devices, reply_columns))
+def resolve_polls(traffic: Traffic, devices: DataFrame, reply_columns: Sequence[str] = ()) -> DataFrame:
+    """One row per request and its retries."""
+    return conclude_polls(group_attempts(traffic, devices, reply_columns))
 
 
-def stray_replies(messages: DataFrame, devices: DataFrame, look_back: int = 60 * SECOND) -> DataFrame:
+def stray_replies(traffic: Traffic, devices: DataFrame, look_back: int = 60 * SECOND) -> DataFrame:
     """The replies that no attempt accepted, by `kind`.
 
     A reply is 'late' if the last request on its socket timed out, 'surplus' if that request was already
     answered, and 'unsolicited' if there was none within `look_back` microseconds.
     """
-    sockets = _sockets(messages)
+    sockets = traffic.sockets
     asked = F.expr(f"IF({IS_ATTEMPT}, struct(packet_id, ts, reply.packet_id AS reply_id, latency_us), NULL)")
-    traffic = _with_next_reply(sockets.pin(messages), sockets, ())
-    replies = sockets.scan(traffic, request=before(asked)).where(IS_REPLY)
+    messages = _with_next_reply(sockets.pin(traffic.messages), sockets, ())
+    replies = sockets.scan(messages, request=before(asked)).where(IS_REPLY)
     # If any request accepted a reply, the last one before that reply did too.
     answered = "request.latency_us <= timeout_us"
     recent = f"delay_us <= {look_back}"

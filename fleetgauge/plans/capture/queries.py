@@ -51,7 +51,7 @@ def request_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def attempt_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with the reply that its poller took for it, and the outcome."""
     fleet = Fleet(spark, data_dir)
-    attempts = polls.match_attempts(fleet.messages, fleet.devices)
+    attempts = polls.match_attempts(fleet.traffic, fleet.devices)
     return attempts.select(*_ENVELOPE, "oid", "outcome", "reply_packet_id", "latency_us")
 
 
@@ -63,7 +63,7 @@ def retry_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
 def stray_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late, surplus and unsolicited replies."""
     fleet = Fleet(spark, data_dir)
-    return polls.stray_replies(fleet.messages, fleet.devices)
+    return polls.stray_replies(fleet.traffic, fleet.devices)
 
 
 def device_availability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,13 +87,13 @@ def retry_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 def timeout_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's attempts judged under five timeouts, one of them recommended."""
     fleet = Fleet(spark, data_dir)
-    return availability.tune_timeouts(polls.next_replies(fleet.messages), fleet.devices)
+    return availability.tune_timeouts(polls.next_replies(fleet.traffic), fleet.devices)
 
 
 def reply_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail reply latency of each target."""
     fleet = Fleet(spark, data_dir)
-    return availability.latency_quantiles(polls.match_attempts(fleet.messages, fleet.devices))
+    return availability.latency_quantiles(polls.match_attempts(fleet.traffic, fleet.devices))
 
 
 def cycle_period_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +105,8 @@ def cycle_period_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def reply_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted replies with another OID or community, an error status or further varbinds."""
     fleet = Fleet(spark, data_dir)
-    messages = packets.decode_messages(fleet.table("packets"), with_secrets=True)
-    return audits.reply_mismatches(messages, fleet.devices)
+    traffic = polls.Traffic.from_packets(fleet.table("packets"), with_secrets=True)
+    return audits.reply_mismatches(traffic, fleet.devices)
 
 
 def community_audit(spark: SparkSession, data_dir: str) -> DataFrame:

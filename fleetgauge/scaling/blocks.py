@@ -23,11 +23,15 @@ _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone"
 
 @dataclass(frozen=True)
 class Blocks:
-    """Whether a row's group `is_cut`, and the row's block `number`, which never falls along the group."""
+    """Whether a row's group `is_cut`, and the row's block `number`, which never falls along the group.
+
+    Rows that tie cannot be cut apart. `large_ties` tells whether some of them fill more than a block.
+    """
 
     is_cut: Column
     number: Column
     rows_each: int
+    large_ties: bool
 
 
 def _count_at_most(ascending: Column, length: int, value: Column) -> Column:
@@ -78,11 +82,13 @@ def plan_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], samp
         .select(F.struct("_group", *order).alias("cut"))
         .limit(2 * max_cuts)
     )
-    listed = F.to_json(F.sort_array(F.collect_list("cut")), _EXACT_TIMES)
-    cut_groups, text, count = cuts.agg(F.collect_set("cut._group"), listed, F.count("*")).first()
+    distinct = F.sort_array(F.collect_set("cut"))
+    cut_groups, text, count, drawn = cuts.agg(
+        F.collect_set("cut._group"), F.to_json(distinct, _EXACT_TIMES), F.size(distinct), F.count("*")
+    ).first()
     if not count:
         return None
     ascending = F.from_json(F.lit(text), ArrayType(candidates.schema), _EXACT_TIMES)
     is_cut = F.xxhash64(*keys).isin(cut_groups)
     number = F.when(is_cut, _count_at_most(ascending, count, F.struct(group, *order))).otherwise(0)
-    return Blocks(is_cut, number, rows_each)
+    return Blocks(is_cut, number, rows_each, large_ties=drawn > count)

@@ -64,6 +64,17 @@ def first(value: str) -> Scan:
     )
 
 
+def is_copy(identity: str) -> Scan:
+    """Whether the row repeats the `identity` of the one before. Copies tie, so they are in one block."""
+    return Scan(
+        value=F.col(identity),
+        within=lambda name, window: F.lag(name).over(window).eqNullSafe(F.col(name)),
+        summary=lambda *_: F.lit(False),
+        across=lambda *_: F.lit(False),
+        combine=lambda own, _: own,
+    )
+
+
 def row_number() -> Scan:
     """The row's place in its group, from 1."""
     return Scan(
@@ -88,7 +99,7 @@ def group_size() -> Scan:
 
 
 class Ordered:
-    """Groups of rows with equal `keys`, each sorted by the non-null columns `order`, without ties.
+    """Groups of rows with equal `keys`, each sorted by the non-null columns `order`. Only copies may tie.
 
     On a large input, creating this runs a job on a sample of `like`: the rows themselves, or any cheaper
     table with about the same groups. `sample_on` is as for `plan_blocks`, and by default keys and order.
@@ -105,13 +116,17 @@ class Ordered:
         """Tie `rows` to their blocks by a hidden column, so that consecutive scans share one shuffle."""
         return rows if self._is_pinned(rows) else rows.withColumn(_BLOCK, self.blocks.number)
 
+    def shrink_ties(self, rows: DataFrame, rank: str) -> DataFrame:
+        """If some ties are too many for one task, reduce them before they move, to one with the highest `rank`."""
+        if self.blocks is None or not self.blocks.large_ties:
+            return rows
+        winners = (F.max_by(name, rank).alias(name) for name in rows.drop(*self.keys, *self.order).columns)
+        reduced = rows.where(self.blocks.is_cut).groupBy(*self.keys, *self.order).agg(*winners)
+        return rows.where(~self.blocks.is_cut).unionByName(reduced)
+
     def break_ties(self, rows: DataFrame, rank: str) -> DataFrame:
         """Of rows that tie, keep one with the highest `rank`. Scans of the result need no further shuffle."""
-        if self.blocks is not None:
-            # Ties cannot be cut apart, so those of large groups are reduced before they move.
-            winners = (F.max_by(name, rank).alias(name) for name in rows.drop(*self.keys, *self.order).columns)
-            reduced = rows.where(self.blocks.is_cut).groupBy(*self.keys, *self.order).agg(*winners)
-            rows = self.pin(rows.where(~self.blocks.is_cut).unionByName(reduced))
+        rows = self.pin(self.shrink_ties(rows, rank))
         ranked = Window.partitionBy(*self._unit).orderBy(*self.order, rank)
         beaten = reduce(and_, (F.lead(name).over(ranked).eqNullSafe(F.col(name)) for name in self.order))
         return rows.repartition(*self._unit).withColumn("_beaten", beaten).where("NOT _beaten").drop("_beaten")

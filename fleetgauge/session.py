@@ -15,6 +15,10 @@ SETTINGS = {
     # Unlike the default encoding, this one has statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a stream needs more generated classes than Spark keeps, so each would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stream runs in a session of its own. This lets it share compiled code and Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetgauge.functions.clock import utc_date
+from fleetgauge.functions.clock import utc_date, utc_hour
 from fleetgauge.scaling.lookup import lookup
 from fleetgauge.sources import filesystem
 
@@ -30,7 +30,8 @@ class AppendTable:
 
     `append(work(unseen(rows)))` is safe to repeat: whatever an earlier run stored, even one that was stopped
     halfway, is left out before any work is spent on it. The table is partitioned by the column `split_by`
-    and by the UTC date of the column `dated_by`, which the keys must determine.
+    and by the UTC date of the column `dated_by`, which the keys must determine. A stream adds files all day,
+    so its tables are also divided `hourly`, and a batch does not have to list the files of the whole day.
     """
 
     spark: SparkSession
@@ -39,31 +40,38 @@ class AppendTable:
     keys: Sequence[str]
     split_by: str | None = None
     dated_by: str | None = "ts"
+    hourly: bool = False
 
     def read(self) -> DataFrame:
         """All stored rows."""
         return self._scan([self.path])
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """The `rows` whose keys are not stored yet. Only their dates and key range are read from the table."""
+        """The `rows` whose keys are not stored yet. Only their periods and key range are read from the table."""
         names = filesystem.children(self.spark, self.path)
         if not names:
             return rows
-        folders = [f"{self.path}/{name}" for name in names] if self.split_by else [self.path]
-        lead = F.col(self.keys[0])
-        calendar = F.collect_set(utc_date(self.dated_by)) if self.dated_by else F.lit(None)
-        low, high, dates = rows.agg(F.min(lead), F.max(lead), calendar).first()
-        if self.dated_by:
-            folders = [f"{folder}/utc_date={date}" for folder in folders for date in dates]
-        stored = self._scan(folders).where(lead.between(low, high)).select(*self.keys)
-        return lookup(rows, stored, self.keys, "left_anti")
+        lead, calendar = F.col(self.keys[0]), self._calendar()
+        ranges = rows.withColumns(calendar).groupBy(*calendar).agg(F.min(lead).alias("low"), F.max(lead).alias("high"))
+        period = F.format_string("".join(f"/{name}=%s" for name in calendar), *calendar)
+        low, high, periods = ranges.agg(F.min("low"), F.max("high"), F.collect_set(period)).first()
+        tops = [f"{self.path}/{name}" for name in names] if self.split_by else [self.path]
+        stored = self._scan([top + period for top in tops for period in periods])
+        return lookup(rows, stored.where(lead.between(low, high)).select(*self.keys), self.keys, "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`. Those of finished tasks stay even if the job fails."""
-        rows, partitions = rows.select(*self._columns()), [self.split_by] if self.split_by else []
-        if self.dated_by:
-            rows, partitions = rows.withColumn("utc_date", utc_date(self.dated_by)), [*partitions, "utc_date"]
-        rows.write.mode("append").options(**COMMIT_EACH_TASK).partitionBy(*partitions).parquet(self.path)
+        calendar = self._calendar()
+        partitions = [self.split_by, *calendar] if self.split_by else list(calendar)
+        placed = rows.select(*self._columns()).withColumns(calendar)
+        placed.write.mode("append").options(**COMMIT_EACH_TASK).partitionBy(*partitions).parquet(self.path)
+
+    def _calendar(self) -> dict[str, Column]:
+        """The partition columns that follow from a row's time, spelled as in the names of their folders."""
+        if not self.dated_by:
+            return {}
+        parts = {"utc_date": utc_date, "utc_hour": utc_hour} if self.hourly else {"utc_date": utc_date}
+        return {name: part(self.dated_by).cast("string") for name, part in parts.items()}
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names

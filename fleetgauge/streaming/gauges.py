@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.jobs.conversion import accepted, point_table
-from fleetgauge.jobs.export import deliver_documents
+from fleetgauge.jobs.export import deliver_points, receipt_table
 from fleetgauge.operators import gauges
 from fleetgauge.operators.documents import encode_points
 from fleetgauge.operators.packets import decode_responses
 from fleetgauge.sources.documents import publish_documents
-from fleetgauge.sources.tables import VersionedTable
+from fleetgauge.sources.tables import AppendTable, VersionedTable
 from fleetgauge.sources.transports import Transport
 from fleetgauge.streaming.job import StreamJob, cached
 
@@ -20,27 +20,32 @@ from fleetgauge.streaming.job import StreamJob, cached
 class GaugeStream(StreamJob):
     """Turns arriving reply datagrams into the table `points` and JSON-lines `documents`.
 
-    With a `transport` it also posts each document and keeps `receipts`. Copies of a packet are recognised
-    in the table itself, however late they come, so the job holds no state in memory.
+    With a `transport` it also posts each document, `in_flight` at once per task, and keeps `receipts`. Copies
+    of a packet are recognised in the table itself, however late they come, so the job holds no state in memory.
     """
 
     source = "packets"
 
     transport: Transport | None = None
+    in_flight: int = 1
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        table = point_table(self.fleet.spark, self.output, "packet_id")
+        table = self._table()
         screened = gauges.screen(decode_responses(table.unseen(batch)), self.fleet.profiles)
         with cached(gauges.triage(screened)) as judged:
-            documents = encode_points(judged.where("kind = 'gauges'"))
-            publish_documents(documents, f"{self.output}/documents/batch={batch_id}")
+            points = judged.where("kind = 'gauges'")
+            publish_documents(encode_points(points), f"{self.output}/documents/batch={batch_id}")
             if self.transport:
-                deliver_documents(documents, "packet_id", self.output, self.transport)
+                receipts = receipt_table(self.fleet.spark, self.output, "packet_id", hourly=True)
+                deliver_points(points, receipts, self.transport, self.in_flight)
             # The table goes last: until it has a packet, a repeated batch still sees that packet as new.
             table.append(judged)
 
     def result(self) -> DataFrame:
-        return accepted(point_table(self.fleet.spark, self.output, "packet_id"))
+        return accepted(self._table())
+
+    def _table(self) -> AppendTable:
+        return point_table(self.fleet.spark, self.output, "packet_id", hourly=True)
 
 
 def newest_points(points: DataFrame) -> DataFrame:

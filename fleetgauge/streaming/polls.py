@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.packets import decode_each
-from fleetgauge.operators.polls import IS_REPLY, POLL_COLUMNS, conclude_polls, group_attempts
+from fleetgauge.operators.polls import IS_REPLY, POLL_COLUMNS, Traffic, conclude_polls, group_attempts
 from fleetgauge.sources import filesystem
 from fleetgauge.sources.tables import no_rows
 from fleetgauge.streaming.job import CarryingJob, Snapshot
@@ -52,10 +52,13 @@ class PollStream(CarryingJob):
             raise RuntimeError(f"the input of {self.output} was declared complete")
         # A reply keeps only what an attempt stores of it, so that its copies stay equal.
         fresh = decode_each(batch).withColumn("oid", F.expr(f"IF({IS_REPLY}, NULL, oid)"))
-        messages = fresh.selectExpr(*_MESSAGE, "false AS reported")
-        messages = (messages.union(_pending(previous)) if previous else messages).distinct()
-        early_replies = messages.where(f"{IS_REPLY} AND unix_micros(ts) >= {horizon}")
-        attempts = group_attempts(messages, self.fleet.devices, opener_columns=["reported"])
+        messages, envelopes = fresh.selectExpr(*_MESSAGE, "false AS reported"), batch.drop("payload")
+        if previous:
+            pending = _pending(previous)
+            messages, envelopes = messages.union(pending), envelopes.union(pending.select(*envelopes.columns))
+        early_replies = messages.where(f"{IS_REPLY} AND unix_micros(ts) >= {horizon}").distinct()
+        traffic = Traffic.from_messages(messages, like=envelopes)
+        attempts = group_attempts(traffic, self.fleet.devices, opener_columns=["reported"])
         return attempts.unionByName(early_replies, allowMissingColumns=True)
 
     def emit(self, state: Snapshot, batch_id: int) -> None:

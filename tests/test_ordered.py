@@ -106,6 +106,15 @@ def test_a_group_of_copies_counts_as_large(spark, configure):
     assert values(groups.break_ties(rows, "rank").where(groups.blocks.is_cut), "key", "rank") == [(30_000, 30_000)]
 
 
+@pytest.mark.parametrize(("copies", "rows_left"), [(3, 90_000), (30_000, 3)])
+def test_ties_are_reduced_before_the_shuffle_only_if_they_are_many(spark, configure, copies, rows_left):
+    configure({MIN_ROWS_SETTING: 1000})
+    rows = spark.range(90_000).selectExpr("0 AS key", f"id DIV {copies} AS place", "id AS rank")
+    groups = Ordered(rows, ["key"], ["place"], sample_on=())
+    assert groups.shrink_ties(rows, "rank").count() == rows_left
+    assert values(groups.break_ties(rows, "rank").select("rank")) == list(range(copies - 1, 90_000, copies))
+
+
 def test_small_groups_are_left_whole(spark, configure):
     configure({MIN_ROWS_SETTING: 1000})
     assert Ordered(spark.range(100_000).selectExpr("id", "id DIV 50 AS key"), ["key"], ["id"]).blocks is None

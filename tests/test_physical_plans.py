@@ -41,6 +41,7 @@ def test_polls_decode_each_datagram_once_and_join_no_packets(spark, data_dir, pl
     plan = plan_of(capture.retry_resolve(spark, data_dir))
     assert plan.count("ArrowEvalPython") == 1
     assert plan.count("packets.parquet") == 1
+    assert "payload" not in plan[: plan.index("Exchange", plan.rindex("Window"))]
 
 
 def test_a_time_filter_reaches_the_scan_through_the_decoder(spark, data_dir, plan_of):
