@@ -25,7 +25,9 @@ JOBS = {
     "quarantine-responses": captures.quarantine_responses,
     "redact-capture": captures.redact_capture,
     "deliver": export.deliver_samples,
+    "resend": export.resend_samples,
     "export-backlog": export.export_backlog,
+    "deliver-backlog": export.deliver_backlog,
     "ingest-logs": archive.ingest_logs,
     "backfill-names": archive.backfill_names,
     "load-readings": history.load_readings,
@@ -43,7 +45,7 @@ STREAMS = {
     "delivery-errors": DeliveryErrors,
 }
 
-_OWN_OPTIONS = ("transport", "in_flight", "hex_dump", "max_points", "state_stores")
+_OWN_OPTIONS = ("transport", "in_flight", "earlier", "hex_dump", "max_points", "state_stores")
 
 
 def _own_options(args: argparse.Namespace) -> dict[str, object]:
@@ -127,13 +129,17 @@ def build_parser() -> argparse.ArgumentParser:
     _add_commands(kinds.add_parser("query", help="run a query"), all_queries(), _query_options(), _run_query)
 
     transport = {"dest": "transport", "action": "store_const"}
-    jobs["deliver"].add_argument("--dry-run", const=RehearsalTransport(), help="open no connection", **transport)
+    exports = [jobs["deliver"], jobs["resend"], jobs["deliver-backlog"]]
+    for command in exports:
+        command.add_argument("--dry-run", const=RehearsalTransport(), help="open no connection", **transport)
     streams["gauges"].add_argument("--post", const=HttpTransport(), help="post the documents too", **transport)
-    for posting in (jobs["deliver"], streams["gauges"]):
-        posting.add_argument("--in-flight", type=int, help="posts that each task has open at once (1)")
+    for command in (*exports, streams["gauges"]):
+        command.add_argument("--in-flight", type=int, help="posts that each task has open at once (1)")
     streams["windows"].add_argument("--state-stores", type=int, help="fixed at the first start (one per core)")
     jobs["quarantine-responses"].add_argument("--hex-dump", action="store_true", help="keep the payloads")
-    jobs["export-backlog"].add_argument("--max-points", type=int, help="points per document (500)")
+    jobs["resend"].add_argument("--earlier", required=True, help="output folder of the export that met failures")
+    for command in (jobs["export-backlog"], jobs["deliver-backlog"]):
+        command.add_argument("--max-points", type=int, help="points per document (500)")
     return parser
 
 

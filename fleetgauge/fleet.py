@@ -44,6 +44,11 @@ class Fleet:
         """The inventory rows in force, one per target."""
         return inventory.devices(self.table("targets"))
 
+    @cached_property
+    def timings(self) -> DataFrame:
+        """Each device's interval, retries and timeout, stored so that a stream validates the inventory only once."""
+        return prepare_for_lookups(self.devices.select("target", "interval_s", "retries", "timeout_ms"))
+
     @cached_property
     def oids(self) -> DataFrame:
         """Every line of every OID list, with its verdict."""

@@ -1,11 +1,16 @@
 """Security checks on captured traffic. Communities are compared, but never returned."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.inventory import DEFAULTS
 from fleetgauge.operators.polls import Traffic, match_attempts
 from fleetgauge.scaling.lookup import lookup
+from fleetgauge.scaling.ordered import Ordered, before
+
+
+def _address() -> Column:
+    return F.regexp_replace("flow", r":[^:]*\z", "").alias("address")
 
 
 def reply_mismatches(traffic: Traffic, devices: DataFrame) -> DataFrame:
@@ -51,10 +56,9 @@ def community_usage(requests: DataFrame, devices: DataFrame) -> DataFrame:
 
 def poller_profiles(requests: DataFrame, plan: DataFrame) -> DataFrame:
     """Per sending address: its requests, and whether most are broken or unplanned, as a scanner's are."""
-    address = F.regexp_replace("flow", r":[^:]*\z", "").alias("address")
     asked = (
         requests.where("flow IS NOT NULL")
-        .groupBy(address, "target", "oid", F.isnotnull("reason").alias("bad"))
+        .groupBy(_address(), "target", "oid", F.isnotnull("reason").alias("bad"))
         .agg(F.expr("count(*) AS sent"), F.expr("min(ts) AS first_ts"), F.expr("max(ts) AS last_ts"))
     )
     planned = plan.selectExpr("target", "oid", "true AS planned").distinct()
@@ -71,3 +75,26 @@ def poller_profiles(requests: DataFrame, plan: DataFrame) -> DataFrame:
         )
         .withColumn("suspect", F.expr("2 * (bad_requests + unplanned_requests) > requests"))
     )
+
+
+def guessable_ids(requests: DataFrame, max_step: int = 100) -> DataFrame:
+    """Per sending address: how often a request id follows from the one that the same target got before.
+
+    A poller accepts any reply with the right id, so ids that are not random let others forge values. Retries
+    aside, `compared` requests had a predecessor; `reused` kept its id and `stepped` added at most `max_step`.
+    """
+    sound = requests.where("reason IS NULL AND target IS NOT NULL AND flow IS NOT NULL")
+    asked = sound.select(_address(), "target", "ts", "packet_id", "request_id", "oid")
+    return (
+        Ordered(asked, ["address", "target"], ["ts", "packet_id"], sample_on=["packet_id"])
+        .scan(asked, previous=before(F.struct("request_id", "oid")))
+        .where("previous != struct(request_id, oid)")
+        .withColumn("step", F.try_subtract("request_id", "previous.request_id"))
+        .groupBy("address")
+        .agg(
+            F.expr("count(*) AS compared"),
+            F.expr("count_if(step = 0) AS reused"),
+            F.expr(f"count_if(step BETWEEN 1 AND {max_step}) AS stepped"),
+        )
+        .withColumn("guessable", F.expr("2 * (reused + stepped) > compared"))
+    )

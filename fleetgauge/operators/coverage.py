@@ -26,6 +26,26 @@ def plan_coverage(samples: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
+def list_yield(samples: DataFrame, plan: DataFrame) -> DataFrame:
+    """For each OID of each list in use: the `devices` asked for it, those `answering` and those `yielding` gauges.
+
+    Polls follow one another, so each of the `wasted_polls` stretches a cycle: a poll of a device that never
+    gives a gauge for the OID, or a second poll for an OID that is listed twice.
+    """
+    asked = plan.groupBy("list_id", *SERIES).agg(F.expr("min(position) AS position"), F.expr("count(*) AS polls"))
+    seen = samples.groupBy(*SERIES).agg(F.bool_or(has_gauge_type()).alias("yields"))
+    return (
+        asked.join(seen, list(SERIES), "left")
+        .groupBy("list_id", "position", "oid")
+        .agg(
+            F.expr("count(*) AS devices"),
+            F.expr("count(yields) AS answering"),
+            F.expr("count_if(yields) AS yielding"),
+            F.expr("sum(polls) - count_if(yields) AS wasted_polls"),
+        )
+    )
+
+
 def exported_volumes(samples: DataFrame, profiles: DataFrame) -> DataFrame:
     """The `n_samples` of each exported series and value type, with its labels and its `name` and `unit`.
 
@@ -58,6 +78,25 @@ def mapping_coverage(volumes: DataFrame, mapping_files: DataFrame) -> DataFrame:
     )
 
 
+def mapping_suggestions(unmapped: DataFrame, mapping: DataFrame) -> DataFrame:
+    """For the rows of `mapping_coverage` whose OID other files name: the `name` and `unit` that most give it.
+
+    Those are `agreeing` of `files` files; a tie takes the smallest name and unit. `name_taken` warns that the
+    row's own file has the name for another OID.
+    """
+    named = mapping.where("name != ''")
+    favourites = (
+        named.groupBy("oid", "name", "unit")
+        .agg(F.expr("count(*) AS votes"))
+        .groupBy("oid")
+        .agg(F.expr("min(struct(-votes AS rank, name, unit)) AS best"), F.expr("sum(votes) AS files"))
+        .selectExpr("oid", "best.name", "best.unit", "-best.rank AS agreeing", "files")
+    )
+    taken = named.selectExpr("mapping_id", "name", "true AS name_taken").distinct()
+    suggested = lookup(unmapped.select("mapping_id", "oid", "points"), favourites, "oid")
+    return lookup(suggested, taken, ["mapping_id", "name"], "left").fillna({"name_taken": False})
+
+
 def name_conflicts(volumes: DataFrame) -> DataFrame:
     """The metric names that mix several OIDs or units, and how many devices mix them on their own."""
     # A device has at most a few rows per planned OID here, so this window is small.

@@ -120,3 +120,8 @@ def poller_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address that sends requests, flagged if it behaves like a scanner or a rogue poller."""
     fleet = Fleet(spark, data_dir)
     return audits.poller_profiles(packets.decode_requests(fleet.table("packets")), fleet.plan)
+
+
+def request_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every polling address, flagged if its request ids can be guessed, which lets others forge replies."""
+    return audits.guessable_ids(packets.decode_requests(Fleet(spark, data_dir).table("packets")))

@@ -38,6 +38,12 @@ def otlp_deliver(spark: SparkSession, data_dir: str) -> DataFrame:
     return receipts.select("sample_id", "target", "host", "port", "path", "status_line", "status", "ok")
 
 
+def otlp_deliver_batched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipts of a dry run that posts each device's gauge points in documents of 500."""
+    receipts = export.deliver_backlog(Fleet(spark, data_dir), scratch_folder(spark, "backlog"), RehearsalTransport())
+    return receipts.select("target", "doc_no", "n_points", "first_nano", "endpoint_url", "status", "ok")
+
+
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.classify_receipts(Fleet(spark, data_dir).table("receipts"))
 
@@ -52,6 +58,11 @@ def collector_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.collector_health(_classified(spark, data_dir))
 
 
+def collector_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which an endpoint took no post, which are the times to export again."""
+    return delivery.collector_outages(_classified(spark, data_dir))
+
+
 def delivery_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts checked against the collectors' logs, to find lost and doubled exports."""
     logged = collector_logs.logged_points(Fleet(spark, data_dir).table("collector_log"))

@@ -63,6 +63,12 @@ def plan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.plan_coverage(fleet.table("samples"), fleet.plan)
 
 
+def oid_list_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the devices polled for each listed OID give a gauge for it: the list lines worth removing."""
+    fleet = Fleet(spark, data_dir)
+    return coverage.list_yield(fleet.table("samples"), fleet.plan)
+
+
 def mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The OIDs that go out under a fallback name, by cause and volume: the mapping entries worth adding."""
     fleet = Fleet(spark, data_dir)
@@ -70,6 +76,11 @@ def mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.mapping_coverage(volumes, fleet.table("mapping_files"))
 
 
+def mapping_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For OIDs that go out under a fallback name, the name and unit that most other mapping files give them."""
+    return coverage.mapping_suggestions(mapping_coverage(spark, data_dir), Fleet(spark, data_dir).mapping)
+
+
 def metric_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported names that mix OIDs or units, which a collector would merge into one misleading metric."""
     fleet = Fleet(spark, data_dir)

@@ -18,6 +18,9 @@ from fleetgauge.sources import filesystem
 # killed job leaves them for the next append to reveal alongside its own copy of the same rows.
 COMMIT_EACH_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
+# How Spark spells a null in the name of a partition's folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table, known to the optimizer to be empty."""
@@ -53,7 +56,7 @@ class AppendTable:
             return rows
         lead, calendar = F.col(self.keys[0]), self._calendar()
         ranges = rows.withColumns(calendar).groupBy(*calendar).agg(F.min(lead).alias("low"), F.max(lead).alias("high"))
-        period = F.format_string("".join(f"/{name}=%s" for name in calendar), *calendar)
+        period = F.concat_ws("", *(F.expr(f"'/{name}=' || string({name})") for name in calendar))
         low, high, periods = ranges.agg(F.min("low"), F.max("high"), F.collect_set(period)).first()
         tops = [f"{self.path}/{name}" for name in names] if self.split_by else [self.path]
         stored = self._scan([top + period for top in tops for period in periods])
@@ -67,11 +70,11 @@ class AppendTable:
         placed.write.mode("append").options(**COMMIT_EACH_TASK).partitionBy(*partitions).parquet(self.path)
 
     def _calendar(self) -> dict[str, Column]:
-        """The partition columns that follow from a row's time, spelled as in the names of their folders."""
+        """The partition columns that follow from a row's time."""
         if not self.dated_by:
             return {}
         parts = {"utc_date": utc_date, "utc_hour": utc_hour} if self.hourly else {"utc_date": utc_date}
-        return {name: part(self.dated_by).cast("string") for name, part in parts.items()}
+        return {name: part(self.dated_by) for name, part in parts.items()}
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
@@ -132,7 +135,7 @@ class VersionedTable:
         """
         latest = self._latest()
         kept = {name: folder for name, folder in latest["folders"].items() if name not in discard}
-        touched = (changes if like is None else like).agg(F.collect_set(self._partition())).first()[0] if kept else []
+        touched = self._partitions_of(changes if like is None else like) if kept else []
         if kept and not (touched or loads or discard):
             return
         stored = self._scan(changes.schema, [kept.pop(name) for name in touched if name in kept])
@@ -140,8 +143,11 @@ class VersionedTable:
         self._commit(rows, latest["version"] + 1, kept, {**latest["loads"], **(loads or {})})
 
     def _partition(self) -> Column:
-        rest = F.lit("all")
-        return rest if self.partition is None else F.coalesce(self.partition.cast("string"), rest)
+        return F.lit("all") if self.partition is None else self.partition
+
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        parts = rows.select(self._partition().alias("part")).distinct()
+        return [name or _NULL_PARTITION for [name] in parts.selectExpr("string(part)").collect()]
 
     def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]

@@ -104,7 +104,7 @@ class SilentDevices(IncidentJob):
     missed_intervals: int = 3
 
     def advance(self, previous: Snapshot | None, batch: DataFrame, horizon: int) -> DataFrame:
-        limits = self.fleet.devices.selectExpr("target", f"interval_s * {self.missed_intervals * SECOND}L AS patience")
+        limits = self.fleet.timings.selectExpr("target", f"interval_s * {self.missed_intervals * SECOND}L AS patience")
         spans = lookup(batch, limits, "target").selectExpr(
             "target", "patience", "unix_micros(received_at) AS first", "unix_micros(received_at) AS last"
         )

@@ -58,7 +58,7 @@ class PollStream(CarryingJob):
             messages, envelopes = messages.union(pending), envelopes.union(pending.select(*envelopes.columns))
         early_replies = messages.where(f"{IS_REPLY} AND unix_micros(ts) >= {horizon}").distinct()
         traffic = Traffic.from_messages(messages, like=envelopes)
-        attempts = group_attempts(traffic, self.fleet.devices, opener_columns=["reported"])
+        attempts = group_attempts(traffic, self.fleet.timings, opener_columns=["reported"])
         return attempts.unionByName(early_replies, allowMissingColumns=True)
 
     def emit(self, state: Snapshot, batch_id: int) -> None:

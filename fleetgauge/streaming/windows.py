@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from fleetgauge.functions.clock import HOUR, MINUTE, SECOND, floor_time, micros_between
 from fleetgauge.operators.delivery import classify_receipts
 from fleetgauge.operators.series import finite_values
+from fleetgauge.scaling.copies import thin_copies
 from fleetgauge.sources.tables import AppendTable, VersionedTable
 from fleetgauge.streaming.job import DEFAULT_INTERVAL, StreamJob, cached
 
@@ -67,6 +68,7 @@ class GaugeWindows(StreamJob):
         windows = (
             finite_values(arrivals.where(on_time(self.tolerance)))
             .drop("target")
+            .transform(thin_copies, "sample_id")
             .withWatermark("ts", f"{delay} microseconds")
             .dropDuplicates(["sample_id", "ts"])
             .groupBy("oid", F.window("ts", f"{self.width} microseconds"))

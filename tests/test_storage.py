@@ -17,9 +17,10 @@ def _highest(rows):
     return rows.groupBy("key").agg(F.max("value").alias("value"))
 
 
-def test_an_append_table_takes_each_key_once(spark, frame, output):
+@pytest.mark.parametrize("layout", [{}, {"hourly": True}, {"dated_by": None}], ids=str)
+def test_an_append_table_takes_each_key_once(spark, frame, output, layout):
     schema = "id bigint, ts timestamp, kind string"
-    table = AppendTable(spark, output, schema, ["id"], split_by="kind")
+    table = AppendTable(spark, output, schema, ["id"], split_by="kind", **layout)
     rows = [(1, at(0), "a"), (2, at(90_000), "b"), (3, at(0), "b")]
     assert values(table.read()) == []
     for load in ([], rows[:2], rows[1:], [], rows):
@@ -27,6 +28,15 @@ def test_an_append_table_takes_each_key_once(spark, frame, output):
     assert values(table.read()) == rows
 
 
+def test_an_hourly_table_looks_for_copies_only_in_the_hours_of_the_new_rows(spark, frame, output):
+    schema = "id bigint, ts timestamp"
+    table = AppendTable(spark, output, schema, ["id"], hourly=True)
+    table.append(frame(schema, [(n, at(3600 * n)) for n in range(4)]))
+    fresh = table.unseen(frame(schema, [(1, at(3600)), (9, at(7199.999999))]))
+    assert values(fresh, "id") == [9]
+    assert {Path(file).parent.name for file in fresh.inputFiles()} == {"utc_hour=19"}
+
+
 def test_the_leftovers_of_a_killed_append_do_not_come_back(spark, frame, output):
     rows = frame("id bigint", [(1,)])
     rows.write.parquet(f"{output}/_temporary/0/task_202503101800_0000_m_000099")
@@ -45,6 +55,13 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, frame, output):
     assert table.loads() == {"first": "x", "second": "y"}
 
 
+def test_a_merge_keeps_the_stored_rows_of_a_null_partition(spark, frame, output):
+    table = VersionedTable(spark, output, F.col("key"))
+    for value in (2, 1):
+        table.merge(frame("key int, value int", [(None, value)]), _highest)
+    assert values(table.read()) == [(None, 2)]
+
+
 def test_a_failed_update_leaves_the_last_version_in_force(spark, frame, output):
     table = VersionedTable(spark, output)
     with pytest.raises(FileNotFoundError):

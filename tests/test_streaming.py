@@ -15,6 +15,7 @@ from fleetgauge.functions.clock import DAY, MINUTE, SECOND
 from fleetgauge.operators.documents import encode_points
 from fleetgauge.operators.gauges import to_gauges
 from fleetgauge.operators.packets import decode_each
+from fleetgauge.scaling.copies import thin_copies
 from fleetgauge.sources import filesystem
 from fleetgauge.sources.documents import read_documents
 from fleetgauge.sources.inputs import read_arrivals
@@ -175,6 +176,11 @@ def test_late_successes_withdraw_an_alert(make_fleet, output):
     assert _feed(job, receipt(0, 503), receipt(9, 200)) == []
 
 
+def test_a_flood_of_copies_is_thinned_before_it_moves(spark):
+    rows = spark.range(0, 30_000, 1, 3).selectExpr("IF(id % 3 = 0, 0, id) AS id")
+    assert values(thin_copies(rows, "id")) == [0] * 3 + [n for n in range(30_000) if n % 3]
+
+
 def test_windows_set_off_time_samples_aside_and_leave_memory(spark, make_fleet, output):
     job = GaugeWindows(make_fleet(), output)
     _feed(job, sample(1, 0, 4, received_at=at(600)), sample(2, 0, 9, received_at=at(600.000001)))
