@@ -7,10 +7,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators import inventory, mappings, oid_lists, planning
-from fleetgauge.operators.gauges import VALUE_COLUMNS, distinct_samples, screen_polls, to_gauges
+from fleetgauge.operators.gauges import VALUE_COLUMNS, polled_values, screen_polls, to_gauges
 from fleetgauge.operators.polls import Traffic, resolve_polls
 from fleetgauge.operators.series import Series, finite_values, supersede
-from fleetgauge.scaling.lookup import prepare_for_lookups
+from fleetgauge.scaling.lookup import Directory
 from fleetgauge.sources import inputs
 
 
@@ -47,7 +47,7 @@ class Fleet:
     @cached_property
     def timings(self) -> DataFrame:
         """Each device's interval, retries and timeout, stored so that a stream validates the inventory only once."""
-        return prepare_for_lookups(self.devices.select("target", "interval_s", "retries", "timeout_ms"))
+        return Directory.store(self.devices.select("target", "interval_s", "retries", "timeout_ms"), "target").table
 
     @cached_property
     def oids(self) -> DataFrame:
@@ -70,22 +70,22 @@ class Fleet:
         return planning.expand_plan(self.devices, self.oids)
 
     @cached_property
-    def profiles(self) -> DataFrame:
+    def profiles(self) -> Directory:
         """One row per device, with its planned series and their labels.
 
         It is stored on first use, so a stream parses the configuration only once.
         """
-        return prepare_for_lookups(planning.device_profiles(self.devices, self.oids, self.mapping))
+        return Directory.store(planning.device_profiles(self.devices, self.oids, self.mapping), "target")
 
     @cached_property
-    def unnamed_profiles(self) -> DataFrame:
+    def unnamed_profiles(self) -> Directory:
         """`profiles` for work that needs no labels, and so no mapping files."""
-        return prepare_for_lookups(planning.device_profiles(self.devices, self.oids))
+        return Directory.store(planning.device_profiles(self.devices, self.oids), "target")
 
     @cached_property
     def gauges(self) -> DataFrame:
         """The gauge points of the distinct samples."""
-        return to_gauges(distinct_samples(self.table("samples")), self.profiles)
+        return to_gauges(polled_values(self.table("samples")), self.profiles, once_by="sample_id")
 
     @cached_property
     def readings(self) -> DataFrame:

@@ -10,7 +10,7 @@ from fleetgauge.operators.gauges import add_identity, distinct_samples, keep_gau
 from fleetgauge.operators.mappings import parse_files
 from fleetgauge.operators.series import SERIES, count_samples
 from fleetgauge.scaling.graphs import connected_components
-from fleetgauge.scaling.lookup import lookup
+from fleetgauge.scaling.lookup import Directory, lookup
 from fleetgauge.scaling.scratch import materialize
 
 
@@ -46,7 +46,7 @@ def list_yield(samples: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
-def exported_volumes(samples: DataFrame, profiles: DataFrame) -> DataFrame:
+def exported_volumes(samples: DataFrame, profiles: Directory) -> DataFrame:
     """The `n_samples` of each exported series and value type, with its labels and its `name` and `unit`.
 
     Counting first leaves one row per series to look up in the plan instead of every sample.

@@ -1,7 +1,8 @@
 """From polled values to named gauge points.
 
-Apart from `distinct_samples`, these operators take any rows with `target`, `oid`, `ts`, `value_tag`,
-`int_value` and `raw_value`: decoded samples and decoded replies alike, in batch or as a stream.
+Most of these operators take any rows with `target`, `oid`, `ts`, `value_tag`, `int_value` and `raw_value`:
+decoded samples and decoded replies alike, in batch or as a stream. Given `once_by`, the name of the id that
+copies share, they also count the copies in a batch once.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import epoch_nanos
 from fleetgauge.functions.values import TIME_TICKS, gauge_number, has_gauge_type
 from fleetgauge.operators.mappings import attach_mapping
-from fleetgauge.scaling.lookup import lookup
+from fleetgauge.scaling.lookup import Directory, lookup
 
 # A series that no mapping names goes out as this prefix and its OID.
 FALLBACK_PREFIX = "snmp."
@@ -24,9 +25,14 @@ def timed(samples: DataFrame) -> DataFrame:
     return samples.withColumn("ts", F.coalesce("ts", "received_at"))
 
 
+def polled_values(samples: DataFrame, *columns: str) -> DataFrame:
+    """The `timed` samples with only their `sample_id` and `columns`: by default all that a gauge needs."""
+    return timed(samples).select("sample_id", *(columns or ("target", "oid", "ts", *VALUE_COLUMNS)))
+
+
 def distinct_samples(samples: DataFrame, *columns: str) -> DataFrame:
-    """Each `timed` sample once, with its `sample_id` and `columns`: by default all that a gauge needs."""
-    return timed(samples).select("sample_id", *(columns or ("target", "oid", "ts", *VALUE_COLUMNS))).distinct()
+    """Each of the `polled_values` once."""
+    return polled_values(samples, *columns).distinct()
 
 
 def keep_gauge_types(rows: DataFrame) -> DataFrame:
@@ -60,17 +66,16 @@ def label(rows: DataFrame, devices: DataFrame, mapping: DataFrame, how: str = "i
     return attach_mapping(lookup(rows, devices.select("target", "mapping_id"), "target", how), mapping)
 
 
-def _with_profile(rows: DataFrame, profiles: DataFrame, how: str) -> DataFrame:
-    found = lookup(rows, profiles, "target", how).withColumn("entry", F.try_element_at("series", "oid"))
-    return found.select("*", "entry.*")
+def _with_entry(profiled: DataFrame) -> DataFrame:
+    return profiled.withColumn("entry", F.try_element_at("series", "oid")).select("*", "entry.*")
 
 
-def keep_planned(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+def keep_planned(rows: DataFrame, profiles: Directory, once_by: str | None = None) -> DataFrame:
     """The rows of planned series, with their device's endpoint and mapping and their mapped labels."""
-    return _with_profile(rows, profiles, "inner").where("entry IS NOT NULL").drop("series", "entry")
+    return _with_entry(profiles.attach(rows, "inner", once_by)).where("entry IS NOT NULL").drop("series", "entry")
 
 
-def screen(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+def screen(rows: DataFrame, profiles: Directory, once_by: str | None = None) -> DataFrame:
     """Like `keep_planned`, but a row that yields no gauge stays and gets a `reason`, unless it has one."""
     fault = (
         F.when(F.expr("target IS NULL OR oid IS NULL OR value_tag IS NULL"), "incomplete")
@@ -79,7 +84,7 @@ def screen(rows: DataFrame, profiles: DataFrame) -> DataFrame:
         .when(~has_gauge_type(), "unsupported_type")
     )
     reason = F.coalesce("reason", fault) if "reason" in rows.columns else fault
-    return _with_profile(rows, profiles, "left").withColumn("reason", reason).drop("series", "entry")
+    return _with_entry(profiles.attach(rows, "left", once_by)).withColumn("reason", reason).drop("series", "entry")
 
 
 def complete_points(rows: DataFrame) -> DataFrame:
@@ -87,9 +92,9 @@ def complete_points(rows: DataFrame) -> DataFrame:
     return add_timestamp(add_value(add_identity(rows)))
 
 
-def to_gauges(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+def to_gauges(rows: DataFrame, profiles: Directory, once_by: str | None = None) -> DataFrame:
     """The gauge points among `rows`."""
-    return complete_points(keep_planned(keep_gauge_types(rows), profiles))
+    return complete_points(keep_planned(keep_gauge_types(rows), profiles, once_by))
 
 
 def triage(screened: DataFrame) -> DataFrame:
@@ -100,7 +105,7 @@ def triage(screened: DataFrame) -> DataFrame:
     return complete_points(screened).withColumns({**point, "kind": kind})
 
 
-def screen_polls(polls: DataFrame, profiles: DataFrame, mapping: DataFrame) -> DataFrame:
+def screen_polls(polls: DataFrame, profiles: Directory, mapping: DataFrame) -> DataFrame:
     """`screen` for polls that carry their reply's value.
 
     The requested OID must be planned, but the OID that the device answered with names the metric.

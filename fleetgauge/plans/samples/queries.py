@@ -33,8 +33,9 @@ def gauge_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples of planned series, whatever their type."""
-    fleet, columns = Fleet(spark, data_dir), ("target", "oid", "value_tag", "ts")
-    return gauges.distinct_samples(gauges.keep_planned(fleet.table("samples"), fleet.unnamed_profiles), *columns)
+    fleet = Fleet(spark, data_dir)
+    samples = gauges.polled_values(fleet.table("samples"), "target", "oid", "value_tag", "ts")
+    return gauges.keep_planned(samples, fleet.unnamed_profiles, once_by="sample_id").select(*samples.columns)
 
 
 def mapping_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

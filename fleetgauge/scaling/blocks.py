@@ -25,11 +25,13 @@ _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone"
 class Blocks:
     """Whether a row's group `is_cut`, and the row's block `number`, which never falls along the group.
 
-    Rows that tie cannot be cut apart. `large_ties` tells whether some of them fill more than a block.
+    `all_numbers` lists the blocks of the group. Rows that tie cannot be cut apart, and `large_ties` tells
+    whether some of them fill more than a block.
     """
 
     is_cut: Column
     number: Column
+    all_numbers: Column
     rows_each: int
     large_ties: bool
 
@@ -48,8 +50,44 @@ def _count_at_most(ascending: Column, length: int, value: Column) -> Column:
     return F.transform(F.array(value), search)[0]
 
 
+def _sample(rows: DataFrame, columns: Sequence[Column | str], sample_on: Sequence[str], share: float) -> DataFrame:
+    if not sample_on:
+        return rows.sample(share, seed=0).select(*columns)
+    return rows.where(F.xxhash64(*sample_on) <= (share - 0.5) * 2**64).select(*columns).distinct()
+
+
+def _cut(
+    drawn: DataFrame, keys: Sequence[str], order: Sequence[str], stride: int, max_cuts: int, rows_each: int
+) -> Blocks | None:
+    """Blocks that begin at every `stride`-th `drawn` row of a group; None if no group has that many."""
+    cuts = (
+        drawn.withColumn("_rank", F.row_number().over(Window.partitionBy("_group").orderBy(*order)))
+        .where(f"_rank > 1 AND pmod(_rank - 1, {stride}) = 0")
+        .select(F.struct("_group", *order).alias("cut"))
+        .limit(max_cuts)
+    )
+    distinct = F.sort_array(F.collect_set("cut"))
+    cut_groups, text, count, with_ties = cuts.agg(
+        F.collect_set("cut._group"), F.to_json(distinct, _EXACT_TIMES), F.size(distinct), F.count("*")
+    ).first()
+    if not count:
+        return None
+
+    group, ascending = F.xxhash64(*keys), F.from_json(F.lit(text), ArrayType(drawn.schema), _EXACT_TIMES)
+    is_cut = group.isin(cut_groups)
+    own = _count_at_most(ascending, count, F.struct(group.alias("_group"), *order))
+    first, last = (_count_at_most(ascending["_group"], count, bound) for bound in (group - 1, group))
+    return Blocks(
+        is_cut,
+        number=F.when(is_cut, own).otherwise(0),
+        all_numbers=F.when(is_cut, F.sequence(first, last)).otherwise(F.lit([0])),
+        rows_each=rows_each,
+        large_ties=with_ties > count,
+    )
+
+
 def plan_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample_on: Sequence[str]) -> Blocks | None:
-    """Choose cut points from a sample of `rows`; None if every group fits in a task.
+    """Choose cut points from one sample of `rows`; None if every group fits in a task.
 
     Rows are drawn by a hash of `sample_on`, which Spark can test in the scan, before any costly step. If
     that is empty they are drawn at random, which also reveals a group that is large only through copies.
@@ -62,33 +100,13 @@ def plan_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], samp
     partitions = int(conf.get("spark.sql.shuffle.partitions"))
     max_cuts = int(conf.get(MAX_CUTS_SETTING, None) or _DEFAULT_CUTS_PER_PARTITION * partitions)
     stride = min(_SAMPLES_PER_BLOCK, min_rows)
-    group = F.xxhash64(*keys).alias("_group")
-
-    def sample(rows_each: int) -> DataFrame:
-        if not sample_on:
-            return rows.sample(stride / rows_each, seed=0).select(group, *order)
-        bound = 2**64 * stride // rows_each - 2**63 - 1
-        return rows.where(F.xxhash64(*sample_on) <= bound).select(group, *order).distinct()
-
-    largest, sampled = sample(min_rows).groupBy("_group").count().agg(F.max("count"), F.sum("count")).first()
-    rows_each = max(min_rows, (sampled or 0) * min_rows // stride // max_cuts)
-    if (largest or 0) * min_rows <= rows_each * stride:
-        return None
 
-    candidates = sample(rows_each)
-    cuts = (
-        candidates.withColumn("_rank", F.row_number().over(Window.partitionBy("_group").orderBy(*order)))
-        .where(f"_rank > 1 AND pmod(_rank - 1, {stride}) = 0")
-        .select(F.struct("_group", *order).alias("cut"))
-        .limit(2 * max_cuts)
-    )
-    distinct = F.sort_array(F.collect_set("cut"))
-    cut_groups, text, count, drawn = cuts.agg(
-        F.collect_set("cut._group"), F.to_json(distinct, _EXACT_TIMES), F.size(distinct), F.count("*")
-    ).first()
-    if not count:
-        return None
-    ascending = F.from_json(F.lit(text), ArrayType(candidates.schema), _EXACT_TIMES)
-    is_cut = F.xxhash64(*keys).isin(cut_groups)
-    number = F.when(is_cut, _count_at_most(ascending, count, F.struct(group, *order))).otherwise(0)
-    return Blocks(is_cut, number, rows_each, large_ties=drawn > count)
+    drawn = _sample(rows, [F.xxhash64(*keys).alias("_group"), *order], sample_on, stride / min_rows).persist()
+    try:
+        largest, sampled = drawn.groupBy("_group").count().agg(F.max("count"), F.sum("count")).first()
+        rows_each = max(min_rows, (sampled or 0) * min_rows // stride // max_cuts)
+        if (largest or 0) * min_rows <= rows_each * stride:
+            return None
+        return _cut(drawn.sample(min_rows / rows_each, seed=1), keys, order, stride, 2 * max_cuts, rows_each)
+    finally:
+        drawn.unpersist()

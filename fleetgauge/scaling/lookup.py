@@ -1,10 +1,13 @@
 """The join of many rows to a table that has few per key."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.scaling.ordered import Ordered
 from fleetgauge.scaling.scratch import materialize
 
 MAX_BROADCAST_SETTING = "spark.fleetgauge.broadcast.maxBytes"
@@ -25,12 +28,33 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return rows.join(keyed.drop(*keys), own_key == F.col("_key"), how).drop("_key")
 
 
-def prepare_for_lookups(table: DataFrame) -> DataFrame:
-    """Store a table that is costly to compute, and settle by measuring it whether it is broadcast.
-
-    Spark would go by the size of the files, and repetitive rows can be a hundred times larger in memory.
-    """
-    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_SETTING, None) or _DEFAULT_MAX_BROADCAST)
-    stored = materialize(table)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return stored.hint("broadcast" if size <= limit else "merge")
+@dataclass(frozen=True)
+class Directory:
+    """A stored `table` with one row per `key`. It is broadcast only if it measured small: `is_broadcast`."""
+
+    table: DataFrame
+    key: str
+    is_broadcast: bool
+
+    @classmethod
+    def store(cls, table: DataFrame, key: str) -> Self:
+        """Compute and measure `table`.
+
+        Spark would go by the size of the files, and repetitive rows can be a hundred times larger in memory.
+        """
+        limit = int(table.sparkSession.conf.get(MAX_BROADCAST_SETTING, None) or _DEFAULT_MAX_BROADCAST)
+        stored = materialize(table)
+        fits = (stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
+        return cls(stored.hint("broadcast" if fits else "merge"), key, fits)
+
+    def attach(self, rows: DataFrame, how: str = "inner", once_by: str | None = None) -> DataFrame:
+        """Join `rows` to the table. If copies share the column `once_by`, they count once.
+
+        The rows are shuffled at most once: without a broadcast, the join's own sort reveals the copies.
+        """
+        if once_by is None:
+            return lookup(rows, self.table, self.key, how)
+        if self.is_broadcast:
+            return lookup(rows.distinct(), self.table, self.key, how)
+        groups = Ordered(rows, [self.key], [once_by], sample_on=())
+        return groups.attach(groups.break_ties(rows, once_by), self.table, how)

@@ -131,6 +131,12 @@ class Ordered:
         beaten = reduce(and_, (F.lead(name).over(ranked).eqNullSafe(F.col(name)) for name in self.order))
         return rows.repartition(*self._unit).withColumn("_beaten", beaten).where("NOT _beaten").drop("_beaten")
 
+    def attach(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the result of `break_ties` to a `table` with one row per group. Only the table has to move."""
+        if self.blocks is not None:
+            table = table.withColumn(_BLOCK, F.explode(self.blocks.all_numbers))
+        return rows.join(table, self._unit, how).drop(_BLOCK)
+
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column for each of `scans`."""
         if not self._is_pinned(rows):

@@ -5,11 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.jobs.conversion import accepted, point_table
+from fleetgauge.jobs.conversion import accepted, judge_new_replies, point_table
 from fleetgauge.jobs.export import deliver_points, receipt_table
 from fleetgauge.operators import gauges
 from fleetgauge.operators.documents import encode_points
-from fleetgauge.operators.packets import decode_responses
 from fleetgauge.sources.documents import publish_documents
 from fleetgauge.sources.tables import AppendTable, VersionedTable
 from fleetgauge.sources.transports import Transport
@@ -31,8 +30,7 @@ class GaugeStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         table = self._table()
-        screened = gauges.screen(decode_responses(table.unseen(batch)), self.fleet.profiles)
-        with cached(gauges.triage(screened)) as judged:
+        with cached(judge_new_replies(batch, self.fleet, table)) as judged:
             points = judged.where("kind = 'gauges'")
             publish_documents(encode_points(points), f"{self.output}/documents/batch={batch_id}")
             if self.transport:

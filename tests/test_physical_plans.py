@@ -10,6 +10,7 @@ from fleetgauge.operators import collector_logs, packets
 from fleetgauge.plans.capture import queries as capture
 from fleetgauge.plans.export import queries as export
 from fleetgauge.plans.history import queries as history
+from fleetgauge.scaling.blocks import MIN_ROWS_SETTING
 from fleetgauge.scaling.lookup import MAX_BROADCAST_SETTING, lookup
 
 
@@ -37,6 +38,16 @@ def test_the_plan_is_broadcast_only_while_it_is_small(spark, data_dir, configure
     assert "Broadcast" not in plan_of(Fleet(spark, data_dir).gauges)
 
 
+@pytest.mark.parametrize("block_rows", [500, 10**9], ids=["busy device", "no busy device"])
+def test_samples_are_shuffled_once_even_if_the_plan_is_too_large_to_broadcast(
+    spark, data_dir, configure, plan_of, block_rows
+):
+    configure({MAX_BROADCAST_SETTING: 1, MIN_ROWS_SETTING: block_rows})
+    plan = plan_of(Fleet(spark, data_dir).gauges)
+    assert ("_block" in plan) == (block_rows == 500)
+    assert (plan.count("SortMergeJoin"), plan.count("Exchange"), plan.count("Sort [")) == (1, 2, 2)
+
+
 def test_polls_decode_each_datagram_once_and_join_no_packets(spark, data_dir, plan_of):
     plan = plan_of(capture.retry_resolve(spark, data_dir))
     assert plan.count("ArrowEvalPython") == 1
