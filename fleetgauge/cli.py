@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from fleetgauge.fleet import Fleet
@@ -146,6 +147,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in `argv`, by default that of the process."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     given = {name: value for name, value in vars(args).items() if value is not None}
     locations = {table: given[table] for table in INPUTS if table in given}
     folders = {name: given.get(name) for name in ("oid_folder", "mapping_folder", "log_folder")}

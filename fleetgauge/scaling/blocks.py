@@ -1,5 +1,6 @@
 """Finds the groups that are too large for one task, and divides them into blocks of consecutive rows."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,6 +10,8 @@ from pyspark.sql.types import ArrayType
 
 from fleetgauge.scaling.sizes import input_bytes
 
+logger = logging.getLogger(__name__)
+
 # A group with fewer rows is never cut.
 MIN_ROWS_SETTING = "spark.fleetgauge.block.minRows"
 # Blocks grow so that the whole input would need no more cuts than this.
@@ -72,6 +75,7 @@ def _cut(
     ).first()
     if not count:
         return None
+    logger.info("cutting %d large groups of (%s) at %d points", len(cut_groups), ", ".join(keys), count)
 
     group, ascending = F.xxhash64(*keys), F.from_json(F.lit(text), ArrayType(drawn.schema), _EXACT_TIMES)
     is_cut = group.isin(cut_groups)

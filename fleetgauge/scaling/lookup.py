@@ -1,5 +1,6 @@
 """The join of many rows to a table that has few per key."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from fleetgauge.scaling.ordered import Ordered
 from fleetgauge.scaling.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 MAX_BROADCAST_SETTING = "spark.fleetgauge.broadcast.maxBytes"
 
 _DEFAULT_MAX_BROADCAST = 128 * 2**20
@@ -44,8 +47,10 @@ class Directory:
         """
         limit = int(table.sparkSession.conf.get(MAX_BROADCAST_SETTING, None) or _DEFAULT_MAX_BROADCAST)
         stored = materialize(table)
-        fits = (stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
-        return cls(stored.hint("broadcast" if fits else "merge"), key, fits)
+        size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        strategy = "broadcast" if size <= limit else "merge"
+        logger.info("a directory by %s measures %d bytes: %s join", key, size, strategy)
+        return cls(stored.hint(strategy), key, is_broadcast=size <= limit)
 
     def attach(self, rows: DataFrame, how: str = "inner", once_by: str | None = None) -> DataFrame:
         """Join `rows` to the table. If copies share the column `once_by`, they count once.

@@ -1,6 +1,7 @@
 """Parquet result tables that can be stopped and rerun at any moment. Each expects one writer at a time."""
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from fleetgauge.functions.clock import utc_date, utc_hour
 from fleetgauge.scaling.lookup import lookup
 from fleetgauge.sources import filesystem
 
+logger = logging.getLogger(__name__)
+
 # Each task of an append reveals its files as it ends. By default they would wait in a hidden folder, where a
 # killed job leaves them for the next append to reveal alongside its own copy of the same rows.
 COMMIT_EACH_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
@@ -68,6 +71,7 @@ class AppendTable:
         partitions = [self.split_by, *calendar] if self.split_by else list(calendar)
         placed = rows.select(*self._columns()).withColumns(calendar)
         placed.write.mode("append").options(**COMMIT_EACH_TASK).partitionBy(*partitions).parquet(self.path)
+        logger.info("appended to %s", self.path)
 
     def _calendar(self) -> dict[str, Column]:
         """The partition columns that follow from a row's time."""
@@ -115,6 +119,14 @@ class VersionedTable:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         return self._scan(StructType.fromJson(latest["schema"]), latest["folders"].values())
 
+    def superseded(self) -> list[str]:
+        """The folders that only earlier versions use. They can go once nobody reads those versions any more."""
+        latest = self._latest()
+        versions = {name: int(name[1:].partition("-")[0]) for name in filesystem.children(self.spark, self.path)}
+        finished = (name for name, version in versions.items() if version <= latest["version"])
+        parts = {f"{name}/{part}" for name in finished for part in self._children(name)}
+        return [f"{self.path}/{part}" for part in sorted(parts - set(latest["folders"].values()))]
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         self._commit(rows, self._latest()["version"] + 1, kept={}, loads={})
@@ -153,6 +165,9 @@ class VersionedTable:
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
+    def _children(self, folder: str) -> list[str]:
+        return filesystem.children(self.spark, f"{self.path}/{folder}")
+
     def _listing(self, version: int) -> str:
         return f"{self.path}/_versions/{version}.json"
 
@@ -171,9 +186,10 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, version: int, kept: dict[str, str], loads: dict[str, str]) -> None:
         data = f"v{version}-{uuid.uuid4().hex}"
         rows.withColumn("part", self._partition()).write.partitionBy("part").parquet(f"{self.path}/{data}")
-        written = filesystem.children(self.spark, f"{self.path}/{data}")
+        written = self._children(data)
         folders = {**kept, **{name.removeprefix("part="): f"{data}/{name}" for name in written}}
         listing = {"version": version, "schema": rows.schema.jsonValue(), "folders": folders, "loads": loads}
         write = partial(filesystem.write_text, self.spark, text=json.dumps(listing))
         if not filesystem.publish(self.spark, self._listing(version), write):
             raise RuntimeError(f"another job changed {self.path} at the same time")
+        logger.info("wrote version %d of %s: %d of %d partitions", version, self.path, len(written), len(folders))

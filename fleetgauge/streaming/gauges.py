@@ -35,7 +35,7 @@ class GaugeStream(StreamJob):
             publish_documents(encode_points(points), f"{self.output}/documents/batch={batch_id}")
             if self.transport:
                 receipts = receipt_table(self.fleet.spark, self.output, "packet_id", hourly=True)
-                deliver_points(points, receipts, self.transport, self.in_flight)
+                deliver_points(receipts.unseen(points), receipts, self.transport, self.in_flight)
             # The table goes last: until it has a packet, a repeated batch still sees that packet as new.
             table.append(judged)
 

@@ -14,6 +14,7 @@ from fleetgauge.sources.tables import AppendTable, VersionedTable
 from fleetgauge.streaming.job import DEFAULT_INTERVAL, StreamJob, cached
 
 _PARTITION_SPAN = 6 * HOUR
+_SEEN = "receipt_id bigint, ts timestamp"
 
 
 def on_time(tolerance: int) -> Column:
@@ -113,7 +114,7 @@ class DeliveryErrors(StreamJob):
     one_in: int = 5
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        seen = AppendTable(self.fleet.spark, f"{self.output}/seen", "receipt_id bigint, ts timestamp", ["receipt_id"])
+        seen = AppendTable(self.fleet.spark, f"{self.output}/seen", _SEEN, ["receipt_id"], hourly=True)
         window = F.window("ts", f"{self.width} microseconds", f"{self.slide} microseconds")
         with cached(classify_receipts(seen.unseen(batch))) as fresh:
             # Counts go first and note their batch, so a repeated batch only completes the list of ids.

@@ -54,6 +54,10 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, frame, output):
     assert [Path(file).parent.name for file in before & set(table.read().inputFiles())] == ["part=1"]
     assert table.loads() == {"first": "x", "second": "y"}
 
+    Path(output, "v3-unfinished", "part=1").mkdir(parents=True)
+    superseded = [(Path(folder).parent.name[:2], Path(folder).name) for folder in table.superseded()]
+    assert superseded == [("v1", "part=2"), ("v1", "part=3")]
+
 
 def test_a_merge_keeps_the_stored_rows_of_a_null_partition(spark, frame, output):
     table = VersionedTable(spark, output, F.col("key"))
