@@ -154,11 +154,14 @@ class Ordered:
             return scanned
 
         carried = self._carry(rows.where(self.blocks.is_cut).withColumns(values), scans)
+        combined = {name: scan.combine(F.col(name), F.col("_carry")[name]) for name, scan in scans.items()}
+        return self._complete(scanned, carried, combined)
+
+    def _complete(self, rows: DataFrame, carried: DataFrame, columns: dict[str, Column]) -> DataFrame:
+        """Compute `columns` with the `_carry` that each row's block has in `carried`."""
         # Its rows are bounded by the number of cut points, not by the data.
-        joined = scanned.join(F.broadcast(carried), F.struct(*self._unit) == F.col("_unit"), "left")
-        return joined.withColumns(
-            {name: scan.combine(F.col(name), F.col("_carry")[name]) for name, scan in scans.items()}
-        ).drop("_unit", "_carry")
+        joined = rows.join(F.broadcast(materialize(carried)), F.struct(*self._unit) == F.col("_unit"), "left")
+        return joined.withColumns(columns).drop("_unit", "_carry")
 
     def _is_pinned(self, rows: DataFrame) -> bool:
         return self.blocks is None or _BLOCK in rows.columns
@@ -174,7 +177,7 @@ class Ordered:
         )
         window = Window.partitionBy(*self.keys).orderBy(_BLOCK)
         carry = F.struct(*(scan.across(name, window).alias(name) for name, scan in scans.items()))
-        return materialize(summaries.select(F.struct(*self._unit).alias("_unit"), carry.alias("_carry")))
+        return summaries.select(F.struct(*self._unit).alias("_unit"), carry.alias("_carry"))
 
     def runs(self, rows: DataFrame, columns: Sequence[str], continues: Continues, **scans: Scan) -> DataFrame:
         """Divide each group into maximal runs in which each row `continues` the one before it.
@@ -221,23 +224,28 @@ class Ordered:
 
     def lags(self, rows: DataFrame, value: str, names: Sequence[str]) -> DataFrame:
         """Add one column for each of `names`: the `value` of the row before, of the one before that, and so on."""
-        depth = len(names)
-
-        def over(window: WindowSpec) -> dict[str, Column]:
-            return {name: F.lag(value, back).over(window) for back, name in enumerate(names, 1)}
-
+        placed, window = self.pin(rows).repartition(*self._unit), self._window(*self._unit)
+        within = {name: F.lag(value, back).over(window) for back, name in enumerate(names, 1)}
         if self.blocks is None:
-            return rows.repartition(*self.keys).withColumns(over(self._window(*self.keys)))
-
-        # The last `depth` rows of each chunk also visit the next one, as its history.
-        size = max(self.blocks.rows_each, depth)
-        home = f"(_place - 1) DIV {size}"
+            return placed.withColumns(within)
+
+        lagged = placed.withColumns({**within, "_place": F.row_number().over(window)})
+        completed = {
+            name: F.expr(f"IF(_place > {back}, `{name}`, try_element_at(_carry, _place - 1 - {back}).`{value}`)")
+            for back, name in enumerate(names, 1)
+        }
+        histories = self._histories(placed.where(self.blocks.is_cut), value, len(names))
+        return self._complete(lagged, histories, completed).drop("_place", _BLOCK)
+
+    def _histories(self, rows: DataFrame, value: str, depth: int) -> DataFrame:
+        """One row per block of a cut group, holding the `depth` values before it. Only the blocks' tails meet."""
+        onward = F.lead(_BLOCK, depth).over(self._window(*self._unit))
+        tails = rows.withColumn("_onward", onward).where("_onward IS NULL")
+        preceding = F.collect_list(F.struct(value)).over(self._window(*self.keys).rowsBetween(-depth, -1))
         return (
-            self.scan(rows, _place=row_number())
-            .withColumn("_chunk", F.expr(f"explode(sequence({home}, (_place - 1 + {depth}) DIV {size}))"))
-            .withColumns(over(self._window(*self.keys, "_chunk")))
-            .where(f"_chunk = {home}")
-            .drop("_place", "_chunk")
+            tails.withColumn("_preceding", preceding)
+            .groupBy(F.struct(*self._unit).alias("_unit"))
+            .agg(F.min_by("_preceding", F.struct(*self.order)).alias("_carry"))
         )
 
 
