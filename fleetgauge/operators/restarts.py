@@ -5,8 +5,9 @@ this from growing with the square of the fleet, and none of them changes the res
 
 - In a large fleet every reboot coincides with many others by chance. So a target is indexed by pairs of its
   own reboots, and meets only targets that are close in both times of a pair.
-- The devices of one power cut usually cannot be told apart, and become a single weighted node.
-- Links are counted where they are found. Only one per node and cell is kept, which connects the same groups.
+- Targets that went down in the same two bursts, as in two power cuts, are all linked. Such a clique is
+  counted, and its members never meet each other.
+- Links are counted where they are found. Only one per target and cell is kept, which connects the same groups.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import HOUR, SECOND
+from fleetgauge.functions.clock import SECOND
 from fleetgauge.scaling.graphs import connected_components
 from fleetgauge.scaling.lookup import lookup
 from fleetgauge.scaling.ordered import Ordered, group_size, row_number
@@ -22,7 +23,8 @@ from fleetgauge.scaling.scratch import materialize
 
 # A target with more reboots has too many pairs of them, and is matched reboot by reboot.
 _MAX_PAIRED_REBOOTS = 16
-_RESIDENTS_PER_TILE = 500
+_SLOTS_PER_BURST = 30
+_NO_CLIQUE = "CAST(array() AS array<bigint>)"
 
 
 def _cell(at: str, tolerance: int) -> Column:
@@ -34,12 +36,17 @@ def _cells_near(at: str, tolerance: int) -> Column:
     return F.explode(F.sequence(_cell(at, tolerance) - 1, _cell(at, tolerance) + 1))
 
 
-def _meet(visitors: DataFrame, residents: DataFrame, cell: Sequence[str]) -> DataFrame:
-    """Join on `cell`. A crowded cell is divided into tiles, so that its work goes to many tasks."""
-    crowds = residents.groupBy(*cell).agg(F.expr(f"ceil(count(*) / {_RESIDENTS_PER_TILE}) AS tiles"))
-    seated = lookup(residents, crowds, cell).withColumn("tile", F.expr("pmod(xxhash64(other), tiles)"))
-    touring = lookup(visitors, crowds, cell).withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
-    return touring.join(seated.hint("merge"), [*cell, "tile"]).where("node != other")
+def _meet(visitors: DataFrame, residents: DataFrame, cell: Sequence[str], tile_size: int) -> DataFrame:
+    """Join on `cell`, except within a clique. A crowd is divided into tiles, so that its work goes to many tasks."""
+    crowd = [*cell, "other_clique"]
+    crowds = residents.groupBy(*crowd).agg(F.expr(f"ceil(count(*) / {tile_size}) AS tiles"))
+    seated = lookup(residents, crowds, crowd).withColumn("tile", F.expr("pmod(xxhash64(other), tiles)"))
+    touring = (
+        lookup(visitors, crowds, cell)
+        .where(f"clique = {_NO_CLIQUE} OR clique != other_clique")
+        .withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
+    )
+    return touring.join(seated.hint("merge"), [*crowd, "tile"]).where("target != other")
 
 
 def _telling_reboots(falls: DataFrame, tolerance: int) -> DataFrame:
@@ -54,29 +61,44 @@ def _telling_reboots(falls: DataFrame, tolerance: int) -> DataFrame:
     return ranked.where("place <= 2 OR place > size - 2").select("target", "at")
 
 
-def _aligned(reboots: DataFrame, tolerance: int) -> DataFrame:
-    """Move times that coincide with exactly the same reboots onto the earliest of them.
+def _with_bursts(reboots: DataFrame, tolerance: int) -> DataFrame:
+    """Add each reboot's `burst`: the `size` and `start` of the busiest stretch of `tolerance` that holds it."""
+    width = max(tolerance // _SLOTS_PER_BURST, 1)
+    slotted = reboots.withColumn("slot", _cell("at", width - 1))
+    bursts = (
+        slotted.groupBy("slot")
+        .count()
+        .selectExpr("*", f"explode(sequence(slot + 1 - {(tolerance + 1) // width}, slot)) AS start")
+        .selectExpr("*", "sum(count) OVER (PARTITION BY start) AS size")
+        .groupBy("slot")
+        .agg(F.expr("max(struct(size, start)) AS burst"))
+    )
+    return lookup(slotted, bursts, "slot")
+
 
-    Those are the times between which no other reboot's reach begins or ends.
+def _histories(reboots: DataFrame, tolerance: int, tile_size: int) -> DataFrame:
+    """Each target's sorted `times`, and its `clique` if over `tile_size` targets share its two largest bursts.
+
+    Those targets are the clique's `members`, and the smallest of them is its `leader`.
     """
-    kinds = f"stack(3, at, true, at - {tolerance}, false, at + {tolerance} + 1, false) AS (at, is_boot)"
-    marks = reboots.selectExpr(kinds).distinct().withColumn("hour", F.expr(f"at DIV {HOUR}"))
-    runs = Ordered(marks, ["hour"], ["at", "is_boot"]).runs(
-        marks, ["at", "is_boot"], lambda earlier, later: earlier["is_boot"] & later["is_boot"]
+    histories = _with_bursts(reboots, tolerance).groupBy("target").agg(
+        F.expr("sort_array(collect_list(at)) AS times"),
+        F.expr("slice(sort_array(collect_list(burst), false), 1, 2).start AS clique"),
     )
-    moves = runs.where("is_boot").selectExpr("at", "run_first.at AS earliest")
-    return lookup(reboots, moves, "at").selectExpr("target", "earliest AS at")
+    cliques = histories.groupBy("clique").agg(F.expr("min(target) AS leader"), F.expr("count(*) AS members"))
+    if_large = F.expr(f"IF(members > {tile_size}, clique, {_NO_CLIQUE})")
+    return lookup(histories, cliques, "clique").withColumn("clique", if_large)
 
 
-def _links_by_pairs(nodes: DataFrame, tolerance: int) -> DataFrame:
-    """Per `node` and cell: the weight of its linked `neighbours` there, and the smallest of them, `other`."""
-    pairs = nodes.selectExpr("node", "weight", "times", "posexplode(times) AS (i1, t1)")
+def _links_by_pairs(histories: DataFrame, tolerance: int, tile_size: int) -> DataFrame:
+    """Per `target` and cell: the smallest target linked to it there, `other`, and the number of those `links`."""
+    pairs = histories.selectExpr("target", "clique", "times", "posexplode(times) AS (i1, t1)")
     pairs = pairs.selectExpr("*", "posexplode(times) AS (i2, t2)").where("i1 < i2")
-    residents = pairs.toDF("other", "other_weight", "other_times", "j1", "u1", "j2", "u2").withColumns(
+    residents = pairs.toDF("other", "other_clique", "other_times", "j1", "u1", "j2", "u2").withColumns(
         {"c1": _cell("u1", tolerance), "c2": _cell("u2", tolerance)}
     )
     visitors = pairs.withColumn("c1", _cells_near("t1", tolerance)).withColumn("c2", _cells_near("t2", tolerance))
-    # Two nodes can meet through several pairs of reboots. Their link counts at the earliest.
+    # Two targets can meet through several pairs of reboots. Their link counts at the earliest.
     met_before = f"""
         size(times) + size(other_times) > 4
         AND exists(sequence(0, size(times) - 1), i -> exists(sequence(0, size(other_times) - 1), j ->
@@ -84,61 +106,52 @@ def _links_by_pairs(nodes: DataFrame, tolerance: int) -> DataFrame:
             AND (i < i1 OR j < j1 OR (i > i1 AND j > j1 AND (i < i2 OR j < j2)))))
     """
     return (
-        _meet(visitors, residents, ["c1", "c2"])
+        _meet(visitors, residents, ["c1", "c2"], tile_size)
         .where(f"abs(t1 - u1) <= {tolerance} AND abs(t2 - u2) <= {tolerance}")
-        .groupBy("node", "c1", "c2")
-        .agg(F.expr("min(other) AS other"), F.expr(f"sum(IF({met_before}, 0, other_weight)) AS neighbours"))
+        .groupBy("target", "c1", "c2")
+        .agg(F.expr("min(other) AS other"), F.expr(f"count_if(NOT ({met_before})) AS links"))
         .drop("c1", "c2")
     )
 
 
-def _links_by_reboots(frequent: DataFrame, nodes: DataFrame, tolerance: int) -> DataFrame:
-    """Like `_links_by_pairs`, for the links that have a target with `frequent` reboots at either end."""
-    everyone = frequent.selectExpr("target", "1L AS weight", "true AS is_frequent", "at").union(
-        nodes.selectExpr("node", "weight", "false", "explode(times)")
-    )
-    tallies = everyone.groupBy(*everyone.columns).count()
-    residents = tallies.toDF("other", "weight", "is_frequent", "u", "u_copies")
-    visitors = tallies.where("is_frequent").selectExpr("target AS node", "at AS t", "count AS t_copies")
+def _links_by_reboots(reboots: DataFrame, tolerance: int, tile_size: int) -> DataFrame:
+    """Like `_links_by_pairs`, for the links that have a target that `is_frequent` at either end."""
+    tallies = reboots.groupBy("target", "is_frequent", "at").count().withColumn("clique", F.expr(_NO_CLIQUE))
+    residents = tallies.toDF("other", "is_frequent", "u", "u_copies", "other_clique")
+    visitors = tallies.where("is_frequent").selectExpr("target", "at AS t", "count AS t_copies", "clique")
     twice = "(min(t) < max(t) OR max(t_copies) > 1) AND (min(u) < max(u) OR max(u_copies) > 1)"
     links = (
         visitors.withColumn("cell", _cells_near("t", tolerance))
-        .transform(_meet, residents.withColumn("cell", _cell("u", tolerance)), ["cell"])
+        .transform(_meet, residents.withColumn("cell", _cell("u", tolerance)), ["cell"], tile_size)
         .where(f"abs(t - u) <= {tolerance}")
-        .groupBy("node", "other", "weight", "is_frequent")
+        .groupBy("target", "other", "is_frequent")
         .agg(F.expr(twice).alias("linked"))
     )
-    # Another frequent target finds this link itself. Any other node has to be told.
-    ends = "stack(2, node, other, weight, linked, other, node, 1L, linked AND NOT is_frequent)"
-    return links.selectExpr(f"{ends} AS (node, other, neighbours, counts)").where("counts").drop("counts")
+    # Another frequent target finds this link itself. Any other has to be told.
+    ends = "stack(2, target, other, linked, other, target, linked AND NOT is_frequent) AS (target, other, counts)"
+    return links.selectExpr(ends).where("counts").selectExpr("target", "other", "1L AS links")
 
 
-def restart_groups(falls: DataFrame, tolerance: int = 30 * SECOND) -> DataFrame:
+def restart_groups(falls: DataFrame, tolerance: int = 30 * SECOND, tile_size: int = 500) -> DataFrame:
     """Each linked target with its number of `links`, and the smallest target and size of its group.
 
     Takes the output of `uptime_falls`. Reboots coincide if at most `tolerance` microseconds apart.
+    `tile_size` only divides the work.
     """
-    reboots = materialize(_aligned(_telling_reboots(falls, tolerance), tolerance))
-    counted = lookup(reboots, reboots.groupBy("target").count(), "target")
-    frequent = counted.where(F.col("count") > _MAX_PAIRED_REBOOTS)
-    histories = (
-        counted.where(F.col("count").between(2, _MAX_PAIRED_REBOOTS))
-        .groupBy("target")
-        .agg(F.expr("sort_array(collect_list(at)) AS times"))
+    telling = _telling_reboots(falls, tolerance)
+    counted = materialize(lookup(telling, telling.groupBy("target").count().where("count > 1"), "target"))
+    reboots = counted.selectExpr("target", "at", f"count > {_MAX_PAIRED_REBOOTS} AS is_frequent")
+    histories = materialize(_histories(reboots.where("NOT is_frequent"), tolerance, tile_size))
+    links = materialize(
+        histories.where(f"clique != {_NO_CLIQUE}")
+        .selectExpr("target", "leader AS other", "members - 1 AS links")
+        .union(_links_by_pairs(histories, tolerance, tile_size))
+        .union(_links_by_reboots(reboots, tolerance, tile_size))
     )
-    # Targets with one history are all linked to each other. They share a node, named after the smallest.
-    twins = histories.groupBy("times").agg(F.expr("min(target) AS node"), F.expr("count(*) AS weight"))
-    loners = frequent.selectExpr("target", "target AS node", "1L AS weight").distinct()
-    members = materialize(lookup(histories, twins, "times").unionByName(loners, allowMissingColumns=True))
-
-    nodes = members.where("target = node")
-    links = materialize(_links_by_pairs(nodes, tolerance).union(_links_by_reboots(frequent, nodes, tolerance)))
-    neighbours = links.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
     linked = (
-        lookup(members, neighbours, "node", "left")
-        .transform(lookup, connected_components(links.select("node", "other")), "node", "left")
-        .withColumn("links", F.expr("weight - 1 + coalesce(neighbours, 0)"))
-        .where("links > 0")
-        .selectExpr("target", "links", "coalesce(component, node) AS group_target")
+        links.groupBy("target")
+        .agg(F.sum("links").alias("links"))
+        .join(connected_components(links.select("target", "other")).toDF("target", "component"), "target", "left")
+        .selectExpr("target", "links", "coalesce(component, target) AS group_target")
     )
     return lookup(linked, linked.groupBy("group_target").agg(F.count("*").alias("group_size")), "group_target")

@@ -34,8 +34,9 @@ def test_components_of_a_long_path_a_hub_and_random_links(frame):
     assert values(connected_components(frame("a int, b int", links))) == expected
 
 
+@pytest.mark.parametrize("tile_size", [1, 500])
 @pytest.mark.parametrize("spacing", [10, 29.999999])
-def test_restart_groups_equal_a_comparison_of_all_pairs(frame, spacing):
+def test_restart_groups_equal_a_comparison_of_all_pairs(frame, spacing, tile_size):
     rng = Random(spacing)
     counts = [1, 2, 2, 3, 4] * 12 + [16, 17, 60]
     boots = {f"t{n}": [rng.randrange(150) * spacing for _ in range(count)] for n, count in enumerate(counts)}
@@ -49,4 +50,13 @@ def test_restart_groups_equal_a_comparison_of_all_pairs(frame, spacing):
     links = {(a, b) for a, b in permutations(boots, 2) if min(coinciding(a, b), coinciding(b, a)) >= 2}
     expected = [(t, sum(a == t for a, _ in links), min(group), len(group)) for t, group in _groups(links).items()]
     falls = [(target, at(n), at(boot)) for target, times in boots.items() for n, boot in enumerate(times)]
-    assert values(restart_groups(frame("target string, ts timestamp, boot_ts timestamp", falls))) == sorted(expected)
+    groups = restart_groups(frame("target string, ts timestamp, boot_ts timestamp", falls), tile_size=tile_size)
+    assert values(groups) == sorted(expected)
+
+
+def test_two_power_cuts_link_more_devices_than_could_be_compared(spark):
+    cuts = (f"{second} * 1000000L + pmod(xxhash64(id, {second}), 25000000)" for second in (10_000, 50_000))
+    own_reboot = "pmod(xxhash64(id), 100000000000)"
+    boots = spark.range(50_000).selectExpr("id AS target", f"explode(array({', '.join(cuts)}, {own_reboot})) AS at")
+    falls = boots.selectExpr("target", "timestamp_micros(at + 1) AS ts", "timestamp_micros(at) AS boot_ts")
+    assert values(restart_groups(falls)) == [(target, 49_999, 0, 50_000) for target in range(50_000)]
