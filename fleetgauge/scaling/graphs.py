@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.scaling.lookup import lookup
-from fleetgauge.scaling.scratch import materialize
+from fleetgauge.scaling.scratch import Workspace
 
 
 def find_roots(parents: DataFrame) -> DataFrame:
@@ -12,25 +12,22 @@ def find_roots(parents: DataFrame) -> DataFrame:
 
     Every parent must be a node. A path that runs into a loop has a null root and depth.
     """
-    paths = materialize(
-        parents.toDF("node", "parent").selectExpr(
-            "node",
-            "coalesce(parent, node) AS reached",
-            "bigint(parent IS NOT NULL) AS depth",
-            "parent IS NULL AS at_root",
-        )
+    first_steps = parents.toDF("node", "parent").selectExpr(
+        "node", "coalesce(parent, node) AS reached", "bigint(parent IS NOT NULL) AS depth", "parent IS NULL AS at_root"
     )
-    # Each step doubles the paths. Once a step finishes none of them, the rest all end in loops.
-    previous = None
-    while (unfinished := paths.where("NOT at_root").count()) not in (0, previous):
-        onward = paths.toDF("reached", "further", "more", "at_root")
-        extended = (
-            paths.where("NOT at_root")
-            .drop("at_root")
-            .transform(lookup, onward, "reached")
-            .selectExpr("node", "further AS reached", "depth + more AS depth", "at_root")
-        )
-        paths, previous = materialize(paths.where("at_root").unionByName(extended)), unfinished
+    with Workspace() as work:
+        paths, previous = work.store(first_steps), None
+        # Each step doubles the paths. Once a step finishes none of them, the rest all end in loops.
+        while (unfinished := paths.where("NOT at_root").count()) not in (0, previous):
+            onward = paths.toDF("reached", "further", "more", "at_root")
+            extended = (
+                paths.where("NOT at_root")
+                .drop("at_root")
+                .transform(lookup, onward, "reached")
+                .selectExpr("node", "further AS reached", "depth + more AS depth", "at_root")
+            )
+            paths, previous = work.replace(paths, paths.where("at_root").unionByName(extended)), unfinished
+        work.keep(paths)
     return paths.selectExpr("node", "IF(at_root, reached, NULL) AS root", "int(IF(at_root, depth, NULL)) AS depth")
 
 
@@ -51,13 +48,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     Beyond" (2014). The number of edges never grows, and no node's neighbours are ever gathered.
     """
     ordered = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges = materialize(ordered.distinct())
-    while not _only_stars(edges):
-        large = lookup(edges, _lowest_neighbours(edges, "low"), "low", "left").selectExpr(
-            "high", "coalesce(lowest, low) AS low"
-        )
-        small = lookup(large, _lowest_neighbours(large, "high"), "high").selectExpr(
-            "IF(low = lowest, high, low) AS high", "lowest AS low"
-        )
-        edges = materialize(small.distinct())
-    return edges.toDF("node", "component")
+    with Workspace() as work:
+        edges = work.store(ordered.distinct())
+        while not _only_stars(edges):
+            large = lookup(edges, _lowest_neighbours(edges, "low"), "low", "left").selectExpr(
+                "high", "coalesce(lowest, low) AS low"
+            )
+            small = lookup(large, _lowest_neighbours(large, "high"), "high").selectExpr(
+                "IF(low = lowest, high, low) AS high", "lowest AS low"
+            )
+            edges = work.replace(edges, small.distinct())
+        return work.keep(edges).toDF("node", "component")

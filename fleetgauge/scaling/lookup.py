@@ -57,9 +57,10 @@ class Directory:
 
         The rows are shuffled at most once: without a broadcast, the join's own sort reveals the copies.
         """
+        if self.is_broadcast:
+            rows, table = rows.distinct() if once_by else rows, self.table.withColumnRenamed(self.key, "_key")
+            return rows.join(table, F.col(self.key) == F.col("_key"), how).drop("_key")
         if once_by is None:
             return lookup(rows, self.table, self.key, how)
-        if self.is_broadcast:
-            return lookup(rows.distinct(), self.table, self.key, how)
         groups = Ordered(rows, [self.key], [once_by], sample_on=())
         return groups.attach(groups.break_ties(rows, once_by), self.table, how)

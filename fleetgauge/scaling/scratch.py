@@ -4,21 +4,28 @@ import atexit
 import re
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgauge.sources.filesystem import OwnFolder
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if named := spark.conf.get("spark.checkpoint.dir", None):
         return f"{named}/fleetgauge-{context.applicationId}"
-    return context.getCheckpointDir() or _own_folder(context.master)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(_temporary_folder(context.master))
+    return context.getCheckpointDir()
 
 
-@cache
-def _own_folder(master: str) -> str:
-    """A temporary folder for the life of this process, which will do only when Spark runs on one machine."""
+def _temporary_folder(master: str) -> str:
+    """A folder for the life of this process, which will do only when Spark runs on one machine."""
     if not re.fullmatch(r"local(\[.*\])?", master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     folder = tempfile.TemporaryDirectory(prefix="fleetgauge-", ignore_cleanup_errors=True)
@@ -31,12 +38,64 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, rather than at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, before or "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    with _releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and return them without their lineage.
 
     As Parquet they keep column pruning and filter pushdown, and later joins are planned on their real size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+class Workspace:
+    """Intermediate tables that last for one `with` block. What outlives the block must not depend on them."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for table in list(self._folders):
+            self.discard(table)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """As `materialize`, until the end of the block."""
+        folder = OwnFolder(rows.sparkSession, _shared_folder(rows.sparkSession), "work")
+        self._folders[rows] = folder
+        table = _store(rows, f"{folder.path}/rows")
+        self._folders[table] = self._folders.pop(rows)
+        return table
+
+    def replace(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store `rows`, which may be computed from the stored `table`, and then remove that."""
+        successor = self.store(rows)
+        self.discard(table)
+        return successor
+
+    def discard(self, table: DataFrame) -> None:
+        """Remove a stored `table` now."""
+        self._folders.pop(table).remove()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a stored `table` outlive the block."""
+        del self._folders[table]
+        return table

@@ -1,6 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on the session's Hadoop file systems.
 
-Nothing here deletes. Publishing relies on atomic renames, as Structured Streaming's checkpoints do.
+Only an `OwnFolder` can be deleted. Publishing relies on atomic renames, as Structured Streaming's checkpoints do.
 """
 
 import posixpath
@@ -16,6 +16,19 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+class OwnFolder:
+    """A folder with a new name below `parent`. This run made it, and so may remove it."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
+        self._system.delete(self._location, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, location = _locate(spark, path)
