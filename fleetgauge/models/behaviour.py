@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.matrices import hourly_matrix, row_medians
 from fleetgauge.models.hourly import hourly_means
 from fleetgauge.operators.series import SERIES
-from fleetgauge.scaling.ordered import Ordered, row_number
 
 _MIN_HOURS = 8
 _TYPICAL_SHARE = 0.75
 _REFITS = 2
+_IMAGINED_HOURS = 4
 _MAD_TO_SD = 1.4826
 _PARTS = "target string, at bigint, n_oids bigint, distance double, top_share double, top_oid string"
 
@@ -37,23 +37,36 @@ def _deviations(values: np.ndarray) -> np.ndarray:
     return np.where(hours >= _MIN_HOURS, centred / spread, np.nan)
 
 
-def _score_panel(series: pa.Table) -> pa.Table:
-    """Squared Mahalanobis distance of each hour, over the series of the panel that it has."""
+def _shares_of_distance(z: np.ndarray, known: np.ndarray, typical: np.ndarray) -> np.ndarray:
+    """Each `known` series' part of each hour's squared Mahalanobis distance from the `typical` hours.
+
+    A few imagined uncorrelated hours keep the covariance well conditioned, and many more where series outnumber
+    hours. By Woodbury's identity no matrix is larger than the fewer of the two, squared.
+    """
+    n_hours, n_series = typical.shape
+    imagined = min(n_series, _IMAGINED_HOURS) + n_series * (n_series / (n_hours + n_series)) ** 2
+    factor, shares = np.linalg.qr(typical, mode="r"), np.zeros_like(z)
+    patterns, pattern_of = np.unique(known, axis=0, return_inverse=True)
+    for number, present in enumerate(patterns):
+        own, seen = z[pattern_of == number], factor * present
+        explained = np.linalg.solve(seen @ seen.T + imagined * np.eye(len(seen)), seen @ own.T).T @ seen
+        shares[pattern_of == number] = own * (own - explained) * (n_hours + imagined) / imagined
+    return shares
+
+
+def _score_device(series: pa.Table) -> pa.Table:
+    """Squared Mahalanobis distance of each hour, over the series that it has."""
     series = series.sort_by("oid")
     times, values = hourly_matrix(series["hours"])
     with np.errstate(all="ignore"):
         deviations = _deviations(values).T
     known = np.isfinite(deviations)
-    z, identity = np.where(known, deviations, 0), np.eye(len(series))
+    z = np.where(known, deviations, 0)
 
     shares = z * z
     for _ in range(_REFITS):
         distance = shares.sum(axis=1)
-        typical = z[distance <= np.quantile(distance, _TYPICAL_SHARE)]
-        # As many imagined uncorrelated hours as there are series keep the covariance well conditioned.
-        covariance = (typical.T @ typical + len(series) * identity) / (len(typical) + len(series))
-        marginals = np.where(known[:, :, None] & known[:, None, :], covariance, identity)
-        shares = z * np.linalg.solve(marginals, z[:, :, None])[:, :, 0]
+        shares = _shares_of_distance(z, known, z[distance <= np.quantile(distance, _TYPICAL_SHARE)])
 
     return pa.table(
         {
@@ -67,29 +80,23 @@ def _score_panel(series: pa.Table) -> pa.Table:
     )
 
 
-def score_device_hours(readings: DataFrame, panel_size: int = 32) -> DataFrame:
+def score_device_hours(readings: DataFrame) -> DataFrame:
     """One row per `target` and `hour_start` that has readings.
 
     `score` is the Mahalanobis distance divided by the root of `n_oids`, the number of series that could be
-    judged: about 1 for an ordinary hour, and 0 if there were none. `top_oid` contributes most to it. A
-    device with more than `panel_size` series is modelled as independent panels, each in a task of its own.
+    judged: about 1 for an ordinary hour, and 0 if there were none. `top_oid` contributes most to it. Each
+    device has one model over all its series, and its task gets one mean per series and hour.
     """
     series = (
         hourly_means(readings)
         .groupBy(*SERIES)
         .agg(F.expr("collect_list(struct(unix_micros(hour_start) AS at, value)) AS hours"))
     )
-    return (
-        Ordered(readings.select(*SERIES).distinct(), ["target"], ["oid"])
-        .scan(series, place=row_number())
-        .withColumn("panel", F.expr(f"(place - 1) DIV {panel_size}"))
-        .repartition("target", "panel")
-        .groupBy("target", "panel")
-        .applyInArrow(_score_panel, _PARTS)
-        .groupBy("target", F.timestamp_micros("at").alias("hour_start"))
-        .agg(
-            F.expr("sum(n_oids) AS n_oids"),
-            F.expr("round(sqrt(greatest(sum(distance), 0) / greatest(sum(n_oids), 1)), 6) AS score"),
-            F.expr("max(IF(top_share > 0, struct(top_share, top_oid), NULL)).top_oid AS top_oid"),
-        )
+    distances = series.repartition("target").groupBy("target").applyInArrow(_score_device, _PARTS)
+    return distances.selectExpr(
+        "target",
+        "timestamp_micros(at) AS hour_start",
+        "n_oids",
+        "round(sqrt(greatest(distance, 0) / greatest(n_oids, 1)), 6) AS score",
+        "IF(top_share > 0, top_oid, NULL) AS top_oid",
     )

@@ -8,6 +8,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +16,8 @@ from fleetgauge.functions import oids
 from fleetgauge.functions.clock import DAY, HOUR, floor_time
 
 _SIGNALS = {"load": oids.PROCESSOR_LOAD, "temp": oids.TEMPERATURE}
-# Loads are percentages and temperatures degrees, so anything beyond this is a misreading.
-_PLAUSIBLE = 200
+# Loads are percentages and temperatures degrees, so a reading beyond this counts as this, and is flagged.
+_PLAUSIBLE = 150
 
 
 def _features_of(signal: str) -> dict[str, str]:
@@ -27,6 +28,7 @@ def _features_of(signal: str) -> dict[str, str]:
         f"{signal}_rise": f"greatest(least({rise}, 15), -5)",
         f"{signal}_floor_rise": f"greatest(least(coalesce({signal}_min - {signal}_usual, 0), 15), -5)",
         f"{signal}_peak_rise": f"greatest(least(coalesce({signal}_max - {signal}_usual, 0), 25), -5)",
+        f"{signal}_out_of_range": f"double((greatest({signal}_max, -{signal}_min) >= {_PLAUSIBLE}) IS TRUE)",
     }
 
 
@@ -48,7 +50,8 @@ def add_features(hours: DataFrame, readings: DataFrame) -> DataFrame:
     ]
     past_day = Window.partitionBy("target").orderBy(F.unix_micros("hour")).rangeBetween(-DAY, -1)
     described = (
-        readings.where(F.col("oid").isin(*_SIGNALS.values()) & (F.abs("value") <= _PLAUSIBLE))
+        readings.where(F.col("oid").isin(*_SIGNALS.values()))
+        .withColumn("value", F.expr(f"greatest(least(value, {_PLAUSIBLE}), -{_PLAUSIBLE})"))
         .groupBy("target", floor_time("ts", HOUR).alias("hour"))
         .agg(*summaries)
         .withColumns({f"{signal}_usual": F.percentile(f"{signal}_mean", 0.5).over(past_day) for signal in _SIGNALS})
@@ -64,10 +67,11 @@ def train(examples: DataFrame) -> PipelineModel:
     """Fit a model to rows of `FEATURES` and `faulty`."""
     # One featureless example of each class is a prior that keeps the fit defined on few or one-sided verdicts.
     prior = examples.sparkSession.range(0, 2, 1, 1).selectExpr("id AS faulty", *(f"0D AS {name}" for name in FEATURES))
-    stages = [
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        LogisticRegression(labelCol="faulty", family="binomial", regParam=0.01, maxIter=50, tol=1e-4),
-    ]
+    # A reading that is out of range may speak for a fault, but never against one.
+    lowest = Matrices.dense(1, len(FEATURES), [0 if name.endswith("_out_of_range") else -1e6 for name in FEATURES])
+    regression = LogisticRegression(labelCol="faulty", family="binomial", regParam=0.01, maxIter=50, tol=1e-4)
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    stages = [assembler, regression.setLowerBoundsOnCoefficients(lowest)]
     return Pipeline(stages=stages).fit(examples.select("faulty", *FEATURES).union(prior))
 
 

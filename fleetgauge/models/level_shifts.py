@@ -3,6 +3,9 @@
 A series is modelled as a trend, a daily wave and a number of steps. The step that explains most of what is
 left is added, again and again, while it is significant. Steps that are soon undone, as by a passing fault,
 help the fit but do not split the series; neither does anything that the trend or the wave explains.
+
+The fit sees the means of short slots, in overlapping stretches of bounded length, so its cost is linear in the
+length of a series. Each shift is then moved to the very reading at which the new level begins.
 """
 
 from itertools import pairwise
@@ -10,13 +13,20 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import DAY, HOUR, MINUTE, floor_time
+from fleetgauge.functions.clock import DAY, HOUR, MINUTE
 from fleetgauge.operators.series import SERIES
+from fleetgauge.scaling.lookup import lookup
+from fleetgauge.scaling.scratch import materialize
 
 _MIN_SLOTS = 5
+# However short a series is, it has room for so many slots, and for so many lasting levels.
+_SLOTS_PER_SPAN = 128
+_LEVELS_PER_SPAN = 8
+# The slots that one fit decides on. It sees half as many again on either side.
+_STRETCH = 256
 # In standard errors: what a step needs to enter the fit, and what a shift needs to be reported.
 _T_TO_FIT = 4
 _T_TO_REPORT = 7
@@ -31,7 +41,10 @@ def _smooth_terms(at: np.ndarray) -> np.ndarray:
 
 
 def _significant_steps(smooth: np.ndarray, values: np.ndarray, noise: float) -> list[int]:
-    """Forward selection of steps. Cumulative sums give the gain of a step at every position at once."""
+    """Forward selection of steps. Cumulative sums give the gain of a step at every position at once.
+
+    It also ends when there is a step for every other value, since what is left then says nothing about the noise.
+    """
     basis, _ = np.linalg.qr(smooth)
     residual = values - basis @ (basis.T @ values)
     unexplained = np.arange(1, len(values) + 1) - (basis.cumsum(axis=0) ** 2).sum(axis=1)
@@ -51,6 +64,17 @@ def _significant_steps(smooth: np.ndarray, values: np.ndarray, noise: float) ->
 
 def lasting_shifts(at: np.ndarray, values: np.ndarray, min_duration: int) -> list[tuple[int, float]]:
     """Position and size of each change between two levels that both last `min_duration` microseconds."""
+    shifts, margin = [], _STRETCH // 2
+    for start in range(0, len(values), _STRETCH):
+        end = min(start + _STRETCH, len(values))
+        low = min(max(start - margin, 0), np.searchsorted(at, at[start] - 2 * min_duration))
+        high = max(end + margin, np.searchsorted(at, at[end - 1] + 2 * min_duration))
+        found = _shifts_within(at[low:high], values[low:high], min_duration)
+        shifts += [(int(low + place), size) for place, size in found if start <= low + place < end]
+    return shifts
+
+
+def _shifts_within(at: np.ndarray, values: np.ndarray, min_duration: int) -> list[tuple[int, float]]:
     scale = np.ptp(values)
     if len(values) < 2 * _MIN_SLOTS or at[-1] - at[0] < 2 * min_duration or not 0 < scale < np.inf:
         return []
@@ -85,44 +109,70 @@ def lasting_shifts(at: np.ndarray, values: np.ndarray, min_duration: int) -> lis
     return shifts
 
 
-def level_segments(readings: DataFrame, min_duration: int = 6 * HOUR, slot: int = 15 * MINUTE) -> DataFrame:
-    """Every series as consecutive segments, numbered from 1, that together hold all its readings.
+def _rough_shifts(readings: DataFrame, min_duration: int, slot: int) -> DataFrame:
+    """Each `shift` with the times `low` and `high` between which it lies, and the value `midway` between its levels."""
 
-    A segment has its `start_ts`, `end_ts`, `n_readings` and mean `level`. `shift` is the step that began
-    it, net of trend and daily wave; null for the first. Series are averaged into slots of `slot`
-    microseconds first, so a task gets one value per slot of the calendar however busy a series is.
-    """
+    def bracket(at: np.ndarray, values: np.ndarray) -> list[tuple[int, int, float, float]]:
+        def midway(place: int) -> float:
+            return np.median(values[place - 4 : place - 1]) / 2 + np.median(values[place + 1 : place + 4]) / 2
+
+        found = lasting_shifts(at, values, min(min_duration, (at[-1] - at[0]) // _LEVELS_PER_SPAN))
+        return [(at[place - 1], at[place + 1], midway(place), size) for place, size in found]
 
-    @F.arrow_udf("array<struct<start: int, shift: double>>")
-    def find_starts(series: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<struct<low: bigint, high: bigint, midway: double, shift: double>>")
+    def find_shifts(series: pa.Array) -> pa.Array:
         slots, ends = pc.list_flatten(series), pc.list_value_length(series).to_numpy().cumsum()
-        times, values = (np.split(slots.field(name).to_numpy(), ends)[:-1] for name in ("first", "value"))
-        found = [[(0, None), *lasting_shifts(*one, min_duration)] for one in zip(times, values, strict=True)]
-        return pa.array(found, pa.list_(pa.struct([("start", pa.int32()), ("shift", pa.float64())])))
+        times, values = (np.split(slots.field(name).to_numpy(), ends)[:-1] for name in ("at", "value"))
+        fields = {"low": pa.int64(), "high": pa.int64(), "midway": pa.float64(), "shift": pa.float64()}
+        return pa.array(list(map(bracket, times, values)), pa.list_(pa.struct(fields)))
 
-    series = (
-        readings.groupBy(*SERIES, floor_time("ts", slot))
-        .agg(
-            F.expr("unix_micros(min(ts)) AS first"),
-            F.expr("unix_micros(max(ts)) AS last"),
-            F.expr("count(*) AS n"),
-            F.expr("avg(value) AS value"),
-        )
+    width = F.expr(f"least({slot}, (max(at) - min(at)) DIV {_SLOTS_PER_SPAN} + 1) AS width")
+    return (
+        lookup(readings, readings.groupBy(*SERIES).agg(width), SERIES)
+        .groupBy(*SERIES, F.expr("at - pmod(at, width)"))
+        .agg(F.expr("min(at) AS at"), F.expr("avg(value) AS value"))
         .groupBy(*SERIES)
-        .agg(F.expr("sort_array(collect_list(struct(first, last, n, value))) AS slots"))
+        .agg(F.expr("sort_array(collect_list(struct(at, value))) AS slots"))
+        .select(*SERIES, find_shifts("slots").alias("shifts"))
     )
-    length = "coalesce(get(starts, index + 1).start, size(slots)) - segment.start"
+
+
+def _exact_splits(readings: DataFrame, rough: DataFrame) -> DataFrame:
+    """Per series, the `splits`: each at the reading that best divides its bracket into the old level and the new."""
+    near = lookup(readings, rough.where("size(shifts) > 0"), SERIES).selectExpr(
+        *readings.columns, "inline(filter(shifts, bracket -> at BETWEEN bracket.low AND bracket.high))"
+    )
+    vote = F.expr("greatest(least((value - midway) / shift, 0.5), -0.5)")
+    earlier = Window.partitionBy(*SERIES, "low").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        series.withColumn("starts", find_starts("slots"))
-        .selectExpr("*", "posexplode_outer(starts) AS (index, segment)")
-        .selectExpr(*SERIES, "index", "segment.shift", f"slice(slots, segment.start + 1, {length}) AS slots")
-        .selectExpr(
-            *SERIES,
-            "index + 1 AS segment_no",
-            "timestamp_micros(slots[0].first) AS start_ts",
-            "timestamp_micros(element_at(slots, -1).last) AS end_ts",
-            "aggregate(slots, 0L, (total, s) -> total + s.n) AS n_readings",
-            "aggregate(slots, 0D, (total, s) -> total + s.n * s.value) / n_readings AS level",
-            "shift",
+        near.withColumn("misplaced", F.zeroifnull(F.sum(vote).over(earlier)))
+        .groupBy(*SERIES, "low", "shift")
+        .agg(F.expr("min(struct(misplaced, at)).at AS at"))
+        .groupBy(*SERIES, "at")
+        .agg(F.expr("max_by(shift, low) AS shift"))
+        .groupBy(*SERIES)
+        .agg(F.expr("sort_array(collect_list(struct(at, shift))) AS splits"))
+    )
+
+
+def level_segments(readings: DataFrame, min_duration: int = 6 * HOUR, slot: int = 15 * MINUTE) -> DataFrame:
+    """Every series as consecutive segments, numbered from 1, that together hold all its readings.
+
+    A segment has its `start_ts`, `end_ts`, `n_readings` and mean `level`. `shift` is the step that began it, net of
+    trend and daily wave; null for the first. A level is lasting after `min_duration` microseconds or an eighth of
+    its series, whichever is shorter. Slots are `slot` microseconds long, and shorter in a short series.
+    """
+    stored = materialize(readings.selectExpr(*SERIES, "unix_micros(ts) AS at", "value"))
+    splits = _exact_splits(stored, materialize(_rough_shifts(stored, min_duration, slot)))
+    return (
+        lookup(stored, splits, SERIES, "left")
+        .withColumn("passed", F.expr("zeroifnull(array_size(filter(splits, split -> split.at <= at)))"))
+        .groupBy(*SERIES, "passed", F.expr("get(splits, passed - 1).shift AS shift"))
+        .agg(
+            F.expr("timestamp_micros(min(at)) AS start_ts"),
+            F.expr("timestamp_micros(max(at)) AS end_ts"),
+            F.expr("count(*) AS n_readings"),
+            F.expr("avg(value) AS level"),
         )
+        .selectExpr(*SERIES, "passed + 1 AS segment_no", "start_ts", "end_ts", "n_readings", "level", "shift")
     )

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.fleet import Fleet
+from fleetgauge.functions import oids
 from fleetgauge.functions.clock import HOUR, MINUTE
 from fleetgauge.jobs.training import train_fault_model
 from fleetgauge.models import behaviour, faults, forecast, level_shifts, profiles
@@ -87,10 +88,30 @@ def test_an_hour_stands_out_when_related_series_come_apart(frame):
     pair["heat"][27] = -pair["load"][27]
     rows = [("a", oid, at(hour * 3600), value) for oid, series in pair.items() for hour, value in enumerate(series)]
     rows += [("a", "steady", at(hour * 3600), 1.0) for hour in range(240)]
-    scores = behaviour.score_device_hours(frame(READINGS, rows), panel_size=2)
+    scores = behaviour.score_device_hours(frame(READINGS, rows))
     assert max(values(scores, "score", "hour_start", "n_oids"))[1:] == (at(27 * 3600), 2)
 
 
+@pytest.mark.parametrize("n_oids", [33, 105])
+def test_related_series_stay_in_one_model_among_many(frame, n_oids):
+    rng = np.random.default_rng(n_oids)
+    series = rng.normal(0, 0.05, (n_oids, 1000))
+    series[[0, -1]] += np.sin(np.arange(1000) * np.pi / 12)
+    series[-1, 30] = -series[0, 30]
+    rows = [("a", f"{oid:03}", at(hour * 3600), value) for (oid, hour), value in np.ndenumerate(series)]
+    scores = behaviour.score_device_hours(frame(READINGS, rows))
+    assert max(values(scores, "score", "hour_start", "n_oids"))[1:] == (at(30 * 3600), n_oids)
+
+
+def test_a_reading_beyond_the_plausible_scores_no_lower(frame):
+    heat = [40] * 9 + [70, 71, 72, 149, 199, 201, 1e9]
+    rows = [(f"d{n:02}", oids.TEMPERATURE, at(3600 * hour), [40.0, now][hour]) for n, now in enumerate(heat) for hour in (0, 1)]
+    verdicts = [(f"d{n:02}", at(3600), int(now > 40)) for n, now in enumerate(heat)]
+    hours = faults.add_features(frame("target string, hour_start timestamp, faulty int", verdicts), frame(READINGS, rows))
+    scores = values(faults.score(faults.train(hours.where("target < 'd12'")), hours), "score")
+    assert scores[0] < 0.5 < scores[12] <= scores[13] <= scores[14] <= scores[15]
+
+
 def _restless_series(seed: int, slots: int) -> np.ndarray:
     """Quarter hours with noise, a trend, a daily wave, a spike and a fault of three hours."""
     rng, steps = np.random.default_rng(seed), np.arange(slots)
@@ -111,6 +132,25 @@ def test_only_lasting_changes_are_level_shifts():
         assert found == [pytest.approx((120, 20), abs=2), pytest.approx((200, -12), abs=2)]
 
 
+def test_short_and_long_series_are_split_at_the_very_reading(frame):
+    rng, rows = np.random.default_rng(2), []
+    cases = {"ten hours": (3600, 10, 2003), "ten minutes": (600, 1, 251), "two days": (2880, 60, 727)}
+    cases["two months"] = (5760, 900, 3072)
+    for name, (length, spacing, step) in cases.items():
+        series = rng.normal(0, 1, length) + 60 * (np.arange(length) >= step)
+        rows += [(name, OID, at(number * spacing), value) for number, value in enumerate(series)]
+    later = level_shifts.level_segments(frame(READINGS, rows)).where("segment_no > 1")
+    expected = [(name, at(step * spacing), length - step) for name, (length, spacing, step) in cases.items()]
+    assert values(later, "target", "start_ts", "n_readings") == expected
+
+
+def test_the_work_on_a_series_is_linear_in_its_length(monkeypatch):
+    lengths = []
+    monkeypatch.setattr(level_shifts, "_shifts_within", lambda times, *_: lengths.append(len(times)) or [])
+    level_shifts.lasting_shifts(np.arange(100_000) * 15 * MINUTE, np.zeros(100_000), 6 * HOUR)
+    assert max(lengths) <= 512 and sum(lengths) <= 200_000
+
+
 def test_segments_cover_every_reading(frame):
     shifted = _restless_series(1, 144) + 30 * (np.arange(144) >= 100)
     rows = [("a", OID, at(slot * 900 + extra), value) for slot, value in enumerate(shifted) for extra in (0, 60)]
