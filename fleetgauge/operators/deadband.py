@@ -1,60 +1,26 @@
 """Thins series for export: a reading is kept only if it differs enough from the last one kept.
 
-Each decision depends on the one before, which no window function can express, so a small kernel walks the
+Each decision depends on the one before, which no window function can express, so Spark folds an array of the
 sorted readings. A series too long for one task is walked in chunks at once, each from a guess at its anchor,
 the last reading kept before it. Chunks whose guess proves wrong are walked again until all agree.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import HOUR
+from fleetgauge.functions.evaluation import once
 from fleetgauge.operators.series import SERIES, Series
 from fleetgauge.scaling.ordered import row_number
 from fleetgauge.scaling.scratch import materialize
 
 _CHUNK = [*SERIES, "chunk"]
 _NO_READING = "CAST(NULL AS struct<place: bigint, at: bigint, value: double>)"
-_KEPT = (
-    "target string, oid string, chunk bigint, place bigint, at bigint, value double, "
-    "cause string, skipped bigint"
-)
-
-
-def _keep(batches: Iterator[pa.RecordBatch], parts: int, heartbeat: int) -> Iterator[pa.RecordBatch]:
-    """The kept rows of consecutive sorted chunks. A row that `opens` a chunk brings its anchor, if any."""
-    kept_place = kept_at = kept_value = None
-    for batch in batches:
-        anchors = iter(batch["anchor"].filter(batch["opens"]).to_pylist())
-        columns = (batch[name].to_numpy(False).tolist() for name in ("opens", "place", "at", "value"))
-        rows, causes, skipped = [], [], []
-        for row, (opens, place, at, value) in enumerate(zip(*columns, strict=True)):
-            if opens:
-                anchor = next(anchors)
-                kept_place, kept_at, kept_value = anchor.values() if anchor else (place - 1, None, None)
-            if kept_value is None:
-                cause = "first"
-            elif parts * abs(value - kept_value) > abs(kept_value):
-                cause = "change"
-            elif at - kept_at >= heartbeat:
-                cause = "heartbeat"
-            else:
-                continue
-            rows.append(row)
-            causes.append(cause)
-            skipped.append(place - kept_place - 1)
-            kept_place, kept_at, kept_value = place, at, value
-        yield (
-            batch.drop_columns(["opens", "anchor"])
-            .take(pa.array(rows, pa.int64()))
-            .append_column("cause", pa.array(causes, pa.string()))
-            .append_column("skipped", pa.array(skipped, pa.int64()))
-        )
+# The readings are folded in strides whose decisions fit the bits of one number, since growing an array is costly.
+_STRIDE = 64
 
 
 @dataclass(frozen=True)
@@ -68,13 +34,12 @@ class Deadband:
         """The kept readings with their `cause`, and how many were `skipped` since the previous one."""
         blocks = series.in_order.blocks
         numbered = series.in_order.scan(series.readings, place=row_number()).select(*SERIES, "ts", "place", "value")
-        whole = numbered.selectExpr("*", "0L AS chunk", f"{_NO_READING} AS anchor", "place = 1 AS opens")
+        whole = numbered.selectExpr("*", "0L AS chunk", f"{_NO_READING} AS anchor")
         if blocks is None:
             kept = self._walk(whole, SERIES)
         else:
             size, is_cut = blocks.rows_each, blocks.is_cut
-            chunking = (f"(place - 1) DIV {size} AS chunk", f"pmod(place - 1, {size}) = 0 AS opens")
-            long = materialize(numbered.where(is_cut).selectExpr("*", *chunking))
+            long = materialize(numbered.where(is_cut).selectExpr("*", f"(place - 1) DIV {size} AS chunk"))
             kept = self._walk(whole.where(~is_cut).unionByName(long.join(self._anchors(long), _CHUNK)), _CHUNK)
         return kept.selectExpr(*SERIES, "timestamp_micros(at) AS ts", "value", "cause", "skipped")
 
@@ -108,10 +73,33 @@ class Deadband:
             )
         return chunks.select(*_CHUNK, "anchor")
 
+    def _cause(self, reading: str, kept: str) -> str:
+        return f"""
+            CASE WHEN {kept} IS NULL THEN 'first'
+                 WHEN {self.parts} * abs({reading}.value - {kept}.value) > abs({kept}.value) THEN 'change'
+                 WHEN {reading}.at - {kept}.at >= {self.heartbeat} THEN 'heartbeat' END
+        """
+
     def _walk(self, rows: DataFrame, unit: Sequence[str]) -> DataFrame:
+        """The kept readings of each chunk, starting from its `anchor`."""
+        stride = f"""
+            aggregate(slice(readings, start, {_STRIDE}), struct(element_at(strides, -1).kept AS kept, 0L AS marks),
+                (state, reading) -> IF(({self._cause("reading", "state.kept")}) IS NULL, state, struct(
+                    reading AS kept, state.marks | shiftleft(1L, int(reading.place - readings[0].place)) AS marks)))
+        """
+        strides = f"""
+            aggregate(sequence(1, size(readings), {_STRIDE}), array(struct(anchor AS kept, 0L AS marks)),
+                (strides, start) -> array_append(strides, {stride})).marks
+        """
+        kept = f"filter(readings, (reading, n) -> getbit(marks[n DIV {_STRIDE} + 1], n % {_STRIDE}) = 1)"
         return (
             rows.repartition(*unit)
-            .sortWithinPartitions(*unit, "ts")
-            .selectExpr(*_CHUNK, "place", "unix_micros(ts) AS at", "value", "opens", "anchor")
-            .mapInArrow(partial(_keep, parts=self.parts, heartbeat=self.heartbeat), _KEPT)
+            .groupBy(*_CHUNK, "anchor")
+            .agg(F.expr("sort_array(collect_list(struct(place, unix_micros(ts) AS at, value))) AS readings"))
+            .withColumn("marks", once(F.expr(strides)))
+            .withColumn("kept", once(F.expr(kept)))
+            .selectExpr(*_CHUNK, "inline(transform(kept, (own, n) -> struct(own, IF(n = 0, anchor, kept[n - 1])))) AS (own, last)")
+            .selectExpr(
+                *_CHUNK, "own.*", f"{self._cause('own', 'last')} AS cause", "zeroifnull(own.place - last.place - 1) AS skipped"
+            )
         )
