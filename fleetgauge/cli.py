@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from fleetgauge.fleet import Fleet
 from fleetgauge.jobs import archive, captures, configuration, conversion, export, history, training
+from fleetgauge.operators.oid_lists import MAX_OIDS_PER_LIST
 from fleetgauge.plans.catalog import all_queries
 from fleetgauge.session import build_session
 from fleetgauge.sources.schemas import INPUTS
@@ -14,7 +15,7 @@ from fleetgauge.sources.transports import HttpTransport, RehearsalTransport
 from fleetgauge.streaming.gauges import GaugeStream, LatestGauges
 from fleetgauge.streaming.incidents import SilentDevices, ThresholdAlerts
 from fleetgauge.streaming.job import DEFAULT_INTERVAL
-from fleetgauge.streaming.polls import PollStream
+from fleetgauge.streaming.polls import CollectorStream, PollStream
 from fleetgauge.streaming.replay import replay
 from fleetgauge.streaming.windows import DeliveryErrors, GaugeWindows
 
@@ -27,16 +28,19 @@ JOBS = {
     "redact-capture": captures.redact_capture,
     "deliver": export.deliver_samples,
     "resend": export.resend_samples,
+    "backfill-outages": export.backfill_outages,
     "export-backlog": export.export_backlog,
     "deliver-backlog": export.deliver_backlog,
     "ingest-logs": archive.ingest_logs,
     "backfill-names": archive.backfill_names,
     "load-readings": history.load_readings,
+    "expire-readings": history.expire_readings,
     "store-rollups": history.store_rollups,
     "store-cardinality": history.store_cardinality,
     "train-fault-model": training.train_fault_model,
 }
 STREAMS = {
+    "collector": CollectorStream,
     "gauges": GaugeStream,
     "polls": PollStream,
     "latest": LatestGauges,
@@ -46,11 +50,11 @@ STREAMS = {
     "delivery-errors": DeliveryErrors,
 }
 
-_OWN_OPTIONS = ("transport", "in_flight", "earlier", "hex_dump", "max_points", "state_stores")
-
 
 def _own_options(args: argparse.Namespace) -> dict[str, object]:
-    return {name: getattr(args, name) for name in _OWN_OPTIONS if getattr(args, name, None) is not None}
+    """The given options that the job takes as parameters, after the fleet and the output folder."""
+    names = list(inspect.signature(args.work).parameters)[2:]
+    return {name: getattr(args, name) for name in names if getattr(args, name, None) is not None}
 
 
 def _run_job(fleet: Fleet, args: argparse.Namespace) -> None:
@@ -87,6 +91,7 @@ def _job_options() -> argparse.ArgumentParser:
     options.add_argument("--oid-folder", help="take the OID lists from the text files in this folder")
     options.add_argument("--mapping-folder", help="take the mappings from the JSON files in this folder")
     options.add_argument("--log-folder", help="take the collector logs from the text files in this folder")
+    options.add_argument("--max-oids", type=int, help="OIDs of a list that are polled; 0 for all (128)")
     for table in INPUTS:
         options.add_argument(f"--{table.replace('_', '-')}", metavar="PATH", help=f"another place for {table}")
     return options
@@ -96,6 +101,8 @@ def _stream_options() -> argparse.ArgumentParser:
     options = _job_options()
     options.add_argument("--arrivals", required=True, help="folder in which new Parquet files appear")
     options.add_argument("--max-files", type=int, help="most files to take into one batch")
+    options.add_argument("--compact-every", type=int, help="batches between compactions of a revised table (60)")
+    options.add_argument("--prune", action="store_true", help="remove the files of this run that compaction replaces")
     timing = options.add_mutually_exclusive_group()
     timing.add_argument("--every", default=DEFAULT_INTERVAL, help="time between batches (%(default)s)")
     timing.add_argument("--drain", action="store_true", help="stop once the files present are processed")
@@ -130,13 +137,17 @@ def build_parser() -> argparse.ArgumentParser:
     _add_commands(kinds.add_parser("query", help="run a query"), all_queries(), _query_options(), _run_query)
 
     transport = {"dest": "transport", "action": "store_const"}
-    exports = [jobs["deliver"], jobs["resend"], jobs["deliver-backlog"]]
+    exports = [jobs["deliver"], jobs["resend"], jobs["deliver-backlog"], jobs["backfill-outages"], streams["collector"]]
     for command in exports:
         command.add_argument("--dry-run", const=RehearsalTransport(), help="open no connection", **transport)
     streams["gauges"].add_argument("--post", const=HttpTransport(), help="post the documents too", **transport)
     for command in (*exports, streams["gauges"]):
         command.add_argument("--in-flight", type=int, help="posts that each task has open at once (1)")
-    streams["windows"].add_argument("--state-stores", type=int, help="fixed at the first start (one per core)")
+    for command in (jobs["convert-capture"], jobs["deliver"], streams["gauges"], streams["collector"]):
+        command.add_argument("--no-host-name", dest="name_host", action="store_false", help="omit the resource")
+    jobs["expire-readings"].add_argument("--keep-hours", type=int, required=True, help="hours of readings to keep")
+    for name in ("collector", "polls", "windows", "overheating", "silence"):
+        streams[name].add_argument("--state-stores", type=int, help="fixed at the first start (one per core)")
     jobs["quarantine-responses"].add_argument("--hex-dump", action="store_true", help="keep the payloads")
     jobs["resend"].add_argument("--earlier", required=True, help="output folder of the export that met failures")
     for command in (jobs["export-backlog"], jobs["deliver-backlog"]):
@@ -152,4 +163,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     given = {name: value for name, value in vars(args).items() if value is not None}
     locations = {table: given[table] for table in INPUTS if table in given}
     folders = {name: given.get(name) for name in ("oid_folder", "mapping_folder", "log_folder")}
-    args.run(Fleet(build_session(), args.data, locations, **folders), args)
+    max_oids = given.get("max_oids", MAX_OIDS_PER_LIST) or None
+    args.run(Fleet(build_session(), args.data, locations, **folders, max_oids=max_oids), args)

@@ -11,6 +11,8 @@ from fleetgauge.operators.gauges import VALUE_COLUMNS, polled_values, screen_pol
 from fleetgauge.operators.polls import Traffic, resolve_polls
 from fleetgauge.operators.series import Series, finite_values, supersede
 from fleetgauge.scaling.lookup import Directory
+from fleetgauge.scaling.scratch import materialize
+from fleetgauge.session import REPEATED_MEMBERS
 from fleetgauge.sources import inputs
 
 
@@ -19,7 +21,8 @@ class Fleet:
     """Finds each input table at `data_dir/NAME.parquet`, unless `locations` has another path for NAME.
 
     OID lists, mappings and collector logs can come from folders of the original text files instead.
-    Nothing is read until it is used, so a job needs only its own inputs.
+    Nothing is read until it is used, so a job needs only its own inputs. A device is polled for the first
+    `max_oids` of its list, or with None for all of them.
     """
 
     spark: SparkSession
@@ -28,6 +31,10 @@ class Fleet:
     oid_folder: str | None = None
     mapping_folder: str | None = None
     log_folder: str | None = None
+    max_oids: int | None = oid_lists.MAX_OIDS_PER_LIST
+
+    def __post_init__(self) -> None:
+        self.spark.conf.set(REPEATED_MEMBERS, "true")
 
     def table(self, name: str) -> DataFrame:
         """An input table, with its declared schema."""
@@ -52,7 +59,7 @@ class Fleet:
     @cached_property
     def oids(self) -> DataFrame:
         """Every line of every OID list, with its verdict."""
-        return oid_lists.validate_lists(self.table("oid_files"))
+        return oid_lists.validate_lists(self.table("oid_files"), self.max_oids)
 
     @cached_property
     def mapping_entries(self) -> DataFrame:
@@ -64,6 +71,11 @@ class Fleet:
         """The entry in force for each mapping file and OID."""
         return mappings.first_wins(self.mapping_entries)
 
+    @cached_property
+    def stored_mapping(self) -> DataFrame:
+        """`mapping`, stored so that a stream parses the files only once."""
+        return materialize(self.mapping)
+
     @cached_property
     def plan(self) -> DataFrame:
         """One row per device and position in its OID list."""
@@ -110,5 +122,9 @@ class Fleet:
     @cached_property
     def screened_polls(self) -> DataFrame:
         """One row per poll, with the value it won or the `reason` why it yields no gauge."""
-        answered = resolve_polls(self.traffic, self.devices, ["oid", *VALUE_COLUMNS])
+        return self.screen(self.traffic)
+
+    def screen(self, traffic: Traffic) -> DataFrame:
+        """`screened_polls` for any decoded `traffic`."""
+        answered = resolve_polls(traffic, self.devices, ["oid", *VALUE_COLUMNS])
         return screen_polls(answered, self.unnamed_profiles, self.mapping)

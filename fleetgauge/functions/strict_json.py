@@ -18,8 +18,6 @@ def _sealed(text: str) -> Column:
 
 
 def _unsealed(rows: DataFrame, pair: Column, text: str, name: str) -> DataFrame:
-    # Otherwise a variant refuses an object with a repeated member, which the standard allows.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     intact = f"try_cast(get({name}, 1)['seal']['digest'] AS bigint) = xxhash64({text})"
     return rows.withColumn(name, once(pair)).withColumn(name, F.expr(f"IF({intact}, get({name}, 0), NULL)"))
 
@@ -27,7 +25,8 @@ def _unsealed(rows: DataFrame, pair: Column, text: str, name: str) -> DataFrame:
 def with_object(rows: DataFrame, text: str, name: str, fields: str) -> DataFrame:
     """Add the column `text` as the struct `name`; null unless it is exactly one JSON object.
 
-    A member, at any depth, that does not have the shape given in `fields` is null.
+    A member, at any depth, that does not have the shape given in `fields` is null. Repeated members are accepted
+    only if the session has the setting `REPEATED_MEMBERS`, which a `Fleet` turns on.
     """
     schema = f"array<struct<{fields}, seal: struct<digest: bigint>>>"
     return _unsealed(rows, F.try_variant_get(F.try_parse_json(_sealed(text)), "$", schema), text, name)

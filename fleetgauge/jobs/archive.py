@@ -1,12 +1,16 @@
 """The archive of exported points, rebuilt from the collectors' logs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.fleet import Fleet
+from fleetgauge.functions.clock import from_epoch_nanos, utc_date
 from fleetgauge.operators import collector_logs
+from fleetgauge.scaling.lookup import lookup
+from fleetgauge.scaling.scratch import Workspace
 from fleetgauge.sources.tables import AppendTable, VersionedTable
 
+_LINE = ("log_id", "line_no")
 _LOGGED = (
     "log_id string, line_no int, point_no int, target string, name string, unit string, value double, "
     "time_unix_nano bigint, line string, kind string"
@@ -14,21 +18,36 @@ _LOGGED = (
 
 
 def ingest_logs(fleet: Fleet, output: str) -> DataFrame:
-    """Add the points of new log lines to the table `logged`, and quarantine the broken documents."""
-    table = AppendTable(
-        fleet.spark, f"{output}/logged", _LOGGED, ["log_id", "line_no"], split_by="kind", dated_by=None
-    )
-    table.append(collector_logs.scan_documents(table.unseen(fleet.table("collector_log"))))
+    """Add the points of new log lines to the table `logged`, and quarantine the broken documents.
+
+    A quarantined line is read again by the next run, since it may only have been half written.
+    """
+    table = AppendTable(fleet.spark, f"{output}/logged", _LOGGED, [*_LINE, "kind"], split_by="kind", dated_by=None)
+    without_points = table.unseen(fleet.table("collector_log").withColumn("kind", F.lit("points"))).drop("kind")
+    table.append(table.unseen(collector_logs.scan_documents(without_points)))
     return table.read().where("kind = 'points'").select(*collector_logs.POINT_COLUMNS)
 
 
+def _renamed_first(points: DataFrame) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*_LINE, "point_no").orderBy(F.isnull("old_name")))
+    return points.withColumn("place", place).where("place = 1").drop("place")
+
+
 def backfill_names(fleet: Fleet, output: str) -> DataFrame:
-    """Give fallback-named points in the table `archive` their mapped names, first loading it if it is new."""
-    archive = VersionedTable(fleet.spark, f"{output}/archive")
-    if not archive.exists():
-        points = collector_logs.logged_points(fleet.table("collector_log"))
-        archive.replace(points.withColumn("old_name", F.lit(None).cast("string")))
-    archive.replace(collector_logs.rename_fallbacks(archive.read(), fleet.devices, fleet.mapping))
+    """Give fallback-named points in the table `archive` their mapped names, after adding any new log lines to it.
+
+    Only the UTC dates that have new or renamed points are rewritten.
+    """
+    archive = VersionedTable(fleet.spark, f"{output}/archive", utc_date(from_epoch_nanos("time_unix_nano")))
+    lines = fleet.table("collector_log")
+    if archive.exists():
+        lines = lookup(lines, archive.read().select(*_LINE).distinct(), _LINE, "left_anti")
+    with Workspace() as work:
+        fresh = collector_logs.logged_points(lines).withColumn("old_name", F.lit(None).cast("string"))
+        archive.merge(work.store(fresh), lambda points: points)
+        judged = collector_logs.rename_fallbacks(archive.read().where("old_name IS NULL"), fleet.devices, fleet.mapping)
+        archive.merge(work.store(judged.where("old_name IS NOT NULL")), _renamed_first)
+    archive.prune()
     return archive.read().select(
         "log_id", "line_no", "point_no", "target", "name", "unit", "old_name", "value", "time_unix_nano"
     )

@@ -1,12 +1,14 @@
 """Long-term tables: readings, their summaries and the series that collectors receive."""
 
+from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.fleet import Fleet
-from fleetgauge.functions.clock import DAY, hour_and_day, utc_date
+from fleetgauge.functions.clock import DAY, HOUR, floor_time, hour_and_day, utc_date
 from fleetgauge.operators import series, volume
 from fleetgauge.operators.gauges import timed
 from fleetgauge.sources.tables import VersionedTable
@@ -22,20 +24,104 @@ def _received_on(samples: DataFrame, day: date) -> DataFrame:
     return samples.where(f"received_at BETWEEN timestamp_micros({start}) AND timestamp_micros({start + DAY - 1})")
 
 
+def _as_summaries(readings: DataFrame) -> DataFrame:
+    values = (f"value AS {name}" for name in ("min_value", "max_value", "total", "last_value"))
+    return readings.selectExpr(*series.SERIES, "ts", "1L AS n_readings", *values, "ts AS last_ts")
+
+
+def _by_hour(summaries: DataFrame) -> DataFrame:
+    return summaries.groupBy(*series.SERIES, floor_time("ts", HOUR).alias("ts")).agg(
+        F.expr("sum(n_readings) AS n_readings"),
+        F.expr("min(min_value) AS min_value"),
+        F.expr("max(max_value) AS max_value"),
+        F.expr("sum(total) AS total"),
+        F.expr("max_by(last_value, last_ts) AS last_value"),
+        F.expr("max(last_ts) AS last_ts"),
+    )
+
+
+@dataclass(frozen=True)
+class History:
+    """The stored `readings`, and hourly `summaries` of those that have expired.
+
+    An expiry first adds to the summaries and then deletes from the readings. Both tables note its cutoff, so one
+    that was stopped in between is known, and is completed before anything else happens.
+    """
+
+    readings: VersionedTable
+    summaries: VersionedTable
+
+    @classmethod
+    def at(cls, spark: SparkSession, output: str) -> Self:
+        """The history under `output`."""
+        return cls(reading_store(spark, output), VersionedTable(spark, f"{output}/summaries", utc_date("ts")))
+
+    def load(self, samples: DataFrame) -> None:
+        """Merge `samples`, one load per UTC date of arrival. Loads that were merged unchanged are skipped."""
+        self._delete_summarised()
+        fingerprint = F.expr("concat_ws(':', count(*), max(sample_id), bit_xor(xxhash64(sample_id)))")
+        loads, merged = samples.groupBy(utc_date("received_at")).agg(fingerprint).collect(), self.readings.loads()
+        # A reading from before the cutoff may be in a summary already, and must not count twice.
+        unexpired = timed(samples).where(f"ts >= timestamp_micros({merged['cutoff']})" if "cutoff" in merged else "true")
+        for day, content in sorted(loads):
+            if merged.get(str(day)) != content:
+                load = _received_on(unexpired, day)
+                self.readings.merge(series.finite_values(load), series.supersede, {str(day): content}, like=load)
+        if not self.readings.exists():
+            self.readings.replace(series.finite_values(samples))
+
+    def expire(self, retention: int, now: int) -> None:
+        """Summarise and delete the readings before the hour that holds `now` minus `retention`, in microseconds.
+
+        Their files are removed too if this object wrote them. Otherwise `readings.superseded()` lists those.
+        """
+        self._delete_summarised()
+        cutoff, earlier = (now - retention) // HOUR * HOUR, self.summaries.loads().get("cutoff")
+        if earlier is None or cutoff > int(earlier):
+            expired = self.readings.read().where(f"ts < timestamp_micros({cutoff})")
+            self.summaries.merge(_as_summaries(expired), _by_hour, {"cutoff": str(cutoff)})
+            self._delete_summarised()
+        self.readings.prune()
+
+    def read(self) -> DataFrame:
+        """All that is stored: hourly summaries of `grain` 'hour', and readings of `grain` 'raw'."""
+        rows = _as_summaries(self.readings.read()).withColumn("grain", F.lit("raw"))
+        if cutoff := self.summaries.loads().get("cutoff"):
+            hours = self.summaries.read().withColumn("grain", F.lit("hour"))
+            rows = rows.where(f"ts >= timestamp_micros({cutoff})").unionByName(hours)
+        values = ("min_value", "max_value", "total / n_readings AS mean_value", "last_value")
+        return rows.selectExpr(*series.SERIES, "ts", "grain", "n_readings", *values)
+
+    def _delete_summarised(self) -> None:
+        if (cutoff := self.summaries.loads().get("cutoff")) != self.readings.loads().get("cutoff"):
+            stored, is_old = self.readings.read(), F.expr(f"ts < timestamp_micros({cutoff})")
+            note = {"cutoff": cutoff}
+            self.readings.merge(stored.limit(0), lambda rows: rows.where(~is_old), note, like=stored.where(is_old))
+
+
 def load_readings(fleet: Fleet, output: str) -> DataFrame:
     """Merge the samples into the table `readings`, one load per UTC date of arrival.
 
     The table remembers a fingerprint of each load, so a rerun skips those that it has merged unchanged.
     """
-    store, samples = reading_store(fleet.spark, output), fleet.table("samples")
-    fingerprint = F.expr("concat_ws(':', count(*), max(sample_id), bit_xor(xxhash64(sample_id)))")
-    loads = samples.groupBy(utc_date("received_at")).agg(fingerprint).collect()
-    merged = store.loads()
-    for day, content in sorted(loads):
-        if merged.get(str(day)) != content:
-            load = _received_on(samples, day)
-            store.merge(series.finite_values(load), series.supersede, {str(day): content}, like=timed(load))
-    return store.read() if store.exists() else fleet.readings
+    history = History.at(fleet.spark, output)
+    history.load(fleet.table("samples"))
+    return history.readings.read()
+
+
+def latest_arrival(fleet: Fleet) -> int:
+    """The greatest `received_at` of the samples in epoch microseconds, or 0 if there are none."""
+    return fleet.table("samples").selectExpr("unix_micros(max(received_at))").first()[0] or 0
+
+
+def expire_readings(fleet: Fleet, output: str, keep_hours: int, now: int | None = None) -> DataFrame:
+    """Replace the stored readings that are more than `keep_hours` old by hourly summaries.
+
+    The present is `now`, in epoch microseconds, and by default the latest arrival of a sample.
+    """
+    history = History.at(fleet.spark, output)
+    history.expire(keep_hours * HOUR, latest_arrival(fleet) if now is None else now)
+    return history.read()
 
 
 def store_rollups(fleet: Fleet, output: str) -> DataFrame:

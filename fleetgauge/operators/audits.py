@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.inventory import DEFAULTS
-from fleetgauge.operators.polls import Traffic, match_attempts
+from fleetgauge.operators.polls import IS_REPLY, Traffic, match_attempts
 from fleetgauge.scaling.lookup import lookup
 from fleetgauge.scaling.ordered import Ordered, before
 
@@ -16,17 +16,20 @@ def _address() -> Column:
 def reply_mismatches(traffic: Traffic, devices: DataFrame) -> DataFrame:
     """Accepted replies that differ from what was asked, which a poller does not check.
 
-    `traffic` must be decoded with its secrets.
+    `traffic` must be decoded with its secrets. The matching may store the replies that it carries from block to
+    block, so their communities are joined in afterwards.
     """
     flags = {
         "oid_differs": "reply.oid != oid",
-        "community_differs": "reply.community != community",
+        "community_differs": "reply_community != community",
         "agent_error": "reply.error_status != 0",
         "extra_content": "reply.extra_content",
     }
+    replies = traffic.messages.where(IS_REPLY).selectExpr("packet_id AS reply_packet_id", "community AS reply_community")
     return (
-        match_attempts(traffic, devices, ["oid", "community", "error_status", "extra_content"])
+        match_attempts(traffic, devices, ["oid", "error_status", "extra_content"])
         .where("outcome = 'ok'")
+        .transform(lookup, replies.distinct(), "reply_packet_id")
         .select("packet_id", "reply_packet_id", "target", *(F.expr(flags[name]).alias(name) for name in flags))
         .where(" OR ".join(flags))
     )

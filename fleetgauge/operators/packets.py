@@ -65,21 +65,24 @@ def decode_each(packets: DataFrame, with_secrets: bool = False) -> DataFrame:
 
 def decode_requests(packets: DataFrame, with_secrets: bool = False) -> DataFrame:
     """`decode_each` for the requests only, with copies of a packet counted once."""
-    return decode_each(_distinct(packets.where("direction = 'request'")), with_secrets)
+    return decode_each(packets.where("direction = 'request'"), with_secrets).distinct()
 
 
 def decode_responses(packets: DataFrame, with_secrets: bool = False) -> DataFrame:
     """`decode_each` for the responses only, with copies of a packet counted once."""
-    return decode_each(_distinct(packets.where("direction = 'response'")), with_secrets)
+    return decode_each(packets.where("direction = 'response'"), with_secrets).distinct()
 
 
-def unusable_packets(packets: DataFrame) -> DataFrame:
-    """`packet_id`, `ts`, `target` and `reason` of each packet that is malformed or cannot be placed."""
+def unusable_packets(packets: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
+    """`packet_id`, `ts`, `target` and `reason` of each packet that is malformed or cannot be placed.
+
+    If the packets are `decoded` already, their payloads are not read again.
+    """
     identity = ("packet_id", "ts", "target")
     reason = "coalesce(reason, IF(target IS NULL OR flow IS NULL, 'unknown_socket', NULL)) AS reason"
     undirected = packets.where("(direction IN ('request', 'response')) IS NOT TRUE")
     return (
-        decode_each(packets)
+        (decode_each(packets) if decoded is None else decoded)
         .selectExpr(*identity, reason)
         .where("reason IS NOT NULL")
         .union(undirected.selectExpr(*identity, "'unknown_direction'"))
@@ -101,12 +104,26 @@ def malformed_responses(packets: DataFrame, hex_dump: bool = False) -> DataFrame
     return malformed.select("packet_id", "ts", "target", "reason", "payload_len", *dump).distinct()
 
 
+def _blanked_payload() -> Column:
+    blank = F.expr(f"rpad(X'', wire.community_size, X'{REDACTION_BYTE.hex()}')")
+    return F.overlay("payload", blank, "wire.community_at")
+
+
 def redact(packets: DataFrame) -> DataFrame:
     """Each distinct packet with its community overwritten. Where none can be found, the payload is dropped."""
-    blank = F.expr(f"rpad(X'', wire.community_size, X'{REDACTION_BYTE.hex()}')")
-    return (
-        _located(_distinct(packets))
-        .withColumn("payload", F.overlay("payload", blank, "wire.community_at"))
-        .withColumn("redacted", F.isnotnull("wire.community_at"))
-        .drop("wire")
-    )
+    redacted = {"payload": _blanked_payload(), "redacted": F.isnotnull("wire.community_at")}
+    return _located(_distinct(packets)).withColumns(redacted).drop("wire")
+
+
+def without_communities(packets: DataFrame) -> DataFrame:
+    """Packets that decode like the given ones, but hold no community.
+
+    A payload in which none can be found might still contain one, so the shortest with the same fault stands in.
+    """
+    stand_in = f"""
+        CASE WHEN wire.version != {VERSION} THEN X'3003020100'
+             WHEN wire.fault = 'community_missing' THEN X'3003020101'
+             WHEN wire.fault = 'version_missing' THEN X'3000'
+             WHEN payload IS NOT NULL THEN X'' END
+    """
+    return _located(packets).withColumn("payload", F.ifnull(_blanked_payload(), F.expr(stand_in))).drop("wire")

@@ -58,7 +58,8 @@ def _with_next_reply(messages: DataFrame, sockets: Ordered, reply_columns: Seque
     return scanned.where("NOT copy").drop("copy").withColumn("latency_us", micros_between("ts", "reply.ts"))
 
 
-def _with_settings(rows: DataFrame, devices: DataFrame) -> DataFrame:
+def with_settings(rows: DataFrame, devices: DataFrame) -> DataFrame:
+    """Add the `retries` and `timeout_us` of each row's target, or the defaults if it is no device."""
     defaults = {name: DEFAULTS[name] for name in ("timeout_ms", "retries")}
     settled = lookup(rows, devices.select("target", *defaults), "target", "left").fillna(defaults)
     return settled.withColumn("timeout_us", F.col("timeout_ms").cast("bigint") * MILLISECOND)
@@ -86,7 +87,7 @@ def match_attempts(traffic: Traffic, devices: DataFrame, reply_columns: Sequence
     `reply_packet_id` and `latency_us`. A target outside the inventory has the default settings.
     """
     in_time = F.expr("latency_us <= timeout_us")
-    return _with_settings(next_replies(traffic, reply_columns), devices).withColumns(
+    return with_settings(next_replies(traffic, reply_columns), devices).withColumns(
         {
             "outcome": outcome_within(F.col("timeout_us")),
             "reply": F.when(in_time, F.col("reply")),
@@ -159,7 +160,7 @@ def stray_replies(traffic: Traffic, devices: DataFrame, look_back: int = 60 * SE
     answered = "request.latency_us <= timeout_us"
     recent = f"delay_us <= {look_back}"
     return (
-        _with_settings(replies, devices)
+        with_settings(replies, devices)
         .where(f"({answered} AND request.reply_id = packet_id) IS NOT TRUE")
         .withColumn("delay_us", micros_between("request.ts", "ts"))
         .selectExpr(

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.fleet import Fleet
 from fleetgauge.functions.clock import from_epoch_nanos
 from fleetgauge.jobs import archive, export
-from fleetgauge.operators import collector_logs, delivery, documents, failures, packets
+from fleetgauge.operators import collector_logs, delivery, documents, failures, packets, polls
+from fleetgauge.operators.gauges import VALUE_COLUMNS
 from fleetgauge.plans.configuration.queries import target_resolve
 from fleetgauge.plans.samples.queries import sample_quarantine
-from fleetgauge.scaling.scratch import scratch_folder
+from fleetgauge.scaling.scratch import materialize, scratch_folder
 from fleetgauge.sources.transports import RehearsalTransport
 
 
@@ -63,6 +64,12 @@ def collector_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.collector_outages(_classified(spark, data_dir))
 
 
+def outage_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipts of a dry run that sends recovered collectors the points measured while they were down."""
+    receipts = export.backfill_outages(Fleet(spark, data_dir), scratch_folder(spark, "backfill"), RehearsalTransport())
+    return receipts.select("sample_id", "target", "ts", "outage_id", "status", "ok")
+
+
 def delivery_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts checked against the collectors' logs, to find lost and doubled exports."""
     logged = collector_logs.logged_points(Fleet(spark, data_dir).table("collector_log"))
@@ -88,10 +95,12 @@ def failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that went wrong, from refused settings to failed exports, counted in one report."""
     fleet = Fleet(spark, data_dir)
     failed_posts = _classified(spark, data_dir).where("NOT ok")
+    messages = materialize(packets.decode_each(fleet.table("packets")).drop(*VALUE_COLUMNS))
+    resolved = polls.resolve_polls(polls.Traffic.from_messages(messages), fleet.devices)
     return failures.summarise_failures(
         config=target_resolve(spark, data_dir),
         sample=sample_quarantine(spark, data_dir),
-        reply=packets.malformed_responses(fleet.table("packets")),
-        poll=fleet.polls.selectExpr("nullif(outcome, 'ok') AS reason", "target", "oid", "ts"),
+        reply=messages.where(f"{polls.IS_REPLY} AND reason IS NOT NULL").distinct(),
+        poll=resolved.selectExpr("nullif(outcome, 'ok') AS reason", "target", "oid", "ts"),
         export=failed_posts.selectExpr("concat('status_', status) AS reason", "target", "ts"),
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.fleet import Fleet
 from fleetgauge.functions import oids
+from fleetgauge.functions.clock import HOUR
 from fleetgauge.jobs import history
 from fleetgauge.operators import anomalies, correlation, series, statistics
 from fleetgauge.operators.deadband import Deadband
@@ -15,6 +16,16 @@ def reading_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.load_readings(Fleet(spark, data_dir), scratch_folder(spark, "history"))
 
 
+def reading_store_expire(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history after all but 24 and then 12 hours of it have been replaced by hourly summaries."""
+    fleet, stored = Fleet(spark, data_dir), history.History.at(spark, scratch_folder(spark, "history"))
+    stored.load(fleet.table("samples"))
+    now = history.latest_arrival(fleet)
+    for hours in (24, 12):
+        stored.expire(hours * HOUR, now)
+    return stored.read()
+
+
 def gauge_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored hourly and daily summaries of every series."""
     return history.store_rollups(Fleet(spark, data_dir), scratch_folder(spark, "rollups"))

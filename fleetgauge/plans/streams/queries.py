@@ -4,16 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.fleet import Fleet
 from fleetgauge.scaling.scratch import scratch_folder
+from fleetgauge.sources.filesystem import new_folder
+from fleetgauge.sources.transports import RehearsalTransport
 from fleetgauge.streaming.gauges import GaugeStream, LatestGauges
 from fleetgauge.streaming.incidents import SilentDevices, ThresholdAlerts
 from fleetgauge.streaming.job import StreamJob
-from fleetgauge.streaming.polls import PollStream
+from fleetgauge.streaming.polls import CollectorStream, PollStream
 from fleetgauge.streaming.replay import replay
 from fleetgauge.streaming.windows import DeliveryErrors, GaugeWindows
 
 
-def _replayed(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(job(Fleet(spark, data_dir), scratch_folder(spark, "stream")), scratch_folder(spark, "replay"))
+def _replayed(kind: type[StreamJob], spark: SparkSession, data_dir: str, **settings: object) -> DataFrame:
+    job = kind(Fleet(spark, data_dir), scratch_folder(spark, "stream"), **settings)
+    staging = new_folder(spark, job.output, "replay")
+    try:
+        return replay(job, staging.path)
+    finally:
+        staging.remove()
 
 
 def gauge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +33,12 @@ def retry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(PollStream, spark, data_dir)
 
 
+def capture_to_collector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the whole loop: the receipt of every point that an arriving poll won, with its document."""
+    receipts = _replayed(CollectorStream, spark, data_dir, transport=RehearsalTransport(), name_host=False)
+    return receipts.drop("ts", "endpoint_url", "error_text")
+
+
 def stream_latest_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current value of every series."""
     return _replayed(LatestGauges, spark, data_dir)

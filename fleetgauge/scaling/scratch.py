@@ -4,13 +4,12 @@ import atexit
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.sources.filesystem import OwnFolder
+from fleetgauge.session import setting
+from fleetgauge.sources.filesystem import OwnFolder, new_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -38,20 +37,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, rather than at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
-    spark.conf.set(_SHUFFLE_CLEANUP, before or "true")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(_SHUFFLE_CLEANUP)
-
-
 def _store(rows: DataFrame, folder: str) -> DataFrame:
-    with _releasing_shuffles(rows.sparkSession):
+    # Stored rows no longer need their shuffle files, which would otherwise stay until some garbage collection.
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -79,7 +67,7 @@ class Workspace:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """As `materialize`, until the end of the block."""
-        folder = OwnFolder(rows.sparkSession, _shared_folder(rows.sparkSession), "work")
+        folder = new_folder(rows.sparkSession, _shared_folder(rows.sparkSession), "work")
         self._folders[rows] = folder
         table = _store(rows, f"{folder.path}/rows")
         self._folders[table] = self._folders.pop(rows)

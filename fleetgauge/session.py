@@ -1,10 +1,15 @@
 """The Spark session that the command line runs on. The library also works on any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Without this setting Spark refuses a JSON object with a repeated member, which the standard allows.
+REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
+
 SETTINGS = {
+    REPEATED_MEMBERS: "true",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Inventory and plan grow with the fleet. Adaptive execution broadcasts them while their measured size
@@ -26,3 +31,16 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     """Start or join a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("fleetgauge").config(map={**SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a setting of the session for the length of a `with` block."""
+    usual = spark.conf.get(name)
+    if is_different := usual != str(value):
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if is_different:
+            spark.conf.set(name, usual)

@@ -17,16 +17,23 @@ def _locate(spark: SparkSession, path: str):
 
 
 class OwnFolder:
-    """A folder with a new name below `parent`. This run made it, and so may remove it."""
+    """A folder that this run made, through `new_folder` or `publish`, and so may remove."""
 
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
-        self._system, self._location = _locate(spark, self.path)
-        self._system.mkdirs(self._location)
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self.path = spark, path
 
-    def remove(self) -> None:
-        """Delete the folder with all that was written to it."""
-        self._system.delete(self._location, True)
+    def remove(self, child: str = "") -> None:
+        """Delete the folder, or one `child` of it, with all that was written there."""
+        system, location = _locate(self._spark, posixpath.join(self.path, child))
+        system.delete(location, True)
+
+
+def new_folder(spark: SparkSession, parent: str, label: str) -> OwnFolder:
+    """Make a folder below `parent`, under a name that was never used."""
+    path = f"{parent}/{label}-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    return OwnFolder(spark, path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -44,6 +51,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of the files in `folder` that Spark's readers skip, because they start with `_` or `.`."""
+    system, pattern = _locate(spark, f"{folder}/[_.]*")
+    return sorted(status.getPath().getName() for status in system.globStatus(pattern) or [] if status.isFile())
+
+
 def rename(spark: SparkSession, source: str, destination: str) -> None:
     """Give `source` a name that is not yet taken."""
     system, location = _locate(spark, destination)
@@ -54,25 +67,25 @@ def rename(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not rename {source} to {destination}")
 
 
-def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> bool:
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> OwnFolder | None:
     """Have `write` fill a hidden location, then reveal it as `path` in one step.
 
     Readers see all of it or none of it. If `path` is there already nothing happens and the result is
-    false, so a job that is run again does not repeat its output.
+    None, so a job that is run again does not repeat its output.
     """
     if exists(spark, path):
-        return False
+        return None
     draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
     write(draft)
     rename(spark, draft, path)
-    return True
+    return OwnFolder(spark, path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes()).decode(errors="replace")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.scaling.ordered import Ordered, row_number
 from fleetgauge.scaling.scratch import materialize
+from fleetgauge.sources import filesystem
 from fleetgauge.sources.schemas import INPUTS
 
 
@@ -27,13 +28,18 @@ def _file_name() -> Column:
 
 
 def read_whole_files(spark: SparkSession, folder: str, name_column: str) -> DataFrame:
-    """One row of name and `content` per text file in `folder`, as in `oid_files` and `mapping_files`."""
+    """One row of name and `content` per text file in `folder`, as in `oid_files` and `mapping_files`.
+
+    Any name will do. The odd file that Spark's readers would skip, such as `_core.txt`, is read directly.
+    """
     files = spark.read.text(folder, wholetext=True)
     # Spark lists empty files but gives no row for them, and an empty file is a finding.
     listed = [(unquote(posixpath.basename(path)),) for path in files.inputFiles()]
     contents = files.select(_file_name().alias(name_column), F.col("value").alias("content"))
     names = spark.createDataFrame(listed, f"{name_column} string")
-    return names.join(contents, name_column, "left").fillna({"content": ""})
+    hidden = [(name, filesystem.read_text(spark, f"{folder}/{name}")) for name in filesystem.hidden_files(spark, folder)]
+    visible = names.join(contents, name_column, "left").fillna({"content": ""})
+    return visible.union(spark.createDataFrame(hidden, visible.schema))
 
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:

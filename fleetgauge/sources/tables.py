@@ -2,9 +2,9 @@
 
 import json
 import logging
-import uuid
+import posixpath
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,6 +48,10 @@ class AppendTable:
     dated_by: str | None = "ts"
     hourly: bool = False
 
+    def exists(self) -> bool:
+        """Whether anything has been stored."""
+        return bool(filesystem.children(self.spark, self.path))
+
     def read(self) -> DataFrame:
         """All stored rows."""
         return self._scan([self.path])
@@ -103,6 +107,7 @@ class VersionedTable:
     spark: SparkSession
     path: str
     partition: Column | None = None
+    _written: list[filesystem.OwnFolder] = field(default_factory=list, init=False)
 
     def exists(self) -> bool:
         """Whether any version has been written."""
@@ -127,6 +132,18 @@ class VersionedTable:
         parts = {f"{name}/{part}" for name in finished for part in self._children(name)}
         return [f"{self.path}/{part}" for part in sorted(parts - set(latest["folders"].values()))]
 
+    def prune(self) -> None:
+        """Remove those `superseded` folders that were written through this object. Others are never touched."""
+        in_force = set(self._latest()["folders"].values())
+        for folder in list(self._written):
+            name = posixpath.basename(folder.path)
+            for part in self._children(name):
+                if f"{name}/{part}" not in in_force:
+                    folder.remove(part)
+            if not self._children(name):
+                folder.remove()
+                self._written.remove(folder)
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         self._commit(rows, self._latest()["version"] + 1, kept={}, loads={})
@@ -184,8 +201,10 @@ class VersionedTable:
         return json.loads(filesystem.read_text(self.spark, self._listing(version)))
 
     def _commit(self, rows: DataFrame, version: int, kept: dict[str, str], loads: dict[str, str]) -> None:
-        data = f"v{version}-{uuid.uuid4().hex}"
-        rows.withColumn("part", self._partition()).write.partitionBy("part").parquet(f"{self.path}/{data}")
+        folder = filesystem.new_folder(self.spark, self.path, f"v{version}")
+        self._written.append(folder)
+        rows.withColumn("part", self._partition()).write.mode("append").partitionBy("part").parquet(folder.path)
+        data = posixpath.basename(folder.path)
         written = self._children(data)
         folders = {**kept, **{name.removeprefix("part="): f"{data}/{name}" for name in written}}
         listing = {"version": version, "schema": rows.schema.jsonValue(), "folders": folders, "loads": loads}

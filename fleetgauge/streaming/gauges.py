@@ -1,6 +1,7 @@
 """The main loop as a stream, and the table of current values."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,12 @@ from fleetgauge.jobs.export import deliver_points, receipt_table
 from fleetgauge.operators import gauges
 from fleetgauge.operators.documents import encode_points
 from fleetgauge.sources.documents import publish_documents
-from fleetgauge.sources.tables import AppendTable, VersionedTable
+from fleetgauge.sources.tables import AppendTable
 from fleetgauge.sources.transports import Transport
 from fleetgauge.streaming.job import StreamJob, cached
+from fleetgauge.streaming.revisions import RevisedTable
+
+_LATEST = "target string, oid string, sample_id bigint, name string, unit string, value double, ts timestamp"
 
 
 @dataclass(frozen=True)
@@ -21,21 +25,24 @@ class GaugeStream(StreamJob):
 
     With a `transport` it also posts each document, `in_flight` at once per task, and keeps `receipts`. Copies
     of a packet are recognised in the table itself, however late they come, so the job holds no state in memory.
+    Without `name_host` the documents have no resource.
     """
 
     source = "packets"
 
     transport: Transport | None = None
     in_flight: int = 1
+    name_host: bool = True
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         table = self._table()
         with cached(judge_new_replies(batch, self.fleet, table)) as judged:
             points = judged.where("kind = 'gauges'")
-            publish_documents(encode_points(points), f"{self.output}/documents/batch={batch_id}")
+            documents = encode_points(points, name_host=self.name_host)
+            publish_documents(documents, f"{self.output}/documents/batch={batch_id}")
             if self.transport:
                 receipts = receipt_table(self.fleet.spark, self.output, "packet_id", hourly=True)
-                deliver_points(receipts.unseen(points), receipts, self.transport, self.in_flight)
+                deliver_points(receipts.unseen(points), receipts, self.transport, self.in_flight, self.name_host)
             # The table goes last: until it has a packet, a repeated batch still sees that packet as new.
             table.append(judged)
 
@@ -59,8 +66,8 @@ def newest_points(points: DataFrame) -> DataFrame:
 class LatestGauges(StreamJob):
     """Keeps the table `latest`, with the newest point of every series. Late data never replaces newer.
 
-    Targets are hashed into `buckets`, and a batch rewrites only the buckets that it has points for. The
-    number must stay the same for the life of the table.
+    A batch appends only its own newest points. For the compactions, targets are hashed into `buckets`, a number
+    that must stay the same for the life of the table.
     """
 
     source = "samples"
@@ -68,12 +75,11 @@ class LatestGauges(StreamJob):
     buckets: int = 8
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(newest_points(gauges.to_gauges(gauges.timed(batch), self.fleet.profiles))) as changes:
-            self._table().merge(changes, newest_points)
+        self._latest.add(newest_points(gauges.to_gauges(gauges.timed(batch), self.fleet.profiles)), batch_id)
 
     def result(self) -> DataFrame:
-        return self._table().read()
+        return self._latest.read()
 
-    def _table(self) -> VersionedTable:
-        bucket = F.pmod(F.xxhash64("target"), F.lit(self.buckets))
-        return VersionedTable(self.fleet.spark, f"{self.output}/latest", bucket)
+    @cached_property
+    def _latest(self) -> RevisedTable:
+        return self.revised_table("latest", _LATEST, newest_points, F.pmod(F.xxhash64("target"), F.lit(self.buckets)))

@@ -1,50 +1,115 @@
 """Conditions that begin and end: overheating and silence.
 
-An incident is stored as soon as it shows, and revised while out-of-order samples can still change it. Once
-its end is behind all of those, it is `settled` and leaves the job's state.
+An incident is stored as soon as it shows, and revised or withdrawn while out-of-order samples can still change it.
+Spark's state store holds, for each target, only the events that its watermark has not passed and one summary of
+those before. A batch reads and writes the state of just the targets that it has samples for.
 """
 
 from abc import abstractmethod
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import ClassVar
+from functools import cached_property, partial
+from itertools import zip_longest
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetgauge.functions import oids
-from fleetgauge.functions.clock import MINUTE, SECOND
+from fleetgauge.functions.clock import MILLISECOND, MINUTE, SECOND
 from fleetgauge.operators.series import finite_values
 from fleetgauge.scaling.lookup import lookup
-from fleetgauge.scaling.ordered import Ordered, after
-from fleetgauge.sources.tables import VersionedTable
-from fleetgauge.streaming.job import CarryingJob, Snapshot
+from fleetgauge.streaming.job import StatefulJob
+from fleetgauge.streaming.revisions import RevisedTable
 from fleetgauge.streaming.windows import on_time, time_partition
 
-_UNSETTLED = "unsettled"
+# An event starts with its time in epoch microseconds. An incident maps its start and id to its end and size.
+Events = list[tuple]
+Incidents = dict[tuple[int, int], tuple[int | None, float]]
+
+_REVISIONS = "target string, began bigint, id bigint, ended bigint, size double, withdrawn boolean"
+
+
+def _revise(
+    key: tuple,
+    frames: Iterator[pd.DataFrame],
+    state: GroupState,
+    incidents: Callable[[Events], Incidents],
+    summarise: Callable[[Events, int], Events],
+) -> Iterator[pd.DataFrame]:
+    """Add a target's new events to those that are held, and give the incidents that this changes."""
+    watermark = state.getCurrentWatermarkMs() * MILLISECOND
+    held = list(zip(*state.get, strict=True)) if state.exists else []
+    arrived = (event for frame in frames for event in frame.iloc[:, 2:].itertuples(index=False, name=None))
+    events = sorted({*held, *(event for event in arrived if event[0] > watermark)})
+    before, after = incidents(held), incidents(events)
+    if remaining := summarise(events, watermark):
+        state.update(tuple(map(list, zip(*remaining, strict=True))))
+    else:
+        state.remove()
+    changes = [(*key, *name, *now, False) for name, now in after.items() if before.get(name) != now]
+    changes += [(*key, *name, *then, True) for name, then in before.items() if name not in after]
+    if changes:
+        yield pd.DataFrame(changes, columns=[field.split()[0] for field in _REVISIONS.split(",")], dtype=object)
+
+
+def _in_force(revisions: DataFrame) -> DataFrame:
+    latest = F.expr("max_by(struct(ended, size, withdrawn, batch), batch) AS latest")
+    return revisions.groupBy("target", "began", "id").agg(latest).select("*", "latest.*").drop("latest").where("NOT withdrawn")
 
 
 @dataclass(frozen=True)
-class IncidentJob(CarryingJob):
-    """Keeps the table `incidents`, whose rows end at the column `ends_at`."""
+class IncidentJob(StatefulJob):
+    """Keeps the table `incidents`, from the events of each target."""
 
     source = "samples"
-    clock = "received_at"
     key = "sample_id"
-    ends_at: ClassVar[str]
 
     @abstractmethod
-    def incidents(self, state: Snapshot) -> DataFrame:
-        """The incidents in `state`, each marked as `settled` or not."""
+    def events(self, watched: DataFrame) -> DataFrame:
+        """`target`, a time with a watermark, and then the fields of an event."""
 
-    def emit(self, state: Snapshot, batch_id: int) -> None:
-        self._table().merge(self.incidents(state), lambda rows: rows.distinct(), discard=[_UNSETTLED])
+    @abstractmethod
+    def rules(self) -> dict[str, Callable]:
+        """The functions `incidents` and `summarise` for a target's sorted events."""
+
+    def track(self, watched: DataFrame) -> DataFrame:
+        events, rules = self.events(watched), self.rules()
+        held = ", ".join(f"{name} array<{kind}>" for name, kind in events.dtypes[2:])
+        return events.groupBy("target").applyInPandasWithState(
+            lambda key, frames, state: _revise(key, frames, state, **rules),
+            _REVISIONS,
+            held,
+            self.output_mode,
+            GroupStateTimeout.NoTimeout,
+        )
 
-    def result(self) -> DataFrame:
-        return self._table().read().drop("settled")
+    def store(self, results: DataFrame, batch_id: int) -> None:
+        self._incidents.add(results.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
+
+    @cached_property
+    def _incidents(self) -> RevisedTable:
+        by_start = time_partition(F.timestamp_micros("began"))
+        return self.revised_table("incidents", f"{_REVISIONS}, batch bigint", _in_force, by_start)
 
-    def _table(self) -> VersionedTable:
-        partition = F.when(F.col("settled"), time_partition(self.ends_at).cast("string")).otherwise(_UNSETTLED)
-        return VersionedTable(self.fleet.spark, f"{self.output}/incidents", partition)
+
+def _alerts(readings: Events, raise_at: float) -> Incidents:
+    alerts, opener = {}, None
+    for at, sample_id, value in readings:
+        if value >= raise_at:
+            opener = opener or (at, sample_id)
+            alerts[opener] = None, max(value, alerts.get(opener, (None, value))[1])
+        elif opener:
+            alerts[opener], opener = (at, alerts[opener][1]), None
+    return alerts
+
+
+def _open_alert_and_recent(readings: Events, watermark: int, raise_at: float) -> Events:
+    past = _alerts([reading for reading in readings if reading[0] <= watermark], raise_at)
+    still_open = [(*opener, peak) for opener, (closed, peak) in past.items() if closed is None]
+    return still_open + [reading for reading in readings if reading[0] > watermark]
 
 
 @dataclass(frozen=True)
@@ -54,74 +119,94 @@ class ThresholdAlerts(IncidentJob):
     Samples stamped more than `tolerance` microseconds from their arrival are ignored.
     """
 
-    ends_at = "closed_ts"
-
     oid: str = oids.TEMPERATURE
     raise_at: float = 65
     clear_at: float = 60
     tolerance: int = 10 * MINUTE
 
-    def advance(self, previous: Snapshot | None, batch: DataFrame, horizon: int) -> DataFrame:
-        # Values between the thresholds change nothing. Among the others, an alert is a run of high ones.
-        watched = finite_values(batch.where((F.col("oid") == self.oid) & on_time(self.tolerance))).drop("oid")
-        decisive = watched.where(f"value >= {self.raise_at} OR value <= {self.clear_at}")
-        if previous:
-            decisive = decisive.union(self._pending(previous))
-        rows = decisive.distinct().withColumn("high", F.col("value") >= self.raise_at)
-        return Ordered(rows, ["target"], ["ts", "sample_id"]).runs(
-            rows, ["ts", "sample_id", "high"], lambda earlier, later: earlier["high"] == later["high"]
-        )
+    def watch(self, arrivals: DataFrame) -> DataFrame:
+        readings = finite_values(arrivals.where((F.col("oid") == self.oid) & on_time(self.tolerance)))
+        return readings.where(f"value >= {self.raise_at} OR value <= {self.clear_at}")
 
-    def incidents(self, state: Snapshot) -> DataFrame:
-        return (
-            state.rows.where("high")
-            .withColumns({"opened_ts": F.col("run_first.ts"), "closed_ts": F.col("run_next.ts")})
-            .groupBy("run_first.sample_id", "target", "opened_ts", "closed_ts")
-            .agg(F.max("value").alias("peak"))
-            .withColumn("settled", F.expr(self._is_past("closed_ts", state)))
-        )
+    def events(self, watched: DataFrame) -> DataFrame:
+        marked = watched.withWatermark("ts", f"{2 * self.tolerance + self.disorder + SECOND} microseconds")
+        return marked.selectExpr("target", "ts", "unix_micros(ts) AS at", "sample_id", "value")
 
-    def _is_past(self, ts: str, state: Snapshot) -> str:
-        return f"coalesce(unix_micros({ts}) < {state.horizon - self.tolerance}, false)"
+    def rules(self) -> dict[str, Callable]:
+        functions = {"incidents": _alerts, "summarise": _open_alert_and_recent}
+        return {name: partial(function, raise_at=self.raise_at) for name, function in functions.items()}
+
+    def result(self) -> DataFrame:
+        times = ("timestamp_micros(began) AS opened_ts", "timestamp_micros(ended) AS closed_ts")
+        return self._incidents.read().selectExpr("id AS sample_id", "target", *times, "size AS peak")
+
+
+def _unbroken(spans: Events) -> Events:
+    """Join the spans of arrivals that no silence separates."""
+    joined = []
+    for first, last, patience in spans:
+        if joined and first - joined[-1][1] <= patience:
+            joined[-1] = joined[-1][0], max(last, joined[-1][1]), patience
+        else:
+            joined.append((first, last, patience))
+    return joined
 
-    def _pending(self, state: Snapshot) -> DataFrame:
-        """The recent rows, and for the past of each unsettled alert its opening row with the peak so far."""
-        past = self._is_past("ts", state)
-        openings = (
-            state.rows.where(f"high AND {past} AND NOT {self._is_past('run_next.ts', state)}")
-            .groupBy("target", "run_first.ts", "run_first.sample_id")
-            .agg(F.max("value"))
-        )
-        return state.rows.where(f"NOT {past}").select("target", "ts", "sample_id", "value").union(openings)
+
+def _pauses(spans: Events) -> Incidents:
+    joined = _unbroken(spans)
+    resumed = (first for first, _, _ in joined[1:])
+    return {(last, 0): (end, float(patience)) for (_, last, patience), end in zip_longest(joined, resumed)}
+
+
+def _recent_spans(spans: Events, watermark: int) -> Events:
+    joined = _unbroken(spans)
+    return joined[max(sum(first <= watermark for first, _, _ in joined) - 1, 0) :]
+
+
+def _ends_of_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        slots = pa.table(batch).group_by(["target", "patience", "slot"], use_threads=False)
+        ends = slots.aggregate([("at", "min"), ("at", "max")])
+        yield from ends.select(["target", "at_min", "at_max", "patience"]).to_batches()
 
 
 @dataclass(frozen=True)
 class SilentDevices(IncidentJob):
-    """Reports a device from which nothing arrives for more than `missed_intervals` of its polling intervals."""
+    """Reports a device from which nothing arrives for more than `missed_intervals` of its polling intervals.
+
+    The pause after each device's last arrival is always stored. It is a silence once the table `clock`, the latest
+    arrival of the whole fleet, is far enough past it.
+    """
 
-    ends_at = "resumed_at"
+    event_time = "received_at"
 
     missed_intervals: int = 3
 
-    def advance(self, previous: Snapshot | None, batch: DataFrame, horizon: int) -> DataFrame:
+    def watch(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.select("sample_id", "target", "received_at")
+
+    def events(self, watched: DataFrame) -> DataFrame:
         limits = self.fleet.timings.selectExpr("target", f"interval_s * {self.missed_intervals * SECOND}L AS patience")
-        spans = lookup(batch, limits, "target").selectExpr(
-            "target", "patience", "unix_micros(received_at) AS first", "unix_micros(received_at) AS last"
-        )
-        if previous:
-            spans = spans.union(previous.rows.where(f"(resumed <= {previous.horizon}) IS NOT TRUE").drop("resumed"))
-        # No silence fits inside a slot as long as the device's patience, so only a slot's ends matter.
-        slots = (
-            spans.groupBy("target", "patience", F.expr("first - pmod(first, patience) AS slot"))
-            .agg(F.expr("min(first) AS first"), F.expr("max(last) AS last"))
-        )
-        return Ordered(slots, ["target"], ["slot"]).scan(slots, resumed=after("first")).drop("slot")
-
-    def incidents(self, state: Snapshot) -> DataFrame:
-        now = state.horizon + self.disorder
-        return state.rows.where(f"coalesce(resumed, {now}) - last > patience").selectExpr(
-            "target",
-            "timestamp_micros(last) AS silent_from",
-            "timestamp_micros(resumed) AS resumed_at",
-            f"coalesce(resumed <= {state.horizon}, false) AS settled",
+        # No silence fits inside a slot as long as the device's patience, so only a slot's ends are shuffled.
+        return (
+            lookup(watched, limits, "target")
+            .selectExpr("target", "patience", "unix_micros(received_at) AS at", "at - pmod(at, patience) AS slot")
+            .mapInArrow(_ends_of_slots, "target string, at_min bigint, at_max bigint, patience bigint")
+            .selectExpr("target", "timestamp_micros(at_max) AS received_at", "at_min", "at_max", "patience")
+            .withWatermark("received_at", f"{self.disorder + MILLISECOND} microseconds")
         )
+
+    def rules(self) -> dict[str, Callable]:
+        return {"incidents": _pauses, "summarise": _recent_spans}
+
+    def inspect(self, watched: DataFrame, batch_id: int) -> None:
+        self._clock.add(watched.agg(F.expr("unix_micros(max(received_at)) AS now")), batch_id)
+
+    def result(self) -> DataFrame:
+        now = F.lit(self._clock.read().first().now).cast("bigint")
+        silences = self._incidents.read().where(F.ifnull("ended", now) - F.col("began") > F.col("size"))
+        return silences.selectExpr("target", "timestamp_micros(began) AS silent_from", "timestamp_micros(ended) AS resumed_at")
+
+    @cached_property
+    def _clock(self) -> RevisedTable:
+        return self.revised_table("clock", "now bigint", lambda times: times.agg(F.max("now").alias("now")))

@@ -1,74 +1,101 @@
-"""Requests and replies matched as they arrive."""
+"""Requests and replies matched as they arrive, and the whole loop from those to the collectors.
+
+Each device's time is divided into periods. The polls that open in a period depend only on the messages from shortly
+before it to shortly after it. Spark's state store holds each of those messages under a key of its own, which also
+drops its copies, until the watermark has passed them all. The batch operators then match what is released. So a
+batch writes only its own messages to the state, and a poller with one socket is spread like any other.
+"""
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.clock import MILLISECOND, MINUTE
+from fleetgauge.jobs.conversion import point_table, quarantined_packets
+from fleetgauge.jobs.export import post_and_record, receipt_table
+from fleetgauge.operators import gauges
+from fleetgauge.operators.documents import encode_points
 from fleetgauge.operators.packets import decode_each
-from fleetgauge.operators.polls import IS_REPLY, POLL_COLUMNS, Traffic, conclude_polls, group_attempts
+from fleetgauge.operators.polls import (
+    IS_ATTEMPT,
+    IS_REPLY,
+    POLL_COLUMNS,
+    Traffic,
+    conclude_polls,
+    group_attempts,
+    with_settings,
+)
 from fleetgauge.sources import filesystem
-from fleetgauge.sources.tables import no_rows
-from fleetgauge.streaming.job import CarryingJob, Snapshot
+from fleetgauge.sources.tables import AppendTable, no_rows
+from fleetgauge.sources.transports import Transport
+from fleetgauge.streaming.job import StatefulJob, cached
 
-_MESSAGE = ("target", "flow", "direction", "oid", "packet_id", "ts", "request_id", "reason")
+_MESSAGE = ("packet_id", "ts", "target", "flow", "direction", "request_id", "oid", "reason")
 _POLL = (
     "poll_id bigint, target string, request_id bigint, oid string, ts timestamp, attempts int, "
     "outcome string, reply_packet_id bigint"
 )
-
-
-def _settled(horizon: int) -> str:
-    """Whether an attempt's poll can no longer change: no retry can join it, or none that would count."""
-    pause = "greatest(retry_us, 0)"
-    ended = f"unix_micros(last_ts) + {pause} < {horizon}"
-    used_up = f"try_multiply(greatest(retries + 1L, 1), {pause}) < {horizon} - unix_micros(opener.ts)"
-    return f"(opener.reported OR {ended} OR {used_up}) IS TRUE"
-
-
-def _pending(state: Snapshot) -> DataFrame:
-    """The messages that still matter.
-
-    Those are the requests and replies of unsettled polls, the replies whose request may yet come, and the last
-    requests of a poller that keeps repeating a settled poll. Marked as `reported`, they keep its next repeats
-    from counting as a new poll.
-    """
-    settled, horizon = _settled(state.horizon), state.horizon
-    needed = state.rows.where(f"NOT {settled} OR unix_micros(ts) + greatest(retry_us, 0) >= {horizon}")
-    answers = needed.where("reply IS NOT NULL").selectExpr("target", "flow", "'response'", "NULL", "reply.*", "false")
-    return needed.selectExpr(*_MESSAGE, f"{settled} AND unix_micros(ts) < {horizon}").union(answers)
+_POINT = "oid string, name string, unit string, as_double double, time_unix_nano bigint, document string"
+_LONGER_THAN_ANY_CAPTURE = 2**59
 
 
 @dataclass(frozen=True)
-class PollStream(CarryingJob):
+class PollStream(StatefulJob):
     """Appends each poll to the table `polls`, once no packet that could change it can arrive any more."""
 
     source = "packets"
-    clock = "ts"
     key = "packet_id"
-
-    def advance(self, previous: Snapshot | None, batch: DataFrame, horizon: int) -> DataFrame:
-        if filesystem.exists(self.fleet.spark, f"{self.output}/polls/batch=final"):
+    output_mode = "append"
+    reply_values: ClassVar[tuple[str, ...]] = ()
+
+    def watch(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals
+
+    def track(self, watched: DataFrame) -> DataFrame:
+        marked = watched.withWatermark("ts", f"{self.disorder + MILLISECOND} microseconds")
+        messages = decode_each(marked).where(f"({IS_ATTEMPT}) OR {IS_REPLY}")
+        last_reply = f"bigint(least((2D * greatest(retries, 0) + 1) * wait, {_LONGER_THAN_ANY_CAPTURE}))"
+        starts = "sequence(at - ahead - pmod(at - ahead, period), at + 2 * wait, period)"
+        # Like the end of a window, this time takes over the watermark from `ts`, and so decides when a row is released.
+        due = F.expr("timestamp_micros(start + period + ahead)").alias("due", metadata=marked.schema["ts"].metadata)
+        held = (
+            with_settings(messages, self.fleet.timings)
+            .selectExpr("*", "unix_micros(ts) AS at", "greatest(timeout_us, 0) AS wait", f"{last_reply} AS ahead")
+            .withColumns({"period": F.expr(f"greatest({MINUTE}, ahead + 2 * wait)"), "ts": F.timestamp_micros("at")})
+            .withColumn("start", F.explode(F.expr(starts)))
+            .select(due, F.expr("start = at - pmod(at, period) AS is_home"), *_MESSAGE, *self.reply_values)
+        )
+        return held.groupBy(*held.columns).count().drop("count")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if filesystem.exists(self.fleet.spark, f"{self.output}/_complete"):
             raise RuntimeError(f"the input of {self.output} was declared complete")
-        # A reply keeps only what an attempt stores of it, so that its copies stay equal.
-        fresh = decode_each(batch).withColumn("oid", F.expr(f"IF({IS_REPLY}, NULL, oid)"))
-        messages, envelopes = fresh.selectExpr(*_MESSAGE, "false AS reported"), batch.drop("payload")
-        if previous:
-            pending = _pending(previous)
-            messages, envelopes = messages.union(pending), envelopes.union(pending.select(*envelopes.columns))
-        early_replies = messages.where(f"{IS_REPLY} AND unix_micros(ts) >= {horizon}").distinct()
-        traffic = Traffic.from_messages(messages, like=envelopes)
-        attempts = group_attempts(traffic, self.fleet.timings, opener_columns=["reported"])
-        return attempts.unionByName(early_replies, allowMissingColumns=True)
-
-    def emit(self, state: Snapshot, batch_id: int) -> None:
-        self._publish(state.rows.where(_settled(state.horizon)), batch_id)
+        super().process(batch, batch_id)
+
+    def storable(self, watched: DataFrame) -> DataFrame:
+        return decode_each(watched)
+
+    def store(self, results: DataFrame, batch_id: int | str) -> None:
+        polls = self.conclude(results).select(*POLL_COLUMNS)
+        filesystem.publish(self.fleet.spark, f"{self.output}/polls/batch={batch_id}", polls.write.parquet)
+
+    def conclude(self, released: DataFrame) -> DataFrame:
+        """The polls that open in the periods whose messages were `released`."""
+        messages = released.groupBy(*_MESSAGE, *self.reply_values).agg(F.some("is_home").alias("is_home"))
+        traffic = Traffic.from_messages(messages, like=released)
+        attempts = group_attempts(traffic, self.fleet.timings, ["oid", *self.reply_values], ["is_home"])
+        return conclude_polls(attempts.where("opener.is_home"))
 
     def finish(self) -> DataFrame:
-        """Also store the polls that are still open. The job cannot take more input afterwards."""
-        if batches := filesystem.children(self.fleet.spark, f"{self.output}/state"):
-            state = self.snapshot(max(map(int, batches)))
-            self._publish(state.rows.where(f"NOT {_settled(state.horizon)}"), "final")
+        """Also conclude the polls that are still open. The job cannot take more input afterwards."""
+        spark = self.fleet.spark
+        if filesystem.children(spark, f"{self.checkpoint}/commits"):
+            filesystem.publish(spark, f"{self.output}/_complete", lambda path: filesystem.write_text(spark, path, ""))
+            with cached(self.state().select("key.*")) as held:
+                if held.count():
+                    self.store(held, "final")
         return self.result()
 
     def result(self) -> DataFrame:
@@ -77,6 +104,39 @@ class PollStream(CarryingJob):
             return no_rows(spark, _POLL)
         return spark.read.schema(_POLL).parquet(folder).select(*POLL_COLUMNS)
 
-    def _publish(self, attempts: DataFrame, batch: int | str) -> None:
-        polls = conclude_polls(attempts.where("NOT opener.reported")).select(*POLL_COLUMNS)
-        filesystem.publish(self.fleet.spark, f"{self.output}/polls/batch={batch}", polls.write.parquet)
+
+@dataclass(frozen=True)
+class CollectorStream(PollStream):
+    """The whole loop: matches polls, converts and names their values, posts each point and keeps `receipts`.
+
+    Only the reply that decides a poll is posted, over HTTP unless another `transport` is given. Without `name_host`
+    the documents have no resource. The table `points` has every poll and unusable datagram with its verdict.
+    """
+
+    reply_values = gauges.VALUE_COLUMNS
+
+    transport: Transport | None = None
+    in_flight: int = 1
+    name_host: bool = True
+
+    def inspect(self, watched: DataFrame, batch_id: int) -> None:
+        self._record(quarantined_packets(watched, decode_each(watched)))
+
+    def store(self, results: DataFrame, batch_id: int | str) -> None:
+        screened = gauges.screen_polls(self.conclude(results), self.fleet.unnamed_profiles, self.fleet.stored_mapping)
+        with cached(gauges.triage(screened)) as judged:
+            points = self._receipts().unseen(judged.where("kind = 'gauges'"))
+            documents = encode_points(points, name_host=self.name_host).withColumn("document", F.col("body"))
+            post_and_record(documents, self._receipts(), self.transport, self.in_flight)
+            self._record(judged)
+
+    def result(self) -> DataFrame:
+        return self._receipts().read().withColumnRenamed("document", "body")
+
+    def _receipts(self) -> AppendTable:
+        return receipt_table(self.fleet.spark, self.output, "poll_id", _POINT, hourly=True)
+
+    def _record(self, verdicts: DataFrame) -> None:
+        table = point_table(self.fleet.spark, self.output, "poll_id", hourly=True)
+        blank = no_rows(self.fleet.spark, table.schema)
+        table.append(table.unseen(verdicts).unionByName(blank, allowMissingColumns=True))

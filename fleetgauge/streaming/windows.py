@@ -1,19 +1,21 @@
 """Summaries over windows of event time."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetgauge.functions.clock import HOUR, MINUTE, SECOND, floor_time, micros_between
 from fleetgauge.operators.delivery import classify_receipts
 from fleetgauge.operators.series import finite_values
 from fleetgauge.scaling.copies import thin_copies
 from fleetgauge.sources.tables import AppendTable, VersionedTable
-from fleetgauge.streaming.job import DEFAULT_INTERVAL, StreamJob, cached
+from fleetgauge.streaming.job import StatefulJob, StreamJob, cached
+from fleetgauge.streaming.revisions import RevisedTable
 
 _PARTITION_SPAN = 6 * HOUR
+_WINDOWS = "oid string, window_start timestamp, points bigint, min_value double, max_value double, mean_value double"
 _SEEN = "receipt_id bigint, ts timestamp"
 
 
@@ -22,8 +24,8 @@ def on_time(tolerance: int) -> Column:
     return F.isnull("ts") | (F.abs(micros_between("ts", "received_at")) <= tolerance)
 
 
-def time_partition(ts: str) -> Column:
-    """Partitions results by time, so that a batch rewrites only the recent part of a table."""
+def time_partition(ts: Column | str) -> Column:
+    """Partitions results by time, so that a merge rewrites only the recent part of a table."""
     return F.unix_seconds(floor_time(ts, _PARTITION_SPAN))
 
 
@@ -37,39 +39,30 @@ def _fullest(windows: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class GaugeWindows(StreamJob):
+class GaugeWindows(StatefulJob):
     """Keeps the table `windows`: each OID across the fleet, in windows of `width` microseconds.
 
-    Samples stamped more than `tolerance` from their arrival go to the table `off_time` instead. Arrival
-    times may be out of order by `disorder`; a window leaves memory once no sample can reach it any more.
-    Spark fixes the number of `state_stores` at the first start. By default there is one for each core that
-    the application has then, so give the number where executors are allocated dynamically.
+    Samples stamped more than `tolerance` from their arrival go to the table `off_time` instead, each once. A window
+    leaves memory when no sample can reach it any more. Where one sample can arrive in a flood of copies,
+    `thin_floods` drops most of them before the shuffle, at the price of passing the stream through Python.
     """
 
     source = "samples"
+    key = "sample_id"
 
     width: int = 5 * MINUTE
     tolerance: int = 10 * MINUTE
-    disorder: int = 10 * MINUTE
-    state_stores: int | None = None
-
-    def start(self, arrivals: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> list[StreamingQuery]:
-        # Every batch commits every store, so the shuffle partitions of a batch session are far too many.
-        spark, setting = arrivals.sparkSession, "spark.sql.shuffle.partitions"
-        usual = spark.conf.get(setting)
-        spark.conf.set(setting, self.state_stores or spark.sparkContext.defaultParallelism)
-        try:
-            return super().start(arrivals, interval)
-        finally:
-            spark.conf.set(setting, usual)
-
-    def sinks(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+    thin_floods: bool = False
+
+    def watch(self, arrivals: DataFrame) -> DataFrame:
+        return finite_values(arrivals, "received_at")
+
+    def track(self, watched: DataFrame) -> DataFrame:
         # One clock may run ahead by the tolerance and the next behind. A watermark excludes its own instant.
         delay = 2 * self.tolerance + self.disorder + SECOND
-        windows = (
-            finite_values(arrivals.where(on_time(self.tolerance)))
-            .drop("target")
-            .transform(thin_copies, "sample_id")
+        values = watched.where(on_time(self.tolerance)).drop("target", "received_at")
+        return (
+            (thin_copies(values, "sample_id") if self.thin_floods else values)
             .withWatermark("ts", f"{delay} microseconds")
             .dropDuplicates(["sample_id", "ts"])
             .groupBy("oid", F.window("ts", f"{self.width} microseconds"))
@@ -81,21 +74,23 @@ class GaugeWindows(StreamJob):
             )
             .selectExpr("oid", "window.start AS window_start", "* EXCEPT (oid, window)")
         )
-        off_time = finite_values(arrivals.where(~on_time(self.tolerance)), "received_at")
-        return {
-            "windows": windows.writeStream.outputMode("update").foreachBatch(self.process),
-            "off_time": off_time.writeStream.format("parquet").option("path", f"{self.output}/off_time"),
-        }
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as changes:
-            self._table().merge(changes, _fullest)
+    def is_late(self, batch_id: int) -> Column:
+        # Spark's built-in operators judge lateness by the watermark of the batch before.
+        return on_time(self.tolerance) & super().is_late(max(batch_id - 1, 0))
+
+    def inspect(self, watched: DataFrame, batch_id: int) -> None:
+        self.set_aside("off_time", watched.where(~on_time(self.tolerance)))
+
+    def store(self, results: DataFrame, batch_id: int) -> None:
+        self._windows.add(results, batch_id)
 
     def result(self) -> DataFrame:
-        return self._table().read()
+        return self._windows.read()
 
-    def _table(self) -> VersionedTable:
-        return VersionedTable(self.fleet.spark, f"{self.output}/windows", time_partition("window_start"))
+    @cached_property
+    def _windows(self) -> RevisedTable:
+        return self.revised_table("windows", _WINDOWS, _fullest, time_partition("window_start"))
 
 
 @dataclass(frozen=True)

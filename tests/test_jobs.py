@@ -1,12 +1,14 @@
 """Batch jobs: what they store, and what happens when they are stopped or run again."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from fleetgauge.fleet import Fleet
+from fleetgauge.functions.clock import HOUR, SECOND
 from fleetgauge.jobs import archive, captures, conversion, export, history
 from fleetgauge.sources.tables import VersionedTable
 from tests.builders import OID, at, device, integer, reply, request, sample, values
@@ -120,3 +122,51 @@ def test_a_point_is_renamed_only_once(make_fleet, output):
     for _ in range(2):
         renamed = archive.backfill_names(fleet, output)
         assert values(renamed, "name", "unit", "old_name") == [("snmp.2.0", "ms", "snmp.1.0")]
+
+
+def test_a_reply_just_past_the_end_of_a_capture_counts_on_the_rerun(make_fleet, output):
+    tables, rows = {"targets": [device(1, "a")], "oid_files": [("list", OID)]}, [request(1, 0), reply(2, 0.1)]
+    assert conversion.convert_capture(make_fleet(packets=rows[:1], **tables), output).isEmpty()
+    assert values(conversion.convert_capture(make_fleet(packets=rows, **tables), output), "poll_id") == [1]
+    assert len(_lines(f"{output}/documents")) == 1
+
+
+@pytest.mark.parametrize("job", [archive.ingest_logs, archive.backfill_names])
+def test_completed_and_new_log_lines_count_on_the_rerun(make_fleet, output, job):
+    line = json.dumps({"resourceMetrics": [{"scopeMetrics": [{"metrics": [{"gauge": {"dataPoints": [{}]}}]}]}]})
+    assert values(job(make_fleet(collector_log=[("log", 1, line), ("log", 2, line[:30])]), output), "line_no") == [1]
+    grown = make_fleet(collector_log=[("log", line_no, line) for line_no in (1, 2, 3)])
+    assert sorted(values(job(grown, output), "line_no")) == [1, 2, 3]
+
+
+def test_new_samples_go_into_further_documents(make_fleet, output):
+    tables, rows = {"targets": [device(1, "a")], "oid_files": [("list", OID)]}, [sample(n, -n, n) for n in range(5)]
+    export.export_backlog(make_fleet(samples=rows[:3], **tables), output, max_points=2)
+    batches = export.export_backlog(make_fleet(samples=rows, **tables), output, max_points=2)
+    assert sorted(values(batches, "doc_no", "n_points")) == [(1, 2), (2, 1), (3, 2)]
+    assert _lines(f"{output}/documents") == sorted(values(batches, "body"))
+
+
+def test_a_stopped_expiry_loses_and_doubles_nothing(spark, frame, output, monkeypatch):
+    rows = [sample(1, 0, 10), sample(2, 3599, 20), sample(3, 3600, 30)]
+    stored, now = history.History.at(spark, output), int(at(10_799).timestamp()) * SECOND
+    stored.load(frame("samples", rows))
+    expected = [(at(0), "hour", 2, 10, 20, 15, 20), (at(3600), "raw", 1, 30, 30, 30, 30)]
+    with monkeypatch.context() as stopping:
+        stopping.setattr(history.History, "_delete_summarised", lambda _: None)
+        stored.expire(HOUR, now)
+    assert sorted(values(stored.read().drop("target", "oid"))) == expected
+
+    stored.load(frame("samples", [*rows, sample(4, 3600, 30)]))
+    stored.expire(HOUR, now)
+    assert sorted(values(stored.read().drop("target", "oid"))) == expected
+    assert sum(pq.read_metadata(file).num_rows for file in Path(output, "readings").rglob("*.parquet")) == 1
+
+
+def test_lists_of_any_name_and_length_can_be_polled(spark, make_fleet, tmp_path):
+    (tmp_path / "lists").mkdir()
+    for name in ("_core.txt", ".edge", "plain"):
+        (tmp_path / "lists" / name).write_text("\n".join(f"1.3.{arc}.0" for arc in range(130)))
+    targets = [device(1, "a", list_id="_core.txt"), device(2, "b", list_id=".edge")]
+    fleet = replace(make_fleet(targets=targets), oid_folder=str(tmp_path / "lists"))
+    assert (fleet.plan.count(), replace(fleet, max_oids=None).plan.count()) == (256, 260)

@@ -1,5 +1,6 @@
 """Streaming jobs under disorder, copies in later batches, and stops at the worst moments."""
 
+import json
 from contextlib import suppress
 from pathlib import Path
 
@@ -23,7 +24,7 @@ from fleetgauge.sources.tables import AppendTable
 from fleetgauge.streaming.gauges import GaugeStream, LatestGauges
 from fleetgauge.streaming.incidents import SilentDevices, ThresholdAlerts
 from fleetgauge.streaming.job import StreamJob
-from fleetgauge.streaming.polls import PollStream
+from fleetgauge.streaming.polls import CollectorStream, PollStream
 from fleetgauge.streaming.windows import DeliveryErrors, GaugeWindows
 from tests.builders import OID, URL, arrow_table, at, device, recording_transport, reply, request, sample, values
 from tests.comparison import assert_same, defined
@@ -104,7 +105,7 @@ def test_the_row_operators_run_on_a_stream_without_state(spark, make_fleet, tmp_
 
 def test_a_running_stream_picks_up_each_new_file(spark, make_fleet, output):
     job = LatestGauges(make_fleet(targets=[device(1, "a")], oid_files=[("list", OID)]), output)
-    [query] = job.start(read_arrivals(spark, "samples", _arrive(job, [])), "100 milliseconds")
+    query = job.start(read_arrivals(spark, "samples", _arrive(job, [])), "100 milliseconds")
     try:
         for arriving, newest in [(sample(1, 10, 1), 1), (sample(2, 5, 2), 1), (sample(3, 10, 3), 3)]:
             _arrive(job, [arriving])
@@ -131,7 +132,7 @@ def test_a_poll_is_emitted_when_nothing_can_change_it_and_then_forgotten(spark,
     assert len(_feed(job, request(1, 0))) == 1
 
     assert values(spark.read.parquet(f"{output}/too_late"), "packet_id") == [1]
-    assert sorted(values(job.snapshot(2).rows, "packet_id")) == [4, 5]
+    assert set(values(job.state().select("key.packet_id"))) == {4, 5}
     assert values(job.finish(), "poll_id", "outcome") == [(1, "ok"), (4, "exhausted"), (5, "exhausted")]
     with pytest.raises(StreamingQueryException, match="declared complete"):
         _feed(job, request(6, 800))
@@ -142,7 +143,7 @@ def test_a_request_that_is_repeated_for_ever_is_one_poll_and_does_not_pile_up(ma
     for batch_id in range(3):
         repeats = (request(n, 2 * n) for n in range(100 * batch_id, 100 * batch_id + 100))
         assert _feed(job, *repeats) == [(0, "a", 1, OID, at(0), 3, "exhausted", None)]
-        assert job.snapshot(batch_id).rows.count() < 110
+        assert job.state().count() < 110
     assert job.finish().count() == 1
 
 
@@ -181,9 +182,41 @@ def test_a_flood_of_copies_is_thinned_before_it_moves(spark):
     assert values(thin_copies(rows, "id")) == [0] * 3 + [n for n in range(30_000) if n % 3]
 
 
-def test_windows_set_off_time_samples_aside_and_leave_memory(spark, make_fleet, output):
-    job = GaugeWindows(make_fleet(), output)
-    _feed(job, sample(1, 0, 4, received_at=at(600)), sample(2, 0, 9, received_at=at(600.000001)))
-    assert sorted(_feed(job, sample(3, 9000, 5))) == [(OID, at(0), 1, 4, 4, 4), (OID, at(9000), 1, 5, 5, 5)]
+def test_windows_set_each_off_time_or_late_sample_aside_once_and_leave_memory(spark, make_fleet, output):
+    job, off_time, late = GaugeWindows(make_fleet(), output), sample(2, 0, 9, received_at=at(600.000001)), sample(4, 7, 8)
+    _feed(job, sample(1, 0, 4, received_at=at(600)), off_time, off_time, sample(3, 9000, 5))
+    _feed(job, late, late, off_time)
+    assert sorted(_feed(job, late)) == [(OID, at(0), 1, 4, 4, 4), (OID, at(9000), 1, 5, 5, 5)]
     assert values(spark.read.parquet(f"{output}/off_time"), "sample_id") == [2]
-    assert spark.read.format("statestore").load(f"{output}/checkpoints/windows").count() == 1
+    assert values(spark.read.parquet(f"{output}/too_late"), "sample_id", "value") == [(4, 8)]
+    assert job.state().count() == 1
+
+
+def test_the_whole_loop_posts_only_the_replies_that_decide_a_poll(spark, make_fleet, tmp_path, output):
+    fleet = make_fleet(targets=[device(1, "a")], oid_files=[("list", OID)])
+    job = CollectorStream(fleet, output, recording_transport(tmp_path / "posts"), name_host=False)
+    late, wrong_id = [request(1, 0), reply(2, 1.000001)], [request(3, 10), reply(4, 10.1, request_id=9)]
+    assert _feed(job, *late, *wrong_id, request(5, 59), reply(7, 61.5), reply(8, 70, version=0)) == []
+    assert len(_feed(job, request(6, 61), reply(7, 61.5), request(9, 800), reply(10, 801))) == 1
+    for _ in range(2):
+        assert values(job.finish(), "poll_id", "as_double", "status") == [(5, 7.0, 202), (9, 7.0, 202)]
+
+    posted = sorted(json.loads(post.read_text())[-1] for post in (tmp_path / "posts").iterdir())
+    assert posted == sorted(values(job.result(), "body")) and '"resource"' not in posted[0]
+    refused = values(spark.read.parquet(f"{output}/points/kind=quarantine"), "poll_id", "reason")
+    assert refused == [(1, "exhausted"), (3, "exhausted"), (8, "version_mismatch")]
+
+
+def test_what_a_batch_writes_and_what_is_kept_do_not_grow_with_the_batches(spark, make_fleet, frame, output):
+    fleet = make_fleet(targets=[device(n, f"d{n}") for n in range(400)], oid_files=[("list", OID)])
+    job, sizes, written, kept = LatestGauges(fleet, output, compact_every=10, prune=True), {}, [], []
+    for batch_id in range(50):
+        devices = range(400) if batch_id == 0 else [batch_id]
+        batch = frame("samples", [sample(1000 * batch_id + n, batch_id, batch_id, f"d{n}") for n in devices])
+        job.process(batch.coalesce(1), batch_id)
+        before, sizes = sizes, {file: file.stat().st_size for file in Path(output).rglob("*.parquet")}
+        written.append(sum(size for file, size in sizes.items() if file not in before))
+        kept.append(sum(sizes.values()))
+    assert max(size for number, size in enumerate(written) if 0 < number % 10 < 9) < min(1.1 * written[1], written[0] / 2)
+    assert max(kept[40:]) < 1.25 * max(kept[20:30])
+    assert sorted(values(job.result(), "value")) == [0] * 351 + list(range(1, 50))
