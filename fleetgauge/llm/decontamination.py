@@ -66,7 +66,8 @@ class Decontaminator:
         """
         best = F.min(F.struct(-F.col("similarity"), "item_id"))["item_id"]
         found = self._search(documents, benchmark).groupBy(F.struct("doc_id", "content").alias("document"))
-        summary = found.agg(F.count("*").alias("n_items"), best.alias("item_id"), F.max("similarity").alias("similarity"))
+        highest = F.max("similarity").alias("similarity")
+        summary = found.agg(F.count("*").alias("n_items"), best.alias("item_id"), highest)
         flagged = annotate(documents, identity(), Directory.store(summary, "document").table)
         return flagged.withColumns({name: F.zeroifnull(name) for name in ("n_items", "similarity")})
 

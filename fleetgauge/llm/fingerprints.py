@@ -80,7 +80,8 @@ class ScaledSketch:
 
         Repeated rows give one row, and other columns are ignored.
         """
-        sketches = texts_of(documents).select("doc_id", F.xxhash64("text").alias("content"), self.of("text").alias("all"))
+        texts = texts_of(documents, F.xxhash64("text").alias("content"))
+        sketches = texts.withColumn("all", self.of("text"))
         hashes = sketches.select("doc_id", "content", F.explode_outer("all").alias("hash"))
         known = merged.select("hash", F.lit(True).alias("is_known")).distinct()
         share = F.try_divide(F.count("is_known"), F.count_if(F.col("hash") <= self._limit))

@@ -115,7 +115,8 @@ class JaccardJoin:
         shingles, offsets = self._sets(block)
         counts = sketch.estimates(shingles, answers)
         sizes, is_shared = np.diff(offsets), counts > 1
-        shingles, counts, offsets = shingles[is_shared].view(np.int64), counts[is_shared], offsets_of(is_shared)[offsets]
+        shingles, counts = shingles[is_shared].view(np.int64), counts[is_shared]
+        offsets = offsets_of(is_shared)[offsets]
         n_shared, ratio = np.diff(offsets), self._ratio
         prefix_lengths = n_shared + (-sizes * ratio.numerator // ratio.denominator) + 1
 
@@ -146,7 +147,8 @@ class JaccardJoin:
             if right is None:
                 return pa.record_batch(_summarise(left, *np.nonzero(np.triu(linked))), schema=layout)
             rows, columns = np.nonzero(linked)
-            return pa.record_batch(_summarise(pa.concat_arrays([left, right]), rows, columns + len(left)), schema=layout)
+            both = pa.concat_arrays([left, right])
+            return pa.record_batch(_summarise(both, rows, columns + len(left)), schema=layout)
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -159,7 +161,8 @@ class JaccardJoin:
         """For each class its `leader`, and the `n_links` of each of its documents within and beyond the class."""
         union = 2 * F.col("n_shingles") - F.col("n_shared")
         twins_link = F.col("n_shared") * self._ratio.denominator >= union * self._ratio.numerator
-        within = classes.select("twins", "doc_id", F.when(twins_link, F.col("copies") - 1).otherwise(0).alias("n_links"))
+        among_twins = F.when(twins_link, F.col("copies") - 1).otherwise(0)
+        within = classes.select("twins", "doc_id", among_twins.alias("n_links"))
         return (
             within.union(findings.select(within.columns))
             .groupBy("twins")

@@ -44,7 +44,9 @@ def map_chunks(rows: DataFrame, kernel: Callable[[pa.RecordBatch], Columns], sch
     return rows.withColumn("text", F.make_valid_utf8("text")).mapInArrow(apply, schema)
 
 
-def text_column(text: Column | str, kernel: Callable[[pa.Array], pa.Array], returns: str, max_rows: int = 4096) -> Column:
+def text_column(
+    text: Column | str, kernel: Callable[[pa.Array], pa.Array], returns: str, max_rows: int = 4096
+) -> Column:
     """The value that `kernel` gives each `text`. Invalid UTF-8 becomes U+FFFD."""
 
     def apply(texts: pa.Array) -> pa.Array:

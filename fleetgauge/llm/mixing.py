@@ -40,7 +40,8 @@ def cyclic_weights(cycle: Sequence[float]) -> Weigher:
     """The weights of `cycle` again and again, for the sources in the order of their code points, null last."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        sortable = sources.selectExpr("*", "true AS everything", "source IS NULL AS unnamed", "ifnull(source, '') AS name")
+        order = ("source IS NULL AS unnamed", "ifnull(source, '') AS name")
+        sortable = sources.selectExpr("*", "true AS everything", *order)
         ranked = Ordered(sortable, ["everything"], ["unnamed", "name"]).scan(sortable, place=row_number())
         weight = F.lit([float(weight) for weight in cycle])[((F.col("place") - 1) % len(cycle)).cast("int")]
         return ranked.select(*sources.columns, weight.alias("weight"))
@@ -101,7 +102,8 @@ def _thresholds(sized: DataFrame, targets: DataFrame, buckets: int, work: Worksp
         narrowed = work.store(_narrow(sized, searches, buckets))
         found.append(narrowed.where("low = high"))
         searches = narrowed.where("low < high").drop("words")
-    return reduce(DataFrame.union, found).selectExpr("origin", "share", "IF(2 * rest >= words, low + 1, low) AS threshold")
+    nearest = "IF(2 * rest >= words, low + 1, low) AS threshold"
+    return reduce(DataFrame.union, found).selectExpr("origin", "share", nearest)
 
 
 @dataclass(frozen=True)

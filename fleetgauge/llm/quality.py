@@ -57,7 +57,8 @@ def _views(chunk: pa.RecordBatch) -> Columns:
     size, n_words, n_lines = layout.sum(axis=1), np.maximum(words.counts, 1), layout[:, _LAYOUT.index("\n") + 1] + 1
     variety = np.diff(words.shingle_sets(1)[1]) / n_words
     measures = (np.log1p(size) / 16, np.log1p(size / n_lines) / 16, np.log1p(size / n_words) / 4, variety)
-    named = _histograms(owners(values.value_lengths().to_numpy()), values.flatten().to_numpy(), len(chunk), _VALUE_BUCKETS)
+    owner = owners(values.value_lengths().to_numpy())
+    named = _histograms(owner, values.flatten().to_numpy(), len(chunk), _VALUE_BUCKETS)
     metadata = np.column_stack([named / 4, _root_shares(layout), *measures])
 
     stored = (np.rint(view.clip(0, 1) * 255).astype(np.uint8) for view in (content, metadata))
@@ -153,7 +154,8 @@ class QualityModel:
                 summed = 0
                 for view, classifier in self.classifiers.items():
                     log_odds = self.calibrations[view].log_odds(classifier.log_odds(_features(batch, view)))
-                    batch, summed = batch.append_column(f"{view}_score", pa.array(probability(log_odds))), summed + log_odds
+                    batch = batch.append_column(f"{view}_score", pa.array(probability(log_odds)))
+                    summed += log_odds
                 yield batch.append_column("score", pa.array(probability(self.combined.log_odds(summed))))
 
         scores = "".join(f"{view}_score double, " for view in self.classifiers)

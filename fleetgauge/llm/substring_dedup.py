@@ -55,7 +55,8 @@ class SubstringDedup:
     def keep_first_occurrences(self, documents: DataFrame) -> DataFrame:
         """As `remove_repeats`, but with just the given columns, and without the documents that lost all words."""
         cut, columns = self._apply(documents)
-        return cut.where("n_removed = 0 OR n_removed < n_words").select(*(column.alias(name) for name, column in columns))
+        remaining = cut.where("n_removed = 0 OR n_removed < n_words")
+        return remaining.select(*(column.alias(name) for name, column in columns))
 
     def _apply(self, documents: DataFrame) -> tuple[DataFrame, list[tuple[str, Column]]]:
         """The result of the three passes, and where each column of `documents` is in it."""
@@ -112,7 +113,8 @@ class SubstringDedup:
             own = slice(bounds[row], bounds[row + 1])
             texts[row] = _without(texts[row], words, row, starts[own], ends[own])
         kept = pa.array(texts, pa.binary(), mask=block["text"].is_null().to_numpy()).view(pa.string())
-        spans = pa.StructArray.from_arrays([edge - words.offsets[document] for edge in (starts, ends)], ["start", "end"])
+        first_word = words.offsets[document]
+        spans = pa.StructArray.from_arrays([starts - first_word, ends - first_word], ["start", "end"])
         return kept, words.counts, np.diff(offsets_of(ends - starts)[bounds]), as_lists(spans, bounds)
 
 

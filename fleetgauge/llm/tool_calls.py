@@ -193,7 +193,8 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     and null or empty arguments as an empty object.
     """
     rows = _normalised(messages)
-    schemas = tools.groupBy(F.col("name").alias("tool")).agg(F.ifnull(F.min("parameters"), F.lit("true")).alias("schema"))
+    first_schema = F.ifnull(F.min("parameters"), F.lit("true"))
+    schemas = tools.groupBy(F.col("name").alias("tool")).agg(first_schema.alias("schema"))
     events = rows.dropDuplicates(["message"]).join(_layout(rows), "message")
     body = F.when(F.col("slot") > 0, F.try_element_at("calls", "slot")["arguments"]).otherwise(F.col("text"))
     inputs = (F.make_valid_utf8(column) for column in ("kind", "role", "id", "tool", body, "schema"))

@@ -81,7 +81,7 @@ def _grams(url: Column, max_order: int) -> Column:
 def _with_suffixes(grams: DataFrame, max_order: int) -> DataFrame:
     """For each order, the `suffix` of `gram` that has so many characters of `context`."""
     orders = grams.withColumn("order", F.explode(F.sequence(F.lit(0), F.lit(max_order))))
-    return orders.withColumn("suffix", F.right("gram", F.col("order") + 1)).withColumn("context", F.left("suffix", "order"))
+    return orders.selectExpr("*", "right(gram, order + 1) AS suffix", "left(suffix, order) AS context")
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,8 @@ def compare(frame):
     def measure(pairs, measures):
         texts = frame("number int, a string, b string", [(number, *pair) for number, pair in enumerate(pairs)])
         sketches = texts.select("number", SKETCH.of("a").alias("a"), SKETCH.of("b").alias("b"))
-        return [tuple(row[1:]) for row in sorted(sketches.select("number", *measures(F.col("a"), F.col("b"))).collect())]
+        rows = sketches.select("number", *measures(F.col("a"), F.col("b"))).collect()
+        return [tuple(row[1:]) for row in sorted(rows)]
 
     return measure
 
@@ -51,5 +52,6 @@ def test_containment_in_a_merged_collection(frame):
     first, second = prose(1, 900), prose(2, 900)
     merged = SKETCH.merge(frame(TEXTS, [(1, text(first)), (2, text(second)), (3, None)]))
     rows = [(1, text(first[:300]), 0), (1, text(first[:300]), 0), (2, text(prose(3, 300)), 0), (None, None, None)]
-    assert values(SKETCH.containment_in(frame(f"{TEXTS}, hash int", rows), merged)) == [(1, 1.0), (2, 0.0), (None, None)]
+    contained = SKETCH.containment_in(frame(f"{TEXTS}, hash int", rows), merged)
+    assert values(contained) == [(1, 1.0), (2, 0.0), (None, None)]
     assert SKETCH.containment_in(frame(TEXTS, []), SKETCH.merge(frame(TEXTS, []))).collect() == []

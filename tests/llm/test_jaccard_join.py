@@ -42,7 +42,7 @@ def test_equals_comparing_all_pairs(frame, percent, settings):
 
 def test_the_threshold_itself_links_and_twins_need_not_link_with_each_other(frame):
     words = [f"w{number}" for number in range(10)]
-    documents = [(1, text(words)), (2, text(words, ["a", "b"])), (3, text(words, ["c", "d"])), (4, text(words, [*"efg"]))]
+    documents = [(number, text(words, list(more))) for number, more in enumerate(["", "ab", "cd", "efg"], 1)]
     found = JaccardJoin().components(frame(TEXTS, documents))
     assert values(found) == [(1, 6, 1, 2), (2, 8, 1, 1), (3, 8, 1, 1), (4, 9, 4, 0)]
 

@@ -66,7 +66,8 @@ def test_without_examples_everything_is_undetermined(frame):
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, data_dir, table):
-    truth, rows = {row["doc_id"]: row["lang"] for row in table("documents")}, values(queries.language_id(spark, data_dir))
+    truth = {row["doc_id"]: row["lang"] for row in table("documents")}
+    rows = values(queries.language_id(spark, data_dir))
     right = [truth[doc_id] == lang for doc_id, held_out, lang, _ in rows if held_out]
     assert len(rows) == len(truth) and 0.2 < len(right) / len(rows) < 0.3
     assert np.mean(right) > 0.98 and all(0 <= score <= 1 for *_, score in rows)

@@ -55,7 +55,8 @@ def test_an_empty_table_gives_an_empty_mix(frame):
 
 def test_the_query_shares_all_words(spark, data_dir, table):
     rows, taken = queries.source_mix(spark, data_dir).collect(), Counter()
-    assert {row.doc_id: row.size for row in rows} == {row["doc_id"]: len(words_of(row["text"])) for row in table("documents")}
+    sizes = {row["doc_id"]: len(words_of(row["text"])) for row in table("documents")}
+    assert {row.doc_id: row.size for row in rows} == sizes
     for row in rows:
         taken[row.source, row.target] += row.taken
     assert sum(target for _, target in taken) == pytest.approx(sum(row.size for row in rows))

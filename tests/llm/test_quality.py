@@ -50,7 +50,8 @@ def test_a_bounded_sample_holds_the_lowest_draws(spark):
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, data_dir, table):
-    truth, rows = {row["doc_id"]: row["quality"] for row in table("labels")}, queries.quality_classifier(spark, data_dir)
+    truth = {row["doc_id"]: row["quality"] for row in table("labels")}
+    rows = queries.quality_classifier(spark, data_dir)
     judged = [row for row in rows.collect() if row.held_out and row.doc_id in truth]
     assert rows.count() == len(table("documents"))
     assert sum(row.predicted == truth[row.doc_id] for row in judged) >= 0.95 * len(judged) > 0

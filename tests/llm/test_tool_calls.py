@@ -38,7 +38,8 @@ def link(spark, frame):
 
     def linked(rows):
         messages = spark.createDataFrame(rows, MESSAGES).coalesce(1).selectExpr("*", "0 AS message", "0 AS position")
-        return link_tool_calls(messages, frame("name string, parameters string", schemas)).orderBy("conv_id", "position")
+        tools = frame("name string, parameters string", schemas)
+        return link_tool_calls(messages, tools).orderBy("conv_id", "position")
 
     return linked
 
@@ -124,7 +125,9 @@ def test_an_empty_table_stays_empty(link):
     assert link([]).collect() == []
 
 
-@pytest.mark.parametrize("text", ["{", "NaN", "1e999", '{"a":1,"a":2}', '"\\ud800"', pytest.param("[" * 10**5, id="deep")])
+@pytest.mark.parametrize(
+    "text", ["{", "NaN", "1e999", '{"a":1,"a":2}', '"\\ud800"', pytest.param("[" * 10**5, id="deep")]
+)
 def test_json_without_a_canonical_form_is_refused(text):
     with pytest.raises(ValueError):
         parse(text)

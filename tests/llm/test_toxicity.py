@@ -18,7 +18,9 @@ INSULTS = ["grobnik", "grobniks", "zarfle"]
 
 def example(seed: int, toxic: bool, n_words: int = 60, insults: list[str] = INSULTS) -> str:
     words = prose(seed, n_words)
-    return text([insults[(seed + at) % len(insults)] if toxic and at % 20 == 7 else word for at, word in enumerate(words)])
+    for place in range(7, n_words, 20) if toxic else ():
+        words[place] = insults[(seed + place) % len(insults)]
+    return text(words)
 
 
 def test_scores_follow_the_text_alone_and_do_not_depend_on_broadcasting(frame, configure):
