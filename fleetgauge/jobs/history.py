@@ -62,7 +62,8 @@ class History:
         fingerprint = F.expr("concat_ws(':', count(*), max(sample_id), bit_xor(xxhash64(sample_id)))")
         loads, merged = samples.groupBy(utc_date("received_at")).agg(fingerprint).collect(), self.readings.loads()
         # A reading from before the cutoff may be in a summary already, and must not count twice.
-        unexpired = timed(samples).where(f"ts >= timestamp_micros({merged['cutoff']})" if "cutoff" in merged else "true")
+        is_recent = f"ts >= timestamp_micros({merged['cutoff']})" if "cutoff" in merged else "true"
+        unexpired = timed(samples).where(is_recent)
         for day, content in sorted(loads):
             if merged.get(str(day)) != content:
                 load = _received_on(unexpired, day)

@@ -25,7 +25,8 @@ def reply_mismatches(traffic: Traffic, devices: DataFrame) -> DataFrame:
         "agent_error": "reply.error_status != 0",
         "extra_content": "reply.extra_content",
     }
-    replies = traffic.messages.where(IS_REPLY).selectExpr("packet_id AS reply_packet_id", "community AS reply_community")
+    answers = traffic.messages.where(IS_REPLY)
+    replies = answers.selectExpr("packet_id AS reply_packet_id", "community AS reply_community")
     return (
         match_attempts(traffic, devices, ["oid", "error_status", "extra_content"])
         .where("outcome = 'ok'")

@@ -98,8 +98,12 @@ class Deadband:
             .agg(F.expr("sort_array(collect_list(struct(place, unix_micros(ts) AS at, value))) AS readings"))
             .withColumn("marks", once(F.expr(strides)))
             .withColumn("kept", once(F.expr(kept)))
-            .selectExpr(*_CHUNK, "inline(transform(kept, (own, n) -> struct(own, IF(n = 0, anchor, kept[n - 1])))) AS (own, last)")
+            .withColumn("pairs", F.expr("transform(kept, (own, n) -> struct(own, IF(n = 0, anchor, kept[n - 1])))"))
+            .selectExpr(*_CHUNK, "inline(pairs) AS (own, last)")
             .selectExpr(
-                *_CHUNK, "own.*", f"{self._cause('own', 'last')} AS cause", "zeroifnull(own.place - last.place - 1) AS skipped"
+                *_CHUNK,
+                "own.*",
+                f"{self._cause('own', 'last')} AS cause",
+                "zeroifnull(own.place - last.place - 1) AS skipped",
             )
         )

@@ -37,7 +37,8 @@ def read_whole_files(spark: SparkSession, folder: str, name_column: str) -> Data
     listed = [(unquote(posixpath.basename(path)),) for path in files.inputFiles()]
     contents = files.select(_file_name().alias(name_column), F.col("value").alias("content"))
     names = spark.createDataFrame(listed, f"{name_column} string")
-    hidden = [(name, filesystem.read_text(spark, f"{folder}/{name}")) for name in filesystem.hidden_files(spark, folder)]
+    skipped = filesystem.hidden_files(spark, folder)
+    hidden = [(name, filesystem.read_text(spark, f"{folder}/{name}")) for name in skipped]
     visible = names.join(contents, name_column, "left").fillna({"content": ""})
     return visible.union(spark.createDataFrame(hidden, visible.schema))
 

@@ -57,7 +57,8 @@ def _revise(
 
 def _in_force(revisions: DataFrame) -> DataFrame:
     latest = F.expr("max_by(struct(ended, size, withdrawn, batch), batch) AS latest")
-    return revisions.groupBy("target", "began", "id").agg(latest).select("*", "latest.*").drop("latest").where("NOT withdrawn")
+    newest = revisions.groupBy("target", "began", "id").agg(latest)
+    return newest.select("target", "began", "id", "latest.*").where("NOT withdrawn")
 
 
 @dataclass(frozen=True)
@@ -205,7 +206,8 @@ class SilentDevices(IncidentJob):
     def result(self) -> DataFrame:
         now = F.lit(self._clock.read().first().now).cast("bigint")
         silences = self._incidents.read().where(F.ifnull("ended", now) - F.col("began") > F.col("size"))
-        return silences.selectExpr("target", "timestamp_micros(began) AS silent_from", "timestamp_micros(ended) AS resumed_at")
+        times = ("timestamp_micros(began) AS silent_from", "timestamp_micros(ended) AS resumed_at")
+        return silences.selectExpr("target", *times)
 
     @cached_property
     def _clock(self) -> RevisedTable:

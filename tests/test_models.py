@@ -105,9 +105,11 @@ def test_related_series_stay_in_one_model_among_many(frame, n_oids):
 
 def test_a_reading_beyond_the_plausible_scores_no_lower(frame):
     heat = [40] * 9 + [70, 71, 72, 149, 199, 201, 1e9]
-    rows = [(f"d{n:02}", oids.TEMPERATURE, at(3600 * hour), [40.0, now][hour]) for n, now in enumerate(heat) for hour in (0, 1)]
+    rows = [(f"d{n:02}", oids.TEMPERATURE, at(3600), now) for n, now in enumerate(heat)]
+    rows += [(target, oid, at(0), 40) for target, oid, *_ in rows]
     verdicts = [(f"d{n:02}", at(3600), int(now > 40)) for n, now in enumerate(heat)]
-    hours = faults.add_features(frame("target string, hour_start timestamp, faulty int", verdicts), frame(READINGS, rows))
+    reviewed = frame("target string, hour_start timestamp, faulty int", verdicts)
+    hours = faults.add_features(reviewed, frame(READINGS, rows))
     scores = values(faults.score(faults.train(hours.where("target < 'd12'")), hours), "score")
     assert scores[0] < 0.5 < scores[12] <= scores[13] <= scores[14] <= scores[15]
 

@@ -183,7 +183,8 @@ def test_a_flood_of_copies_is_thinned_before_it_moves(spark):
 
 
 def test_windows_set_each_off_time_or_late_sample_aside_once_and_leave_memory(spark, make_fleet, output):
-    job, off_time, late = GaugeWindows(make_fleet(), output), sample(2, 0, 9, received_at=at(600.000001)), sample(4, 7, 8)
+    job = GaugeWindows(make_fleet(), output)
+    off_time, late = sample(2, 0, 9, received_at=at(600.000001)), sample(4, 7, 8)
     _feed(job, sample(1, 0, 4, received_at=at(600)), off_time, off_time, sample(3, 9000, 5))
     _feed(job, late, late, off_time)
     assert sorted(_feed(job, late)) == [(OID, at(0), 1, 4, 4, 4), (OID, at(9000), 1, 5, 5, 5)]
@@ -217,6 +218,7 @@ def test_what_a_batch_writes_and_what_is_kept_do_not_grow_with_the_batches(spark
         before, sizes = sizes, {file: file.stat().st_size for file in Path(output).rglob("*.parquet")}
         written.append(sum(size for file, size in sizes.items() if file not in before))
         kept.append(sum(sizes.values()))
-    assert max(size for number, size in enumerate(written) if 0 < number % 10 < 9) < min(1.1 * written[1], written[0] / 2)
+    between_compactions = [size for number, size in enumerate(written) if 0 < number % 10 < 9]
+    assert max(between_compactions) < min(1.1 * written[1], written[0] / 2)
     assert max(kept[40:]) < 1.25 * max(kept[20:30])
     assert sorted(values(job.result(), "value")) == [0] * 351 + list(range(1, 50))
