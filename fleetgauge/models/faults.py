@@ -67,8 +67,8 @@ def train(examples: DataFrame) -> PipelineModel:
     """Fit a model to rows of `FEATURES` and `faulty`."""
     # One featureless example of each class is a prior that keeps the fit defined on few or one-sided verdicts.
     prior = examples.sparkSession.range(0, 2, 1, 1).selectExpr("id AS faulty", *(f"0D AS {name}" for name in FEATURES))
-    # A reading that is out of range may speak for a fault, but never against one.
-    lowest = Matrices.dense(1, len(FEATURES), [0 if name.endswith("_out_of_range") else -1e6 for name in FEATURES])
+    # More load or heat, also beyond the plausible, may speak for a fault, but never against one.
+    lowest = Matrices.dense(1, len(FEATURES), [-1e6 if name.endswith("_known") else 0 for name in FEATURES])
     regression = LogisticRegression(labelCol="faulty", family="binomial", regParam=0.01, maxIter=50, tol=1e-4)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     stages = [assembler, regression.setLowerBoundsOnCoefficients(lowest)]

@@ -1,18 +1,19 @@
 """Devices that restart together again and again, which points to shared power or a shared fault.
 
-Two targets are linked if each has two reboots that coincide with reboots of the other. Three measures keep
+Two targets are linked if each has two reboots that coincide with reboots of the other. Four measures keep
 this from growing with the square of the fleet, and none of them changes the result:
 
 - In a large fleet every reboot coincides with many others by chance. So a target is indexed by pairs of its
   own reboots, and meets only targets that are close in both times of a pair.
-- Targets that went down in the same two bursts, as in two power cuts, are all linked. Such a clique is
-  counted, and its members never meet each other.
+- A mass restart, however long it lasts, gives a crowd of targets their two main reboots. The links through
+  those are found by counting points in ranges of time, not by comparing them.
+- Targets that went down in the same two bursts are all linked that way, so such a clique never meets at all.
 - Links are counted where they are found. Only one per target and cell is kept, which connects the same groups.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import SECOND
@@ -24,6 +25,8 @@ from fleetgauge.scaling.scratch import materialize
 # A target with more reboots has too many pairs of them, and is matched reboot by reboot.
 _MAX_PAIRED_REBOOTS = 16
 _SLOTS_PER_BURST = 30
+# A cell is crowded if it has more targets than this share of a tile.
+_CROWDED = 1 / 16
 _NO_CLIQUE = "CAST(array() AS array<bigint>)"
 
 
@@ -37,13 +40,13 @@ def _cells_near(at: str, tolerance: int) -> Column:
 
 
 def _meet(visitors: DataFrame, residents: DataFrame, cell: Sequence[str], tile_size: int) -> DataFrame:
-    """Join on `cell`, except within a clique. A crowd is divided into tiles, so that its work goes to many tasks."""
-    crowd = [*cell, "other_clique"]
+    """Join on `cell`, except within a clique and between main reboots. Tiles spread the work over many tasks."""
+    crowd = [*cell, "other_clique", "other_is_main"]
     crowds = residents.groupBy(*crowd).agg(F.expr(f"ceil(count(*) / {tile_size}) AS tiles"))
     seated = lookup(residents, crowds, crowd).withColumn("tile", F.expr("pmod(xxhash64(other), tiles)"))
     touring = (
         lookup(visitors, crowds, cell)
-        .where(f"clique = {_NO_CLIQUE} OR clique != other_clique")
+        .where(f"(clique = {_NO_CLIQUE} OR clique != other_clique) AND NOT (is_main AND other_is_main)")
         .withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
     )
     return touring.join(seated.hint("merge"), [*crowd, "tile"]).where("target != other")
@@ -79,28 +82,77 @@ def _with_bursts(reboots: DataFrame, tolerance: int) -> DataFrame:
 def _histories(reboots: DataFrame, tolerance: int, tile_size: int) -> DataFrame:
     """Each target's sorted `times`, and its `clique` if over `tile_size` targets share its two largest bursts.
 
-    Those targets are the clique's `members`, and the smallest of them is its `leader`.
+    The times of its reboots in those bursts are `main`, if it is in a clique or their cell is crowded.
     """
-    histories = _with_bursts(reboots, tolerance).groupBy("target").agg(
-        F.expr("sort_array(collect_list(at)) AS times"),
-        F.expr("slice(sort_array(collect_list(burst), false), 1, 2).start AS clique"),
+    largest = F.slice(F.sort_array(F.collect_list(F.struct("burst", "at")), asc=False), 1, 2)
+    histories = (
+        _with_bursts(reboots, tolerance)
+        .groupBy("target")
+        .agg(F.expr("sort_array(collect_list(at)) AS times"), largest.alias("largest"))
+        .selectExpr("target", "times", "largest.burst.start AS clique", "sort_array(largest.at) AS main")
+        .withColumn("cell", F.array(_cell("main[0]", tolerance), _cell("main[1]", tolerance)))
+        .transform(materialize)
     )
-    cliques = histories.groupBy("clique").agg(F.expr("min(target) AS leader"), F.expr("count(*) AS members"))
-    if_large = F.expr(f"IF(members > {tile_size}, clique, {_NO_CLIQUE})")
-    return lookup(histories, cliques, "clique").withColumn("clique", if_large)
+    sizes = {key: histories.groupBy(key).agg(F.count("*").alias(f"in_{key}")) for key in ("clique", "cell")}
+    return lookup(lookup(histories, sizes["clique"], "clique"), sizes["cell"], "cell").selectExpr(
+        "target",
+        "times",
+        f"IF(in_clique > {tile_size}, clique, {_NO_CLIQUE}) AS clique",
+        f"IF(in_clique > {tile_size} OR in_cell > {tile_size * _CROWDED}, main, NULL) AS main",
+    )
+
+
+def _links_by_ranges(histories: DataFrame, tolerance: int) -> DataFrame:
+    """Per `target` and cell: the number of `links` through its `main` reboots, and the cell's smallest target.
+
+    The two times are a point in a grid. All points of a cell are linked. One in the next cell is linked if it lies
+    less far into its own, on each axis that differs. On the first axis that is so if at some bit of the offsets the
+    higher bits agree and this one does not; on the second it is a running count. So the work grows with the points.
+    """
+    points = histories.where("main IS NOT NULL").withColumns(
+        {f"c{axis}": _cell(f"main[{axis}]", tolerance) for axis in (0, 1)}
+    )
+    cells = points.groupBy("c0", "c1").agg(F.min("target").alias("other"), F.count("*").alias("members"))
+    within = lookup(points, cells, ["c0", "c1"]).selectExpr("target", "other", "members - 1 AS links")
+
+    def depth(axis: int) -> str:
+        offset = f"pmod(main[{axis}], {tolerance + 1})"
+        return f"CASE d{axis} WHEN 1 THEN {offset} WHEN -1 THEN {tolerance} - {offset} ELSE visits END"
+
+    roles = ", ".join(f"({a}, {b}, {visits})" for a in (-1, 0, 1) for b in (-1, 0, 1) if a or b for visits in (0, 1))
+    same_bits = Window.partitionBy("c0", "c1", "d0", "d1", "bit", F.expr("shiftright(x, bit + 1)"))
+    passed = F.sum(1 - F.col("visits")).over(same_bits.orderBy("y", F.desc("visits")))
+    beyond = (
+        points.selectExpr("*", f"inline(array({roles})) AS (d0, d1, visits)")
+        .withColumns({f"c{axis}": F.expr(f"c{axis} + visits * d{axis}") for axis in (0, 1)})
+        .withColumns({"x": F.expr(depth(0)), "y": F.expr(depth(1))})
+        .withColumn("bit", F.explode(F.lit(list(range(max(tolerance.bit_length(), 1))))))
+        .where("getbit(x, bit) = visits")
+        .withColumn("passed", passed)
+        .where("visits = 1 AND passed > 0")
+        .groupBy("target", "c0", "c1")
+        .agg(F.sum("passed").alias("links"))
+    )
+    return within.union(lookup(beyond, cells, ["c0", "c1"]).select("target", "other", "links"))
 
 
 def _links_by_pairs(histories: DataFrame, tolerance: int, tile_size: int) -> DataFrame:
     """Per `target` and cell: the smallest target linked to it there, `other`, and the number of those `links`."""
-    pairs = histories.selectExpr("target", "clique", "times", "posexplode(times) AS (i1, t1)")
-    pairs = pairs.selectExpr("*", "posexplode(times) AS (i2, t2)").where("i1 < i2")
-    residents = pairs.toDF("other", "other_clique", "other_times", "j1", "u1", "j2", "u2").withColumns(
+    pairs = (
+        histories.selectExpr("target", "clique", "main", "times", "posexplode(times) AS (i1, t1)")
+        .selectExpr("*", "posexplode(times) AS (i2, t2)")
+        .where("i1 < i2")
+        .withColumn("is_main", F.expr("array(t1, t2) <=> main"))
+    )
+    others = ("other", "other_clique", "other_main", "other_times", "j1", "u1", "j2", "u2", "other_is_main")
+    residents = pairs.toDF(*others).withColumns(
         {"c1": _cell("u1", tolerance), "c2": _cell("u2", tolerance)}
     )
     visitors = pairs.withColumn("c1", _cells_near("t1", tolerance)).withColumn("c2", _cells_near("t2", tolerance))
-    # Two targets can meet through several pairs of reboots. Their link counts at the earliest.
+    # Two targets can meet through several pairs of reboots. Their link counts at the main or else the earliest.
     met_before = f"""
-        size(times) + size(other_times) > 4
+        (abs(main[0] - other_main[0]) <= {tolerance} AND abs(main[1] - other_main[1]) <= {tolerance}) IS TRUE
+        OR size(times) + size(other_times) > 4
         AND exists(sequence(0, size(times) - 1), i -> exists(sequence(0, size(other_times) - 1), j ->
             abs(times[i] - other_times[j]) <= {tolerance}
             AND (i < i1 OR j < j1 OR (i > i1 AND j > j1 AND (i < i2 OR j < j2)))))
@@ -116,9 +168,10 @@ def _links_by_pairs(histories: DataFrame, tolerance: int, tile_size: int) -> Dat
 
 def _links_by_reboots(reboots: DataFrame, tolerance: int, tile_size: int) -> DataFrame:
     """Like `_links_by_pairs`, for the links that have a target that `is_frequent` at either end."""
-    tallies = reboots.groupBy("target", "is_frequent", "at").count().withColumn("clique", F.expr(_NO_CLIQUE))
-    residents = tallies.toDF("other", "is_frequent", "u", "u_copies", "other_clique")
-    visitors = tallies.where("is_frequent").selectExpr("target", "at AS t", "count AS t_copies", "clique")
+    tallies = reboots.groupBy("target", "is_frequent", "at").count()
+    tallies = tallies.selectExpr("*", f"{_NO_CLIQUE} AS clique", "false AS is_main")
+    residents = tallies.toDF("other", "is_frequent", "u", "u_copies", "other_clique", "other_is_main")
+    visitors = tallies.where("is_frequent").selectExpr("target", "at AS t", "count AS t_copies", "clique", "is_main")
     twice = "(min(t) < max(t) OR max(t_copies) > 1) AND (min(u) < max(u) OR max(u_copies) > 1)"
     links = (
         visitors.withColumn("cell", _cells_near("t", tolerance))
@@ -143,8 +196,7 @@ def restart_groups(falls: DataFrame, tolerance: int = 30 * SECOND, tile_size: in
     reboots = counted.selectExpr("target", "at", f"count > {_MAX_PAIRED_REBOOTS} AS is_frequent")
     histories = materialize(_histories(reboots.where("NOT is_frequent"), tolerance, tile_size))
     links = materialize(
-        histories.where(f"clique != {_NO_CLIQUE}")
-        .selectExpr("target", "leader AS other", "members - 1 AS links")
+        _links_by_ranges(histories, tolerance)
         .union(_links_by_pairs(histories, tolerance, tile_size))
         .union(_links_by_reboots(reboots, tolerance, tile_size))
     )

@@ -19,7 +19,8 @@ def _shared_folder(spark: SparkSession) -> str:
     if named := spark.conf.get("spark.checkpoint.dir", None):
         return f"{named}/fleetgauge-{context.applicationId}"
     if not context.getCheckpointDir():
-        context.setCheckpointDir(_temporary_folder(context.master))
+        own = _temporary_folder(context.master)
+        context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 

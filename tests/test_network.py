@@ -3,6 +3,7 @@
 from itertools import permutations
 from random import Random
 
+import numpy as np
 import pytest
 
 from fleetgauge.operators.restarts import restart_groups
@@ -60,3 +61,11 @@ def test_two_power_cuts_link_more_devices_than_could_be_compared(spark):
     boots = spark.range(50_000).selectExpr("id AS target", f"explode(array({', '.join(cuts)}, {own_reboot})) AS at")
     falls = boots.selectExpr("target", "timestamp_micros(at + 1) AS ts", "timestamp_micros(at) AS boot_ts")
     assert values(restart_groups(falls)) == [(target, 49_999, 0, 50_000) for target in range(50_000)]
+
+
+def test_power_cuts_of_five_minutes_are_counted_exactly(frame):
+    boots = np.random.default_rng(3).integers(0, 300, (3000, 2)) + [0, 50_000]
+    falls = [(target, at(n), at(int(boot))) for (target, n), boot in np.ndenumerate(boots)]
+    expected = (np.abs(boots[:, None] - boots) <= 30).all(axis=2).sum(axis=1) - 1
+    groups = restart_groups(frame("target int, ts timestamp, boot_ts timestamp", falls), tile_size=400)
+    assert values(groups, "links", "group_size") == [(links, 3000) for links in expected]
