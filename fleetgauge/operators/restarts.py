@@ -133,7 +133,7 @@ def _links_by_ranges(histories: DataFrame, tolerance: int) -> DataFrame:
         .groupBy("target", "c0", "c1")
         .agg(F.sum("passed").alias("links"))
     )
-    return within.union(lookup(beyond, cells, ["c0", "c1"]).select("target", "other", "links"))
+    return within.where("links > 0").union(lookup(beyond, cells, ["c0", "c1"]).select("target", "other", "links"))
 
 
 def _links_by_pairs(histories: DataFrame, tolerance: int, tile_size: int) -> DataFrame:
