@@ -4,7 +4,7 @@ A source is taken whole as often as its target allows. The rest of the target go
 hashes. A histogram of words by hash bucket shows in which bucket that rest runs out, and only that bucket is
 divided further, until one document is left. All budgets use the same hash, so a smaller mix is part of a larger.
 
-Everything is an aggregation or a join in the JVM. No source is gathered in one task, nor the sources on the driver.
+Everything is an aggregation or a join in the JVM. No source is gathered in one task, and no table is collected.
 """
 
 from collections.abc import Callable, Mapping, Sequence

@@ -5,8 +5,8 @@ and language, its size and its layout. In each round both judge all unlabelled d
 which it is confident to the other. At the end each view is calibrated on labels that neither has learned from, and
 their log-odds are added and calibrated once more.
 
-Features are computed once, and all judging runs on the executors. Only the two fits run on the driver, on samples
-whose sizes are parameters.
+Features are computed once, and all judging runs on the executors. Only the examples for the two fits are
+collected, as samples whose sizes are parameters.
 """
 
 import string
