@@ -69,6 +69,7 @@ class Workspace:
     def store(self, rows: DataFrame) -> DataFrame:
         """As `materialize`, until the end of the block."""
         folder = new_folder(rows.sparkSession, _shared_folder(rows.sparkSession), "work")
+        # Noted before it is filled, so that a failed write is removed as well.
         self._folders[rows] = folder
         table = _store(rows, f"{folder.path}/rows")
         self._folders[table] = self._folders.pop(rows)
