@@ -57,11 +57,13 @@ class History:
         return cls(reading_store(spark, output), VersionedTable(spark, f"{output}/summaries", utc_date("ts")))
 
     def load(self, samples: DataFrame) -> None:
-        """Merge `samples`, one load per UTC date of arrival. Loads that were merged unchanged are skipped."""
+        """Merge `samples`, one load per UTC date of arrival. Loads that were merged unchanged are skipped.
+
+        So are samples of hours that have expired: they may be in a summary already, and must not count twice.
+        """
         self._delete_summarised()
         fingerprint = F.expr("concat_ws(':', count(*), max(sample_id), bit_xor(xxhash64(sample_id)))")
         loads, merged = samples.groupBy(utc_date("received_at")).agg(fingerprint).collect(), self.readings.loads()
-        # A reading from before the cutoff may be in a summary already, and must not count twice.
         is_recent = f"ts >= timestamp_micros({merged['cutoff']})" if "cutoff" in merged else "true"
         unexpired = timed(samples).where(is_recent)
         for day, content in sorted(loads):
