@@ -101,7 +101,7 @@ def _stream_options() -> argparse.ArgumentParser:
     options = _job_options()
     options.add_argument("--arrivals", required=True, help="folder in which new Parquet files appear")
     options.add_argument("--max-files", type=int, help="most files to take into one batch")
-    options.add_argument("--compact-every", type=int, help="batches between compactions of a revised table (60)")
+    options.add_argument("--compact-every", type=int, help="batches between compactions of the output (60)")
     options.add_argument("--prune", action="store_true", help="remove the files of this run that compaction replaces")
     timing = options.add_mutually_exclusive_group()
     timing.add_argument("--every", default=DEFAULT_INTERVAL, help="time between batches (%(default)s)")

@@ -16,6 +16,10 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _draft_beside(path: str) -> str:
+    return posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
+
+
 class OwnFolder:
     """A folder that this run made, through `new_folder` or `publish`, and so may remove."""
 
@@ -27,6 +31,13 @@ class OwnFolder:
         system, location = _locate(self._spark, posixpath.join(self.path, child))
         system.delete(location, True)
 
+    def replace_with(self, successor: str) -> None:
+        """Put the folder `successor` in this one's place. Readers never see a part of either, or both."""
+        retired = OwnFolder(self._spark, _draft_beside(self.path))
+        rename(self._spark, self.path, retired.path)
+        rename(self._spark, successor, self.path)
+        retired.remove()
+
 
 def new_folder(spark: SparkSession, parent: str, label: str) -> OwnFolder:
     """Make a folder below `parent`, under a name that was never used."""
@@ -75,7 +86,7 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Own
     """
     if exists(spark, path):
         return None
-    draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
+    draft = _draft_beside(path)
     write(draft)
     rename(spark, draft, path)
     return OwnFolder(spark, path)

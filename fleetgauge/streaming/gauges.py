@@ -10,9 +10,10 @@ from fleetgauge.jobs.conversion import accepted, judge_new_replies, point_table
 from fleetgauge.jobs.export import deliver_points, receipt_table
 from fleetgauge.operators import gauges
 from fleetgauge.operators.documents import encode_points
-from fleetgauge.sources.documents import publish_documents
+from fleetgauge.sources.documents import as_lines, read_documents, write_lines
 from fleetgauge.sources.tables import AppendTable
 from fleetgauge.sources.transports import Transport
+from fleetgauge.streaming.batches import BatchFolders
 from fleetgauge.streaming.job import StreamJob, cached
 from fleetgauge.streaming.revisions import RevisedTable
 
@@ -38,8 +39,7 @@ class GaugeStream(StreamJob):
         table = self._table()
         with cached(judge_new_replies(batch, self.fleet, table)) as judged:
             points = judged.where("kind = 'gauges'")
-            documents = encode_points(points, name_host=self.name_host)
-            publish_documents(documents, f"{self.output}/documents/batch={batch_id}")
+            self._documents.add(as_lines(encode_points(points, name_host=self.name_host)), batch_id)
             if self.transport:
                 receipts = receipt_table(self.fleet.spark, self.output, "packet_id", hourly=True)
                 deliver_points(receipts.unseen(points), receipts, self.transport, self.in_flight, self.name_host)
@@ -52,6 +52,13 @@ class GaugeStream(StreamJob):
     def _table(self) -> AppendTable:
         return point_table(self.fleet.spark, self.output, "packet_id", hourly=True)
 
+    @cached_property
+    def _documents(self) -> BatchFolders:
+        def by_endpoint(folder: str) -> DataFrame:
+            return read_documents(self.fleet.spark, folder).hint("rebalance", "endpoint")
+
+        return self.batch_folders("documents", by_endpoint, write_lines)
+
 
 def newest_points(points: DataFrame) -> DataFrame:
     """Of each series, the point with the greatest `ts` and then the highest `sample_id`."""

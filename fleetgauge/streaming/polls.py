@@ -7,6 +7,7 @@ batch writes only its own messages to the state, and a poller with one socket is
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,7 @@ from fleetgauge.operators.polls import (
 from fleetgauge.sources import filesystem
 from fleetgauge.sources.tables import AppendTable, no_rows
 from fleetgauge.sources.transports import Transport
+from fleetgauge.streaming.batches import BatchFolders
 from fleetgauge.streaming.job import StatefulJob, cached
 
 _MESSAGE = ("packet_id", "ts", "target", "flow", "direction", "request_id", "oid", "reason")
@@ -78,8 +80,7 @@ class PollStream(StatefulJob):
         return decode_each(watched)
 
     def store(self, results: DataFrame, batch_id: int | str) -> None:
-        polls = self.conclude(results).select(*POLL_COLUMNS)
-        filesystem.publish(self.fleet.spark, f"{self.output}/polls/batch={batch_id}", polls.write.parquet)
+        self._polls.add(self.conclude(results).select(*POLL_COLUMNS), batch_id)
 
     def conclude(self, released: DataFrame) -> DataFrame:
         """The polls that open in the periods whose messages were `released`."""
@@ -99,11 +100,21 @@ class PollStream(StatefulJob):
         return self.result()
 
     def result(self) -> DataFrame:
-        spark, folder = self.fleet.spark, f"{self.output}/polls"
+        return self._read_polls(self._polls.path)
+
+    def _read_polls(self, folder: str) -> DataFrame:
+        spark = self.fleet.spark
         if not filesystem.exists(spark, folder):
             return no_rows(spark, _POLL)
         return spark.read.schema(_POLL).parquet(folder).select(*POLL_COLUMNS)
 
+    @cached_property
+    def _polls(self) -> BatchFolders:
+        def in_full_files(folder: str) -> DataFrame:
+            return self._read_polls(folder).hint("rebalance")
+
+        return self.batch_folders("polls", in_full_files, lambda polls, folder: polls.write.parquet(folder))
+
 
 @dataclass(frozen=True)
 class CollectorStream(PollStream):
