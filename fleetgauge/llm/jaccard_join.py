@@ -8,11 +8,15 @@
    the prefixes by rarity finds the tiles that have to meet.
 4. Where tiles meet, `prefix_filter` intersects the filters of all orders and verifies what is left. Only counts
    and a spanning forest leave the task, so pairs of documents never become rows.
+
+Counting links needs every two tiles of a group of near copies to meet, but finding the groups does not. There, the
+tiles first meet along a tree, which connects nearly all of a large group in linear time. What is connected then gets
+tiles of its own, and those still meet all others but no longer each other.
 """
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -39,6 +43,7 @@ _PROFILES = (
 _FINDINGS = "twins binary, doc_id bigint, reaches bigint, n_links bigint"
 _SHINGLES_PER_TILE = 2**18
 _HIGHEST_COUNT = 2**16 - 1
+_TREE_BRANCHES = 8
 
 
 @dataclass(frozen=True)
@@ -69,34 +74,56 @@ class JaccardJoin:
         and links with nothing. A repeated row links with its copies, and rows that share an id are one node of the
         graph. A row with a null id links with nothing and has a null component.
         """
-        with Workspace() as work:
-            profiles = work.store(self._profiles(texts_of(documents)))
-            linkable = profiles.where("twins IS NOT NULL")
-            classes = work.store(_twin_classes(linkable))
-            findings = work.store(self._compare(_meetings(work.store(self._tiles(classes)))))
-            members = work.store(
-                lookup(linkable.select("doc_id", "n_shingles", "twins"), self._count_links(classes, findings), "twins")
-            )
-            edges = findings.select("doc_id", "reaches").union(members.where("n_links > 0").select("doc_id", "leader"))
-            alone = profiles.where("twins IS NULL").selectExpr("doc_id", "n_shingles", "0L AS n_links")
-            return materialize(
-                alone.union(members.select(alone.columns))
-                .transform(lookup, connected_components(edges).toDF("doc_id", "lowest"), "doc_id", "left")
-                .selectExpr("doc_id", "n_shingles", "coalesce(lowest, doc_id) AS component_id", "n_links")
-            )
+        return self._join(documents, self._all_links)
+
+    def groups(self, documents: DataFrame) -> DataFrame:
+        """The same as `components` but without `n_links`, so documents known to be connected are not compared."""
+        return self._join(documents, self._spanning_links).drop("n_links")
 
     def keep_one_of_each(self, documents: DataFrame) -> DataFrame:
-        """`documents` with all their columns, but of each of the `components` only the one with the smallest id.
+        """`documents` with all their columns, but of each of their `groups` only the one with the smallest id.
 
         A repeated row stays once. Rows that link with nothing stay.
         """
-        surplus = self.components(documents).where("doc_id != component_id").select("doc_id")
+        surplus = self.groups(documents).where("doc_id != component_id").select("doc_id")
         slots = slots_of(documents)
         slot_of = {name.lower(): slot for slot, name in slots.items()}
         kept = documents.toDF(*slots).join(surplus.hint("merge"), F.col(slot_of["doc_id"]) == F.col("doc_id"), "anti")
         # The join's shuffle has already brought repeated rows together.
         return kept.dropDuplicates([slot_of["doc_id"], slot_of["text"]]).toDF(*documents.columns)
 
+    def _join(self, documents: DataFrame, find_links: Callable[[DataFrame, Workspace], DataFrame]) -> DataFrame:
+        with Workspace() as work:
+            profiles = work.store(self._profiles(texts_of(documents)))
+            linkable = profiles.where("twins IS NOT NULL")
+            classes = work.store(_twin_classes(linkable))
+            findings = find_links(classes, work)
+            members = work.store(
+                lookup(linkable.select("doc_id", "n_shingles", "twins"), self._count_links(classes, findings), "twins")
+            )
+            edges = findings.select("doc_id", "reaches").union(members.where("n_links > 0").select("doc_id", "leader"))
+            alone = profiles.where("twins IS NULL").selectExpr("doc_id", "n_shingles", "0L AS n_links")
+            placed = _with_components(alone.union(members.select(alone.columns)), edges)
+            return materialize(placed.select("doc_id", "n_shingles", "component_id", "n_links"))
+
+    def _all_links(self, classes: DataFrame, work: Workspace) -> DataFrame:
+        """Findings in which every link between two `classes` counts once."""
+        tiles = work.store(self._tiles(classes))
+        return work.store(self._compare(_all_meetings(tiles)))
+
+    def _spanning_links(self, classes: DataFrame, work: Workspace) -> DataFrame:
+        """Findings that connect the same `classes` as `_all_links`, though links may count twice or not at all."""
+        tiles = work.store(self._tiles(classes))
+        crowded = tiles.where("parent IS NOT NULL")
+        if crowded.isEmpty():
+            return work.store(self._compare(_all_meetings(tiles)))
+        early = work.store(self._compare(_tree_meetings(crowded)))
+        linked = _with_components(early.select("twins", "doc_id").distinct(), early.select("doc_id", "reaches"))
+        large = linked.groupBy("component_id").count().where(F.col("count") > self.sets_per_tile)
+        settled = work.store(lookup(linked, large, "component_id").selectExpr("twins", "component_id AS settled"))
+        tiles = work.replace(tiles, self._tiles(lookup(classes.drop("settled"), settled, "twins", "left")))
+        return early.union(work.store(self._compare(_open_meetings(tiles))))
+
     @property
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
@@ -129,13 +156,19 @@ class JaccardJoin:
         return block["doc_id"], sizes, n_shared, prefix_lengths, twins, anchors, shared
 
     def _tiles(self, classes: DataFrame) -> DataFrame:
-        """The classes by anchor. Too many for one tile are dealt over as many tiles as they need."""
+        """The classes by anchor, and by the component in which they are `settled`, if any.
+
+        Too many for one tile are dealt over as many as they need. Those form a tree, whose root is its own `parent`.
+        """
+        piled = classes.withColumn("pile", F.xxhash64("anchor", "settled"))
         load = F.greatest(F.count("*") / self.sets_per_tile, F.sum("n_shared") / _SHINGLES_PER_TILE)
-        needed = classes.groupBy("anchor").agg(F.ceil(load).alias("n_tiles"))
+        needed = piled.groupBy("pile").agg(F.ceil(load).alias("n_tiles"))
+        number = F.pmod(F.xxhash64("twins"), "n_tiles")
+        parent = F.when(F.col("n_tiles") > 1, F.xxhash64("pile", F.floor(number / _TREE_BRANCHES)))
         return (
-            lookup(classes, needed, "anchor")
-            .groupBy(F.xxhash64("anchor", F.pmod(F.xxhash64("twins"), "n_tiles")).alias("tile"))
-            .agg(F.collect_list(F.struct(*classes.drop("anchor").columns)).alias("members"))
+            lookup(piled, needed, "pile")
+            .groupBy(F.xxhash64("pile", number).alias("tile"), parent.alias("parent"), "settled")
+            .agg(F.collect_list(F.struct(*classes.drop("anchor", "settled").columns)).alias("members"))
         )
 
     def _compare(self, meetings: DataFrame) -> DataFrame:
@@ -181,17 +214,53 @@ def _anchor(shingles: np.ndarray, counts: np.ndarray) -> int:
 
 def _twin_classes(profiles: DataFrame) -> DataFrame:
     alike = (F.first(name).alias(name) for name in profiles.drop("twins", "doc_id").columns)
-    return profiles.groupBy("twins").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *alike)
+    classes = profiles.groupBy("twins").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *alike)
+    return classes.withColumn("settled", F.lit(None).cast("bigint"))
+
 
+def _with_components(rows: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add `component_id`, the smallest id that `edges` lead to from each `doc_id`."""
+    placed = lookup(rows, connected_components(edges).toDF("doc_id", "component_id"), "doc_id", "left")
+    return placed.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
-def _meetings(tiles: DataFrame) -> DataFrame:
-    """The `members` and `others` of tiles with a common prefix shingle. Within one tile, `others` is null."""
+
+def _prefix_index(tiles: DataFrame) -> DataFrame:
     prefixes = "array_distinct(flatten(transform(members, member -> slice(member.shared, 1, member.prefix_length))))"
-    index = tiles.select("tile", F.explode(F.expr(prefixes)).alias("shingle"))
-    pairs = index.join(index.toDF("other", "shingle"), "shingle").where("tile < other").select("tile", "other")
-    across = lookup(lookup(pairs.distinct(), tiles, "tile"), tiles.toDF("other", "others"), "other")
-    within = tiles.where("size(members) > 1")
-    return across.unionByName(within, allowMissingColumns=True).select("members", "others")
+    return tiles.select("tile", "settled", F.explode(F.expr(prefixes)).alias("shingle"))
+
+
+def _touching(tiles: DataFrame) -> DataFrame:
+    """Each `tile` with every `other` that has a prefix shingle in common with it."""
+    index = _prefix_index(tiles).drop("settled")
+    return index.join(index.toDF("other", "shingle"), "shingle").where("tile < other").select("tile", "other")
+
+
+def _meetings(tiles: DataFrame, pairs: DataFrame, within: DataFrame) -> DataFrame:
+    """The `members` and `others` of `pairs` of `tiles`. The tiles `within` meet themselves, with null `others`."""
+    contents = tiles.select("tile", "members")
+    across = lookup(lookup(pairs.distinct(), contents, "tile"), contents.toDF("other", "others"), "other")
+    return across.unionByName(within.where("size(members) > 1"), allowMissingColumns=True).select("members", "others")
+
+
+def _all_meetings(tiles: DataFrame) -> DataFrame:
+    return _meetings(tiles, _touching(tiles), tiles)
+
+
+def _tree_meetings(tiles: DataFrame) -> DataFrame:
+    """Each tile meets its parent. The roots meet as usual, since one group may have several anchors."""
+    roots, branches = tiles.where("tile = parent"), tiles.where("tile != parent").select("tile", "parent")
+    return _meetings(tiles, _touching(roots).union(branches), roots)
+
+
+def _open_meetings(tiles: DataFrame) -> DataFrame:
+    """All meetings but those within one `settled` component, whose pairs of tiles no join ever forms."""
+    index = _prefix_index(tiles)
+    others = index.toDF("other", "rival", "shingle")
+    loose = index.where("settled IS NULL").join(others, "shingle").where("tile < other OR rival IS NOT NULL")
+    rivals = others.where("rival IS NOT NULL").drop("other").distinct()
+    between = index.join(rivals, "shingle").where("settled < rival").join(others, ["shingle", "rival"])
+    pairs = loose.select("tile", "other").union(between.select("tile", "other"))
+    return _meetings(tiles, pairs, tiles.where("settled IS NULL"))
 
 
 def _summarise(members: pa.StructArray, a: np.ndarray, b: np.ndarray) -> Columns:

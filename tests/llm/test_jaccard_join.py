@@ -26,20 +26,53 @@ def by_all_pairs(documents: list[tuple[int, str | None]], percent: int = 75) ->
     return sorted((doc_id, len(own), component[doc_id], n_links[doc_id]) for doc_id, own in sets.items())
 
 
-@pytest.mark.parametrize(
-    ("percent", "settings"), [(75, {}), (75, {"block_bytes": 9000, "sets_per_tile": 8}), (50, {"orders": 5})]
-)
-def test_equals_comparing_all_pairs(frame, percent, settings):
+def tangled_documents() -> list[tuple[int, str | None]]:
     template, boilerplate, chain = prose(1, 90), prose(2, 40), prose(3, 400)
     contents = [text(edited(template, seed, seed % 5)) for seed in range(120)]
     contents += [text(boilerplate, prose(100 + seed, seed % 20)) for seed in range(60)]
     contents += [text(chain[start : start + 74]) for start in range(0, 320, 10)]
     contents += ["Two Words", "two\twords", "TWO WORDS more", "É", "é", text(prose(4, 30_000))] * 2 + ODD_TEXTS * 2
-    documents = [(number * 7919 % 1009 - 500, content) for number, content in enumerate(contents)]
+    return [(number * 7919 % 1009 - 500, content) for number, content in enumerate(contents)]
+
+
+def near_copies(template: list[str], count: int, label: str) -> list[str]:
+    """Each has a first word in common with one neighbour and a last with the other, so that no two are twins."""
+    return [text([f"{label}{number // 2}"], template, [f"{label}{(number + 1) // 2}"]) for number in range(count)]
+
+
+@pytest.mark.parametrize(
+    ("percent", "settings"), [(75, {}), (75, {"block_bytes": 9000, "sets_per_tile": 8}), (50, {"orders": 5})]
+)
+def test_equals_comparing_all_pairs(frame, percent, settings):
+    documents = tangled_documents()
     found = JaccardJoin(percent / 100, **settings).components(frame(TEXTS, documents))
     assert values(found) == by_all_pairs(documents, percent)
 
 
+def test_groups_lose_no_link_between_large_groups_or_to_a_straggler(frame):
+    words = prose(5, 200)
+    first, second = near_copies(words[:100], 60, "a"), near_copies(words[20:120], 60, "b")
+    # One link joins the two groups, and one joins the straggler to a member of the second.
+    bridge, member, straggler = [text(words[:108]), text(words[12:120])], text(words[20:140]), text(words[44:140])
+    documents = tangled_documents() + list(enumerate([*first, *second, *bridge, member, straggler], 1000))
+    expected = [row[:3] for row in by_all_pairs(documents)]
+    assert {component for doc_id, _, component in expected if doc_id >= 1000} == {1000}
+    assert values(JaccardJoin(sets_per_tile=4).groups(frame(TEXTS, documents))) == expected
+
+
+def test_the_meetings_within_a_large_group_grow_only_with_its_size(frame, monkeypatch):
+    compare, meetings = JaccardJoin._compare, []
+
+    def counting(join, pairs):
+        meetings.append(pairs.count())
+        return compare(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_compare", counting)
+    found = JaccardJoin(sets_per_tile=16).groups(frame(TEXTS, enumerate(near_copies(prose(1, 60), 1600, "a"))))
+    assert values(found, "component_id") == [0] * 1600
+    assert 90 <= sum(meetings) <= 110
+
+
 def test_the_threshold_itself_links_and_twins_need_not_link_with_each_other(frame):
     words = [f"w{number}" for number in range(10)]
     documents = [(number, text(words, list(more))) for number, more in enumerate(["", "ab", "cd", "efg"], 1)]
