@@ -6,6 +6,7 @@ import operator
 import re
 from collections.abc import Iterator
 
+_ENCODER = json.JSONEncoder(sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 _TYPES = {
     "null": (type(None),),
     "boolean": (bool,),
@@ -43,7 +44,7 @@ def _object(members: list[tuple[str, object]]) -> dict:
 
 def canonical(value: object) -> str:
     """The one spelling of a parsed value: keys by code point, no white space, and no escape that is not needed."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return _ENCODER.encode(value)
 
 
 def parse(text: str) -> object:

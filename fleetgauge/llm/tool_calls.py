@@ -11,10 +11,14 @@ task, however long it is.
 import heapq
 import re
 from collections import defaultdict
+from collections.abc import Callable
+from functools import cache
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.evaluation import once
 from fleetgauge.llm.json_values import canonical, parse, violations
 from fleetgauge.scaling.lookup import Directory, lookup
 from fleetgauge.scaling.ordered import Ordered, row_number
@@ -24,6 +28,8 @@ CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: a
 MESSAGES = f"conv_id bigint, turn bigint, role string, text string, tool_calls {CALLS}, tool_call_id string"
 
 _LAST_TURN = 2**63 - 1
+_RANKS = pa.list_(pa.struct({"rank": pa.int32(), "in_cycle": pa.bool_()}))
+_RENDERED = pa.struct({"json": pa.string(), "faults": pa.list_(pa.string())})
 
 
 def _dependency_order(calls: list) -> list[tuple[int, bool]]:
@@ -45,7 +51,11 @@ def _dependency_order(calls: list) -> list[tuple[int, bool]]:
     return [(ranks.get(place, len(calls) + place), place not in ranks) for place in range(len(calls))]
 
 
-def _check_arguments(arguments: str | None, schema: str | None) -> tuple[dict, list[str]]:
+def _dependency_orders(outlines: pa.Array) -> pa.Array:
+    return pa.array([_dependency_order(calls) for calls in outlines.to_pylist()], _RANKS)
+
+
+def _check_arguments(arguments: str | None, schema: str | None, parse_schema: Callable) -> tuple[dict, list[str]]:
     """How a call's arguments appear in its JSON, and what is wrong with them."""
     faults = ["unknown_tool"] if schema is None else []
     try:
@@ -53,19 +63,23 @@ def _check_arguments(arguments: str | None, schema: str | None) -> tuple[dict, l
     except ValueError:
         return {"raw_arguments": arguments}, [*faults, "malformed_arguments"]
     try:
-        faults += [f"invalid_argument {broken}" for broken in violations(value, parse(schema or "true"))]
+        faults += [f"invalid_argument {broken}" for broken in violations(value, parse_schema(schema or "true"))]
     except (ValueError, TypeError, KeyError, AttributeError, RecursionError, re.error):
         faults.append("unusable_schema")
     return {"arguments": value}, faults
 
 
-def _render(kind: str, role: str, call_id: str, tool: str, body: str, schema: str) -> tuple[str, list[str]]:
-    """An event's JSON, and the faults of its arguments."""
-    event, faults = {"type": kind, "role": role}, []
-    if kind != "message":
-        event |= {"id": call_id, "name": tool}
-    content, faults = _check_arguments(body, schema) if kind == "call" else ({"content": body}, faults)
-    return canonical(event | content), faults
+def _render(*columns: pa.Array) -> pa.Array:
+    """Each event's JSON, and the faults of its arguments. A schema is parsed once for the whole batch."""
+    parse_schema, rendered = cache(parse), []
+    events = zip(*(column.to_numpy(zero_copy_only=False) for column in columns), strict=True)
+    for kind, role, call_id, tool, body, schema in events:
+        event = {"type": kind, "role": role}
+        if kind != "message":
+            event |= {"id": call_id, "name": tool}
+        content, faults = _check_arguments(body, schema, parse_schema) if kind == "call" else ({"content": body}, [])
+        rendered.append((canonical(event | content), faults))
+    return pa.array(rendered, _RENDERED)
 
 
 def _faults(**conditions: Column) -> Column:
@@ -90,7 +104,7 @@ def _hash_join(rows: DataFrame, table: DataFrame) -> DataFrame:
 def _normalised(messages: DataFrame) -> DataFrame:
     texts = (F.make_valid_utf8(F.col(name).cast("string")).alias(name) for name in ("role", "text", "tool_call_id"))
     calls = F.ifnull(F.array_compact(F.col("tool_calls").cast(CALLS)), F.array())
-    rows = messages.select("conv_id", F.col("turn").cast("bigint"), *texts, calls.alias("calls"))
+    rows = messages.select("conv_id", F.col("turn").cast("bigint"), *texts, once(calls).alias("calls"))
     return rows.withColumns(
         {
             "message": F.unhex(F.md5(F.to_json(F.struct("*")))),
@@ -102,7 +116,7 @@ def _normalised(messages: DataFrame) -> DataFrame:
 def _calls(rows: DataFrame) -> DataFrame:
     """One row per call, in the `slot` that it has in its message, from 1."""
     outline = F.expr("transform(calls, c -> struct(c.id AS id, array_compact(ifnull(c.depends_on, array())) AS needs))")
-    order = F.udf(_dependency_order, "array<struct<rank: int, in_cycle: boolean>>", useArrow=True).asNondeterministic()
+    order = F.arrow_udf(_dependency_orders, "array<struct<rank: int, in_cycle: boolean>>").asNondeterministic()
     return (
         rows.where("size(calls) > 0")
         .select("conv_id", "turn", "message", "calls.name", outline.alias("outline"), order(outline).alias("order"))
@@ -198,7 +212,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     events = rows.dropDuplicates(["message"]).join(_layout(rows), "message")
     body = F.when(F.col("slot") > 0, F.try_element_at("calls", "slot")["arguments"]).otherwise(F.col("text"))
     inputs = (F.make_valid_utf8(column) for column in ("kind", "role", "id", "tool", body, "schema"))
-    rendered = F.udf(_render, "struct<json: string, faults: array<string>>", useArrow=True).asNondeterministic()
+    rendered = F.arrow_udf(_render, "struct<json: string, faults: array<string>>").asNondeterministic()
     return (
         Directory.store(schemas, "tool")
         .attach(events, "left")

@@ -89,6 +89,8 @@ def test_every_fault_is_named_and_nothing_is_dropped(link):
     rows += [asks(3, call("twice"), call(None)), asks(4, call("twice")), answers(5, "twice"), answers(6, "twice")]
     events = link([*rows, answers(7, None)]).collect()
     assert len(events) == 22
+    assert all(row.json == canonical(parse(row.json)) for row in events)
+    assert [parse(row.json).get("raw_arguments") for row in events if row.call_id == "cut"] == ['{"a":', None]
     assert [(row.call_id, *row.faults) for row in events if row.faults] == [
         ("lost", "unknown_dependency"),
         ("early", "later_dependency"),
