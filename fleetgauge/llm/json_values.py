@@ -1,32 +1,9 @@
-"""Strict parsing, canonical spelling and schema checks for the JSON in one tool call."""
+"""Strict parsing and canonical spelling of the JSON in one tool call."""
 
 import json
 import math
-import operator
-import re
-from collections.abc import Iterator
 
 _ENCODER = json.JSONEncoder(sort_keys=True, separators=(",", ":"), ensure_ascii=False)
-_TYPES = {
-    "null": (type(None),),
-    "boolean": (bool,),
-    "integer": (int,),
-    "number": (int, float),
-    "string": (str,),
-    "array": (list,),
-    "object": (dict,),
-}
-# The keywords that bound a value: the type they apply to, what is measured, and what must hold.
-_BOUNDS = {
-    "minimum": ("number", operator.pos, operator.ge),
-    "maximum": ("number", operator.pos, operator.le),
-    "exclusiveMinimum": ("number", operator.pos, operator.gt),
-    "exclusiveMaximum": ("number", operator.pos, operator.lt),
-    "minLength": ("string", len, operator.ge),
-    "maxLength": ("string", len, operator.le),
-    "minItems": ("array", len, operator.ge),
-    "maxItems": ("array", len, operator.le),
-}
 
 
 def _number(text: str) -> int | float:
@@ -55,37 +32,3 @@ def parse(text: str) -> object:
     except RecursionError as error:
         raise ValueError("the value is nested too deeply") from error
     return value
-
-
-def violations(value: object, schema: dict | bool, path: str = "$") -> Iterator[str]:
-    """The path and keyword of each rule of a JSON Schema that `value` breaks.
-
-    Checked are `type`, `enum`, `const`, `anyOf`, `pattern`, `required`, `properties`, `additionalProperties`,
-    `items`, and the bounds on numbers, lengths and item counts. Other keywords are ignored.
-    """
-    if isinstance(schema, bool):
-        yield from () if schema else (f"{path}: not allowed",)
-        return
-
-    def is_a(name: str) -> bool:
-        return type(value) in _TYPES[name]
-
-    holds = {
-        "type": lambda names: any(map(is_a, [names] if isinstance(names, str) else names)),
-        "enum": lambda choices: canonical(value) in map(canonical, choices),
-        "const": lambda only: canonical(value) == canonical(only),
-        "anyOf": lambda choices: not all(any(violations(value, choice)) for choice in choices),
-        "pattern": lambda pattern: not is_a("string") or re.search(pattern, value),
-    }
-    yield from (f"{path}: {word}" for word, test in holds.items() if word in schema and not test(schema[word]))
-    for word, (kind, measure, within) in _BOUNDS.items():
-        if word in schema and is_a(kind) and not within(measure(value), schema[word]):
-            yield f"{path}: {word}"
-    if is_a("object"):
-        yield from (f"{path}.{name}: required" for name in schema.get("required", ()) if name not in value)
-        for name, member in sorted(value.items()):
-            rules = schema.get("properties", {}).get(name, schema.get("additionalProperties", True))
-            yield from violations(member, rules, f"{path}.{name}")
-    if is_a("array"):
-        for place, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), f"{path}[{place}]")

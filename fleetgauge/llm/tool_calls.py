@@ -9,7 +9,6 @@ task, however long it is.
 """
 
 import heapq
-import re
 from collections import defaultdict
 from collections.abc import Callable
 from functools import cache
@@ -19,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.evaluation import once
-from fleetgauge.llm.json_values import canonical, parse, violations
+from fleetgauge.llm.json_schema import violations
+from fleetgauge.llm.json_values import canonical, parse
 from fleetgauge.scaling.lookup import Directory, lookup
 from fleetgauge.scaling.ordered import Ordered, row_number
 from fleetgauge.scaling.scratch import Workspace, materialize
@@ -64,7 +64,7 @@ def _check_arguments(arguments: str | None, schema: str | None, parse_schema: Ca
         return {"raw_arguments": arguments}, [*faults, "malformed_arguments"]
     try:
         faults += [f"invalid_argument {broken}" for broken in violations(value, parse_schema(schema or "true"))]
-    except (ValueError, TypeError, KeyError, AttributeError, RecursionError, re.error):
+    except ValueError:
         faults.append("unusable_schema")
     return {"arguments": value}, faults
 

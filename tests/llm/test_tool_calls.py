@@ -4,7 +4,8 @@ import json
 
 import pytest
 
-from fleetgauge.llm.json_values import canonical, parse, violations
+from fleetgauge.llm.json_schema import violations
+from fleetgauge.llm.json_values import canonical, parse
 from fleetgauge.llm.tool_calls import MESSAGES, link_tool_calls, transcripts
 
 WEATHER = {
