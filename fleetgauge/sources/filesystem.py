@@ -53,6 +53,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and from its root, so that it means the same to every process."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of the file at `path`, or of all files below it."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the entries of `folder` that Spark's readers would see; none if it is absent."""
     system, location = _locate(spark, folder)
