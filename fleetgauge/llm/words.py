@@ -51,6 +51,11 @@ class Words:
         """As `verbatim`, with A to Z in lower case."""
         return cls._split(texts, _LOWER_CASED)
 
+    @classmethod
+    def alphanumeric(cls, texts: pa.Array) -> Self:
+        """Runs of digits, ASCII letters and any characters beyond ASCII, with A to Z in lower case."""
+        return cls._split(texts, _ALPHANUMERIC.lower())
+
     @classmethod
     def normalised(cls, texts: pa.Array) -> Self:
         """Runs of letters and digits of any script, in lower case. The texts must be valid UTF-8."""
