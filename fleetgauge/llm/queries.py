@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.decontamination import Decontaminator
+from fleetgauge.llm.importance import ImportanceModel
 from fleetgauge.llm.jaccard_join import JaccardJoin
 from fleetgauge.llm.language_id import LanguageProfiles
 from fleetgauge.llm.mixing import Mix, cyclic_weights
@@ -11,6 +12,8 @@ from fleetgauge.llm.quality import QualityModel, describe
 from fleetgauge.llm.substring_dedup import SubstringDedup
 from fleetgauge.llm.toxicity import ToxicityModel
 from fleetgauge.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from fleetgauge.llm.web_archive import base32, read_pages, write_pages
+from fleetgauge.scaling.scratch import scratch_folder
 
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
@@ -89,5 +92,25 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "item_id", "similarity")
 
 
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by how much its words resemble the benchmark's, and rank the tenth that is drawn."""
+    documents = read_table(spark, data_dir, "documents")
+    model = ImportanceModel.fit(documents, read_table(spark, data_dir, "benchmark"))
+    return model.rank(documents).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, read the archives back, and measure the payload that they give for each."""
+    folder = scratch_folder(spark, "archives")
+    write_pages(read_table(spark, data_dir, "pages"), folder)
+
+    def measure(payload: Column) -> Column:
+        return F.struct(F.octet_length(payload).cast("bigint").alias("payload_bytes"), F.sha1(payload).alias("sha1"))
+
+    return read_pages(spark, folder, measure).select(
+        "page_id", "content.payload_bytes", base32("content.sha1").alias("payload_digest"), "record_type", "refers_to"
+    )
+
+
 def _predicted() -> Column:
     return (F.col("score") >= 0.5).cast("int").alias("predicted")

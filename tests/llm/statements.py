@@ -1,5 +1,6 @@
 """Runs the SQL that states the results of the corpus queries."""
 
+import zlib
 from importlib.resources import files
 
 import duckdb
@@ -9,6 +10,7 @@ import pyarrow as pa
 def stated(name: str, data_dir: str) -> pa.Table:
     """The result of the file `name`.sql, computed by DuckDB from the tables in `data_dir`."""
     with duckdb.connect() as connection:
-        for table in ("documents", "pages"):
+        connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT")
+        for table in ("documents", "pages", "benchmark"):
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return connection.sql(files("fleetgauge.llm").joinpath(f"{name}.sql").read_text("utf-8")).to_arrow_table()
