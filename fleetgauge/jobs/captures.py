@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from fleetgauge.fleet import Fleet
+from fleetgauge.monitoring import store_counting_failures
 from fleetgauge.operators import packets
 from fleetgauge.sources.schemas import INPUTS
 from fleetgauge.sources.tables import AppendTable
@@ -14,7 +15,8 @@ def quarantine_responses(fleet: Fleet, output: str, hex_dump: bool = False) -> D
     if hex_dump:
         schema += ", payload_hex string"
     table = AppendTable(fleet.spark, f"{output}/quarantine", schema, ["packet_id"])
-    table.append(packets.malformed_responses(table.unseen(fleet.table("packets")), hex_dump))
+    malformed = packets.malformed_responses(table.unseen(fleet.table("packets")), hex_dump)
+    store_counting_failures(malformed, table.append, "reply")
     return table.read()
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from fleetgauge.fleet import Fleet
+from fleetgauge.monitoring import store_counting_failures
 from fleetgauge.operators.inventory import resolve_targets
 from fleetgauge.operators.mappings import attach_mapping
 from fleetgauge.operators.planning import refused_settings
@@ -13,7 +14,7 @@ def build_plan(fleet: Fleet, output: str) -> DataFrame:
     """Validate inventory, OID lists and mappings, and replace the tables `plan` and `refused`."""
     verdicts = resolve_targets(fleet.table("targets"))
     refused = refused_settings(verdicts, fleet.devices, fleet.oids, fleet.mapping_entries)
-    VersionedTable(fleet.spark, f"{output}/refused").replace(refused)
+    store_counting_failures(refused, VersionedTable(fleet.spark, f"{output}/refused").replace, "config")
 
     plan = VersionedTable(fleet.spark, f"{output}/plan")
     plan.replace(
