@@ -39,7 +39,7 @@ class Blocks:
     large_ties: bool
 
 
-def _count_at_most(ascending: Column, length: int, value: Column) -> Column:
+def count_at_most(ascending: Column, length: int, value: Column) -> Column:
     """How many elements of a sorted array are at most `value`, by binary search."""
     steps = F.lit([2**bit for bit in reversed(range(length.bit_length()))])
 
@@ -79,8 +79,8 @@ def _cut(
 
     group, ascending = F.xxhash64(*keys), F.from_json(F.lit(text), ArrayType(drawn.schema), _EXACT_TIMES)
     is_cut = group.isin(cut_groups)
-    own = _count_at_most(ascending, count, F.struct(group.alias("_group"), *order))
-    first, last = (_count_at_most(ascending["_group"], count, bound) for bound in (group - 1, group))
+    own = count_at_most(ascending, count, F.struct(group.alias("_group"), *order))
+    first, last = (count_at_most(ascending["_group"], count, bound) for bound in (group - 1, group))
     return Blocks(
         is_cut,
         number=F.when(is_cut, own).otherwise(0),
