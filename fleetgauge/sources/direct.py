@@ -21,3 +21,12 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     # Hadoop does not escape its paths, so only their root is read as a URI.
     system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
     return system, root.rstrip("/") + rest
+
+
+def is_reachable(path: str) -> bool:
+    """Whether there is a file system for `path` here."""
+    try:
+        locate(path)
+    except (OSError, ValueError):
+        return False
+    return True

@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -74,10 +74,27 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def hidden_files(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of the files in `folder` that Spark's readers skip, because they start with `_` or `.`."""
+def _sequence(spark: SparkSession, array):
+    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)
+
+
+def _as_table(spark: SparkSession, texts) -> DataFrame:
+    """A Java array of strings as the column `value`, without bringing any of them into Python."""
+    encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(_sequence(spark, texts), encoder).toDF(), spark)
+
+
+def input_files(rows: DataFrame) -> DataFrame:
+    """`rows.inputFiles()` as the column `value`."""
+    return _as_table(rows.sparkSession, rows._jdf.inputFiles())
+
+
+def hidden_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The paths in `folder` that Spark's readers skip, because they start with `_` or `.`, as the column `value`."""
     system, pattern = _locate(spark, f"{folder}/[_.]*")
-    return sorted(status.getPath().getName() for status in system.globStatus(pattern) or [] if status.isFile())
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(pattern))
+    listed = getattr(spark._jvm, "scala.jdk.javaapi.CollectionConverters").asJavaCollection(_sequence(spark, paths))
+    return _as_table(spark, getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toStringArray(listed.toArray()))
 
 
 def rename(spark: SparkSession, source: str, destination: str) -> None:

@@ -1,20 +1,18 @@
 """Readers for the input tables, and for the text files that some of them can be taken from instead."""
 
-import posixpath
-from urllib.parse import unquote
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.scaling.ordered import Ordered, row_number
 from fleetgauge.scaling.scratch import materialize
-from fleetgauge.sources import filesystem
+from fleetgauge.sources import listing
 from fleetgauge.sources.schemas import INPUTS
 
 
 def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
     """The Parquet file or folder at `path`, with the declared schema of `table`."""
-    return spark.read.schema(INPUTS[table]).parquet(path)
+    rows = spark.read.schema(INPUTS[table]).parquet(path)
+    return rows.select(*(field.split()[0] for field in INPUTS[table].split(",")))
 
 
 def read_arrivals(spark: SparkSession, table: str, folder: str, max_files: int | None = None) -> DataFrame:
@@ -23,31 +21,25 @@ def read_arrivals(spark: SparkSession, table: str, folder: str, max_files: int |
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(folder)
 
 
-def _file_name() -> Column:
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-
-
 def read_whole_files(spark: SparkSession, folder: str, name_column: str) -> DataFrame:
     """One row of name and `content` per text file in `folder`, as in `oid_files` and `mapping_files`.
 
-    Any name will do. The odd file that Spark's readers would skip, such as `_core.txt`, is read directly.
+    Any name will do, also one that Spark's readers would skip, such as `_core.txt`. An empty file is a finding, so it
+    has a row too.
     """
     files = spark.read.text(folder, wholetext=True)
-    # Spark lists empty files but gives no row for them, and an empty file is a finding.
-    listed = [(unquote(posixpath.basename(path)),) for path in files.inputFiles()]
-    contents = files.select(_file_name().alias(name_column), F.col("value").alias("content"))
-    names = spark.createDataFrame(listed, f"{name_column} string")
-    skipped = filesystem.hidden_files(spark, folder)
-    hidden = [(name, filesystem.read_text(spark, f"{folder}/{name}")) for name in skipped]
-    visible = names.join(contents, name_column, "left").fillna({"content": ""})
-    return visible.union(spark.createDataFrame(hidden, visible.schema))
+    path, length = listing.unescaped("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("length")
+    visible = listing.with_empty_files(files.select(path, length, F.col("value").alias("content")), files)
+    hidden = listing.hidden_contents(spark, folder).selectExpr("path", "string(content) AS content")
+    contents = visible.fillna({"content": ""}).drop("length").unionByName(hidden)
+    return contents.select(listing.file_name().alias(name_column), "content")
 
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """The text files in `folder` as `collector_log` rows. A large file is read and numbered in pieces."""
     lines = materialize(
         spark.read.text(folder, lineSep="\n").select(
-            _file_name().alias("log_id"),
+            listing.unescaped("_metadata.file_name").alias("log_id"),
             F.col("_metadata.file_block_start").alias("piece"),
             F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("line"),
