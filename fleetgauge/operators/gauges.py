@@ -114,6 +114,7 @@ def screen_polls(polls: DataFrame, profiles: Directory, mapping: DataFrame) -> D
         "poll_id",
         "target",
         "oid",
+        "ts AS poll_ts",
         "coalesce(reply.ts, ts) AS ts",
         "reply.oid AS answered_oid",
         *(f"reply.{name}" for name in VALUE_COLUMNS),

@@ -4,6 +4,7 @@ import atexit
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,10 +39,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
+def _store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     # Stored rows no longer need their shuffle files, which would otherwise stay until some garbage collection.
     with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -66,12 +67,12 @@ class Workspace:
         for table in list(self._folders):
             self.discard(table)
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """As `materialize`, until the end of the block."""
+    def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """As `materialize`, until the end of the block. A filter on `partition_by` then opens only its own files."""
         folder = new_folder(rows.sparkSession, _shared_folder(rows.sparkSession), "work")
         # Noted before it is filled, so that a failed write is removed as well.
         self._folders[rows] = folder
-        table = _store(rows, f"{folder.path}/rows")
+        table = _store(rows, f"{folder.path}/rows", partition_by)
         self._folders[table] = self._folders.pop(rows)
         return table
 

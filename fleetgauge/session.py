@@ -36,11 +36,13 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Change a setting of the session for the length of a `with` block."""
-    usual = spark.conf.get(name)
+    usual = spark.conf.get(name, None)
     if is_different := usual != str(value):
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        if is_different:
+        if usual is None:
+            spark.conf.unset(name)
+        elif is_different:
             spark.conf.set(name, usual)

@@ -5,7 +5,7 @@ import logging
 import posixpath
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from fleetgauge.functions.clock import utc_date, utc_hour
 from fleetgauge.scaling.lookup import lookup
 from fleetgauge.sources import filesystem
+from fleetgauge.sources.file_ranges import Extent, FileRanges, extent_of
 
 logger = logging.getLogger(__name__)
 
@@ -38,6 +39,7 @@ class AppendTable:
     halfway, is left out before any work is spent on it. The table is partitioned by the column `split_by`
     and by the UTC date of the column `dated_by`, which the keys must determine. A stream adds files all day,
     so its tables are also divided `hourly`, and a batch does not have to list the files of the whole day.
+    If the table is `indexed`, it opens only those of them whose keys and times could match.
     """
 
     spark: SparkSession
@@ -47,6 +49,12 @@ class AppendTable:
     split_by: str | None = None
     dated_by: str | None = "ts"
     hourly: bool = False
+    indexed: bool = False
+
+    @cached_property
+    def columns(self) -> list[str]:
+        """The names of the columns."""
+        return StructType.fromDDL(self.schema).names
 
     def exists(self) -> bool:
         """Whether anything has been stored."""
@@ -54,29 +62,55 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        return self._scan([self.path])
+        return self._scan([""])
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The `rows` whose keys are not stored yet. Only their periods and key range are read from the table."""
-        names = filesystem.children(self.spark, self.path)
-        if not names:
+        if not (folders := self._folders_of(rows)):
             return rows
-        lead, calendar = F.col(self.keys[0]), self._calendar()
-        ranges = rows.withColumns(calendar).groupBy(*calendar).agg(F.min(lead).alias("low"), F.max(lead).alias("high"))
-        period = F.concat_ws("", *(F.expr(f"'/{name}=' || string({name})") for name in calendar))
-        low, high, periods = ranges.agg(F.min("low"), F.max("high"), F.collect_set(period)).first()
-        tops = [f"{self.path}/{name}" for name in names] if self.split_by else [self.path]
-        stored = self._scan([top + period for top in tops for period in periods])
-        return lookup(rows, stored.where(lead.between(low, high)).select(*self.keys), self.keys, "left_anti")
+        low, high = min(extent.low for extent in folders.values()), max(extent.high for extent in folders.values())
+        paths = list(folders)
+        if self.indexed:
+            files = self._ranges.extents(folders).items()
+            near = {file: extent for file, extent in files if extent.overlaps(folders[posixpath.dirname(file)])}
+            paths = self._ranges.holding(rows, near)
+        stored = self._scan(paths).where(F.col(self.keys[0]).between(low, high))
+        return lookup(rows, stored.select(*self.keys), self.keys, "left_anti")
+
+    def around(self, rows: DataFrame, margin: int) -> DataFrame:
+        """Of the periods of `rows`, at least all stored rows that are within `margin` microseconds of them."""
+        folders = self._folders_of(rows)
+        spans = {folder: (extent.first - margin, extent.last + margin) for folder, extent in folders.items()}
+        files = self._ranges.extents(folders).items()
+        return self._scan([file for file, extent in files if extent.overlaps_time(*spans[posixpath.dirname(file)])])
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`. Those of finished tasks stay even if the job fails."""
         calendar = self._calendar()
         partitions = [self.split_by, *calendar] if self.split_by else list(calendar)
-        placed = rows.select(*self._columns()).withColumns(calendar)
+        placed = rows.select(*self.columns).withColumns(calendar)
         placed.write.mode("append").options(**COMMIT_EACH_TASK).partitionBy(*partitions).parquet(self.path)
         logger.info("appended to %s", self.path)
 
+    @cached_property
+    def _ranges(self) -> FileRanges:
+        return FileRanges(self.spark, self.path, self.schema, self.keys[0], self.dated_by)
+
+    def _folders_of(self, rows: DataFrame) -> dict[str, Extent]:
+        """The folders within the table that could hold copies of `rows`, with the extent of those rows."""
+        if not (names := filesystem.children(self.spark, self.path)):
+            return {}
+        calendar = self._calendar()
+        period = [F.expr(f"'{name}=' || coalesce(string({name}), '{_NULL_PARTITION}')") for name in calendar]
+        extent = F.struct(*extent_of(self.keys[0], self.dated_by)).alias("extent")
+        periods = rows.withColumns(calendar).groupBy(*calendar).agg(extent).select("extent", *period).collect()
+        return {
+            posixpath.join(top, *parts): Extent(*extent)
+            for top in (names if self.split_by else [""])
+            for extent, *parts in periods
+            if extent[0] is not None
+        }
+
     def _calendar(self) -> dict[str, Column]:
         """The partition columns that follow from a row's time."""
         if not self.dated_by:
@@ -84,15 +118,12 @@ class AppendTable:
         parts = {"utc_date": utc_date, "utc_hour": utc_hour} if self.hourly else {"utc_date": utc_date}
         return {name: part(self.dated_by) for name, part in parts.items()}
 
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        present = [folder for folder in folders if filesystem.exists(self.spark, folder)]
-        if not present:
+    def _scan(self, paths: list[str]) -> DataFrame:
+        located = (f"{self.path}/{path}" for path in paths)
+        if not (present := [path for path in located if filesystem.exists(self.spark, path)]):
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*present).select(*self._columns())
+        return reader.parquet(*present).select(*self.columns)
 
 
 @dataclass(frozen=True)

@@ -1,15 +1,17 @@
 """The main loop as a stream, and the table of current values."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.jobs.conversion import accepted, judge_new_replies, point_table
-from fleetgauge.jobs.export import deliver_points, receipt_table
+from fleetgauge.jobs.export import outgoing, receipt_table
+from fleetgauge.jobs.outbox import Outbox, Pace
+from fleetgauge.monitoring import store_counting_failures
 from fleetgauge.operators import gauges
-from fleetgauge.operators.documents import encode_points
+from fleetgauge.operators.documents import add_body, encode_points
 from fleetgauge.sources.documents import as_lines, read_documents, write_lines
 from fleetgauge.sources.tables import AppendTable
 from fleetgauge.sources.transports import Transport
@@ -26,7 +28,8 @@ class GaugeStream(StreamJob):
 
     With a `transport` it also posts each document, `in_flight` at once per task, and keeps `receipts`. Copies
     of a packet are recognised in the table itself, however late they come, so the job holds no state in memory.
-    Without `name_host` the documents have no resource.
+    An index of the table's files leads to the few that could hold one. Without `name_host` the documents have no
+    resource.
     """
 
     source = "packets"
@@ -36,22 +39,32 @@ class GaugeStream(StreamJob):
     name_host: bool = True
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        table = self._table()
-        with cached(judge_new_replies(batch, self.fleet, table)) as judged:
+        with cached(judge_new_replies(batch, self.fleet, self._points)) as judged:
             points = judged.where("kind = 'gauges'")
             self._documents.add(as_lines(encode_points(points, name_host=self.name_host)), batch_id)
             if self.transport:
-                receipts = receipt_table(self.fleet.spark, self.output, "packet_id", hourly=True)
-                deliver_points(receipts.unseen(points), receipts, self.transport, self.in_flight, self.name_host)
+                receipts = self._outbox.receipts
+                self._outbox.send(outgoing(receipts.unseen(points), receipts))
             # The table goes last: until it has a packet, a repeated batch still sees that packet as new.
-            table.append(judged)
+            store_counting_failures(judged, self._points.append, "reply")
+
+    def catch_up(self, wait: bool) -> None:
+        if self.transport:
+            self._outbox.flush(wait)
 
     def result(self) -> DataFrame:
-        return accepted(self._table())
+        return accepted(self._points)
 
-    def _table(self) -> AppendTable:
+    @cached_property
+    def _points(self) -> AppendTable:
         return point_table(self.fleet.spark, self.output, "packet_id", hourly=True)
 
+    @cached_property
+    def _outbox(self) -> Outbox:
+        receipts = receipt_table(self.fleet.spark, self.output, "packet_id", hourly=True)
+        pace, render = Pace.of(self.fleet.spark, in_flight=self.in_flight), partial(add_body, name_host=self.name_host)
+        return Outbox(receipts, f"{self.output}/outbox", self.transport, pace, render)
+
     @cached_property
     def _documents(self) -> BatchFolders:
         def by_endpoint(folder: str) -> DataFrame:

@@ -129,8 +129,12 @@ class ThresholdAlerts(IncidentJob):
         readings = finite_values(arrivals.where((F.col("oid") == self.oid) & on_time(self.tolerance)))
         return readings.where(f"value >= {self.raise_at} OR value <= {self.clear_at}")
 
+    @property
+    def delay(self) -> int:
+        return 2 * self.tolerance + self.disorder + SECOND
+
     def events(self, watched: DataFrame) -> DataFrame:
-        marked = watched.withWatermark("ts", f"{2 * self.tolerance + self.disorder + SECOND} microseconds")
+        marked = watched.withWatermark("ts", f"{self.delay} microseconds")
         return marked.selectExpr("target", "ts", "unix_micros(ts) AS at", "sample_id", "value")
 
     def rules(self) -> dict[str, Callable]:
@@ -194,7 +198,7 @@ class SilentDevices(IncidentJob):
             .selectExpr("target", "patience", "unix_micros(received_at) AS at", "at - pmod(at, patience) AS slot")
             .mapInArrow(_ends_of_slots, "target string, at_min bigint, at_max bigint, patience bigint")
             .selectExpr("target", "timestamp_micros(at_max) AS received_at", "at_min", "at_max", "patience")
-            .withWatermark("received_at", f"{self.disorder + MILLISECOND} microseconds")
+            .withWatermark("received_at", f"{self.delay} microseconds")
         )
 
     def rules(self) -> dict[str, Callable]:

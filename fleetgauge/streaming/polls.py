@@ -6,18 +6,21 @@ drops its copies, until the watermark has passed them all. The batch operators t
 batch writes only its own messages to the state, and a poller with one socket is spread like any other.
 """
 
-from dataclasses import dataclass
-from functools import cached_property
+import sys
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import MILLISECOND, MINUTE
+from fleetgauge.functions.clock import MINUTE, utc_date
 from fleetgauge.jobs.conversion import point_table, quarantined_packets
-from fleetgauge.jobs.export import post_and_record, receipt_table
-from fleetgauge.operators import gauges
-from fleetgauge.operators.documents import encode_points
+from fleetgauge.jobs.export import outgoing, receipt_table
+from fleetgauge.jobs.outbox import Outbox, Pace
+from fleetgauge.monitoring import store_counting_failures
+from fleetgauge.operators import gauges, ledger
+from fleetgauge.operators.documents import add_body
 from fleetgauge.operators.packets import decode_each
 from fleetgauge.operators.polls import (
     IS_ATTEMPT,
@@ -33,14 +36,25 @@ from fleetgauge.sources.tables import AppendTable, no_rows
 from fleetgauge.sources.transports import Transport
 from fleetgauge.streaming.batches import BatchFolders
 from fleetgauge.streaming.job import StatefulJob, cached
+from fleetgauge.streaming.revisions import RevisedTable
 
 _MESSAGE = ("packet_id", "ts", "target", "flow", "direction", "request_id", "oid", "reason")
 _POLL = (
     "poll_id bigint, target string, request_id bigint, oid string, ts timestamp, attempts int, "
     "outcome string, reply_packet_id bigint"
 )
-_POINT = "oid string, name string, unit string, as_double double, time_unix_nano bigint, document string"
+_POINT = (
+    "poll_ts timestamp, oid string, name string, unit string, as_double double, time_unix_nano bigint, document string"
+)
 _LONGER_THAN_ANY_CAPTURE = 2**59
+_FINAL = "final"
+# Unless the session says otherwise, the state is kept off the heap, and a batch uploads only its changes to it.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -55,21 +69,28 @@ class PollStream(StatefulJob):
     def watch(self, arrivals: DataFrame) -> DataFrame:
         return arrivals
 
+    def inputs(self, watched: DataFrame) -> DataFrame:
+        return watched.withWatermark("ts", f"{self.delay} microseconds")
+
     def track(self, watched: DataFrame) -> DataFrame:
-        marked = watched.withWatermark("ts", f"{self.disorder + MILLISECOND} microseconds")
-        messages = decode_each(marked).where(f"({IS_ATTEMPT}) OR {IS_REPLY}")
+        messages = decode_each(watched).where(f"({IS_ATTEMPT}) OR {IS_REPLY}")
         last_reply = f"bigint(least((2D * greatest(retries, 0) + 1) * wait, {_LONGER_THAN_ANY_CAPTURE}))"
         starts = "sequence(at - ahead - pmod(at - ahead, period), at + 2 * wait, period)"
-        # Like the end of a window, this time takes over the watermark from `ts`, and so decides when a row is released.
-        due = F.expr("timestamp_micros(start + period + ahead)").alias("due", metadata=marked.schema["ts"].metadata)
+        place = "timestamp_micros(start + period + ahead) AS due", "start = at - pmod(at, period) AS is_home"
         held = (
             with_settings(messages, self.fleet.timings)
             .selectExpr("*", "unix_micros(ts) AS at", "greatest(timeout_us, 0) AS wait", f"{last_reply} AS ahead")
-            .withColumns({"period": F.expr(f"greatest({MINUTE}, ahead + 2 * wait)"), "ts": F.timestamp_micros("at")})
+            .withColumn("period", F.expr(f"greatest({MINUTE}, ahead + 2 * wait)"))
             .withColumn("start", F.explode(F.expr(starts)))
-            .select(due, F.expr("start = at - pmod(at, period) AS is_home"), *_MESSAGE, *self.reply_values)
+            .selectExpr(*place, *_MESSAGE, *self.reply_values)
         )
-        return held.groupBy(*held.columns).count().drop("count")
+        # The end of a message's window is its event time here. A query goes by the earliest of its watermarks, and
+        # this one is never before any `due`, so the watermark of the `inputs` decides when a window is released.
+        return held.withWatermark("due", "0 seconds").groupBy(*held.columns).count().drop("count")
+
+    def settings(self) -> dict[str, str | int]:
+        chosen = {name: self.fleet.spark.conf.get(name, None) or usual for name, usual in _STATE_ON_DISK.items()}
+        return {**super().settings(), **chosen, "spark.sql.streaming.multipleWatermarkPolicy": "min"}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if filesystem.exists(self.fleet.spark, f"{self.output}/_complete"):
@@ -96,7 +117,8 @@ class PollStream(StatefulJob):
             filesystem.publish(spark, f"{self.output}/_complete", lambda path: filesystem.write_text(spark, path, ""))
             with cached(self.state().select("key.*")) as held:
                 if held.count():
-                    self.store(held, "final")
+                    self.store(held, _FINAL)
+        self.catch_up(wait=True)
         return self.result()
 
     def result(self) -> DataFrame:
@@ -121,7 +143,8 @@ class CollectorStream(PollStream):
     """The whole loop: matches polls, converts and names their values, posts each point and keeps `receipts`.
 
     Only the reply that decides a poll is posted, over HTTP unless another `transport` is given. Without `name_host`
-    the documents have no resource. The table `points` has every poll and unusable datagram with its verdict.
+    the documents have no resource. The table `points` has every poll and unusable datagram with its verdict, and the
+    `ledger` counts them all. An unusable datagram counts as it arrives, and a sound one when its polls are final.
     """
 
     reply_values = gauges.VALUE_COLUMNS
@@ -131,23 +154,68 @@ class CollectorStream(PollStream):
     name_host: bool = True
 
     def inspect(self, watched: DataFrame, batch_id: int) -> None:
-        self._record(quarantined_packets(watched, decode_each(watched)))
+        unusable = ledger.with_outcome(quarantined_packets(watched, decode_each(watched)))
+        with cached(unusable):
+            fresh = self._points.unseen(unusable)
+            # The counts go first. A repeated batch finds fewer rows new, but by then its counts are stored.
+            self._verdict_counts.add(ledger.count_items(fresh), 2 * batch_id)
+            self._record(fresh)
 
     def store(self, results: DataFrame, batch_id: int | str) -> None:
         screened = gauges.screen_polls(self.conclude(results), self.fleet.unnamed_profiles, self.fleet.stored_mapping)
-        with cached(gauges.triage(screened)) as judged:
-            points = self._receipts().unseen(judged.where("kind = 'gauges'"))
-            documents = encode_points(points, name_host=self.name_host).withColumn("document", F.col("body"))
-            post_and_record(documents, self._receipts(), self.transport, self.in_flight)
-            self._record(judged)
+        with cached(ledger.with_outcome(gauges.triage(screened))) as judged:
+            points, receipts = judged.where("kind = 'gauges'"), self._outbox.receipts
+            items = ledger.sound_datagrams(results.where("is_home")).unionByName(ledger.poll_items(judged))
+            self._verdict_counts.add(ledger.count_items(items), sys.maxsize if batch_id == _FINAL else 2 * batch_id + 1)
+            self._record(self._points.unseen(judged))
+            self._outbox.send(outgoing(receipts.unseen(points), receipts))
+            self._count_posts(points)
+
+    def catch_up(self, wait: bool) -> None:
+        self._outbox.flush(wait)
 
     def result(self) -> DataFrame:
-        return self._receipts().read().withColumnRenamed("document", "body")
+        return self._outbox.receipts.read().withColumnRenamed("document", "body")
+
+    def ledger(self) -> DataFrame:
+        """For each UTC minute, stage and outcome, the `n_items` that have been counted so far."""
+        return self._verdict_counts.read().unionByName(self._post_counts.read())
+
+    @cached_property
+    def _outbox(self) -> Outbox:
+        def render(points: DataFrame) -> DataFrame:
+            return add_body(points, self.name_host).withColumn("document", F.col("body"))
+
+        spark = self.fleet.spark
+        receipts = replace(receipt_table(spark, self.output, "poll_id", _POINT, hourly=True), dated_by="poll_ts")
+        pace = Pace.of(spark, in_flight=self.in_flight)
+        return Outbox(receipts, f"{self.output}/outbox", self.transport, pace, render, self._count_posts)
 
-    def _receipts(self) -> AppendTable:
-        return receipt_table(self.fleet.spark, self.output, "poll_id", _POINT, hourly=True)
+    @cached_property
+    def _points(self) -> AppendTable:
+        return point_table(self.fleet.spark, self.output, "poll_id", "stage string", "outcome string", hourly=True)
+
+    @cached_property
+    def _verdict_counts(self) -> RevisedTable:
+        return self.revised_table("ledger/verdicts", ledger.LEDGER, partial(ledger.combine, how=F.sum), _day())
+
+    @cached_property
+    def _post_counts(self) -> RevisedTable:
+        return self.revised_table("ledger/posts", ledger.LEDGER, partial(ledger.combine, how=F.max), _day())
 
     def _record(self, verdicts: DataFrame) -> None:
-        table = point_table(self.fleet.spark, self.output, "poll_id", hourly=True)
-        blank = no_rows(self.fleet.spark, table.schema)
-        table.append(table.unseen(verdicts).unionByName(blank, allowMissingColumns=True))
+        complete = verdicts.unionByName(no_rows(self.fleet.spark, self._points.schema), allowMissingColumns=True)
+        store_counting_failures(complete, self._points.append, F.col("stage"), F.expr("nullif(outcome, 'ok')"))
+
+    def _count_posts(self, points: DataFrame) -> None:
+        """Count anew the receipts of the minutes of `points`.
+
+        A minute's posts may be spread over a broken batch, its repeat and the end of a pause. Their number only ever
+        grows, so the highest count is the right one, however often it is taken.
+        """
+        counts = ledger.count_items(ledger.post_items(self._outbox.receipts.around(points, MINUTE)))
+        self._post_counts.add(counts, self._post_counts.next_number())
+
+
+def _day() -> Column:
+    return utc_date("minute_start")

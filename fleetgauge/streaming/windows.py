@@ -57,13 +57,19 @@ class GaugeWindows(StatefulJob):
     def watch(self, arrivals: DataFrame) -> DataFrame:
         return finite_values(arrivals, "received_at")
 
+    @property
+    def delay(self) -> int:
+        # One clock may run ahead by the tolerance and the next behind.
+        return 2 * self.tolerance + self.disorder + SECOND
+
+    def clock(self) -> Column:
+        return F.when(on_time(self.tolerance), F.col("ts"))
+
     def track(self, watched: DataFrame) -> DataFrame:
-        # One clock may run ahead by the tolerance and the next behind. A watermark excludes its own instant.
-        delay = 2 * self.tolerance + self.disorder + SECOND
         values = watched.where(on_time(self.tolerance)).drop("target", "received_at")
         return (
             (thin_copies(values, "sample_id") if self.thin_floods else values)
-            .withWatermark("ts", f"{delay} microseconds")
+            .withWatermark("ts", f"{self.delay} microseconds")
             .dropDuplicates(["sample_id", "ts"])
             .groupBy("oid", F.window("ts", f"{self.width} microseconds"))
             .agg(
@@ -109,9 +115,8 @@ class DeliveryErrors(StreamJob):
     one_in: int = 5
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        seen = AppendTable(self.fleet.spark, f"{self.output}/seen", _SEEN, ["receipt_id"], hourly=True)
         window = F.window("ts", f"{self.width} microseconds", f"{self.slide} microseconds")
-        with cached(classify_receipts(seen.unseen(batch))) as fresh:
+        with cached(classify_receipts(self._seen.unseen(batch))) as fresh:
             # Counts go first and note their batch, so a repeated batch only completes the list of ids.
             if self._table().loads().get("batch") != str(batch_id):
                 posts = fresh.select(
@@ -122,11 +127,15 @@ class DeliveryErrors(StreamJob):
                     F.expr("IF(ok, 0L, n_points) AS failed_points"),
                 )
                 self._table().merge(self._add_up(posts), self._add_up, {"batch": str(batch_id)})
-            seen.append(fresh)
+            self._seen.append(fresh)
 
     def result(self) -> DataFrame:
         return self._table().read().where("alerting").drop("alerting")
 
+    @cached_property
+    def _seen(self) -> AppendTable:
+        return AppendTable(self.fleet.spark, f"{self.output}/seen", _SEEN, ["receipt_id"], hourly=True, indexed=True)
+
     def _add_up(self, counts: DataFrame) -> DataFrame:
         return (
             counts.groupBy("endpoint_url", "window_start")

@@ -17,47 +17,15 @@ from fleetgauge.operators.documents import encode_points
 from fleetgauge.operators.gauges import to_gauges
 from fleetgauge.operators.packets import decode_each
 from fleetgauge.scaling.copies import thin_copies
-from fleetgauge.sources import filesystem
 from fleetgauge.sources.documents import read_documents
 from fleetgauge.sources.inputs import read_arrivals
-from fleetgauge.sources.tables import AppendTable
 from fleetgauge.streaming.gauges import GaugeStream, LatestGauges
 from fleetgauge.streaming.incidents import SilentDevices, ThresholdAlerts
-from fleetgauge.streaming.job import StreamJob
 from fleetgauge.streaming.polls import CollectorStream, PollStream
 from fleetgauge.streaming.windows import DeliveryErrors, GaugeWindows
-from tests.builders import OID, URL, arrow_table, at, device, recording_transport, reply, request, sample, values
+from tests.builders import OID, URL, at, device, recording_transport, reply, request, sample, values
 from tests.comparison import assert_same, defined
-
-
-def _arrive(job: StreamJob, rows: pa.Table | list) -> str:
-    inbox = Path(job.output).with_name("inbox")
-    inbox.mkdir(exist_ok=True)
-    table = rows if isinstance(rows, pa.Table) else arrow_table(job.source, rows)
-    pq.write_table(table, inbox / "_writing")
-    (inbox / "_writing").rename(inbox / f"{len(list(inbox.iterdir()))}.parquet")
-    return str(inbox)
-
-
-def _feed(job: StreamJob, *rows: dict) -> list:
-    job.run(_arrive(job, list(rows)), interval=None)
-    return values(job.result())
-
-
-def _stop_once_after_each_write(patch: pytest.MonkeyPatch) -> None:
-    written = set()
-
-    def stopping(write, destination):
-        def wrapper(*args):
-            write(*args)
-            if destination(*args) not in written:
-                written.add(destination(*args))
-                raise InterruptedError
-
-        return wrapper
-
-    patch.setattr(filesystem, "rename", stopping(filesystem.rename, lambda *args: Path(args[-1]).parent))
-    patch.setattr(AppendTable, "append", stopping(AppendTable.append, lambda table, _: table.path))
+from tests.feeding import arrive, feed, stop_once_after_each_write
 
 
 @pytest.mark.parametrize(
@@ -77,10 +45,10 @@ def test_a_stream_ends_with_the_batch_result(spark, awkward_dir, output, kind, e
     rows = pq.read_table(f"{awkward_dir}/{job.source}.parquet")
     arrival = rows[column].cast(pa.int64()).to_numpy() + np.random.default_rng(1).integers(disorder, size=len(rows))
     for number, part in enumerate(np.array_split(arrival.argsort(), 4)):
-        inbox = _arrive(job, rows.take(part))
+        inbox = arrive(job, rows.take(part))
         if number == 1:
             with pytest.MonkeyPatch.context() as patch:
-                _stop_once_after_each_write(patch)
+                stop_once_after_each_write(patch)
                 with pytest.raises(StreamingQueryException, match="InterruptedError"):
                     job.run(inbox, interval=None)
                 with suppress(StreamingQueryException):
@@ -94,7 +62,7 @@ def test_a_stream_ends_with_the_batch_result(spark, awkward_dir, output, kind, e
 
 def test_the_row_operators_run_on_a_stream_without_state(spark, make_fleet, tmp_path, output):
     fleet = make_fleet(targets=[device(1, "a")], oid_files=[("list", OID)])
-    arrivals = read_arrivals(spark, "packets", _arrive(GaugeStream(fleet, output), [request(1, 0), reply(2, 1)]))
+    arrivals = read_arrivals(spark, "packets", arrive(GaugeStream(fleet, output), [request(1, 0), reply(2, 1)]))
     documents = encode_points(to_gauges(decode_each(arrivals), fleet.profiles))
     sink = documents.writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint")
     query = sink.trigger(availableNow=True).start(output)
@@ -105,10 +73,10 @@ def test_the_row_operators_run_on_a_stream_without_state(spark, make_fleet, tmp_
 
 def test_a_running_stream_picks_up_each_new_file(spark, make_fleet, output):
     job = LatestGauges(make_fleet(targets=[device(1, "a")], oid_files=[("list", OID)]), output)
-    query = job.start(read_arrivals(spark, "samples", _arrive(job, [])), "100 milliseconds")
+    query = job.start(read_arrivals(spark, "samples", arrive(job, [])), "100 milliseconds")
     try:
         for arriving, newest in [(sample(1, 10, 1), 1), (sample(2, 5, 2), 1), (sample(3, 10, 3), 3)]:
-            _arrive(job, [arriving])
+            arrive(job, [arriving])
             # The first wait may end on a trigger that had listed the folder just before the file came.
             query.processAllAvailable()
             query.processAllAvailable()
@@ -120,29 +88,29 @@ def test_a_running_stream_picks_up_each_new_file(spark, make_fleet, output):
 def test_the_main_loop_posts_each_new_point_once(make_fleet, tmp_path, output):
     fleet = make_fleet(targets=[device(1, "a")], oid_files=[("list", OID)])
     job = GaugeStream(fleet, output, recording_transport(tmp_path / "posts"))
-    _feed(job, reply(1, 0), reply(2, 1, version=0))
-    assert [row[0] for row in _feed(job, reply(1, 0), reply(3, -900_000))] == [1, 3]
+    feed(job, reply(1, 0), reply(2, 1, version=0))
+    assert [row[0] for row in feed(job, reply(1, 0), reply(3, -900_000))] == [1, 3]
     assert len(list((tmp_path / "posts").iterdir())) == 2
 
 
 def test_a_poll_is_emitted_when_nothing_can_change_it_and_then_forgotten(spark, make_fleet, output):
     job = PollStream(make_fleet(), output)
-    assert _feed(job, request(1, 0), reply(3, 2.5), request(4, 602, "b")) == []
-    assert _feed(job, request(2, 2), request(5, 700, "c")) == [(1, "a", 1, OID, at(0), 2, "ok", 3)]
-    assert len(_feed(job, request(1, 0))) == 1
+    assert feed(job, request(1, 0), reply(3, 2.5), request(4, 602, "b")) == []
+    assert feed(job, request(2, 2), request(5, 700, "c")) == [(1, "a", 1, OID, at(0), 2, "ok", 3)]
+    assert len(feed(job, request(1, 0))) == 1
 
     assert values(spark.read.parquet(f"{output}/too_late"), "packet_id") == [1]
     assert set(values(job.state().select("key.packet_id"))) == {4, 5}
     assert values(job.finish(), "poll_id", "outcome") == [(1, "ok"), (4, "exhausted"), (5, "exhausted")]
     with pytest.raises(StreamingQueryException, match="declared complete"):
-        _feed(job, request(6, 800))
+        feed(job, request(6, 800))
 
 
 def test_a_request_that_is_repeated_for_ever_is_one_poll_and_does_not_pile_up(make_fleet, output):
     job = PollStream(make_fleet(), output, disorder=10 * SECOND)
     for batch_id in range(3):
         repeats = (request(n, 2 * n) for n in range(100 * batch_id, 100 * batch_id + 100))
-        assert _feed(job, *repeats) == [(0, "a", 1, OID, at(0), 3, "exhausted", None)]
+        assert feed(job, *repeats) == [(0, "a", 1, OID, at(0), 3, "exhausted", None)]
         assert job.state().count() < 110
     assert job.finish().count() == 1
 
@@ -152,18 +120,18 @@ def test_an_alert_is_stored_at_once_and_revised(make_fleet, output):
         return sample(sample_id, seconds, degrees, oid=oids.TEMPERATURE, **columns)
 
     job = ThresholdAlerts(make_fleet(), output)
-    assert _feed(job, heat(1, 100, 65)) == [(1, "a", at(100), None, 65)]
+    assert feed(job, heat(1, 100, 65)) == [(1, "a", at(100), None, 65)]
     earlier = heat(2, 50, 66, received_at=at(200))
-    assert _feed(job, earlier, heat(3, 300, 80), heat(4, 5000, 61)) == [(2, "a", at(50), None, 80)]
-    assert _feed(job, heat(5, 9000, 60)) == [(2, "a", at(50), at(9000), 80)]
+    assert feed(job, earlier, heat(3, 300, 80), heat(4, 5000, 61)) == [(2, "a", at(50), None, 80)]
+    assert feed(job, heat(5, 9000, 60)) == [(2, "a", at(50), at(9000), 80)]
 
 
 def test_a_silence_is_stored_while_it_lasts(make_fleet, output):
     job = SilentDevices(make_fleet(targets=[device(1, "a")]), output)
-    assert _feed(job, sample(1, 0, 1), sample(2, 30, 1, "stranger")) == []
-    assert _feed(job, sample(3, 30.000001, 1, "stranger")) == [("a", at(0), None)]
-    assert _feed(job) == [("a", at(0), None)]
-    assert _feed(job, sample(4, 5000, 1)) == [("a", at(0), at(5000))]
+    assert feed(job, sample(1, 0, 1), sample(2, 30, 1, "stranger")) == []
+    assert feed(job, sample(3, 30.000001, 1, "stranger")) == [("a", at(0), None)]
+    assert feed(job) == [("a", at(0), None)]
+    assert feed(job, sample(4, 5000, 1)) == [("a", at(0), at(5000))]
 
 
 def test_late_successes_withdraw_an_alert(make_fleet, output):
@@ -172,9 +140,9 @@ def test_late_successes_withdraw_an_alert(make_fleet, output):
         return fixed | {"receipt_id": receipt_id, "status_line": f"HTTP/1.1 {status} X"}
 
     job = DeliveryErrors(make_fleet(), output)
-    alerts = _feed(job, *(receipt(n, 503 if n < 2 else 200) for n in range(9)))
+    alerts = feed(job, *(receipt(n, 503 if n < 2 else 200) for n in range(9)))
     assert sorted(alerts) == [(URL, at(-300), 9, 2, 6), (URL, at(0), 9, 2, 6)]
-    assert _feed(job, receipt(0, 503), receipt(9, 200)) == []
+    assert feed(job, receipt(0, 503), receipt(9, 200)) == []
 
 
 def test_a_flood_of_copies_is_thinned_before_it_moves(spark):
@@ -185,9 +153,9 @@ def test_a_flood_of_copies_is_thinned_before_it_moves(spark):
 def test_windows_set_each_off_time_or_late_sample_aside_once_and_leave_memory(spark, make_fleet, output):
     job = GaugeWindows(make_fleet(), output)
     off_time, late = sample(2, 0, 9, received_at=at(600.000001)), sample(4, 7, 8)
-    _feed(job, sample(1, 0, 4, received_at=at(600)), off_time, off_time, sample(3, 9000, 5))
-    _feed(job, late, late, off_time)
-    assert sorted(_feed(job, late)) == [(OID, at(0), 1, 4, 4, 4), (OID, at(9000), 1, 5, 5, 5)]
+    feed(job, sample(1, 0, 4, received_at=at(600)), off_time, off_time, sample(3, 9000, 5))
+    feed(job, late, late, off_time)
+    assert sorted(feed(job, late)) == [(OID, at(0), 1, 4, 4, 4), (OID, at(9000), 1, 5, 5, 5)]
     assert values(spark.read.parquet(f"{output}/off_time"), "sample_id") == [2]
     assert values(spark.read.parquet(f"{output}/too_late"), "sample_id", "value") == [(4, 8)]
     assert job.state().count() == 1
@@ -197,8 +165,8 @@ def test_the_whole_loop_posts_only_the_replies_that_decide_a_poll(spark, make_fl
     fleet = make_fleet(targets=[device(1, "a")], oid_files=[("list", OID)])
     job = CollectorStream(fleet, output, recording_transport(tmp_path / "posts"), name_host=False)
     late, wrong_id = [request(1, 0), reply(2, 1.000001)], [request(3, 10), reply(4, 10.1, request_id=9)]
-    assert _feed(job, *late, *wrong_id, request(5, 59), reply(7, 61.5), reply(8, 70, version=0)) == []
-    assert len(_feed(job, request(6, 61), reply(7, 61.5), request(9, 800), reply(10, 801))) == 1
+    assert feed(job, *late, *wrong_id, request(5, 59), reply(7, 61.5), reply(8, 70, version=0)) == []
+    assert len(feed(job, request(6, 61), reply(7, 61.5), request(9, 800), reply(10, 801))) == 1
     for _ in range(2):
         assert values(job.finish(), "poll_id", "as_double", "status") == [(5, 7.0, 202), (9, 7.0, 202)]
 
