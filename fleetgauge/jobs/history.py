@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from fleetgauge.fleet import Fleet
 from fleetgauge.functions.clock import DAY, HOUR, floor_time, hour_and_day, utc_date
+from fleetgauge.monitoring import store_counting_failures
 from fleetgauge.operators import series, volume
 from fleetgauge.operators.gauges import timed
-from fleetgauge.sources.tables import VersionedTable
+from fleetgauge.sources.tables import AppendTable, VersionedTable
+
+_FINGERPRINT = "concat_ws(':', count(*), max(sample_id), bit_xor(xxhash64(sample_id)))"
+_TOO_OLD = "sample_id bigint, target string, oid string, ts timestamp, value double, reason string"
 
 
 def reading_store(spark: SparkSession, output: str) -> VersionedTable:
@@ -24,6 +28,16 @@ def _received_on(samples: DataFrame, day: date) -> DataFrame:
     return samples.where(f"received_at BETWEEN timestamp_micros({start}) AND timestamp_micros({start + DAY - 1})")
 
 
+def _with_novelty(load: DataFrame, earlier: str | None) -> DataFrame:
+    """The samples that a `load` may have gained since it had the fingerprint `earlier`, with their `reason`."""
+    if earlier is None:
+        return load.withColumn("reason", F.lit("expired"))
+    was_there = F.col("sample_id") <= int(earlier.split(":")[1])
+    if load.where(was_there).selectExpr(_FINGERPRINT).first()[0] == earlier:
+        load = load.where(~was_there)
+    return load.withColumn("reason", F.when(was_there, "maybe_summarised").otherwise("expired"))
+
+
 def _as_summaries(readings: DataFrame) -> DataFrame:
     values = (f"value AS {name}" for name in ("min_value", "max_value", "total", "last_value"))
     return readings.selectExpr(*series.SERIES, "ts", "1L AS n_readings", *values, "ts AS last_ts")
@@ -50,25 +64,32 @@ class History:
 
     readings: VersionedTable
     summaries: VersionedTable
+    too_old: AppendTable
 
     @classmethod
     def at(cls, spark: SparkSession, output: str) -> Self:
         """The history under `output`."""
-        return cls(reading_store(spark, output), VersionedTable(spark, f"{output}/summaries", utc_date("ts")))
+        summaries = VersionedTable(spark, f"{output}/summaries", utc_date("ts"))
+        too_old = AppendTable(spark, f"{output}/too_old", _TOO_OLD, ["sample_id"])
+        return cls(reading_store(spark, output), summaries, too_old)
 
     def load(self, samples: DataFrame) -> None:
         """Merge `samples`, one load per UTC date of arrival. Loads that were merged unchanged are skipped.
 
-        So are samples of hours that have expired: they may be in a summary already, and must not count twice.
+        A sample of an hour that has expired might repeat or correct a reading that is in a summary already. So it is
+        kept in the table `too_old` instead, with the reason 'expired'. If it cannot be told whether an earlier
+        version of its load held it, the reason is 'maybe_summarised'.
         """
         self._delete_summarised()
-        fingerprint = F.expr("concat_ws(':', count(*), max(sample_id), bit_xor(xxhash64(sample_id)))")
-        loads, merged = samples.groupBy(utc_date("received_at")).agg(fingerprint).collect(), self.readings.loads()
+        loads = samples.groupBy(utc_date("received_at")).agg(F.expr(_FINGERPRINT)).collect()
+        merged = self.readings.loads()
         is_recent = f"ts >= timestamp_micros({merged['cutoff']})" if "cutoff" in merged else "true"
-        unexpired = timed(samples).where(is_recent)
         for day, content in sorted(loads):
-            if merged.get(str(day)) != content:
-                load = _received_on(unexpired, day)
+            if (earlier := merged.get(str(day))) != content:
+                arrived = timed(_received_on(samples, day))
+                if "cutoff" in merged:
+                    self._set_aside(_with_novelty(arrived, earlier).where(f"NOT {is_recent}"))
+                load = arrived.where(is_recent)
                 self.readings.merge(series.finite_values(load), series.supersede, {str(day): content}, like=load)
         if not self.readings.exists():
             self.readings.replace(series.finite_values(samples))
@@ -95,6 +116,10 @@ class History:
         values = ("min_value", "max_value", "total / n_readings AS mean_value", "last_value")
         return rows.selectExpr(*series.SERIES, "ts", "grain", "n_readings", *values)
 
+    def _set_aside(self, samples: DataFrame) -> None:
+        fresh = self.too_old.unseen(series.finite_values(samples, "reason")).distinct()
+        store_counting_failures(fresh, self.too_old.append, "history")
+
     def _delete_summarised(self) -> None:
         if (cutoff := self.summaries.loads().get("cutoff")) != self.readings.loads().get("cutoff"):
             stored, is_old = self.readings.read(), F.expr(f"ts < timestamp_micros({cutoff})")

@@ -170,3 +170,17 @@ def test_lists_of_any_name_and_length_can_be_polled(spark, make_fleet, tmp_path)
     targets = [device(1, "a", list_id="_core.txt"), device(2, "b", list_id=".edge")]
     fleet = replace(make_fleet(targets=targets), oid_folder=str(tmp_path / "lists"))
     assert (fleet.plan.count(), replace(fleet, max_oids=None).plan.count()) == (256, 260)
+
+
+def test_a_late_reading_from_before_an_expiry_is_kept_aside(spark, frame, output):
+    rows, now = [sample(10, 0, 10), sample(20, 7200, 20)], int(at(10_800).timestamp()) * SECOND
+    stored = history.History.at(spark, output)
+    stored.load(frame("samples", rows))
+    stored.expire(HOUR, now)
+    rows += [sample(30, 5, 30, received_at=at(9000)), sample(40, 6, 40, received_at=at(90_000))]
+    stored.load(frame("samples", rows))
+    assert values(stored.too_old.read(), "value", "reason") == [(30, "expired"), (40, "expired")]
+    assert sorted(values(stored.read(), "grain", "n_readings")) == [("hour", 1), ("raw", 1)]
+
+    stored.load(frame("samples", [*rows, sample(15, 7, 15)]))
+    assert values(stored.too_old.read(), "reason") == ["maybe_summarised"] * 2 + ["expired"] * 2
