@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from fleetgauge.fleet import Fleet
 from fleetgauge.functions.clock import from_epoch_nanos, utc_date
+from fleetgauge.monitoring import store_counting_failures
 from fleetgauge.operators import collector_logs
 from fleetgauge.scaling.lookup import lookup
 from fleetgauge.scaling.scratch import Workspace
+from fleetgauge.sources.log_marks import MARK, unread_in_folder, unread_in_table
+from fleetgauge.sources.snapshots import Snapshots
 from fleetgauge.sources.tables import AppendTable, VersionedTable
 
 _LINE = ("log_id", "line_no")
@@ -20,11 +23,20 @@ _LOGGED = (
 def ingest_logs(fleet: Fleet, output: str) -> DataFrame:
     """Add the points of new log lines to the table `logged`, and quarantine the broken documents.
 
-    A quarantined line is read again by the next run, since it may only have been half written.
+    A mark for each log says how far it has been read. A rerun parses only the lines after it, and the last line
+    itself if that has changed, since it may have been half written.
     """
-    table = AppendTable(fleet.spark, f"{output}/logged", _LOGGED, [*_LINE, "kind"], split_by="kind", dated_by=None)
-    without_points = table.unseen(fleet.table("collector_log").withColumn("kind", F.lit("points"))).drop("kind")
-    table.append(table.unseen(collector_logs.scan_documents(without_points)))
+    spark, keys = fleet.spark, [*_LINE, "kind"]
+    table = AppendTable(spark, f"{output}/logged", _LOGGED, keys, split_by="kind", dated_by=None, indexed=True)
+    progress = Snapshots(spark, f"{output}/checkpoints/logged")
+    with Workspace() as work:
+        if fleet.log_folder:
+            unread = unread_in_folder(fleet.log_folder, progress.table("marks", MARK), work)
+        else:
+            unread = unread_in_table(fleet.table("collector_log"), progress.table("marks", MARK), work)
+        fresh, reason = table.unseen(collector_logs.scan_documents(unread.lines)), F.lit("broken_document")
+        store_counting_failures(fresh, table.append, "log", F.when(F.expr("kind = 'quarantine'"), reason))
+        progress.save_tables(marks=unread.marks)
     return table.read().where("kind = 'points'").select(*collector_logs.POINT_COLUMNS)
 
 

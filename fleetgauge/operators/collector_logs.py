@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import strict_json
+from fleetgauge.functions.evaluation import once
 from fleetgauge.functions.otlp import HOST_ATTRIBUTE
 from fleetgauge.functions.text import captured
 from fleetgauge.operators.gauges import FALLBACK_PREFIX, label
@@ -90,19 +91,51 @@ def logged_points(log: DataFrame) -> DataFrame:
     return scan_documents(log).where("kind = 'points'").select(*POINT_COLUMNS)
 
 
+def _access_time() -> Column:
+    """The time in an access line; null for any other line."""
+    return F.try_to_timestamp(F.concat(captured("line", _ACCESS_LINE), F.lit(" Z")), F.lit("dd/MMM/yyyy HH:mm:ss X"))
+
+
+def points_and_answers(log: DataFrame) -> DataFrame:
+    """The `logged_points`, and a row with an `answer` for each line that ends a request.
+
+    The answer is 'ok', or 'status_' and the status of an access line, or 'unanswered' for the next request's header.
+    """
+    status = F.expr("IF(substring(line, -5, 1) = '2', 'ok', concat('status_', substring(line, -5, 3)))")
+    answer = F.when(F.col("line").rlike(_HEADER_LINE), "unanswered").when(F.isnotnull(_access_time()), status)
+    answers = log.select("log_id", "line_no", F.lit(0).alias("point_no"), once(answer).alias("answer"))
+    return logged_points(log).unionByName(answers.where("answer IS NOT NULL"), allowMissingColumns=True)
+
+
+def judge_points(events: DataFrame) -> DataFrame:
+    """The points among `points_and_answers`, each with whether it `is_decided` and any `reason` not to pass it on."""
+    reason = """
+        CASE WHEN verdict != 'ok' THEN verdict
+             WHEN verdict = 'ok' AND (name IS NULL OR value IS NULL OR time_unix_nano IS NULL) THEN 'incomplete' END
+    """
+    ahead = Ordered(events, ["log_id"], ["line_no", "point_no"]).scan(events, verdict=after("answer"))
+    points = ahead.where("answer IS NULL")
+    return points.selectExpr(*POINT_COLUMNS, "verdict IS NOT NULL AS is_decided", f"{reason} AS reason")
+
+
+def distinct_points(points: DataFrame) -> DataFrame:
+    """Each point once, wherever it was logged, with a `digest` of all but its time. Negative zero becomes zero."""
+    series = points.selectExpr("target", "name", "unit", "value + 0D AS value", "time_unix_nano").distinct()
+    return series.withColumn("digest", F.sha2(F.to_json(F.struct("target", "name", "unit", "value")), 256))
+
+
 def request_records(log: DataFrame) -> DataFrame:
     """One row per logged request, put together from its header, body and access line.
 
     It is `complete` if the body has the declared length and the collector answered.
     """
-    stamp = F.concat(captured("line", _ACCESS_LINE), F.lit(" Z"))
     # Only what each line says goes into the shuffle; the bodies stay behind.
     facts = log.select(
         "log_id",
         "line_no",
         F.when(F.col("line").rlike(_HEADER_LINE), F.split("line", " ")).alias("header"),
         F.expr("IF(startswith(line, '{'), bigint(octet_length(line)), NULL) AS bytes"),
-        F.try_to_timestamp(stamp, F.lit("dd/MMM/yyyy HH:mm:ss X")).alias("logged_ts"),
+        _access_time().alias("logged_ts"),
         F.expr("substring(line, -5, 3) AS status"),
     )
     ahead = Ordered(log, ["log_id"], ["line_no"]).scan(
