@@ -6,21 +6,25 @@ import logging
 from collections.abc import Callable, Sequence
 
 from fleetgauge.fleet import Fleet
-from fleetgauge.jobs import archive, captures, configuration, conversion, export, history, training
+from fleetgauge.jobs import archive, capture_files, captures, configuration, conversion, export, history, training
+from fleetgauge.jobs.outbox import PACE_SETTINGS
 from fleetgauge.operators.oid_lists import MAX_OIDS_PER_LIST
 from fleetgauge.plans.catalog import all_queries
 from fleetgauge.session import build_session
 from fleetgauge.sources.schemas import INPUTS
 from fleetgauge.sources.transports import HttpTransport, RehearsalTransport
+from fleetgauge.streaming.captures import CaptureStream
 from fleetgauge.streaming.gauges import GaugeStream, LatestGauges
 from fleetgauge.streaming.incidents import SilentDevices, ThresholdAlerts
 from fleetgauge.streaming.job import DEFAULT_INTERVAL
 from fleetgauge.streaming.polls import CollectorStream, PollStream
+from fleetgauge.streaming.relay import LogRelay
 from fleetgauge.streaming.replay import replay
 from fleetgauge.streaming.windows import DeliveryErrors, GaugeWindows
 
 JOBS = {
     "build-plan": configuration.build_plan,
+    "import-captures": capture_files.import_captures,
     "convert-samples": conversion.convert_samples,
     "convert-replies": conversion.convert_replies,
     "convert-capture": conversion.convert_capture,
@@ -41,6 +45,8 @@ JOBS = {
 }
 STREAMS = {
     "collector": CollectorStream,
+    "captures": CaptureStream,
+    "relay": LogRelay,
     "gauges": GaugeStream,
     "polls": PollStream,
     "latest": LatestGauges,
@@ -99,7 +105,7 @@ def _job_options() -> argparse.ArgumentParser:
 
 def _stream_options() -> argparse.ArgumentParser:
     options = _job_options()
-    options.add_argument("--arrivals", required=True, help="folder in which new Parquet files appear")
+    options.add_argument("--arrivals", required=True, help="folder in which new files appear")
     options.add_argument("--max-files", type=int, help="most files to take into one batch")
     options.add_argument("--compact-every", type=int, help="batches between compactions of the output (60)")
     options.add_argument("--prune", action="store_true", help="remove the files of this run that compaction replaces")
@@ -137,12 +143,20 @@ def build_parser() -> argparse.ArgumentParser:
     _add_commands(kinds.add_parser("query", help="run a query"), all_queries(), _query_options(), _run_query)
 
     transport = {"dest": "transport", "action": "store_const"}
-    exports = [jobs["deliver"], jobs["resend"], jobs["deliver-backlog"], jobs["backfill-outages"], streams["collector"]]
+    exports = [jobs[name] for name in ("deliver", "resend", "deliver-backlog", "backfill-outages")]
+    exports += [streams["collector"], streams["relay"]]
     for command in exports:
         command.add_argument("--dry-run", const=RehearsalTransport(), help="open no connection", **transport)
     streams["gauges"].add_argument("--post", const=HttpTransport(), help="post the documents too", **transport)
     for command in (*exports, streams["gauges"]):
         command.add_argument("--in-flight", type=int, help="posts that each task has open at once (1)")
+        command.add_argument("--tasks-per-collector", type=int, help="tasks that post to one collector at once (16)")
+        command.add_argument("--patience-s", type=float, help="seconds to wait for a silent collector at the end (30)")
+    streams["relay"].add_argument("--endpoint", required=True, help="URL of the collector that receives the points")
+    jobs["import-captures"].add_argument("--arrivals", required=True, help="folder with the capture files")
+    for command in (jobs["import-captures"], streams["captures"]):
+        command.add_argument("--ports", type=int, nargs="+", help="UDP ports on which the devices listen (161)")
+        command.add_argument("--keep-unlisted", action="store_true", help="name other devices by their addresses")
     for command in (jobs["convert-capture"], jobs["deliver"], streams["gauges"], streams["collector"]):
         command.add_argument("--no-host-name", dest="name_host", action="store_false", help="omit the resource")
     jobs["expire-readings"].add_argument("--keep-hours", type=int, required=True, help="hours of readings to keep")
@@ -164,4 +178,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     locations = {table: given[table] for table in INPUTS if table in given}
     folders = {name: given.get(name) for name in ("oid_folder", "mapping_folder", "log_folder")}
     max_oids = given.get("max_oids", MAX_OIDS_PER_LIST) or None
-    args.run(Fleet(build_session(), args.data, locations, **folders, max_oids=max_oids), args)
+    pace = {setting: str(given[name]) for name, setting in PACE_SETTINGS.items() if name in given}
+    args.run(Fleet(build_session(overrides=pace), args.data, locations, **folders, max_oids=max_oids), args)

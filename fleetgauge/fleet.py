@@ -13,7 +13,7 @@ from fleetgauge.operators.series import Series, finite_values, supersede
 from fleetgauge.scaling.lookup import Directory
 from fleetgauge.scaling.scratch import materialize
 from fleetgauge.session import REPEATED_MEMBERS
-from fleetgauge.sources import inputs
+from fleetgauge.sources import filesystem, inputs
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,14 @@ class Fleet:
             return inputs.read_whole_files(self.spark, self.mapping_folder, "mapping_id")
         if name == "collector_log" and self.log_folder:
             return inputs.read_log_files(self.spark, self.log_folder)
-        return inputs.read_table(self.spark, name, self.locations.get(name, f"{self.data_dir}/{name}.parquet"))
+        return inputs.read_table(self.spark, name, self._location(name))
+
+    def has_table(self, name: str) -> bool:
+        """Whether an input table is stored."""
+        return filesystem.exists(self.spark, self._location(name))
+
+    def _location(self, name: str) -> str:
+        return self.locations.get(name, f"{self.data_dir}/{name}.parquet")
 
     @cached_property
     def devices(self) -> DataFrame:

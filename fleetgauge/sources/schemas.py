@@ -16,6 +16,9 @@ INPUTS = {
     ),
     # Captured UDP datagrams; flow is the poller's address and port. Rows with one packet_id are copies.
     "packets": "packet_id bigint, ts timestamp, target string, flow string, direction string, payload binary",
+    # For importing capture files: the IP address of each device, and what is known of each raw datagram file.
+    "addresses": "address string, target string",
+    "envelopes": "name string, ts timestamp, target string, flow string, direction string",
     # Senders' records of past posts. Rows with one receipt_id are copies.
     "receipts": (
         "receipt_id bigint, ts timestamp, target string, endpoint_url string, n_points int, "

@@ -13,12 +13,18 @@ from fleetgauge.sources.schemas import INPUTS
 
 def defined(name: str, data_dir: str) -> pa.Table:
     """The result `name`, computed by DuckDB from the tables in `data_dir`."""
+    return computed(definition(name), data_dir)
+
+
+def computed(statement: str, data_dir: str) -> pa.Table:
+    """The result of a DuckDB `statement` on the tables in `data_dir`."""
     with duckdb.connect(config={"memory_limit": "3GB"}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in INPUTS:
             path = Path(data_dir, f"{table}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        return connection.sql(definition(name)).to_arrow_table()
+            if path.exists():
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        return connection.sql(statement).to_arrow_table()
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
