@@ -9,8 +9,9 @@ from fleetgauge.scaling.lookup import lookup
 from fleetgauge.scaling.ordered import Ordered, before
 
 
-def _address() -> Column:
-    return F.regexp_replace("flow", r":[^:]*\z", "").alias("address")
+def address_of(flow: str) -> Column:
+    """The `address` of a flow: all before its last colon."""
+    return F.regexp_replace(flow, r":[^:]*\z", "").alias("address")
 
 
 def reply_mismatches(traffic: Traffic, devices: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def poller_profiles(requests: DataFrame, plan: DataFrame) -> DataFrame:
     """Per sending address: its requests, and whether most are broken or unplanned, as a scanner's are."""
     asked = (
         requests.where("flow IS NOT NULL")
-        .groupBy(_address(), "target", "oid", F.isnotnull("reason").alias("bad"))
+        .groupBy(address_of("flow"), "target", "oid", F.isnotnull("reason").alias("bad"))
         .agg(F.expr("count(*) AS sent"), F.expr("min(ts) AS first_ts"), F.expr("max(ts) AS last_ts"))
     )
     planned = plan.selectExpr("target", "oid", "true AS planned").distinct()
@@ -88,7 +89,7 @@ def guessable_ids(requests: DataFrame, max_step: int = 100) -> DataFrame:
     aside, `compared` requests had a predecessor; `reused` kept its id and `stepped` added at most `max_step`.
     """
     sound = requests.where("reason IS NULL AND target IS NOT NULL AND flow IS NOT NULL")
-    asked = sound.select(_address(), "target", "ts", "packet_id", "request_id", "oid")
+    asked = sound.select(address_of("flow"), "target", "ts", "packet_id", "request_id", "oid")
     return (
         Ordered(asked, ["address", "target"], ["ts", "packet_id"], sample_on=["packet_id"])
         .scan(asked, previous=before(F.struct("request_id", "oid")))

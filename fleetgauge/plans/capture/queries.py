@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.fleet import Fleet
 from fleetgauge.jobs import captures, conversion
-from fleetgauge.operators import audits, availability, gauges, inventory, packets, polls
-from fleetgauge.scaling.scratch import scratch_folder
+from fleetgauge.operators import audits, availability, drift, gauges, inventory, packets, polls
+from fleetgauge.scaling.scratch import materialize, scratch_folder
 
 _ENVELOPE = ("packet_id", "ts", "target", "flow", "request_id")
 
@@ -122,6 +122,13 @@ def poller_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.poller_profiles(packets.decode_requests(fleet.table("packets")), fleet.plan)
 
 
+def poller_config_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retries, timeout and OIDs that each poller really uses, flagged if they are not the configured ones."""
+    fleet = Fleet(spark, data_dir)
+    messages = materialize(packets.decode_each(fleet.table("packets")).drop(*gauges.VALUE_COLUMNS))
+    return drift.poller_drift(messages, fleet.timings, materialize(fleet.plan.select("target", "oid")))
+
+
 def request_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every polling address, flagged if its request ids can be guessed, which lets others forge replies."""
     return audits.guessable_ids(packets.decode_requests(Fleet(spark, data_dir).table("packets")))

@@ -10,19 +10,30 @@ from fleetgauge.streaming.gauges import GaugeStream, LatestGauges
 from fleetgauge.streaming.incidents import SilentDevices, ThresholdAlerts
 from fleetgauge.streaming.job import StreamJob
 from fleetgauge.streaming.polls import CollectorStream, PollStream
+from fleetgauge.streaming.relay import LogRelay
 from fleetgauge.streaming.replay import replay
 from fleetgauge.streaming.windows import DeliveryErrors, GaugeWindows
 
+_MIRROR = "http://mirror.invalid:4318/v1/metrics"
 
-def _replayed(kind: type[StreamJob], spark: SparkSession, data_dir: str, **settings: object) -> DataFrame:
-    job = kind(Fleet(spark, data_dir), scratch_folder(spark, "stream"), **settings)
-    staging = new_folder(spark, job.output, "replay")
+
+def _replay(job: StreamJob) -> DataFrame:
+    staging = new_folder(job.fleet.spark, job.output, "replay")
     try:
         return replay(job, staging.path)
     finally:
         staging.remove()
 
 
+def _replayed(kind: type[StreamJob], spark: SparkSession, data_dir: str, **settings: object) -> DataFrame:
+    return _replay(kind(Fleet(spark, data_dir), scratch_folder(spark, "stream"), **settings))
+
+
+def _rehearsed_loop(spark: SparkSession, data_dir: str) -> CollectorStream:
+    output = scratch_folder(spark, "stream")
+    return CollectorStream(Fleet(spark, data_dir), output, transport=RehearsalTransport(), name_host=False)
+
+
 def gauge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving reply datagrams as gauge points and OTLP documents."""
     return _replayed(GaugeStream, spark, data_dir).drop("ts")
@@ -35,8 +46,20 @@ def retry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_to_collector(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the whole loop: the receipt of every point that an arriving poll won, with its document."""
-    receipts = _replayed(CollectorStream, spark, data_dir, transport=RehearsalTransport(), name_host=False)
-    return receipts.drop("ts", "endpoint_url", "error_text")
+    return _replay(_rehearsed_loop(spark, data_dir)).drop("ts", "poll_ts", "endpoint_url", "error_text")
+
+
+def loop_outcome_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every datagram, poll and post in a dry run of the whole loop, counted by minute as it ran."""
+    job = _rehearsed_loop(spark, data_dir)
+    _replay(job)
+    return job.ledger()
+
+
+def collector_log_relay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run that forwards each point that the logged collectors accepted: its document and the answer."""
+    receipts = _replayed(LogRelay, spark, data_dir, endpoint=_MIRROR, transport=RehearsalTransport())
+    return receipts.select("target", "name", "unit", "value", "time_unix_nano", "body", "status", "ok")
 
 
 def stream_latest_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
