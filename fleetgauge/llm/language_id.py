@@ -9,7 +9,7 @@ outvote the rest. All sums are of integers, and so do not depend on how the rows
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -93,13 +93,14 @@ class LanguageProfiles:
         """Learn from the whole `text` of every row whose `lang` is not null. A repeated row counts each time.
 
         `dimensions` is a multiple of 64. `max_languages` bounds the model: if `lang` has more values than that,
-        the most frequent ones are learned. A language whose examples have no letters is not.
+        `ValueError` is raised. A language whose examples have no letters is not learned, and nor is any from no rows.
         """
         if dimensions <= 0 or dimensions % 64:
             raise ValueError("the number of dimensions must be a positive multiple of 64")
         labelled = examples.selectExpr("string(lang) AS lang", "text").where("lang IS NOT NULL")
-        frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-        languages = sorted(row.lang for row in frequent.collect())
+        languages = sorted(row.lang for row in labelled.select("lang").distinct().limit(max_languages + 1).collect())
+        if len(languages) > max_languages:
+            raise ValueError(f"lang has more than {max_languages} values; clean it or raise max_languages")
         number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +115,6 @@ class LanguageProfiles:
 
         cells = (
             labelled.select(number.alias("number"), F.make_valid_utf8("text").alias("text"))
-            .where("number >= 0")
             .mapInArrow(partial_sums, "cell bigint, value bigint")
             .groupBy("cell")
             .agg(F.sum("value").alias("value"))
@@ -133,16 +133,22 @@ class LanguageProfiles:
         """
         return text_column(text, self._nearest, "struct<lang: string, score: double>", _TEXTS_AT_ONCE)
 
-    def keep_recognised(self, documents: DataFrame, min_score: float | None = None) -> DataFrame:
-        """The rows of `documents`, unchanged, whose text is in a known language with a score of `min_score` or more.
+    def keep_recognised(
+        self, documents: DataFrame, min_score: float | None = None, wanted: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows of `documents`, unchanged, whose text is in a `wanted` language with at least `min_score`.
 
-        By default that is three standard deviations above the cosine of unrelated vectors.
+        By default all known languages are wanted, and naming another raises `ValueError`. The default score is three
+        standard deviations above the cosine of unrelated vectors.
         """
         floor = 3 / np.sqrt(self.prototypes.shape[1]) if min_score is None else min_score
+        kept = list(self.languages if wanted is None else wanted)
+        if unknown := sorted(set(kept) - set(self.languages)):
+            raise ValueError(f"nothing was learned of {', '.join(unknown)}")
 
         def is_recognised(texts: pa.Array) -> pa.Array:
-            scores = self._nearest(texts).field("score").to_numpy()
-            return pa.array((scores > 0) & (scores >= floor))
+            langs, scores = (field.to_numpy(zero_copy_only=False) for field in self._nearest(texts).flatten())
+            return pa.array((scores > 0) & (scores >= floor) & np.isin(langs, kept))
 
         return documents.where(text_column("text", is_recognised, "boolean", _TEXTS_AT_ONCE))
 

@@ -1,6 +1,7 @@
 """Hyperdimensional profiles tell languages apart."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -24,16 +25,33 @@ def model(frame):
     return LanguageProfiles.fit(frame(EXAMPLES, rows + odd))
 
 
-def test_a_profile_is_the_weighted_sum_of_bound_letter_vectors():
+def plain_profile(content: str, dimensions: int) -> np.ndarray:
     def vector(letter: str) -> np.ndarray:
-        packed = _letter_vectors(np.array([0 if letter == " " else ord(letter)]), 320)[-1]
+        packed = _letter_vectors(np.array([0 if letter == " " else ord(letter)]), dimensions)[-1]
         return 1 - 2 * np.unpackbits(packed[0]).astype(int)
 
-    spelled = " banana é ana "
+    spelled = re.sub(r"[\W\d_]+", " ", f" {content.lower()} ")
     counts = Counter(spelled[start : start + 3] for start in range(len(spelled) - 2))
     bound = {gram: np.roll(vector(gram[0]), 2) * np.roll(vector(gram[1]), 1) * vector(gram[2]) for gram in counts}
-    expected = sum(math.ceil(math.sqrt(count)) * bound[gram] for gram, count in counts.items())
-    assert (bundle(pa.array(["other", "Banana, É: 12 ana"]), np.arange(2), 320)[1] == expected).all()
+    return sum(math.ceil(math.sqrt(count)) * bound[gram] for gram, count in counts.items())
+
+
+def test_a_profile_is_the_weighted_sum_of_bound_letter_vectors():
+    profiles = bundle(pa.array(["other", "Banana, É: 12 ana"]), np.arange(2), 320)
+    assert (profiles[1] == plain_profile("banana é ana", 320)).all()
+
+
+def test_prototypes_and_cosines_equal_a_plain_computation(frame):
+    rows = [(text(prose(seed, 9, syllables)), lang) for lang, syllables in SYLLABLES.items() for seed in range(4)]
+    prototypes = {lang: sum(plain_profile(row[0], 128) for row in rows if row[1] == lang) for lang in SYLLABLES}
+    fitted = LanguageProfiles.fit(frame(EXAMPLES, rows), dimensions=128)
+    assert fitted.prototypes.tolist() == [prototype.tolist() for prototype in prototypes.values()]
+
+    mixed = [text(prose(seed, 3, " ".join(SYLLABLES.values()))) for seed in range(20)]
+    predicted = values(frame(TEXTS, enumerate(mixed)).withColumn("best", fitted.predict("text")), "best")
+    for profile, best in zip((plain_profile(content, 128) for content in mixed), predicted, strict=True):
+        cosines = {lang: profile @ own / math.hypot(*profile) / math.hypot(*own) for lang, own in prototypes.items()}
+        assert best == {"lang": max(cosines, key=cosines.get), "score": pytest.approx(max(0, *cosines.values()))}
 
 
 def test_whole_texts_are_judged_and_those_without_letters_are_undetermined(frame, model):
@@ -53,7 +71,9 @@ def test_the_filter_keeps_known_languages_with_all_their_columns_and_copies(fram
 
 
 def test_ties_go_to_the_first_language_and_the_number_of_languages_is_bounded(frame):
-    examples = frame(EXAMPLES, [("same words", lang) for lang in "ccbba"])
+    examples = frame(EXAMPLES, [("same words", lang) for lang in "ccbb"])
+    with pytest.raises(ValueError, match="more than 1 values"):
+        LanguageProfiles.fit(examples, max_languages=1)
     tied = LanguageProfiles.fit(examples, max_languages=2)
     assert tied.languages == ["b", "c"]
     assert examples.select(tied.predict("text")["lang"]).first()[0] == "b"
