@@ -6,7 +6,8 @@ the window of exactly the item's length is compared with the item by the weighte
 shingles. A verbatim item is at distance 0 and has similarity 1, so it is always found.
 
 Items of nearly equal length share a window size, that of the shortest, and every window of that size within an
-item is indexed. This bounds the work per word and also finds items that lost a few words at one end.
+item is indexed. This bounds the work per word and also finds items that lost a few words at one end. An item that
+is shorter than a shingle is a single feature and a single shingle, so only windows at distance 0 can match it.
 
 The corpus is not shuffled. It is read once for each group of items, and a group is small enough to broadcast.
 """
@@ -37,8 +38,9 @@ _SHINGLES_AT_ONCE = 2**20
 class Decontaminator:
     """Reports passages with a similarity of `threshold` or more to an item, on shingles of `shingle_words` words.
 
-    Words are runs of letters and digits, in lower case, so neither case nor punctuation hides an item. A shingle
-    that `n` different items share weighs `1 / (1 + ln n)`, so their common template is no match by itself.
+    Words are runs of letters and digits, in lower case, so neither case nor punctuation hides an item. In scripts
+    without spaces every character is a word. A shingle that `n` different items share weighs `1 / (1 + ln n)`, so their
+    common template is no match by itself.
 
     Candidates are the windows within `radius` of 64 bits. An item is at most `size_step` times as long as its
     windows; at 1, every length has its own. The items are searched in groups of about `group_words` words.
@@ -54,9 +56,9 @@ class Decontaminator:
         """For each document and each item in it: `doc_id`, `item_id`, and the best passage with its `similarity`.
 
         The passage runs from word `start`, counted from 0, up to `end`; of equally good ones it is the first.
-        `benchmark` has `item_id` and `text`. An item that is null or shorter than a shingle matches nothing, and so
-        does a null or empty document. Repeated rows of either table count once, null ids are reported as they are,
-        and other columns are ignored.
+        `benchmark` has `item_id` and `text`. An item of fewer words than a shingle matches wherever it stands whole.
+        An item or document that is null or has no words matches nothing, and an empty table gives no matches. Repeated
+        rows of either table count once, null ids are reported as they are, and other columns are ignored.
         """
         return self._search(documents, benchmark).drop("content")
 
@@ -93,7 +95,7 @@ class Decontaminator:
         """Each item's `words` and ascending `shingles` as hashes, and the `weights` of those."""
 
         def split(chunk: pa.RecordBatch) -> Columns:
-            words = Words.normalised(chunk["text"])
+            words = Words.segmented(chunk["text"])
             shingles, offsets = words.shingle_sets(self.shingle_words)
             hashes = as_lists(words.hashes().view(np.int64), words.offsets)
             return chunk["item_id"], hashes, as_lists(shingles.view(np.int64), offsets)
@@ -101,7 +103,7 @@ class Decontaminator:
         texts = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text")
         items = work.store(
             map_chunks(texts, split, "item_id bigint, words array<bigint>, shingles array<bigint>")
-            .where(F.size("words") >= max(self.shingle_words, _FEATURE_WORDS))
+            .where(F.size("words") > 0)
             .withColumn("wording", F.xxhash64("words"))
         )
         uses = items.select("wording", F.explode("shingles").alias("shingle")).distinct()
@@ -119,7 +121,7 @@ class Decontaminator:
             index = _ItemIndex(shared.value, self)
             for batch in batches:
                 for chunk in chunks(batch["text"]):
-                    if hits := list(index.matches(Words.normalised(batch["text"][chunk]))):
+                    if hits := list(index.matches(Words.segmented(batch["text"][chunk]))):
                         rows, *found = map(list, zip(*hits, strict=True))
                         yield pa.record_batch([*batch[chunk].drop_columns("text").take(rows), *found], schema=layout)
 
@@ -137,27 +139,32 @@ class _ItemIndex:
             [cell.values.to_numpy() for cell in items[name]] for name in ("words", "shingles", "weights")
         )
         self._lengths = np.array([len(item) for item in words])
+        self._shingle_words = np.minimum(self._lengths, settings.shingle_words)
 
-        by_width: dict[int, list[tuple[np.ndarray, ...]]] = {}
-        size = 0
+        by_window: dict[tuple[int, int], list[tuple[np.ndarray, ...]]] = {}
+        size, least_long = 0, max(settings.shingle_words, _FEATURE_WORDS)
         for item in np.argsort(self._lengths):
-            if self._lengths[item] > size * settings.size_step:
+            if size < least_long or self._lengths[item] > size * settings.size_step:
                 size = int(self._lengths[item])
-            width = size - _FEATURE_WORDS + 1
-            (prints,) = window_fingerprints(sliding_hashes(words[item].view(np.uint64), _FEATURE_WORDS), [width])
-            by_width.setdefault(width, []).append((prints, np.full(len(prints), item), np.arange(len(prints))))
-        self._widths, self._indexes = list(by_width), []
-        for entries in by_width.values():
+            feature = size if size < least_long else _FEATURE_WORDS
+            width = size - feature + 1
+            (prints,) = window_fingerprints(sliding_hashes(words[item].view(np.uint64), feature), [width])
+            entry = prints, np.full(len(prints), item), np.arange(len(prints))
+            by_window.setdefault((feature, width), []).append(entry)
+        # By the number of words in a feature, and then by the number of features in a window.
+        self._indexes: dict[int, dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]] = {}
+        for (feature, width), entries in by_window.items():
             prints, item, shift = map(np.concatenate, zip(*entries, strict=True))
-            self._indexes.append((HammingIndex(prints, settings.radius), item, shift))
+            index = HammingIndex(prints, settings.radius if width > 1 else 0)
+            self._indexes.setdefault(feature, {})[width] = index, item, shift
 
     def matches(self, words: Words) -> Iterator[tuple[int, int | None, int, int, float]]:
         """The text's number, the item's id, the start, end and similarity of each best passage."""
         hashes = words.hashes()
         items, texts, starts = self._candidates(words, hashes)
-        shingles = sliding_hashes(hashes, self._settings.shingle_words).view(np.int64) if len(items) else None
+        by_width = {width: sliding_hashes(hashes, width).view(np.int64) for width in set(self._shingle_words[items])}
         for item in set(items.tolist()):
-            text, start = texts[items == item], starts[items == item]
+            text, start, shingles = texts[items == item], starts[items == item], by_width[self._shingle_words[item]]
             end = np.minimum(start + self._lengths[item], words.offsets[text + 1])
             parts = np.array_split(np.arange(len(start)), len(start) * self._lengths[item] // _SHINGLES_AT_ONCE + 1)
             scores = np.concatenate([self._similarities(item, shingles, start[part], end[part]) for part in parts])
@@ -169,18 +176,20 @@ class _ItemIndex:
 
     def _candidates(self, words: Words, hashes: np.ndarray) -> np.ndarray:
         """The distinct items, texts and first words that a window near an item's fingerprint points to."""
-        fingerprints, found = window_fingerprints(sliding_hashes(hashes, _FEATURE_WORDS), self._widths), []
-        for width, (index, items, shifts), prints in zip(self._widths, self._indexes, fingerprints, strict=True):
-            window, entry = index.search(prints)
-            item, text = items[entry], np.searchsorted(words.offsets, window, "right") - 1
-            low, high = words.offsets[text], words.offsets[text + 1]
-            start = np.maximum(np.minimum(window - shifts[entry], high - self._lengths[item]), low)
-            found.append(np.array([item, text, start])[:, window + width + _FEATURE_WORDS - 1 <= high])
+        found = []
+        for feature, indexes in self._indexes.items():
+            fingerprints = window_fingerprints(sliding_hashes(hashes, feature), list(indexes))
+            for (width, (index, items, shifts)), prints in zip(indexes.items(), fingerprints, strict=True):
+                window, entry = index.search(prints)
+                item, text = items[entry], np.searchsorted(words.offsets, window, "right") - 1
+                low, high = words.offsets[text], words.offsets[text + 1]
+                start = np.maximum(np.minimum(window - shifts[entry], high - self._lengths[item]), low)
+                found.append(np.array([item, text, start])[:, window + width + feature - 1 <= high])
         return np.unique(np.concatenate(found, axis=1), axis=1)
 
     def _similarities(self, item: int, shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The weighted Jaccard similarity of the item to each passage. Shingles that the item lacks weigh 1."""
-        width, weights = self._settings.shingle_words, self._weights[item]
+        width, weights = self._shingle_words[item], self._weights[item]
         places = np.minimum(starts[:, None] + np.arange(self._lengths[item] - width + 1), ends[:, None] - width)
         passages = np.sort(shingles[places], axis=1)
         is_new = np.ones(passages.shape, bool)

@@ -19,6 +19,7 @@ _VERBATIM = bytes.maketrans(_SPACES, b" " * len(_SPACES))
 _LOWER_CASED = bytes.maketrans(_SPACES + _UPPER, b" " * len(_SPACES) + _LOWER)
 _ALPHANUMERIC = bytes(byte if byte > 127 or chr(byte).isalnum() else _BLANK for byte in range(256))
 _WIDE_SEPARATOR = r"[^\x00-\x7f\p{L}\p{M}\p{N}]"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -61,6 +62,11 @@ class Words:
         """Runs of letters and digits of any script, in lower case. The texts must be valid UTF-8."""
         return cls._split(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATOR, " "), _ALPHANUMERIC)
 
+    @classmethod
+    def segmented(cls, texts: pa.Array) -> Self:
+        """As `normalised`, but in scripts that are written without spaces every character is a word."""
+        return cls.normalised(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
+
     @classmethod
     def _split(cls, texts: pa.Array, translation: bytes) -> Self:
         raw = encoded(texts)

@@ -1,6 +1,7 @@
 """Benchmark items are found wherever they stand, and nothing else is."""
 
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from fleetgauge.llm.arrays import mix
 from fleetgauge.llm.decontamination import Decontaminator
 from fleetgauge.llm.simhash import HammingIndex, window_fingerprints
 from tests.builders import values
-from tests.llm.corpus import ODD_TEXTS, TEXTS, prose, text
+from tests.llm.corpus import ODD_TEXTS, TEXTS, edited, prose, shingles_of, text
 
 ITEMS = "item_id bigint, text string"
 
@@ -61,9 +62,38 @@ def test_similarity_is_exact_and_a_shared_template_is_no_match(frame):
     assert values(found) == [(0, 0, 30, 114, 75 / 85)]
 
 
+def test_short_items_and_those_without_spaces_are_found_only_where_they_stand_whole(frame):
+    items = ["Who wrote Silent Spring?", "zyzzyva", "1 2 3", "中国的首都是哪个城市？", "เมืองหลวงของไทย", "a b c d e"]
+    documents = ["so, who wrote silent spring then", "ZYZZYVA", "0 1 2 3", "请问中国的首都是哪个城市呢", "ถามเมืองหลวงของไทยคือ"]
+    documents += ["x a b c d e", "who wrote silent", "spring 1 2", "3 zyzzyvas", "中国的首都很大", "a b c d"]
+    found = Decontaminator().matches(frame(TEXTS, enumerate(documents)).coalesce(1), frame(ITEMS, enumerate(items)))
+    spans = [(1, 5), (0, 1), (1, 4), (2, 12), (3, 18), (1, 6)]
+    assert values(found) == [(number, number, *span, 1.0) for number, span in enumerate(spans)]
+
+
+def test_edited_items_are_found_nearly_as_often_as_by_comparing_every_window(frame):
+    lengths = (15, 25, 40, 60, 120)
+    items, documents, best = [], [], {}
+    while len(items) < 100 * len(lengths):
+        length, seed = lengths[len(items) // 100], len(documents)
+        item = [f"{word}{len(items)}" for word in prose(seed, length)]
+        words = prose(-1, 3) + edited(item, seed, 1 + seed % (length // 40 + 1)) + prose(-2, 3)
+        own, passages = shingles_of(text(item)), (shingles_of(text(words[at : at + length])) for at in range(7))
+        similarity = max(len(own & passage) / len(own | passage) for passage in passages)
+        documents.append(text(words) if similarity >= 0.75 else None)
+        if similarity >= 0.75:
+            best[seed, len(items)] = similarity
+            items.append(text(item))
+    found = Decontaminator().matches(frame(TEXTS, enumerate(documents)), frame(ITEMS, enumerate(items)))
+    similarities = {(doc_id, item_id): similarity for doc_id, item_id, _, _, similarity in values(found)}
+    recall = Counter(lengths[item_id // 100] for _, item_id in similarities)
+    assert similarities.items() <= best.items() and all(recall[length] >= 90 for length in lengths), recall
+
+
 def test_odd_rows_on_both_sides(frame):
     item = text(prose(1, 20))
-    benchmark = frame(ITEMS, [(8, item), (3, item), (3, item), *((None, content) for content in ODD_TEXTS[:6])])
+    wordless = [(None, content) for content in (*ODD_TEXTS[:3], "?")]
+    benchmark = frame(ITEMS, [(8, item), (3, item), (3, item), *wordless])
     clean = [(number, content, "mine") for number, content in enumerate(ODD_TEXTS)] + [(None, "no id", None)]
     documents = frame(f"{TEXTS}, item_id string", [*clean, (50, item, "x"), (50, item, "x"), (None, item, "x")])
     assert values(Decontaminator().keep_clean(documents, benchmark)) == clean
