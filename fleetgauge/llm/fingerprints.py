@@ -12,54 +12,62 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.arrays import as_lists, offsets_of
+from fleetgauge.llm.arrays import as_lists, mix, offsets_of, opens_run
 from fleetgauge.llm.frames import texts_of
 from fleetgauge.llm.kernels import text_column
-from fleetgauge.llm.words import Words
+from fleetgauge.llm.words import encoded
 from fleetgauge.scaling.lookup import lookup
 
 _HIGHEST_HASH = 2**63 - 1
 _HEX_DIGITS = 16
 
 
+def byte_hashes(data: bytes, width: int) -> np.ndarray:
+    """A hash of every run of `width` bytes in `data`, which are read eight at a time."""
+    count = max(len(data) - width + 1, 0)
+    eights = np.ndarray(count + width, "<u8", data + bytes(width + 8), strides=(1,))
+    hashes = np.zeros(count, np.uint64)
+    for at in range(0, width, 8):
+        hashes = mix(hashes ^ eights[at : at + count] & 2 ** (8 * min(width - at, 8)) - 1)
+    return hashes
+
+
 @dataclass(frozen=True)
 class ScaledSketch:
-    """Keeps one in `scale` of the distinct shingles of `shingle_words` words.
+    """Keeps one in `scale` of the distinct shingles of `shingle_bytes` bytes, so that even a sentence has some.
 
-    Words stand between ASCII white space, with A to Z in lower case. A text with fewer words is one shingle.
+    A text is taken in UTF-8 with A to Z in lower case, and with one blank for each run of ASCII white space between its
+    words. A shorter text is one shingle.
     """
 
-    scale: int = 8
-    shingle_words: int = 5
-
-    @property
-    def _limit(self) -> int:
-        return _HIGHEST_HASH // self.scale
+    scale: int = 16
+    shingle_bytes: int = 20
 
     def of(self, text: Column | str) -> Column:
-        """The sketch of the whole `text`, which is empty if that is null or has no words.
+        """The sketch of the whole `text`. It is empty if that is null, and may be if it has only a few words.
 
-        A short text may have no hash below the limit. It then keeps its lowest one, so that it is not mistaken for
-        any other short text. Equal texts have equal sketches, whatever else their rows hold.
+        Equal texts have equal sketches, whatever else their rows hold.
         """
         return text_column(text, self._sketch, "array<bigint>")
 
     def _sketch(self, texts: pa.Array) -> pa.Array:
-        shingles, offsets = Words.lower_cased(texts).shingle_sets(self.shingle_words)
-        hashes = (shingles >> 1).view(np.int64)
-        kept = hashes <= self._limit
-        kept[offsets[:-1][np.diff(offsets) > 0]] = True
-        return as_lists(hashes[kept], offsets_of(kept)[offsets])
-
-    def _is_sample(self, sketch: Column) -> Column:
-        return F.ifnull(F.get(sketch, 0) <= self._limit, F.lit(False))
+        plain = [b" ".join(text.lower().split()) for text in encoded(texts)]
+        padded = [text and text.ljust(self.shingle_bytes) for text in plain]
+        hashes = (byte_hashes(b"".join(padded), self.shingle_bytes) >> 1).view(np.int64)
+        starts, origins = np.flatnonzero(hashes <= _HIGHEST_HASH // self.scale), offsets_of(list(map(len, padded)))
+        text = np.searchsorted(origins, starts, "right") - 1
+        within_text = starts + self.shingle_bytes <= origins[text + 1]
+        text, hashes = text[within_text], hashes[starts[within_text]]
+        hashes = hashes[np.lexsort((hashes, text))]
+        distinct = opens_run(text, hashes)
+        return as_lists(hashes[distinct], np.searchsorted(text[distinct], np.arange(len(texts) + 1)))
 
     def union(self, a: Column, b: Column) -> Column:
         """The sketch that the shingles of two texts together would have."""
-        return F.filter(F.sort_array(F.array_union(a, b)), lambda value, place: (value <= self._limit) | (place == 0))
+        return F.sort_array(F.array_union(a, b))
 
     def resemblance(self, a: Column, b: Column) -> Column:
-        """The estimated Jaccard similarity. It is 1 for equal sketches, also if they are empty."""
+        """The estimated Jaccard similarity. It is 1 for equal sketches, also for two empty ones, and 0 if one is."""
         common = F.size(F.array_intersect(a, b))
         return F.ifnull(F.try_divide(common, F.size(a) + F.size(b) - common), F.lit(1.0))
 
@@ -68,23 +76,22 @@ class ScaledSketch:
 
         It is null if `part` has no hash below the limit, and so is too short to tell.
         """
-        return F.when(self._is_sample(part), F.size(F.array_intersect(part, whole)) / F.size(part))
+        return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
 
     def merge(self, documents: DataFrame, *keys: str) -> DataFrame:
         """The sketch of all texts with equal `keys`, as one row per `hash`, since a collection has no size limit."""
-        hashes = documents.select(*keys, F.explode(self.of("text")).alias("hash"))
-        return hashes.where(F.col("hash") <= self._limit).distinct()
+        return documents.select(*keys, F.explode(self.of("text")).alias("hash")).distinct()
 
     def containment_in(self, documents: DataFrame, merged: DataFrame) -> DataFrame:
         """`doc_id` and the `containment` of each of `documents` in a collection that `merge` has sketched.
 
-        Repeated rows give one row, and other columns are ignored.
+        Repeated rows give one row, an empty table gives none, and other columns are ignored.
         """
         texts = texts_of(documents, F.xxhash64("text").alias("content"))
         sketches = texts.withColumn("all", self.of("text"))
         hashes = sketches.select("doc_id", "content", F.explode_outer("all").alias("hash"))
         known = merged.select("hash", F.lit(True).alias("is_known")).distinct()
-        share = F.try_divide(F.count("is_known"), F.count_if(F.col("hash") <= self._limit))
+        share = F.try_divide(F.count("is_known"), F.count("hash"))
         matched = lookup(hashes, known, "hash", "left").groupBy("doc_id", "content")
         return matched.agg(share.alias("containment")).drop("content")
 

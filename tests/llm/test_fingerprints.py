@@ -3,13 +3,18 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.fingerprints import ScaledSketch, from_hex, to_hex
+from fleetgauge.llm.fingerprints import ScaledSketch, byte_hashes, from_hex, to_hex
 from tests.builders import values
-from tests.llm.corpus import ODD_TEXTS, TEXTS, prose, shingles_of, text
+from tests.llm.corpus import ODD_TEXTS, TEXTS, prose, text
 
 SKETCH = ScaledSketch()
 
 
+def shingles_of(content: str | None) -> set[bytes]:
+    plain, width = b" ".join((content or "").encode().lower().split()), SKETCH.shingle_bytes
+    return {plain[at : at + width].ljust(width) for at in range(max(len(plain) - width + 1, bool(plain)))}
+
+
 @pytest.fixture
 def compare(frame):
     def measure(pairs, measures):
@@ -27,24 +32,31 @@ def test_estimates_are_near_the_truth_even_for_very_unequal_texts(compare):
     measured = compare(pairs, lambda a, b: (SKETCH.containment(a, b), SKETCH.resemblance(a, b), F.size(b)))
     (contained, alike, size), (half, third, _) = measured
     assert contained == 1 and alike < 0.01
-    assert size == pytest.approx(len(shingles_of(text(book))) / 8, rel=0.05)
+    assert size == pytest.approx(len(shingles_of(text(book))) / SKETCH.scale, rel=0.05)
     assert (half, third) == pytest.approx((1 / 2, 1 / 3), abs=0.07)
 
 
-def test_equal_texts_have_equal_sketches_and_different_short_ones_do_not(compare):
+def test_a_sketch_holds_exactly_the_hashes_below_the_threshold(compare):
+    contents = [*ODD_TEXTS, *(text(prose(seed, seed % 7)).title() + "\n" for seed in range(200)), text(prose(1, 500))]
+    hashes = ({int(byte_hashes(shingle, len(shingle))[0]) // 2 for shingle in shingles_of(own)} for own in contents)
+    expected = [(sorted(value for value in own if value < 2**63 / SKETCH.scale),) for own in hashes]
+    assert compare([(content, None) for content in contents], lambda a, _: [a]) == expected
+
+
+def test_equal_texts_have_equal_sketches_and_different_sentences_do_not(compare):
     def measures(a, b):
         return a == b, SKETCH.resemblance(a, b), from_hex(to_hex(a)) == a
 
     assert set(compare([(content, content) for content in ODD_TEXTS], measures)) == {(True, 1.0, True)}
-    different = [(f"word {number}", f"word {number + 1}") for number in range(40)] + [("word", None)]
+    different = [(text(prose(number, 12)), text(prose(number + 1, 12)) if number else None) for number in range(40)]
     assert set(compare(different, measures)) == {(False, 0.0, True)}
     assert compare([(None, "")], lambda a, b: (to_hex(a), a == b, SKETCH.containment(a, b))) == [("", True, None)]
 
 
 def test_the_union_of_sketches_is_the_sketch_of_the_union(compare):
-    texts = [prose(seed, length) for seed, length in enumerate([6, 7, 8, 9, 12, 2000])]
-    halves = [(text(words[: len(words) // 2 + 2]), text(words[len(words) // 2 - 2 :])) for words in texts]
-    wholes = [(text(words), None) for words in texts]
+    texts, overlap = ["-".join(prose(seed, n)) for seed, n in enumerate([6, 7, 8, 9, 12, 2000])], SKETCH.shingle_bytes
+    halves = [(whole[: (len(whole) + overlap) // 2], whole[(len(whole) - overlap) // 2 :]) for whole in texts]
+    wholes = [(whole, None) for whole in texts]
     assert compare(halves, lambda a, b: [SKETCH.union(a, b)]) == compare(wholes, lambda a, _: [a])
 
 
