@@ -72,7 +72,8 @@ class JaccardJoin:
 
         A text with too few words has its whole sequence as one shingle. A null text or one without words has none
         and links with nothing. A repeated row links with its copies, and rows that share an id are one node of the
-        graph. A row with a null id links with nothing and has a null component.
+        graph. A row with a null id links with nothing and has a null component. An empty table gives no rows. A text
+        is never cut, and a very long one needs about twenty times its size in one Python worker.
         """
         return self._join(documents, self._all_links)
 
@@ -236,10 +237,15 @@ def _touching(tiles: DataFrame) -> DataFrame:
 
 
 def _meetings(tiles: DataFrame, pairs: DataFrame, within: DataFrame) -> DataFrame:
-    """The `members` and `others` of `pairs` of `tiles`. The tiles `within` meet themselves, with null `others`."""
-    contents = tiles.select("tile", "members")
+    """The `members` and `others` of `pairs` of `tiles`. The tiles `within` meet themselves, with null `others`.
+
+    The meetings are dealt out explicitly. Near copies compress so well that Spark would take them for little work.
+    """
+    spark, contents = tiles.sparkSession, tiles.select("tile", "members")
+    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
     across = lookup(lookup(pairs.distinct(), contents, "tile"), contents.toDF("other", "others"), "other")
-    return across.unionByName(within.where("size(members) > 1"), allowMissingColumns=True).select("members", "others")
+    meetings = across.unionByName(within.where("size(members) > 1"), allowMissingColumns=True)
+    return meetings.repartition(n_tasks, "tile", "other").select("members", "others")
 
 
 def _all_meetings(tiles: DataFrame) -> DataFrame:

@@ -57,8 +57,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose five-word shingles have a Jaccard similarity of 0.75 or more, and count links."""
-    return JaccardJoin().components(read_table(spark, data_dir, "documents"))
+    """Group the documents whose five-word shingles have a Jaccard similarity of 0.75 or more."""
+    return JaccardJoin().groups(read_table(spark, data_dir, "documents"))
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

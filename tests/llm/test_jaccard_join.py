@@ -103,4 +103,5 @@ def test_an_empty_table_stays_empty(frame):
 
 def test_the_query_equals_comparing_all_pairs(spark, data_dir, table):
     expected = by_all_pairs([(row["doc_id"], row["text"]) for row in table("documents")])
-    assert values(queries.jaccard_join(spark, data_dir)) == expected
+    assert values(JaccardJoin().components(queries.read_table(spark, data_dir, "documents"))) == expected
+    assert values(queries.jaccard_join(spark, data_dir)) == [row[:3] for row in expected]
