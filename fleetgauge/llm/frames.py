@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.scaling.lookup import lookup
+from fleetgauge.scaling.lookup import Directory, lookup
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -34,6 +34,13 @@ def annotate(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     return lookup(rows.select("*", key).toDF(*slots, match), table, match, "left").select(*kept, *added)
 
 
+def without_ids(rows: DataFrame, ids: Directory) -> DataFrame:
+    """The `rows`, whatever their columns are called, whose `doc_id` is not among `ids`."""
+    slots = slots_of(rows)
+    keyed = rows.select("*", F.col("doc_id").cast("bigint")).toDF(*slots, ids.key)
+    return ids.attach(keyed, "left_anti").select(*slots).toDF(*rows.columns)
+
+
 def bounded_sample(rows: DataFrame, size: int, draw: str) -> DataFrame:
     """At most `size` rows: those with the lowest `draw`, a 64-bit hash. Few more than that leave their tasks."""
     share = min(1.0, (1.25 * size + 100) / max(rows.count(), 1))

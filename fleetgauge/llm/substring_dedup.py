@@ -42,7 +42,8 @@ class SubstringDedup:
 
         `text` is replaced, and keeps its white space around the remaining words. Added are `n_words`, `n_removed`
         and `removed`, the ranges of removed word numbers from `start` (counted from 0) up to `end`. Columns that
-        had these names are replaced, and all others stay.
+        had these names are replaced, and all others stay. An empty table gives no rows. A text is never cut, and a
+        very long one needs about twenty times its size in one Python worker.
 
         Every row gives one row. A null or empty text, or one that is shorter than a window, stays as it is. Rows
         that share an id are taken in the order of their texts, so of a repeated row one copy keeps its words. Null
