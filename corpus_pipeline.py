@@ -4,21 +4,42 @@ A stage takes the session, the documents and the data folder. All but the last r
 given. An empty table passes through, and what happens to odd rows is stated by each stage's operator.
 """
 
+import logging
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.decontamination import Decontaminator
+from fleetgauge.llm.frames import identity, texts_of, without_ids
 from fleetgauge.llm.jaccard_join import JaccardJoin
 from fleetgauge.llm.language_id import LanguageProfiles
 from fleetgauge.llm.mixing import Mix, cyclic_weights
 from fleetgauge.llm.queries import SOURCE_WEIGHTS, read_table
 from fleetgauge.llm.substring_dedup import SubstringDedup
+from fleetgauge.scaling.lookup import Directory
 from fleetgauge.scaling.scratch import Workspace
 
+logger = logging.getLogger(__name__)
+
+
+def keep_known_languages(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    model: LanguageProfiles | None = None,
+    wanted: Collection[str] | None = None,
+) -> DataFrame:
+    """Drop the texts that resemble no `wanted` language of the `model`, by default none of its languages at all.
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents that name theirs, and drop the texts that resemble none of them."""
-    return LanguageProfiles.fit(docs).keep_recognised(docs)
+    Without a model, one is learned from the documents that name their `lang`. If none does, a warning is logged and
+    they are learned as a single language, so that only texts without letters or unlike all the others go.
+    """
+    model = model or LanguageProfiles.fit(docs)
+    if not model.languages:
+        logger.warning("no language could be learned, so the documents are taken to be of one")
+        model = LanguageProfiles.fit(docs.select("text", F.lit("any").alias("lang")))
+    return model.keep_recognised(docs, wanted=wanted)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,13 +48,26 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the first occurrence of each passage of 20 words or more. A document that loses all words goes."""
-    return SubstringDedup().keep_first_occurrences(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Keep only the first occurrence of each passage of 20 words or more. A document that loses all words goes.
+
+    If there is a column `n_chars`, it becomes the length of the text that stays.
+    """
+    kept = SubstringDedup().keep_first_occurrences(docs)
+    return kept.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else kept
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
-    return Decontaminator().keep_clean(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of the folder's benchmark, or that held one before they were cut.
+
+    Cutting a repeated passage may leave most of an item and yet hide it. So where the folder's `documents` have
+    another text under the same id, that is searched as well.
+    """
+    search, benchmark = Decontaminator(), read_table(spark, sf_dir, "benchmark")
+    originals = texts_of(read_table(spark, sf_dir, "documents"))
+    before, after = (rows.select(identity().alias("own")).select("own.*").distinct() for rows in (originals, docs))
+    cut = Directory.store(after.subtract(before).select("doc_id").distinct(), "doc_id")
+    tainted = search.matches(cut.attach(originals, "left_semi"), benchmark).select("doc_id").distinct()
+    return search.keep_clean(without_ids(docs, Directory.store(tainted, "doc_id")), benchmark)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,11 +84,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored in the shared folder and read again."""
+def run(
+    spark: SparkSession, sf_dir: str, model: LanguageProfiles | None = None, wanted: Collection[str] | None = None
+) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is stored in the shared folder and read again.
+
+    `model` and `wanted` go to the first stage, which chooses the languages.
+    """
     (_, first), *later = STAGES
     with Workspace() as work:
-        docs = work.store(first(spark, read_table(spark, sf_dir, "documents"), sf_dir))
+        docs = work.store(first(spark, read_table(spark, sf_dir, "documents"), sf_dir, model, wanted))
         for _, stage in later:
             docs = work.replace(docs, stage(spark, docs, sf_dir))
         return work.keep(docs)
