@@ -2,7 +2,9 @@
 
 import corpus_pipeline
 import pyarrow.parquet as pq
+import pytest
 
+from fleetgauge.llm.language_id import LanguageProfiles
 from fleetgauge.scaling.scratch import materialize
 from tests.builders import arrow_table, values
 from tests.llm.corpus import DOCUMENTS, edited, prose, text
@@ -10,9 +12,9 @@ from tests.llm.corpus import DOCUMENTS, edited, prose, text
 ITEM, PASSAGE = prose(-1, 16), prose(-2, 55)
 
 
-def write_folder(folder, rows) -> str:
+def write_folder(folder, rows, item: list[str] = ITEM) -> str:
     pq.write_table(arrow_table(f"{DOCUMENTS}, n_words string", rows), folder / "documents.parquet")
-    pq.write_table(arrow_table("item_id bigint, text string", [(1, text(ITEM))]), folder / "benchmark.parquet")
+    pq.write_table(arrow_table("item_id bigint, text string", [(1, text(item))]), folder / "benchmark.parquet")
     return str(folder)
 
 
@@ -50,3 +52,26 @@ def test_each_stage_removes_what_it_is_there_for(spark, tmp_path):
 
 def test_an_empty_table_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path, [])).collect() == []
+
+
+def test_an_item_is_found_although_its_beginning_was_cut_as_a_repeat(spark, tmp_path):
+    item = prose(-3, 60)
+    contents = [text(prose(1, 50), item[:22]), text(prose(2, 90_000), item, prose(3, 9)), text(prose(4, 9), item[:22])]
+    rows = [(number, content, "xx", "a", len(content), "mine") for number, content in enumerate(contents)]
+    folder = write_folder(tmp_path, rows, item)
+    cut = corpus_pipeline.cut_repeated_passages(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    kept = corpus_pipeline.drop_contaminated(spark, materialize(cut), folder)
+    assert values(kept, "doc_id", "text") == [(0, contents[0]), (2, text(prose(4, 9)) + " ")]
+
+
+def test_the_language_stage_keeps_unlabelled_texts_and_can_drop_a_language(spark, frame, caplog):
+    rows = [(n, text(prose(n, 60, "sk ja fø rn ul") if n % 2 else prose(n, 60)), "ab"[n % 2]) for n in range(6)]
+    labelled = frame(schema := "doc_id bigint, text string, lang string", rows)
+    unlabelled = frame(schema, [(doc_id, content, None) for doc_id, content, _ in [*rows, (6, "123", None)]])
+    assert values(corpus_pipeline.keep_known_languages(spark, unlabelled, ""), "doc_id") == list(range(6))
+    assert "no language could be learned" in caplog.text
+
+    chosen = corpus_pipeline.keep_known_languages(spark, unlabelled, "", LanguageProfiles.fit(labelled), ["b"])
+    assert values(chosen, "doc_id") == [1, 3, 5]
+    with pytest.raises(ValueError, match="nothing was learned of c"):
+        corpus_pipeline.keep_known_languages(spark, labelled, "", wanted=["b", "c"])
