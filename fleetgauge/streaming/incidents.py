@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import zip_longest
+from operator import itemgetter
 
 import pandas as pd
 import pyarrow as pa
@@ -38,12 +39,13 @@ def _revise(
     state: GroupState,
     incidents: Callable[[Events], Incidents],
     summarise: Callable[[Events, int], Events],
+    end_of: Callable[[tuple], int] = itemgetter(0),
 ) -> Iterator[pd.DataFrame]:
     """Add a target's new events to those that are held, and give the incidents that this changes."""
     watermark = state.getCurrentWatermarkMs() * MILLISECOND
     held = list(zip(*state.get, strict=True)) if state.exists else []
     arrived = (event for frame in frames for event in frame.iloc[:, 2:].itertuples(index=False, name=None))
-    events = sorted({*held, *(event for event in arrived if event[0] > watermark)})
+    events = sorted({*held, *(event for event in arrived if end_of(event) > watermark)})
     before, after = incidents(held), incidents(events)
     if remaining := summarise(events, watermark):
         state.update(tuple(map(list, zip(*remaining, strict=True))))
@@ -74,7 +76,7 @@ class IncidentJob(StatefulJob):
 
     @abstractmethod
     def rules(self) -> dict[str, Callable]:
-        """The functions `incidents` and `summarise` for a target's sorted events."""
+        """The functions `incidents` and `summarise` for a target's sorted events, and `end_of` if they last."""
 
     def track(self, watched: DataFrame) -> DataFrame:
         events, rules = self.events(watched), self.rules()
@@ -202,7 +204,7 @@ class SilentDevices(IncidentJob):
         )
 
     def rules(self) -> dict[str, Callable]:
-        return {"incidents": _pauses, "summarise": _recent_spans}
+        return {"incidents": _pauses, "summarise": _recent_spans, "end_of": itemgetter(1)}
 
     def inspect(self, watched: DataFrame, batch_id: int) -> None:
         self._clock.add(watched.agg(F.expr("unix_micros(max(received_at)) AS now")), batch_id)

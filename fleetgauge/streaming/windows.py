@@ -16,6 +16,7 @@ from fleetgauge.streaming.revisions import RevisedTable
 
 _PARTITION_SPAN = 6 * HOUR
 _WINDOWS = "oid string, window_start timestamp, points bigint, min_value double, max_value double, mean_value double"
+_POSTS = "endpoint_url string, window_start timestamp, posts bigint, failed_posts bigint, failed_points bigint"
 _SEEN = "receipt_id bigint, ts timestamp"
 
 
@@ -101,10 +102,11 @@ class GaugeWindows(StatefulJob):
 
 @dataclass(frozen=True)
 class DeliveryErrors(StreamJob):
-    """Keeps the table `windows` of posts and failures per endpoint, and flags those that are `alerting`.
+    """Keeps the table `windows` of posts and failures per endpoint. Its result is the windows that alert.
 
     A window alerts if it has `min_posts` posts and more than one in `one_in` failed. A receipt counts
     however late it is, so no window ever closes: the counts and the ids `seen` are tables, not memory.
+    A batch appends only its own counts.
     """
 
     source = "receipts"
@@ -117,31 +119,29 @@ class DeliveryErrors(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         window = F.window("ts", f"{self.width} microseconds", f"{self.slide} microseconds")
         with cached(classify_receipts(self._seen.unseen(batch))) as fresh:
+            posts = fresh.select(
+                "endpoint_url",
+                window["start"].alias("window_start"),
+                F.expr("1L AS posts"),
+                F.expr("IF(ok, 0L, 1L) AS failed_posts"),
+                F.expr("IF(ok, 0L, n_points) AS failed_points"),
+            )
             # Counts go first and note their batch, so a repeated batch only completes the list of ids.
-            if self._table().loads().get("batch") != str(batch_id):
-                posts = fresh.select(
-                    "endpoint_url",
-                    window["start"].alias("window_start"),
-                    F.expr("1L AS posts"),
-                    F.expr("IF(ok, 0L, 1L) AS failed_posts"),
-                    F.expr("IF(ok, 0L, n_points) AS failed_points"),
-                )
-                self._table().merge(self._add_up(posts), self._add_up, {"batch": str(batch_id)})
+            self._windows.add(_add_up(posts), batch_id)
             self._seen.append(fresh)
 
     def result(self) -> DataFrame:
-        return self._table().read().where("alerting").drop("alerting")
+        return self._windows.read().where(f"posts >= {self.min_posts} AND {self.one_in} * failed_posts > posts")
 
     @cached_property
     def _seen(self) -> AppendTable:
         return AppendTable(self.fleet.spark, f"{self.output}/seen", _SEEN, ["receipt_id"], hourly=True, indexed=True)
 
-    def _add_up(self, counts: DataFrame) -> DataFrame:
-        return (
-            counts.groupBy("endpoint_url", "window_start")
-            .agg(*(F.sum(name).alias(name) for name in ("posts", "failed_posts", "failed_points")))
-            .withColumn("alerting", F.expr(f"posts >= {self.min_posts} AND {self.one_in} * failed_posts > posts"))
-        )
+    @cached_property
+    def _windows(self) -> RevisedTable:
+        return self.revised_table("windows", _POSTS, _add_up, time_partition("window_start"))
+
 
-    def _table(self) -> VersionedTable:
-        return VersionedTable(self.fleet.spark, f"{self.output}/windows", time_partition("window_start"))
+def _add_up(counts: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("posts", "failed_posts", "failed_points"))
+    return counts.groupBy("endpoint_url", "window_start").agg(*totals)

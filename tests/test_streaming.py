@@ -134,6 +134,13 @@ def test_a_silence_is_stored_while_it_lasts(make_fleet, output):
     assert feed(job, sample(4, 5000, 1)) == [("a", at(0), at(5000))]
 
 
+def test_an_arrival_counts_although_it_shares_its_slot_with_a_late_one(spark, make_fleet, output):
+    job = SilentDevices(make_fleet(targets=[device(1, "a")]), output, state_stores=1)
+    assert feed(job, sample(1, 0, 1), sample(2, 1510, 1, "stranger")) == [("a", at(0), None)]
+    assert ("a", at(920), None) in feed(job, sample(3, 905, 1), sample(4, 920, 1))
+    assert values(spark.read.parquet(f"{output}/too_late"), "sample_id") == [3]
+
+
 def test_late_successes_withdraw_an_alert(make_fleet, output):
     def receipt(receipt_id, status):
         fixed = {"ts": at(0), "target": "a", "endpoint_url": URL, "n_points": 3, "first_nano": 0}
