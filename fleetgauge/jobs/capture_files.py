@@ -70,11 +70,13 @@ class CaptureImport:
         with Workspace() as work:
             unknown = listed.select(version).join(known.select(version), "version", "left_anti")
             fresh = work.store(unknown.select("version.*"))
-            n_files, oldest = fresh.agg(F.count("*"), F.unix_micros(F.min("modificationTime"))).first()
+            n_files, n_large, oldest = fresh.selectExpr(
+                "count(*)", f"count_if(length > {self.whole_bytes})", "unix_micros(min(modificationTime))"
+            ).first()
             if n_files:
                 first_no = (known.agg(F.max("file_no")).first()[0] or 0) + 1
                 files = Directory.store(self._numbered(fresh, first_no), "path")
-                judged = work.store(self._judge(self._with_content(files, oldest or 0)))
+                judged = work.store(self._judge(self._with_content(files, n_large, oldest or 0)))
                 staged = f"{self._staging}/load={first_no}"
                 filesystem.publish(self.spark, staged, lambda draft: self._write(files.table, judged, draft, work))
         self._reveal()
@@ -103,15 +105,15 @@ class CaptureImport:
         by_path = envelopes.groupBy(path).agg(F.expr("max(struct(ts, target, flow, direction)) AS envelope"))
         return numbered.selectExpr(*_VERSION, "load + place - 1 AS file_no").join(by_path, "path", "left")
 
-    def _with_content(self, files: Directory, oldest: int) -> DataFrame:
-        """Add the `content` of the files that are read whole. Files older than all of them get no task."""
+    def _with_content(self, files: Directory, n_large: int, oldest: int) -> DataFrame:
+        """Add the `content` of the small files, and give each large one a task. Older files get none."""
         recent = binary_files(self.spark, self.folder, recursive=True).where(
             f"_metadata.file_modification_time >= timestamp_micros({oldest}) AND length <= {self.whole_bytes}"
         )
         whole = files.attach(recent.select("path", "content")).where("length > 0")
         others = files.table.join(recent.select("path"), "path", "left_anti").where("length > 0")
         empty = files.table.where("length = 0").withColumn("content", F.lit(b""))
-        return whole.unionByName(empty).unionByName(others.repartition("path"), allowMissingColumns=True)
+        return whole.unionByName(empty).unionByName(others.repartition(max(n_large, 1)), allowMissingColumns=True)
 
     def _judge(self, files: DataFrame) -> DataFrame:
         """Every frame and raw datagram with its `kind`. A `last_fault` is one that ended the reading of a file."""

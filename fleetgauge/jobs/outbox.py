@@ -125,6 +125,13 @@ class Outbox:
         if wait and self._pauses:
             logger.warning("documents for %d collectors wait in %s for the next run", len(self._pauses), self.path)
 
+    def waiting(self) -> DataFrame:
+        """The keys of the documents that have not been attempted yet, with the `collector` that they wait for."""
+        keys = list(self.receipts.keys)
+        if (held := self._held(self._pauses)) is None:
+            return self.receipts.read().select(*keys, F.lit("").alias("collector")).limit(0)
+        return self.receipts.unseen(held).select(*keys, _collector().alias("collector")).distinct()
+
     def _hold(self, rows: DataFrame) -> None:
         keys = self.receipts.keys
         # Only the first rows of a run can be those of a repeated batch or job, and so be waiting already.

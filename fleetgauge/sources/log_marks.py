@@ -5,6 +5,7 @@ again if it has changed. No earlier line is parsed or shuffled again, and in a t
 """
 
 import codecs
+import logging
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -13,12 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.monitoring import tallied
 from fleetgauge.scaling.lookup import Directory
 from fleetgauge.scaling.scratch import Workspace
 from fleetgauge.sources import direct
 from fleetgauge.sources.inputs import read_log_files
 from fleetgauge.sources.listing import file_name, list_files
 
+logger = logging.getLogger(__name__)
+
 # In a table, `checksum` covers the lines before the last. In a file of `size` bytes, the last line is at `offset`.
 MARK = "log_id string, last_no int, last_hash bigint, checksum decimal(38, 0), offset bigint, size bigint"
 
@@ -38,10 +42,9 @@ class Unread(NamedTuple):
 
 
 def _with_mark(lines: DataFrame, marks: DataFrame) -> DataFrame:
-    ends = marks.select("log_id", "last_no", "last_hash")
     if marks.isEmpty():
-        return lines.unionByName(ends.limit(0), allowMissingColumns=True)
-    return Directory.store(ends, "log_id").attach(lines, "left")
+        return lines.selectExpr("*", "int(NULL) AS last_no", "bigint(NULL) AS last_hash")
+    return Directory.store(marks.select("log_id", "last_no", "last_hash"), "log_id").attach(lines, "left")
 
 
 def _beyond(lines: DataFrame, marks: DataFrame) -> DataFrame:
@@ -54,7 +57,10 @@ def _updated(marks: DataFrame, moved: DataFrame) -> DataFrame:
 
 def unread_in_batch(batch: DataFrame, marks: DataFrame, work: Workspace) -> Unread:
     """For the next lines of logs that arrive in order. A line before its log's mark is taken for a repeat."""
-    lines = work.store(_beyond(batch, marks))
+    marked, counts = tallied(_with_mark(batch, marks), F.expr(_IS_UNREAD))
+    lines = work.store(marked.where(_IS_UNREAD).select("log_id", "line_no", "line"))
+    if repeats := counts().get(False):
+        logger.warning("%d lines lie at or before the marks of their logs, and are taken for repeats", repeats)
     return Unread(lines, _updated(marks, lines.groupBy("log_id").agg(*map(F.expr, _LAST_LINE))))
 
 

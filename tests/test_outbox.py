@@ -9,8 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
-from fleetgauge.jobs.export import deliver_samples
-from fleetgauge.jobs.outbox import PACE_SETTINGS, Pace
+from fleetgauge.jobs.export import deliver_samples, receipt_table
+from fleetgauge.jobs.outbox import PACE_SETTINGS, Outbox, Pace
 from fleetgauge.operators.posting import LANES, Waves
 from fleetgauge.streaming.gauges import GaugeStream
 from tests.builders import OID, device, reply, sample, values
@@ -70,6 +70,8 @@ def test_unsent_documents_have_no_receipt_and_wait_for_the_next_run(spark, make_
     # The second run spends one document on a trial, and keeps none of the others twice.
     assert deliver_samples(fleet, output, transport).count() == posted_once(posts) == 24
     assert spark.read.parquet(f"{output}/outbox").count() == 17
+    outbox = Outbox(receipt_table(spark, output, "sample_id"), f"{output}/outbox", transport, Pace())
+    assert sorted(values(outbox.waiting(), "sample_id") + values(outbox.receipts.read(), "sample_id")) == [*range(40)]
 
     without_the_samples = make_fleet(**TABLES)
     assert run_through_stops(lambda: deliver_samples(without_the_samples, output, transport)) == 2
