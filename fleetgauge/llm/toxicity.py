@@ -1,153 +1,79 @@
-"""Scores toxicity by comparing a toxic and an ordinary language model, both with Kneser-Ney smoothing.
+"""Scores toxicity by how much likelier a text is, per word, under a toxic language model than under an ordinary one.
 
-Each model predicts a word from the one before it. It discounts the count of the pair and backs off to the word's
-continuation count, the number of different words that it follows (Kneser and Ney, 1995). That in turn backs off
-to the words with the same stem, so that a new form of a known insult is not neutral.
-
-Toxic examples are few, so two separate models would differ mostly in what each has happened to see. These two
-share their backoff counts. A rare pair only adds to the backoff mass and continuation counts of both, and any
-count is divided between the classes at the usual rate unless there is evidence for a higher one. Neutral and rare
-expressions thus cancel out, and much-copied harmless text does not excuse an insult within it.
-
-The models are tables, counted over all examples. They are broadcast only while they measure small.
+The two Kneser-Ney models are counted over all examples, and kept as a table of the logarithms of their quotient.
 """
 
-import math
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.arrays import as_lists
+from fleetgauge.llm.arrays import as_lists, offsets_of
 from fleetgauge.llm.calibration import Calibration
 from fleetgauge.llm.frames import identity, texts_of
 from fleetgauge.llm.kernels import Columns, map_chunks
-from fleetgauge.llm.words import Words
+from fleetgauge.llm.kneser_ney import UNITS_PER_NAT, Discount, keys_of, log_ratios, pair_ratios, word_pairs
+from fleetgauge.llm.parameters import Excerpt, Parameters
 from fleetgauge.scaling.lookup import Directory, lookup
 from fleetgauge.scaling.scratch import Workspace
 
-_CLASSES = ("toxic", "ordinary")
 _CALIBRATION_FOLDS = 5
 _RATE_WITHOUT_EXAMPLES = 0.1
-# Ratios are added up as integers, so that their order does not matter.
-_UNITS_PER_NAT = 10**6
-# A word's number has 32 bits. The last twelve tell it from the other words that begin with the same five bytes.
-_STEM_BYTES, _FORM_BITS = 5, 12
-
-
-def _word_pairs(texts: pa.Array) -> pa.ListArray:
-    """The number of each word, joined to that of the word before it. Number 0 is the start and the end of a text."""
-    words = Words.normalised(texts)
-    stems = replace(words, ends=np.minimum(words.ends, words.starts + _STEM_BYTES))
-    numbers = np.maximum(stems.hashes() >> 32 + _FORM_BITS, 1) << _FORM_BITS | words.hashes() & 2**_FORM_BITS - 1
-    sequence = np.insert(numbers, words.offsets, 0)
-    pairs = sequence[:-1] << 32 | sequence[1:]
-    return as_lists(pairs.view(np.int64), words.offsets + np.arange(len(words.offsets)))
-
-
-def _with_pairs(rows: DataFrame) -> DataFrame:
-    """`rows` with the array `pairs` in the place of `text`."""
-    names, schema = rows.drop("text").columns, rows.drop("text").schema.toDDL()
-
-    def kernel(chunk: pa.RecordBatch) -> Columns:
-        return [*(chunk[name] for name in names), _word_pairs(chunk["text"])]
-
-    return map_chunks(rows, kernel, f"{schema}, pairs array<bigint>")
-
-
-def _parts_of_pair() -> dict[str, Column]:
-    word = F.col("pair").bitwiseAND(0xFFFFFFFF)
-    return {"previous": F.shiftrightunsigned("pair", 32), "word": word, "stem": F.shiftright(word, _FORM_BITS)}
-
-
-def _ratios(table: DataFrame, key: str, likelihood: Callable[[str], Column]) -> Directory:
-    ratio = F.round(F.log(likelihood("toxic") / likelihood("ordinary")) * _UNITS_PER_NAT).cast("bigint")
-    return Directory.store(table.select(key, ratio.alias(f"of_{key}")), key)
 
 
 @dataclass(frozen=True)
-class Smoothing:
-    """The Kneser-Ney `discount`, and how counts are shared.
-
-    A pair that is in fewer than `min_count` examples is rare. An expression's own toxic rate is half believed
-    when its counts are `evidence` nats likelier under that than under the usual rate.
-    """
-
-    discount: float = 0.75
-    min_count: int = 10
-    evidence: float = 6.0
-
-    def toxic_rate(self, usual: Column) -> Column:
-        """The rate to assume for a count `n` of which `n_toxic` is toxic: the `usual` one, unless evidence mounts."""
-        n, n_toxic = F.col("n"), F.col("n_toxic")
-
-        def surprise(seen: Column, rate: Column) -> Column:
-            return F.when(seen > 0, seen * F.log(seen / (n * rate))).otherwise(0.0)
-
-        belief = 1 / (1 + F.exp(self.evidence - surprise(n_toxic, usual) - surprise(n - n_toxic, 1 - usual)))
-        return usual + belief * F.greatest((n_toxic + usual) / (n + 1) - usual, F.lit(0.0))
+class ToxicityModel:
+    """The log `ratios` of the two models in backoff form, and the one for the `rest` of all words."""
 
-    def withheld(self, side: str) -> Column:
-        """The part of a class's count that goes to the backoff."""
-        return F.least(side, F.lit(self.discount))
+    ratios: Parameters
+    rest: int
+    calibration: Calibration = Calibration(1.0, 0.0)
 
+    @classmethod
+    def fit(
+        cls, documents: DataFrame, labels: DataFrame, discount: Discount = Discount(), calibrate: bool = True
+    ) -> Self:
+        """Learn from all `documents` for whose `doc_id` the `labels` give `toxic` as 1 or 0.
 
-def _class_counts(counted: DataFrame, rate: Column, balanced: Column) -> DataFrame:
-    """Divide `n` at the toxic `rate`, scaled so that at the `balanced` rate each class has the whole shared count."""
-    n, toxic = F.col("n"), F.col("rate")
-    counts = {"toxic": n * toxic / balanced, "ordinary": n * (1 - toxic) / (1 - balanced)}
-    return counted.withColumn("rate", rate).withColumns(counts)
+        Words are runs of letters and digits, in lower case. A pair counts once per example, and copies of a text are
+        one example. Null ids and labels are ignored, and of labels that disagree the toxic one holds. To `calibrate`,
+        a fifth of the texts, chosen by hash, are not counted. Without any example, every text then scores 0.1.
+        """
+        held_back = (F.pmod("content", F.lit(_CALIBRATION_FOLDS)) == 0) & F.lit(calibrate)
+        with Workspace() as work:
+            examples = work.store(_examples(documents, labels))
+            ratios, rest = log_ratios(_count_pairs(examples.where(~held_back)), discount, work)
+            model = cls(Parameters.store(ratios), rest)
+            if not calibrate:
+                return model
+            unseen = model._log_ratios(examples.where(held_back)).select("log_ratio", "is_toxic")
+            return replace(model, calibration=Calibration.fit_table(unseen, _RATE_WITHOUT_EXAMPLES))
 
+    def score(self, documents: DataFrame) -> DataFrame:
+        """For each document its `doc_id`, the `log_ratio` of its whole text in nats per word, and its `score`.
 
-def _word_models(pairs: DataFrame, smoothing: Smoothing, work: Workspace) -> tuple[DataFrame, DataFrame, int]:
-    """Each class's continuation probability of every word and of a new word of every stem, and a new stem's ratio."""
-    continued = work.store(
-        pairs.groupBy("stem", "word").agg(F.count("*").alias("n"), F.expr("sum(n_toxic / n) AS n_toxic"))
-    )
-    overall = _overall_rate(continued)
-    stems = continued.groupBy("stem").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-    rated = lookup(continued, stems.select("stem", smoothing.toxic_rate(overall).alias("usual")), "stem")
-    counts = work.store(_class_counts(rated, smoothing.toxic_rate(F.col("usual")), overall))
-
-    # One more count is spread evenly over all numbers that a word can have.
-    total = counts.agg(*((F.zeroifnull(F.sum(side)) + 1).alias(side) for side in _CLASSES)).first()
-    spare = {side: F.sum(smoothing.withheld(side)) / 2**_FORM_BITS + 2.0**-32 for side in _CLASSES}
-    forms = counts.groupBy("stem").agg(*((spare[side] / total[side]).alias(f"{side}_form") for side in _CLASSES))
-    direct = {side: (F.col(side) - smoothing.withheld(side)) / total[side] for side in _CLASSES}
-    words = lookup(counts, forms, "stem").select(
-        "word",
-        F.col("n").alias("n_contexts"),
-        *((direct[side] + F.col(f"{side}_form")).alias(f"{side}_word") for side in _CLASSES),
-    )
-    return words, forms, round(math.log(total["ordinary"] / total["toxic"]) * _UNITS_PER_NAT)
+        The score is the calibrated probability that the text is toxic, and depends on the text alone. A null text
+        is scored as an empty one, by its end mark, and a very long one is never cut. Repeated rows give one row, an
+        empty table gives none, and other columns are ignored.
+        """
+        ratios = self._log_ratios(texts_of(documents, F.xxhash64("text").alias("content"))).distinct()
+        return ratios.select("doc_id", "log_ratio", self.calibration.probability(F.col("log_ratio")).alias("score"))
 
+    def _log_ratios(self, texts: DataFrame) -> DataFrame:
+        rest = self.rest
 
-def _overall_rate(counted: DataFrame) -> Column:
-    n_toxic, n = counted.agg(F.sum("n_toxic"), F.sum("n")).first()
-    return F.lit(((n_toxic or 0) + 0.5) / ((n or 0) + 1))
+        def needs(chunk: pa.Array) -> np.ndarray:
+            return np.concatenate(keys_of(word_pairs(chunk)[0]))
 
+        def mean_ratio(chunk: pa.Array, ratios: Excerpt) -> np.ndarray:
+            pairs, offsets = word_pairs(chunk)
+            sums = np.diff(offsets_of(pair_ratios(pairs, ratios.get, rest))[offsets])
+            return sums / np.diff(offsets) / UNITS_PER_NAT
 
-def _pair_models(pairs: DataFrame, smoothing: Smoothing, work: Workspace) -> tuple[DataFrame, DataFrame]:
-    """Each class's count of every frequent pair, and its total and backoff mass after every first word of those."""
-    is_rare = F.col("n") < smoothing.min_count
-    rare_mass = F.sum(F.when(is_rare, F.col("n")).otherwise(0)).alias("rare")
-    contexts = (
-        pairs.groupBy("previous")
-        .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"), rare_mass)
-        .where("rare < n")
-        .select("previous", "rare", smoothing.toxic_rate(_overall_rate(pairs)).alias("usual"))
-    )
-    rated, usual = lookup(pairs.where(~is_rare), contexts, "previous"), F.col("usual")
-    frequent = work.store(_class_counts(rated, smoothing.toxic_rate(usual), usual))
-    masses = frequent.groupBy("previous", "rare").agg(
-        *((F.sum(side) + F.col("rare")).alias(f"{side}_total") for side in _CLASSES),
-        *((F.sum(smoothing.withheld(side)) + F.col("rare")).alias(f"{side}_backoff") for side in _CLASSES),
-    )
-    return frequent, masses.drop("rare")
+        return self.ratios.evaluate(texts, needs, mean_ratio, "log_ratio")
 
 
 def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -163,77 +89,18 @@ def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
         .toDF("content", "example", "is_toxic", "n_rows")
     )
     labelled = Directory.store(chosen.drop("content"), "example").attach(texts)
-    return labelled.select("example.content", "is_toxic", "n_rows", "text")
+    return labelled.select("doc_id", "example.content", "is_toxic", "n_rows", "text")
 
 
 def _count_pairs(examples: DataFrame) -> DataFrame:
-    """The number `n` of examples that each `pair` is in, and how many of those are toxic."""
+    """The numbers of `toxic` and of `ordinary` examples that each `pair` is in."""
+
+    def split(chunk: pa.RecordBatch) -> Columns:
+        return chunk["is_toxic"], chunk["n_rows"], as_lists(*word_pairs(chunk["text"]))
+
     return (
-        _with_pairs(examples.drop("content"))
-        .select("is_toxic", "n_rows", F.explode(F.array_distinct("pairs")).alias("pair"))
+        map_chunks(examples.select("is_toxic", "n_rows", "text"), split, "yes boolean, n bigint, pairs array<bigint>")
+        .select("yes", "n", F.explode(F.array_distinct("pairs")).alias("pair"))
         .groupBy("pair")
-        .agg(F.expr("rint(sum(1 / n_rows)) AS n"), F.expr("rint(sum(int(is_toxic) / n_rows)) AS n_toxic"))
+        .agg(F.expr("rint(sum(int(yes) / n)) AS toxic"), F.expr("rint(sum(int(NOT yes) / n)) AS ordinary"))
     )
-
-
-@dataclass(frozen=True)
-class ToxicityModel:
-    """The `ratios` of the two models in backoff form, by `pair`, `previous` word, `word` and `stem`."""
-
-    ratios: tuple[Directory, ...]
-    new_stem: int
-    calibration: Calibration = Calibration(1.0, 0.0)
-
-    @classmethod
-    def fit(cls, documents: DataFrame, labels: DataFrame, smoothing: Smoothing = Smoothing()) -> Self:
-        """Learn from all `documents` for whose `doc_id` the `labels` give `toxic` as 1 or 0.
-
-        Words are runs of letters and digits, in lower case. A pair counts once per example, copies of a text are
-        one example, and a word that follows only one other is scored like a new one. Null ids and labels are
-        ignored, and of labels that disagree the toxic one holds. A fifth of the texts, chosen by hash, serve for
-        the calibration alone. Without any example, every text gets the score 0.1.
-        """
-        examples, held_back = _examples(documents, labels), F.pmod("content", F.lit(_CALIBRATION_FOLDS)) == 0
-        model = cls._estimate(examples.where(~held_back), smoothing)
-        unseen = model._log_ratios(examples.where(held_back)).select("log_ratio", "is_toxic")
-        return replace(model, calibration=Calibration.fit_table(unseen, _RATE_WITHOUT_EXAMPLES))
-
-    @classmethod
-    def _estimate(cls, examples: DataFrame, smoothing: Smoothing) -> Self:
-        def backoff(side: str) -> Column:
-            return F.col(f"{side}_backoff") / F.col(f"{side}_total")
-
-        def interpolated(side: str) -> Column:
-            direct = (F.col(side) - smoothing.withheld(side)) / F.col(f"{side}_total")
-            return direct + backoff(side) * F.col(f"{side}_word")
-
-        with Workspace() as work:
-            pairs = work.store(_count_pairs(examples)).withColumns(_parts_of_pair())
-            words, forms, new_stem = _word_models(pairs, smoothing, work)
-            frequent, masses = _pair_models(pairs, smoothing, work)
-            ratios = (
-                _ratios(lookup(lookup(frequent, masses, "previous"), words, "word"), "pair", interpolated),
-                _ratios(masses, "previous", backoff),
-                _ratios(words.where("n_contexts > 1"), "word", lambda side: F.col(f"{side}_word")),
-                _ratios(forms, "stem", lambda side: F.col(f"{side}_form")),
-            )
-        return cls(ratios, new_stem)
-
-    def score(self, documents: DataFrame) -> DataFrame:
-        """For each document its `doc_id`, the `log_ratio` of its whole text in nats per word, and its `score`.
-
-        The score is the calibrated probability that the text is toxic, and depends on the text alone. A null text
-        is scored as an empty one, by its end mark. Repeated rows give one row. Other columns are ignored.
-        """
-        ratios = self._log_ratios(texts_of(documents, F.xxhash64("text").alias("content")))
-        return ratios.select("doc_id", "log_ratio", self.calibration.probability(F.col("log_ratio")).alias("score"))
-
-    def _log_ratios(self, texts: DataFrame) -> DataFrame:
-        """The mean `log_ratio` for each distinct value of the columns beside `text`."""
-        keys = texts.drop("text").columns
-        pairs = _with_pairs(texts).select(*keys, F.explode("pairs").alias("pair")).withColumns(_parts_of_pair())
-        for table in self.ratios:
-            pairs = table.attach(pairs, "left")
-        backed_off = F.zeroifnull("of_previous") + F.coalesce("of_word", "of_stem", F.lit(self.new_stem))
-        mean = F.sum(F.ifnull("of_pair", backed_off)) / F.count("*") / _UNITS_PER_NAT
-        return pairs.groupBy(*keys).agg(mean.alias("log_ratio"))

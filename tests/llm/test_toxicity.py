@@ -1,15 +1,18 @@
 """The two language models find toxic texts and leave the others alone."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from fleetgauge.llm import queries
+from fleetgauge.llm.kneser_ney import FORM_BITS, STEM_BITS, Discount
 from fleetgauge.llm.toxicity import ToxicityModel
 from fleetgauge.scaling.lookup import MAX_BROADCAST_SETTING
 from tests.builders import values
 from tests.llm.corpus import ODD_TEXTS, TEXTS, prose, text
+from tests.llm.language_models import BOUNDARY, PlainModels
 
 LABELS = "doc_id bigint, toxic int"
 # Invented insults.
@@ -23,6 +26,52 @@ def example(seed: int, toxic: bool, n_words: int = 60, insults: list[str] = INSU
     return text(words)
 
 
+TOXIC = [text(prose(seed, 9, "ba ko"), ["you", INSULTS[seed % 3]]) for seed in range(30)]
+ORDINARY = [text(["kindly"], prose(seed, 9, "ba ko"), ["kindly", "you"]) for seed in range(100, 190)]
+
+
+@pytest.mark.parametrize("discount", [Discount(), Discount(0.75, 0)])
+def test_log_ratios_equal_those_of_two_plain_models(frame, discount):
+    labels = frame(LABELS, [(number, int(number < len(TOXIC))) for number in range(len(TOXIC + ORDINARY))])
+    model = ToxicityModel.fit(frame(TEXTS, enumerate(TOXIC + ORDINARY)), labels, discount, calibrate=False)
+    probes = ["kindly", "unheard", "grobnikish", "grobnik", "", "you zarfle you", *TOXIC[:3], *ORDINARY[:3]]
+    probes += [text(prose(seed, 30, "ba ko")) for seed in range(900, 905)]
+    plain = PlainModels((TOXIC, ORDINARY), discount.absolute, discount.overlap)
+    in_blocks = replace(model.ratios, directory=replace(model.ratios.directory, is_broadcast=False), block_bytes=200)
+    for scorer in (model, replace(model, ratios=in_blocks)):
+        ratios = values(scorer.score(frame(TEXTS, enumerate(probes))), "log_ratio")
+        assert ratios == pytest.approx(list(map(plain.log_ratio, probes)), abs=1e-5)
+    only_ordinary, unseen, new_form, only_toxic = ratios[:4]
+    assert only_ordinary < unseen < new_form < only_toxic
+
+
+@pytest.mark.parametrize("discount", [Discount(), Discount(0.75, 0)])
+@pytest.mark.parametrize("previous", [BOUNDARY, "you", "kindly", "ba", "unheard"])
+def test_each_distribution_sums_to_one(discount, previous):
+    plain = PlainModels((TOXIC, ORDINARY), discount.absolute, discount.overlap)
+    words = set(plain.words[0] + plain.words[1])
+    stems = {word[:5] for word in words}
+
+    class NewForm(str):
+        """Stands for any unseen word with a given stem."""
+
+        def __getitem__(self, _) -> str:
+            return self.removesuffix("?")
+
+    for side in (0, 1):
+        total = sum(plain.probability(side, previous, word) for word in words)
+        for stem in stems:
+            unseen_forms = 2**FORM_BITS - sum(word[:5] == stem for word in words)
+            total += unseen_forms * plain.probability(side, previous, NewForm(f"{stem}?"))
+        total += (2**STEM_BITS - len(stems)) * 2**FORM_BITS * plain.probability(side, previous, "unheard")
+        assert total == pytest.approx(1)
+
+
+def test_a_discount_must_leave_mass_for_unseen_words():
+    with pytest.raises(ValueError, match="positive"):
+        Discount(absolute=0)
+
+
 def test_scores_follow_the_text_alone_and_do_not_depend_on_broadcasting(frame, configure):
     rows = [(seed, example(seed, seed % 6 == 0)) for seed in range(400)]
     labels = [(seed, int(seed % 6 == 0)) for seed in range(400)] + [(0, 0), (1, 0), (2, None), (None, 1), (999, 1)]
