@@ -114,6 +114,7 @@ def log_ratios(counts: DataFrame, discount: Discount, work: Workspace) -> tuple[
     for side in CLASSES:
         own = F.zeroifnull(F.try_divide(f"{side}_kept", f"{side}_total"))
         pairs = pairs.withColumn(f"{side}_pair", own + F.col(f"{side}_context") * F.col(f"{side}_word"))
+        stems = stems.withColumn(f"{side}_stem", below_words[side] * F.col(f"{side}_stem"))
 
     quotients = (
         _quotient(pairs, "pair", 0),
