@@ -5,7 +5,7 @@ and sends each shard of the hash space one row with packed arrays. The shards' a
 window that a third of all documents hold thus reaches its shard once per block, as in a partial aggregation.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -32,11 +32,11 @@ class Blocks:
     count: int
 
     @classmethod
-    def deal(cls, texts: DataFrame, block_bytes: int) -> Self:
-        """Deal `texts` by a hash of `doc_id` into blocks of about `block_bytes`, and at least one for each core."""
+    def deal(cls, texts: DataFrame, block_bytes: int, by: Sequence[str] = ("doc_id",)) -> Self:
+        """Deal `texts` by a hash of `by` into blocks of about `block_bytes`, and at least one for each core."""
         size = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW)).first()[0] or 0
         count = max(-(-size // block_bytes), texts.sparkSession.sparkContext.defaultParallelism)
-        return cls(texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")), count)
+        return cls(texts.withColumn("block", F.pmod(F.xxhash64(*by), F.lit(count)).cast("int")), count)
 
     def apply(self, kernel: Callable[..., Columns], schema: str | StructType, answers: DataFrame | None = None):
         """Call `kernel` with the documents of each block and, if there are `answers`, with those for that block.

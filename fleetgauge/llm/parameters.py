@@ -70,7 +70,7 @@ class Parameters:
         if self.directory.is_broadcast:
             whole = texts.sparkSession.sparkContext.broadcast(self.directory.table.toArrow().sort_by("key"))
             return map_chunks(texts, lambda chunk: compute(chunk, Excerpt(whole.value)), schema)
-        blocks = Blocks.deal(texts.withColumn("text", F.make_valid_utf8("text")), self.block_bytes)
+        blocks = Blocks.deal(texts.withColumn("text", F.make_valid_utf8("text")), self.block_bytes, by=names)
         answers = self.directory.attach(self._questions(blocks, needs))
         return blocks.apply(lambda block, rows: compute(block, Excerpt(rows.sort_by("key"))), schema, answers)
 
