@@ -7,6 +7,7 @@ the rest. Otherwise the pause doubles. A new run finds the folder, and begins wi
 """
 
 import logging
+import random
 import time
 import uuid
 from collections.abc import Callable, Iterable
@@ -140,19 +141,34 @@ class Outbox:
         by_collector = rows.withColumn("collector", _collector()).hint("rebalance", "collector")
         by_collector.write.mode("append").options(**COMMIT_EACH_TASK).partitionBy("collector").parquet(self.path)
 
-    def _held(self, collectors: Iterable[str]) -> DataFrame | None:
-        """All rows that were kept for `collectors`, if any. Some may be there twice, or have a receipt by now."""
-        folders = (f"{self.path}/collector={name}" for name in collectors)
-        filled = [folder for folder in folders if filesystem.children(self._spark, folder)]
-        return self._spark.read.parquet(*filled) if filled else None
+    def _held(self, collectors: Iterable[str], one_file_each: bool = False) -> DataFrame | None:
+        """The rows that were kept for `collectors`, if any. Some may be there twice, or have a receipt by now."""
+        paths = []
+        for folder in (f"{self.path}/collector={name}" for name in collectors):
+            if files := filesystem.children(self._spark, folder):
+                paths.append(f"{folder}/{random.choice(files)}" if one_file_each else folder)
+        return self._spark.read.parquet(*paths) if paths else None
+
+    def _one_each(self, collectors: Iterable[str], work: Workspace) -> DataFrame | None:
+        """One row without a receipt for each of `collectors` that has any.
+
+        A single file nearly always has one, so a trial does not get dearer while an outage lasts and its backlog grows.
+        """
+        lacking, chosen = set(collectors), None
+        for one_file_each in (True, False):
+            if (held := self._held(lacking, one_file_each)) is not None:
+                unsent = self.receipts.unseen(held).withColumn("collector", _collector())
+                found = work.store(unsent.dropDuplicates(["collector"]))
+                lacking -= {name for [name] in found.select("collector").collect()}
+                chosen = found if chosen is None else chosen.unionByName(found)
+        return None if chosen is None else chosen.drop("collector")
 
     def _try(self, collectors: list[str]) -> bool:
         """Make a trial post to each of `collectors`, release those that answer, and tell if there are any."""
         silent = set()
         with Workspace() as work:
-            if (held := self._held(collectors)) is not None:
-                unsent = self.receipts.unseen(held).withColumn("collector", _collector())
-                trials, lanes = self._stage(unsent.dropDuplicates(["collector"]).drop("collector"), work)
+            if (chosen := self._one_each(collectors, work)) is not None:
+                trials, lanes = self._stage(chosen, work)
                 waves = Waves.plan(lanes, 1, self.pace.tasks_per_collector)
                 for wave in range(len(waves)):
                     dealt = waves.deal(waves.assign(trials, self.receipts.keys), wave)

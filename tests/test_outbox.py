@@ -12,8 +12,9 @@ from pyspark import TaskContext
 from fleetgauge.jobs.export import deliver_samples, receipt_table
 from fleetgauge.jobs.outbox import PACE_SETTINGS, Outbox, Pace
 from fleetgauge.operators.posting import LANES, Waves
+from fleetgauge.sources.tables import AppendTable
 from fleetgauge.streaming.gauges import GaugeStream
-from tests.builders import OID, device, reply, sample, values
+from tests.builders import OID, at, device, reply, sample, values
 from tests.feeding import feed, run_through_stops
 
 TABLES = {"targets": [device(1, "a", endpoint_url="http://flaky"), device(2, "b")], "oid_files": [("list", OID)]}
@@ -92,6 +93,38 @@ def test_a_stream_goes_on_during_a_pause_and_catches_up_without_new_input(spark,
     assert values(receipts, "ok").count(False) == 3
 
 
+def test_a_trial_reads_one_file_of_the_backlog_unless_that_is_used_up(spark, frame, posts, output, monkeypatch):
+    def documents(*ids):
+        rows = frame("sample_id bigint, ts timestamp, body string", [(n, at(n), f"document {n}") for n in ids])
+        endpoint = "struct('http' AS scheme, 'flaky' AS host, 80 AS port, '/' AS path) AS endpoint"
+        return rows.selectExpr("*", "'a' AS target", "'http://flaky' AS endpoint_url", endpoint)
+
+    def restart() -> Outbox:
+        transport, pace = flaky_transport(posts, [TimeoutError] * 3), Pace(max_timeouts=1, pause_s=600)
+        return Outbox(receipt_table(spark, output, "sample_id"), f"{output}/outbox", transport, pace)
+
+    outbox = restart()
+    outbox.send(documents(0, 1))
+    [first_file] = Path(output, "outbox").glob("*/*.parquet")
+    outbox.send(documents(2, 3, 4))
+
+    files_read, unseen = [], AppendTable.unseen
+
+    def noting_files(table, rows):
+        files_read.append(len(rows.inputFiles()))
+        return unseen(table, rows)
+
+    with monkeypatch.context() as patch:
+        patch.setattr("random.choice", lambda files: first_file.name)
+        patch.setattr(AppendTable, "unseen", noting_files)
+        restart().flush(wait=False)
+        assert files_read == [1] and posted_once(posts) == 2
+        restart().flush(wait=False)
+        assert files_read == [1, 1, 2] and posted_once(posts) == 3
+    restart().flush(wait=False)
+    assert values(outbox.receipts.read(), "sample_id") == list(range(5)) and posted_once(posts) == 5
+
+
 def naming_transport(delay_s: float = 0):
     """Answers with the job and the task that posted. The host 'flaky' takes `delay_s` for each post."""
 
