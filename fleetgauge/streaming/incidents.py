@@ -10,8 +10,8 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import zip_longest
-from operator import itemgetter
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,8 +26,8 @@ from fleetgauge.streaming.job import StatefulJob
 from fleetgauge.streaming.revisions import RevisedTable
 from fleetgauge.streaming.windows import on_time, time_partition
 
-# An event starts with its time in epoch microseconds. An incident maps its start and id to its end and size.
-Events = list[tuple]
+# Events are columns, first their times in epoch microseconds. An incident maps its start and id to its end and size.
+Events = list[np.ndarray]
 Incidents = dict[tuple[int, int], tuple[int | None, float]]
 
 _REVISIONS = "target string, began bigint, id bigint, ended bigint, size double, withdrawn boolean"
@@ -39,16 +39,19 @@ def _revise(
     state: GroupState,
     incidents: Callable[[Events], Incidents],
     summarise: Callable[[Events, int], Events],
-    end_of: Callable[[tuple], int] = itemgetter(0),
+    end_column: int = 0,
 ) -> Iterator[pd.DataFrame]:
     """Add a target's new events to those that are held, and give the incidents that this changes."""
     watermark = state.getCurrentWatermarkMs() * MILLISECOND
-    held = list(zip(*state.get, strict=True)) if state.exists else []
-    arrived = (event for frame in frames for event in frame.iloc[:, 2:].itertuples(index=False, name=None))
-    events = sorted({*held, *(event for event in arrived if end_of(event) > watermark)})
-    before, after = incidents(held), incidents(events)
-    if remaining := summarise(events, watermark):
-        state.update(tuple(map(list, zip(*remaining, strict=True))))
+    parts = [[frame[name].to_numpy() for name in frame.columns[2:]] for frame in frames]
+    held = list(map(np.array, state.get)) if state.exists else [column[:0] for column in parts[0]]
+    events = _in_order(_joined(held, *(_taken(part, part[end_column] > watermark) for part in parts)))
+    if not len(events[0]):
+        return
+    before, after = incidents(held) if state.exists else {}, incidents(events)
+    remaining = summarise(events, watermark)
+    if len(remaining[0]):
+        state.update(tuple(column.tolist() for column in remaining))
     else:
         state.remove()
     changes = [(*key, *name, *now, False) for name, now in after.items() if before.get(name) != now]
@@ -57,6 +60,22 @@ def _revise(
         yield pd.DataFrame(changes, columns=[field.split()[0] for field in _REVISIONS.split(",")], dtype=object)
 
 
+def _taken(events: Events, rows: np.ndarray | slice) -> Events:
+    return [column[rows] for column in events]
+
+
+def _joined(*parts: Events) -> Events:
+    return list(map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _in_order(events: Events) -> Events:
+    """The distinct `events`, sorted."""
+    events = _taken(events, np.lexsort(events[::-1]))
+    is_new = np.ones(len(events[0]), bool)
+    is_new[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in events])
+    return _taken(events, is_new)
+
+
 def _in_force(revisions: DataFrame) -> DataFrame:
     latest = F.expr("max_by(struct(ended, size, withdrawn, batch), batch) AS latest")
     newest = revisions.groupBy("target", "began", "id").agg(latest)
@@ -75,8 +94,8 @@ class IncidentJob(StatefulJob):
         """`target`, a time with a watermark, and then the fields of an event."""
 
     @abstractmethod
-    def rules(self) -> dict[str, Callable]:
-        """The functions `incidents` and `summarise` for a target's sorted events, and `end_of` if they last."""
+    def rules(self) -> dict[str, object]:
+        """The functions `incidents` and `summarise` for a target's sorted events, and `end_column` if they last."""
 
     def track(self, watched: DataFrame) -> DataFrame:
         events, rules = self.events(watched), self.rules()
@@ -98,21 +117,24 @@ class IncidentJob(StatefulJob):
         return self.revised_table("incidents", f"{_REVISIONS}, batch bigint", _in_force, by_start)
 
 
+def _hot_runs(readings: Events, raise_at: float) -> tuple[Events, np.ndarray]:
+    """The first reading of each run at `raise_at` or above, with the run's peak as its value, and when the runs end."""
+    at, sample_id, value = readings
+    turns = np.flatnonzero(np.diff(value >= raise_at, prepend=False))
+    opens, closes = turns[::2], turns[1::2]
+    return [at[opens], sample_id[opens], np.maximum.reduceat(value, opens)], at[closes]
+
+
 def _alerts(readings: Events, raise_at: float) -> Incidents:
-    alerts, opener = {}, None
-    for at, sample_id, value in readings:
-        if value >= raise_at:
-            opener = opener or (at, sample_id)
-            alerts[opener] = None, max(value, alerts.get(opener, (None, value))[1])
-        elif opener:
-            alerts[opener], opener = (at, alerts[opener][1]), None
-    return alerts
+    openers, ends = _hot_runs(readings, raise_at)
+    runs = zip_longest(*(column.tolist() for column in (*openers, ends)))
+    return {(at, sample_id): (end, peak) for at, sample_id, peak, end in runs}
 
 
 def _open_alert_and_recent(readings: Events, watermark: int, raise_at: float) -> Events:
-    past = _alerts([reading for reading in readings if reading[0] <= watermark], raise_at)
-    still_open = [(*opener, peak) for opener, (closed, peak) in past.items() if closed is None]
-    return still_open + [reading for reading in readings if reading[0] > watermark]
+    is_past = readings[0] <= watermark
+    openers, ends = _hot_runs(_taken(readings, is_past), raise_at)
+    return _joined(_taken(openers, slice(len(ends), None)), _taken(readings, ~is_past))
 
 
 @dataclass(frozen=True)
@@ -139,7 +161,7 @@ class ThresholdAlerts(IncidentJob):
         marked = watched.withWatermark("ts", f"{self.delay} microseconds")
         return marked.selectExpr("target", "ts", "unix_micros(ts) AS at", "sample_id", "value")
 
-    def rules(self) -> dict[str, Callable]:
+    def rules(self) -> dict[str, object]:
         functions = {"incidents": _alerts, "summarise": _open_alert_and_recent}
         return {name: partial(function, raise_at=self.raise_at) for name, function in functions.items()}
 
@@ -150,24 +172,20 @@ class ThresholdAlerts(IncidentJob):
 
 def _unbroken(spans: Events) -> Events:
     """Join the spans of arrivals that no silence separates."""
-    joined = []
-    for first, last, patience in spans:
-        if joined and first - joined[-1][1] <= patience:
-            joined[-1] = joined[-1][0], max(last, joined[-1][1]), patience
-        else:
-            joined.append((first, last, patience))
-    return joined
+    first, last, patience = spans
+    reached = np.maximum.accumulate(last)
+    opens = np.append(True, first[1:] - reached[:-1] > patience[1:])
+    return [first[opens], *_taken([reached, patience], np.roll(opens, -1))]
 
 
 def _pauses(spans: Events) -> Incidents:
-    joined = _unbroken(spans)
-    resumed = (first for first, _, _ in joined[1:])
-    return {(last, 0): (end, float(patience)) for (_, last, patience), end in zip_longest(joined, resumed)}
+    firsts, lasts, limits = (column.tolist() for column in _unbroken(spans))
+    return {(last, 0): (end, float(patience)) for last, patience, end in zip_longest(lasts, limits, firsts[1:])}
 
 
 def _recent_spans(spans: Events, watermark: int) -> Events:
     joined = _unbroken(spans)
-    return joined[max(sum(first <= watermark for first, _, _ in joined) - 1, 0) :]
+    return _taken(joined, slice(max(np.count_nonzero(joined[0] <= watermark) - 1, 0), None))
 
 
 def _ends_of_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,8 +221,8 @@ class SilentDevices(IncidentJob):
             .withWatermark("received_at", f"{self.delay} microseconds")
         )
 
-    def rules(self) -> dict[str, Callable]:
-        return {"incidents": _pauses, "summarise": _recent_spans, "end_of": itemgetter(1)}
+    def rules(self) -> dict[str, object]:
+        return {"incidents": _pauses, "summarise": _recent_spans, "end_column": 1}
 
     def inspect(self, watched: DataFrame, batch_id: int) -> None:
         self._clock.add(watched.agg(F.expr("unix_micros(max(received_at)) AS now")), batch_id)
