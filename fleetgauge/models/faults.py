@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions import oids
 from fleetgauge.functions.clock import DAY, HOUR, floor_time
+from fleetgauge.models.fitting import fit_detached
 
 _SIGNALS = {"load": oids.PROCESSOR_LOAD, "temp": oids.TEMPERATURE}
 # Loads are percentages and temperatures degrees, so a reading beyond this counts as this, and is flagged.
@@ -72,7 +73,7 @@ def train(examples: DataFrame) -> PipelineModel:
     regression = LogisticRegression(labelCol="faulty", family="binomial", regParam=0.01, maxIter=50, tol=1e-4)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     stages = [assembler, regression.setLowerBoundsOnCoefficients(lowest)]
-    return Pipeline(stages=stages).fit(examples.select("faulty", *FEATURES).union(prior))
+    return fit_detached(Pipeline(stages=stages), examples.select("faulty", *FEATURES).union(prior))
 
 
 def score(model: PipelineModel, hours: DataFrame) -> DataFrame:

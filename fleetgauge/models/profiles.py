@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import oids
+from fleetgauge.models.fitting import fit_detached
 from fleetgauge.scaling.scratch import materialize
 
 TRAITS = ("load_mean", "load_sd", "temp_mean", "temp_sd")
@@ -45,5 +46,5 @@ def cluster_devices(traits: DataFrame, clusters: int = 4) -> DataFrame:
     points = traits.withColumn("features", array_to_vector(F.array(*scaled)))
     # The starting centres are drawn by position, so the layout must depend on the data alone.
     laid_out = points.repartition(count // _DEVICES_PER_TASK + 2, "target").sortWithinPartitions("target")
-    model = KMeans(k=clusters, seed=_SEED, maxIter=100, predictionCol="cluster_no").fit(laid_out)
+    model = fit_detached(KMeans(k=clusters, seed=_SEED, maxIter=100, predictionCol="cluster_no"), laid_out)
     return model.transform(points).drop("features")
