@@ -3,6 +3,7 @@
 One Spark row per window would weigh many times more than the text. Instead, a block aggregates its own windows
 and sends each shard of the hash space one row with packed arrays. The shards' answers return to the block. A
 window that a third of all documents hold thus reaches its shard once per block, as in a partial aggregation.
+Where the blocks are too many for a row to each shard, the rows travel in parcels along a `Route`.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,28 +18,40 @@ from pyspark.sql.types import StructType
 
 from fleetgauge.llm.arrays import opens_run, pack
 from fleetgauge.llm.kernels import Columns, arrow_schema
+from fleetgauge.llm.routes import Route
 
 # A Python worker needs about twenty times this much memory. Larger blocks make fewer and fuller rows.
 BLOCK_BYTES = 8 * 2**20
+# With blocks of that size, 4 GB of text are exchanged directly, 2 TB in two hops and a petabyte in three.
+FAN_OUT = 512
 
 _BYTES_PER_ROW = 64
 
 
+@dataclass(frozen=True)
+class Answers:
+    """`rows` that are addressed to a `block`, and how it has to `open` them."""
+
+    rows: DataFrame
+    open: Callable[[pa.Table], pa.Table] = lambda arrived: arrived
+
+
 @dataclass(frozen=True)
 class Blocks:
     """`rows` with a `block` number below `count`. All passes over them within one query share one shuffle."""
 
     rows: DataFrame
     count: int
+    fan_out: int = FAN_OUT
 
     @classmethod
-    def deal(cls, texts: DataFrame, block_bytes: int, by: Sequence[str] = ("doc_id",)) -> Self:
+    def deal(cls, texts: DataFrame, block_bytes: int, by: Sequence[str] = ("doc_id",), fan_out: int = FAN_OUT) -> Self:
         """Deal `texts` by a hash of `by` into blocks of about `block_bytes`, and at least one for each core."""
         size = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW)).first()[0] or 0
         count = max(-(-size // block_bytes), texts.sparkSession.sparkContext.defaultParallelism)
-        return cls(texts.withColumn("block", F.pmod(F.xxhash64(*by), F.lit(count)).cast("int")), count)
+        return cls(texts.withColumn("block", F.pmod(F.xxhash64(*by), F.lit(count)).cast("int")), count, fan_out)
 
-    def apply(self, kernel: Callable[..., Columns], schema: str | StructType, answers: DataFrame | None = None):
+    def apply(self, kernel: Callable[..., Columns], schema: str | StructType, answers: Answers | None = None):
         """Call `kernel` with the documents of each block and, if there are `answers`, with those for that block.
 
         Every pass sees the documents in the same order: by `doc_id`, nulls last, and then by `text`.
@@ -52,7 +65,30 @@ class Blocks:
         groups = self.rows.toDF(*self.rows.columns).groupBy("block")
         if answers is None:
             return groups.applyInArrow(lambda documents: call(documents), schema)
-        return groups.cogroup(answers.groupBy("block")).applyInArrow(lambda left, right: call(left, right), schema)
+        both, opened = groups.cogroup(answers.rows.groupBy("block")), answers.open
+        return both.applyInArrow(lambda documents, arrived: call(documents, opened(arrived)), schema)
+
+    def ask(
+        self,
+        question: Callable[..., Columns],
+        question_schema: str,
+        answer: Callable[[pa.Table], Columns],
+        answer_schema: str,
+        known: Answers | None = None,
+    ) -> Answers:
+        """Let each block put its `question`, as in `apply`, and each shard `answer` all the rows that it was sent.
+
+        There are as many shards as blocks. Rows of both schemas name their `block` and their `shard`.
+        """
+        out = Route(question_schema, "block", "shard", self.count, self.fan_out)
+        back = Route(answer_schema, "shard", "block", self.count, self.fan_out)
+        layout = arrow_schema(back.schema)
+
+        def reply(arrived: pa.Table) -> pa.Table:
+            return pa.table(list(back.post(answer(out.open(arrived)))), schema=layout)
+
+        questions = out.deliver(self.apply(lambda *tables: out.post(question(*tables)), out.schema, known))
+        return Answers(back.deliver(questions.groupBy("shard").applyInArrow(reply, back.schema)), back.open)
 
 
 def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
@@ -66,9 +102,3 @@ def to_shards(documents: pa.Table, shards: np.ndarray, *arrays: np.ndarray) -> C
     offsets = np.append(starts, len(shards))
     block = np.full(len(starts), documents["block"][0].as_py(), np.int32)
     return [block, shards[starts].astype(np.int32), *(pack(array, offsets) for array in arrays)]
-
-
-def ask_shards(questions: DataFrame, kernel: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
-    """Call `kernel` with all the rows that the blocks sent to one shard."""
-    layout = arrow_schema(schema)
-    return questions.groupBy("shard").applyInArrow(lambda rows: pa.table(list(kernel(rows)), schema=layout), schema)

@@ -10,10 +10,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from fleetgauge.llm.arrays import mix, pack, unpack
-from fleetgauge.llm.blocks import Blocks, ask_shards, shard_of, to_shards
+from fleetgauge.llm.blocks import Answers, Blocks, shard_of, to_shards
 from fleetgauge.llm.kernels import Columns
 
 
@@ -26,13 +25,14 @@ class CountMin:
     depth: int = 4
     counters_per_key: float = 4.0
 
-    def count(self, blocks: Blocks, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+    def count(self, blocks: Blocks, keys_of: Callable[[pa.Table], np.ndarray]) -> Answers:
         """Count the 64-bit hashes that `keys_of` finds in each block. `estimates` reads the result."""
-        sketches = blocks.apply(
+        return blocks.ask(
             lambda documents: self._sketch(documents, keys_of(documents)),
             "block int, shard int, addresses binary, counts binary",
+            self._merge,
+            "block int, shard int, estimates binary",
         )
-        return ask_shards(sketches, self._merge, "block int, shard int, estimates binary")
 
     def estimates(self, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
         """The estimate for each of a block's `keys`, from that block's rows of `count`."""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import find
-from fleetgauge.llm.blocks import BLOCK_BYTES, Blocks
+from fleetgauge.llm.blocks import BLOCK_BYTES, Answers, Blocks
 from fleetgauge.llm.kernels import Columns, chunks, map_chunks
 from fleetgauge.scaling.lookup import Directory
 
@@ -71,7 +71,7 @@ class Parameters:
             whole = texts.sparkSession.sparkContext.broadcast(self.directory.table.toArrow().sort_by("key"))
             return map_chunks(texts, lambda chunk: compute(chunk, Excerpt(whole.value)), schema)
         blocks = Blocks.deal(texts.withColumn("text", F.make_valid_utf8("text")), self.block_bytes, by=names)
-        answers = self.directory.attach(self._questions(blocks, needs))
+        answers = Answers(self.directory.attach(self._questions(blocks, needs)))
         return blocks.apply(lambda block, rows: compute(block, Excerpt(rows.sort_by("key"))), schema, answers)
 
     def _questions(self, blocks: Blocks, needs: Callable[[pa.Array], np.ndarray]) -> DataFrame:

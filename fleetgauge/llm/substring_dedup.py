@@ -7,6 +7,7 @@
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge.llm.arrays import as_lists, offsets_of, opens_run, owners, pack, unpack
-from fleetgauge.llm.blocks import BLOCK_BYTES, Blocks, ask_shards, shard_of, to_shards
+from fleetgauge.llm.blocks import BLOCK_BYTES, FAN_OUT, Blocks, shard_of, to_shards
 from fleetgauge.llm.count_min import CountMin
 from fleetgauge.llm.frames import slots_of, texts_of
 from fleetgauge.llm.kernels import Columns
 from fleetgauge.llm.words import Words, encoded, span_hashes
 
 _SUSPECTS = "block int, shard int, high binary, low binary, doc_ids binary, positions binary, repeats binary"
+_LATER = "block int, shard int, beaten binary, repeats binary"
 _RESULT = "text string, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>"
 _LAST_ID = 2**63 - 1
 
@@ -33,6 +35,7 @@ class SubstringDedup:
     window: int = 20
     block_bytes: int = BLOCK_BYTES
     counters_per_window: float = 4.0
+    fan_out: int = FAN_OUT
 
     def remove_repeats(self, documents: DataFrame) -> DataFrame:
         """`documents` without each word that is covered by a window whose words also start earlier.
@@ -64,12 +67,11 @@ class SubstringDedup:
         slots = slots_of(documents)
         carried = [slot for slot, name in slots.items() if name.lower() != "text"]
         rows = texts_of(documents, "*").toDF("doc_id", "text", *slots).select("doc_id", "text", *carried)
-        blocks = Blocks.deal(rows, self.block_bytes)
+        blocks = Blocks.deal(rows, self.block_bytes, fan_out=self.fan_out)
 
         sketch = CountMin(blocks.count, ceiling=2, counters_per_key=self.counters_per_window)
         counts = sketch.count(blocks, lambda block: self._windows(Words.verbatim(block["text"]))[1])
-        suspects = blocks.apply(lambda block, answers: self._suspects(block, answers, sketch), _SUSPECTS, counts)
-        later = ask_shards(suspects, _later_occurrences, "block int, beaten binary, repeats binary")
+        later = blocks.ask(partial(self._suspects, sketch=sketch), _SUSPECTS, _later_occurrences, _LATER, counts)
         cut = blocks.apply(
             lambda block, answers: [*self._cut(block, answers), *(block[slot] for slot in carried)],
             StructType([*StructType.fromDDL(_RESULT), *(rows.schema[slot] for slot in carried)]),
@@ -132,7 +134,8 @@ def _later_occurrences(suspects: pa.Table) -> Columns:
     high, low = (unpack(suspects[half], np.uint64)[0] for half in ("high", "low"))
     positions, offsets = unpack(suspects["positions"], np.uint32)
     beaten = np.flatnonzero(~_comes_first(high, low, unpack(suspects["doc_ids"], np.int64)[0]))
-    return suspects["block"], pack(positions[beaten], np.searchsorted(beaten, offsets)), suspects["repeats"]
+    by_block = pack(positions[beaten], np.searchsorted(beaten, offsets))
+    return suspects["block"], suspects["shard"], by_block, suspects["repeats"]
 
 
 def _without(text: bytes, words: Words, row: int, starts: np.ndarray, ends: np.ndarray) -> bytes:

@@ -22,7 +22,9 @@ def kept_words(documents: list[tuple[int, str | None]], window: int) -> dict[int
     return kept
 
 
-@pytest.mark.parametrize("settings", [{}, {"block_bytes": 4000, "counters_per_window": 0.01}])
+@pytest.mark.parametrize(
+    "settings", [{}, {"block_bytes": 4000, "counters_per_window": 0.01}, {"block_bytes": 4000, "fan_out": 5}]
+)
 def test_equals_a_plain_scan_however_full_the_sketch_is(frame, settings):
     passage = prose(0, 60)
     contents = [text(prose(seed, seed), passage[seed % 45 :], prose(-seed, 9)) for seed in range(1, 90)]
