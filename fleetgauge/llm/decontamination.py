@@ -9,7 +9,9 @@ Items of nearly equal length share a window size, that of the shortest, and ever
 item is indexed. This bounds the work per word and also finds items that lost a few words at one end. An item that
 is shorter than a shingle is a single feature and a single shingle, so only windows at distance 0 can match it.
 
-The corpus is not shuffled. It is read once for each group of items, and a group is small enough to broadcast.
+The corpus is read once and not shuffled. The items are indexed in groups that are small enough to broadcast. If there
+are several, that one pass sets aside the texts that may share a shingle with any item, and each group searches
+those. No match is lost, since a passage without a common shingle has similarity 0.
 """
 
 from collections.abc import Iterator
@@ -18,14 +20,16 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import as_lists, find
+from fleetgauge.llm.bloom import BloomFilter
 from fleetgauge.llm.frames import annotate, identity, slots_of, texts_of
 from fleetgauge.llm.kernels import Columns, arrow_schema, chunks, map_chunks
 from fleetgauge.llm.simhash import HammingIndex, window_fingerprints
-from fleetgauge.llm.words import Words, sliding_hashes
+from fleetgauge.llm.words import Words, sliding_hashes, span_hashes
 from fleetgauge.scaling.lookup import Directory, lookup
 from fleetgauge.scaling.scratch import Workspace, materialize
 
@@ -52,6 +56,10 @@ class Decontaminator:
     size_step: float = 1.25
     group_words: int = 200_000
 
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1:
+            raise ValueError(f"threshold must be above 0 and at most 1, not {self.threshold}")
+
     def matches(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """For each document and each item in it: `doc_id`, `item_id`, and the best passage with its `similarity`.
 
@@ -86,6 +94,8 @@ class Decontaminator:
         with Workspace() as work:
             items = work.store(self._items(benchmark, work))
             n_groups = (items.agg(F.sum(F.size("words"))).first()[0] or 0) // self.group_words + 1
+            if n_groups > 1:
+                texts = work.store(self._sharing_a_shingle(texts, items))
             for number in range(n_groups):
                 group = items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(n_groups)) == number)
                 found.append(self._search_group(texts, group.toArrow()))
@@ -114,11 +124,30 @@ class Decontaminator:
             "item_id", "words", "weighed.shingle AS shingles", "weighed.weight AS weights"
         )
 
+    def _sharing_a_shingle(self, texts: DataFrame, items: DataFrame) -> DataFrame:
+        """All `texts` that hold a shingle of any of the `items`, and the few others that a Bloom filter admits."""
+        lengths = items.select(F.least(F.size("words"), F.lit(self.shingle_words))).distinct()
+        widths = [width for (width,) in lengths.collect()]
+        bits = texts.sparkSession.sparkContext.broadcast(BloomFilter.of(items.select(F.explode("shingles"))).bits)
+
+        def sift(chunk: pa.RecordBatch) -> Columns:
+            words, bloom = Words.segmented(chunk["text"]), BloomFilter(bits.value)
+            hashes, may_share = words.hashes(), np.zeros(len(chunk), bool)
+            for width in widths:
+                starts = words.windows(width)
+                admitted = starts[bloom.admitted(span_hashes(hashes, starts, starts + width))]
+                may_share[np.searchsorted(words.offsets, admitted, "right") - 1] = True
+            return chunk.filter(may_share).columns
+
+        return map_chunks(texts, sift, "doc_id bigint, text string, content bigint")
+
     def _search_group(self, texts: DataFrame, items: pa.Table) -> DataFrame:
-        shared, layout = texts.sparkSession.sparkContext.broadcast(items), arrow_schema(_MATCHES)
+        # Pickled with its code, which a broadcast by itself would expect to be installed on the executors.
+        shared = texts.sparkSession.sparkContext.broadcast(cloudpickle.dumps(_ItemIndex(items, self)))
+        layout = arrow_schema(_MATCHES)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = _ItemIndex(shared.value, self)
+            index = cloudpickle.loads(shared.value)
             for batch in batches:
                 for chunk in chunks(batch["text"]):
                     if hits := list(index.matches(Words.segmented(batch["text"][chunk]))):

@@ -8,6 +8,7 @@ import pytest
 
 from fleetgauge.llm import queries
 from fleetgauge.llm.arrays import mix
+from fleetgauge.llm.bloom import BloomFilter
 from fleetgauge.llm.decontamination import Decontaminator
 from fleetgauge.llm.simhash import HammingIndex, window_fingerprints
 from tests.builders import values
@@ -90,6 +91,33 @@ def test_edited_items_are_found_nearly_as_often_as_by_comparing_every_window(fra
     assert similarities.items() <= best.items() and all(recall[length] >= 90 for length in lengths), recall
 
 
+def test_many_groups_of_items_read_the_corpus_once_and_find_the_same(spark, frame):
+    items = [[f"{word}{length}" for word in prose(length, length)] for length in (1, 3, 5, 20, 60, 90, 120)]
+    planted = [*items, *(edited(item, 1, 1) for item in items), *(item[: len(item) // 2] for item in items)]
+    contents = [text(prose(-1, 20), words, prose(-2, 20)) for words in planted] + ODD_TEXTS
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    documents, benchmark = frame(TEXTS, enumerate(contents)), frame(ITEMS, enumerate(map(text, items)))
+    in_groups = values(Decontaminator(group_words=80).matches(documents.mapInArrow(counted, TEXTS), benchmark))
+    assert rows_read.value == len(contents)
+    assert in_groups == values(Decontaminator().matches(documents, benchmark)) and len(in_groups) > len(items)
+
+
+@pytest.mark.parametrize(("max_bytes", "most_strangers"), [(2**20, 2), (2000, 100), (8, 50_000)])
+def test_a_bloom_filter_admits_all_its_keys_however_full_it_is(frame, max_bytes, most_strangers):
+    hashes = mix(np.arange(51_000))
+    keys = [(key,) for key in [*hashes[:1000].view(np.int64).tolist(), None]]
+    bloom = BloomFilter.of(frame("hash bigint", keys), max_bytes)
+    admitted = bloom.admitted(hashes).tolist()
+    assert admitted[:1000] == list(range(1000)) and len(admitted) <= 1000 + most_strangers
+    assert bloom.bits.nbytes <= max_bytes
+
+
 def test_odd_rows_on_both_sides(frame):
     item = text(prose(1, 20))
     wordless = [(None, content) for content in (*ODD_TEXTS[:3], "?")]
