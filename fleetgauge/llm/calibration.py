@@ -25,8 +25,7 @@ class Logistic:
         As in Platt scaling the labels are moved slightly towards each other, so the result is finite even where
         the classes are separable or one is absent. Without any rows the odds are even.
         """
-        positives, negatives = counts[labels].sum(), counts[~labels].sum()
-        targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
+        targets = softened(labels, counts)
         design = np.column_stack([features, np.ones(len(features))])
         penalty = np.append(np.full(features.shape[1], ridge), 1e-6)
 
@@ -52,6 +51,12 @@ class Logistic:
         return (features * self.weights).sum(axis=1) + self.intercept
 
 
+def softened(labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Platt's targets: each label as a probability, which is the nearer to certainty the larger its class is."""
+    positives, negatives = counts[labels].sum(), counts[~labels].sum()
+    return np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
+
+
 def probability(log_odds: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
     return (1 + np.tanh(log_odds / 2)) / 2

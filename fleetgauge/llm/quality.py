@@ -12,6 +12,7 @@ collected, as samples whose sizes are parameters.
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -19,21 +20,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.arrays import owners, pack, unpack
-from fleetgauge.llm.calibration import Calibration, Logistic, probability
+from fleetgauge.llm.arrays import owners
+from fleetgauge.llm.calibration import Calibration, probability
 from fleetgauge.llm.frames import bounded_sample, texts_of
 from fleetgauge.llm.kernels import Columns, map_chunks
+from fleetgauge.llm.sparse import SparseLogistic, SparseRows
 from fleetgauge.llm.words import Words, encoded
 from fleetgauge.scaling.lookup import Directory
 from fleetgauge.scaling.scratch import materialize
 
-_WORD_BUCKETS = 512
+_VIEWS = ("content", "metadata")
 _VALUE_BUCKETS = 64
 # The kinds of bytes whose shares describe a page's layout. All other bytes are one more kind.
 _LAYOUT = (string.ascii_uppercase, string.digits, " \t", "\n", ".", ",;:", "!?", "\"#$%&'()*+-/<=>@[\\]^_`{|}~")
 _KINDS = bytes(next((kind for kind, its in enumerate(_LAYOUT, 1) if chr(byte) in its), 0) for byte in range(256))
-_N_MEASURES = 4
-_WIDTHS = {"content": _WORD_BUCKETS, "metadata": _VALUE_BUCKETS + len(_LAYOUT) + 1 + _N_MEASURES}
 _OTHER_VIEW = {"content": "metadata", "metadata": "content"}
 _CALIBRATION_FOLDS = 4
 _RIDGE = 0.02
@@ -47,49 +47,59 @@ def _root_shares(counts: np.ndarray) -> np.ndarray:
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
-def _views(chunk: pa.RecordBatch) -> Columns:
-    """Both views of each document. Every feature lies between 0 and 1 and is stored in one byte."""
-    words, values = Words.lower_cased(chunk["text"]), chunk["values"]
-    content = _root_shares(_histograms(owners(words.counts), words.hashes(), len(chunk), _WORD_BUCKETS))
+def _content(words: Words, n_buckets: int) -> SparseRows:
+    """The root of the share of a text's words in each bucket, and after those the variety of its words."""
+    n_words, texts = np.maximum(words.counts, 1), np.arange(len(words.counts))
+    cells = owners(words.counts) * n_buckets + (words.hashes() % n_buckets).astype(np.int64)
+    cells, counts = np.unique(cells, return_counts=True)
+    rows, buckets = np.divmod(cells, n_buckets)
+    ends = np.searchsorted(rows, texts, "right")
+    values = np.insert(np.sqrt(counts / n_words[rows]), ends, np.diff(ends, prepend=0) / n_words)
+    return SparseRows(len(texts), np.insert(rows, ends, texts), np.insert(buckets, ends, n_buckets), values)
 
+
+def _metadata(chunk: pa.RecordBatch, n_words: np.ndarray) -> SparseRows:
+    """The values of a page's columns, its layout and its size. Which words it uses plays no part."""
     kinds = (np.frombuffer(text.translate(_KINDS), np.uint8) for text in encoded(chunk["text"]))
     layout = np.array([np.bincount(text, minlength=len(_LAYOUT) + 1) for text in kinds])
-    size, n_words, n_lines = layout.sum(axis=1), np.maximum(words.counts, 1), layout[:, _LAYOUT.index("\n") + 1] + 1
-    variety = np.diff(words.shingle_sets(1)[1]) / n_words
-    measures = (np.log1p(size) / 16, np.log1p(size / n_lines) / 16, np.log1p(size / n_words) / 4, variety)
-    owner = owners(values.value_lengths().to_numpy())
-    named = _histograms(owner, values.flatten().to_numpy(), len(chunk), _VALUE_BUCKETS)
-    metadata = np.column_stack([named / 4, _root_shares(layout), *measures])
-
-    stored = (np.rint(view.clip(0, 1) * 255).astype(np.uint8) for view in (content, metadata))
-    packed = (pack(view.reshape(-1), np.arange(len(view) + 1) * view.shape[1]) for view in stored)
-    return [chunk["doc_id"], *packed]
+    size, n_lines = layout.sum(axis=1), layout[:, _LAYOUT.index("\n") + 1] + 1
+    measures = (np.log1p(size) / 16, np.log1p(size / n_lines) / 16, np.log1p(size / np.maximum(n_words, 1)) / 4)
+    owner = owners(chunk["values"].value_lengths().to_numpy())
+    named = _histograms(owner, chunk["values"].flatten().to_numpy(), len(chunk), _VALUE_BUCKETS)
+    return SparseRows.of(np.column_stack([named / 4, _root_shares(layout), *measures]).clip(0, 1))
 
 
-def _features(rows: pa.Table | pa.RecordBatch, view: str) -> np.ndarray:
-    return unpack(rows[view], np.uint8)[0].reshape(-1, _WIDTHS[view]) / 255
+def _views(chunk: pa.RecordBatch, word_buckets: int) -> Columns:
+    """Both views of each document. Every feature lies between 0 and 1."""
+    words = Words.lower_cased(chunk["text"])
+    return chunk["doc_id"], _content(words, word_buckets).stored(), _metadata(chunk, words.counts).stored()
 
 
 def _labels(rows: pa.Table) -> np.ndarray:
     return rows["is_good"].to_numpy().astype(bool)
 
 
-def describe(documents: DataFrame, metadata: Sequence[str] = ("source", "lang")) -> DataFrame:
+def describe(
+    documents: DataFrame, metadata: Sequence[str] = ("source", "lang"), word_buckets: int = 2**18
+) -> DataFrame:
     """`doc_id` and the two views of every whole document, `content` and `metadata`, computed once and stored.
 
     `metadata` names the columns whose values the second view sees beside the size and layout. Null is a value like
-    any other, a null text is an empty one, and other columns are ignored.
+    any other, a null text is an empty one, and other columns are ignored. An empty table gives no rows.
+
+    Words are hashed into `word_buckets` features. A document stores only those that it has, at six bytes each.
     """
     values = F.array(*(F.xxhash64(F.lit(name), F.col(name).cast("string")) for name in metadata))
     rows = texts_of(documents, values.cast("array<bigint>").alias("values"))
-    return materialize(map_chunks(rows, _views, "doc_id bigint, content binary, metadata binary"))
+    views = partial(_views, word_buckets=word_buckets)
+    return materialize(map_chunks(rows, views, "doc_id bigint, content binary, metadata binary"))
 
 
 @dataclass(frozen=True)
 class QualityModel:
     """A classifier and a calibration for each view, and the calibration of their sum."""
 
-    classifiers: dict[str, Logistic]
+    classifiers: dict[str, SparseLogistic]
     calibrations: dict[str, Calibration]
     combined: Calibration
 
@@ -120,7 +130,7 @@ class QualityModel:
         taught, unseen = labelled.filter(~held_back), labelled.filter(held_back)
         unlabelled = known.attach(described, "left_anti")
 
-        handed = {view: labelled.slice(0, 0) for view in _WIDTHS}
+        handed = {view: labelled.slice(0, 0) for view in _VIEWS}
         model = cls._fit(taught, handed, unseen)
         for number in range(1, rounds + 1):
             for teacher, pupil in _OTHER_VIEW.items():
@@ -138,8 +148,8 @@ class QualityModel:
         for view, guesses in handed.items():
             rows = pa.concat_tables([taught, guesses])
             counts = np.repeat([1, min(1, len(taught) / max(len(guesses), 1))], [len(taught), len(guesses)])
-            classifiers[view] = Logistic.fit(_features(rows, view), _labels(rows), counts, _RIDGE)
-            raw = classifiers[view].log_odds(_features(unseen, view))
+            classifiers[view] = SparseLogistic.fit(SparseRows.read(rows[view]), _labels(rows), counts, _RIDGE)
+            raw = classifiers[view].log_odds(SparseRows.read(unseen[view]))
             calibrations[view] = Calibration.fit(raw, truth, once)
             summed += calibrations[view].log_odds(raw)
         return cls(classifiers, calibrations, Calibration.fit(summed, truth, once))
@@ -153,7 +163,7 @@ class QualityModel:
             for batch in batches:
                 summed = 0
                 for view, classifier in self.classifiers.items():
-                    log_odds = self.calibrations[view].log_odds(classifier.log_odds(_features(batch, view)))
+                    log_odds = self.calibrations[view].log_odds(classifier.log_odds(SparseRows.read(batch[view])))
                     batch = batch.append_column(f"{view}_score", pa.array(probability(log_odds)))
                     summed += log_odds
                 yield batch.append_column("score", pa.array(probability(self.combined.log_odds(summed))))
@@ -164,6 +174,6 @@ class QualityModel:
 
 def _draw(examples: DataFrame, size: int, seed: int) -> pa.Table:
     """Up to `size` of `examples`, the same ones in the same order on every run."""
-    drawn = examples.select(*_WIDTHS, "is_good", F.xxhash64(F.lit(seed), "doc_id", *_WIDTHS).alias("draw"))
+    drawn = examples.select(*_VIEWS, "is_good", F.xxhash64(F.lit(seed), "doc_id", *_VIEWS).alias("draw"))
     table = bounded_sample(drawn, size, "draw").toArrow()
     return pa.table(table.columns, names=table.column_names)

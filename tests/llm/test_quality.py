@@ -1,12 +1,20 @@
 """The two views teach each other."""
 
+import math
+from collections import Counter
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetgauge.llm import queries
+from fleetgauge.llm.calibration import Calibration, Logistic
 from fleetgauge.llm.frames import bounded_sample
 from fleetgauge.llm.quality import QualityModel, describe
+from fleetgauge.llm.sparse import SparseLogistic, SparseRows
+from fleetgauge.llm.words import Words
 from tests.builders import values
-from tests.llm.corpus import ODD_TEXTS, prose, text
+from tests.llm.corpus import ODD_TEXTS, prose, text, words_of
 
 PAGES = "doc_id bigint, text string, source string, lang string"
 LABELS = "doc_id bigint, quality int"
@@ -39,6 +47,64 @@ def test_odd_rows_and_labels_give_every_row_a_probability(frame, labels):
     assert labels or set(scores) == {0.5}
 
 
+@pytest.mark.parametrize("word_buckets", [7, 2**18])
+def test_the_content_view_equals_a_plain_count_of_hashed_words(frame, word_buckets):
+    contents = [text(prose(seed, 9 * seed)).title() for seed in range(12)] + ODD_TEXTS
+    pages = frame(PAGES, [(number, content, "web", "xx") for number, content in enumerate(contents)])
+    view = SparseRows.read(describe(pages, word_buckets=word_buckets).orderBy("doc_id").toArrow()["content"])
+    for number, content in enumerate(contents):
+        words = words_of(content)
+        counts = Counter(int(Words.lower_cased(pa.array([word])).hashes()[0]) % word_buckets for word in words)
+        expected = {bucket: math.sqrt(count / len(words)) for bucket, count in counts.items()}
+        expected[word_buckets] = len(counts) / max(len(words), 1)
+        own = view.rows == number
+        assert dict(zip(view.columns[own].tolist(), view.values[own], strict=True)) == pytest.approx(expected, rel=1e-3)
+
+
+def test_the_sparse_fit_equals_the_dense_one():
+    generator = np.random.default_rng(1)
+    features = generator.random((300, 80)) * (generator.random((300, 80)) < 0.1) * (np.arange(80) % 9 > 0)
+    labels, counts = features @ generator.normal(size=80) + generator.normal(size=300) > 0, generator.random(300)
+    dense = Logistic.fit(features, labels, counts, 0.02)
+    sparse = SparseLogistic.fit(SparseRows.of(features), labels, counts, 0.02)
+    with_unseen = SparseRows.of(np.column_stack([features, np.ones((300, 5))]))
+    assert sparse.log_odds(with_unseen) == pytest.approx(dense.log_odds(features), abs=0.03)
+
+
+def test_equals_plain_co_training_on_dense_matrices(frame):
+    def page(number: int) -> tuple:
+        is_good, misleads = number % 2, number % 11 == 0
+        content = text(prose(number, 12, ["spam ko", "ba ko"][is_good]))
+        return number, content, ["farm", "library"][is_good ^ misleads], "xx"
+
+    described = describe(frame(PAGES, map(page, range(300))), word_buckets=99)
+    labels = frame(LABELS, [(number, number % 2) for number in range(160)])
+    scores = QualityModel.co_train(described, labels, rounds=2).score(described).orderBy("doc_id").toArrow()["score"]
+
+    rows = described.selectExpr("*", "xxhash64(0, doc_id, content, metadata) AS draw").orderBy("doc_id").toArrow()
+    views = np.zeros((2, 300, 100))
+    for dense, sparse in zip(views, map(SparseRows.read, (rows["content"], rows["metadata"])), strict=True):
+        dense[sparse.rows, sparse.columns] = sparse.values
+    truth, held_back = np.arange(300) % 2 == 1, rows["draw"].to_numpy()[:160] % 4 == 0
+    taught, unseen = [(row, truth[row]) for row in np.flatnonzero(~held_back)], np.flatnonzero(held_back)
+
+    def calibrated(raw: np.ndarray) -> np.ndarray:
+        return Calibration.fit(raw[unseen], truth[unseen], np.ones(len(unseen))).log_odds(raw)
+
+    def judged(view: np.ndarray, guesses: list[tuple[int, bool]]) -> np.ndarray:
+        examples, marks = map(np.array, zip(*taught, *guesses, strict=True))
+        counts = np.array([1] * len(taught) + [min(1, len(taught) / len(guesses)) for _ in guesses])
+        return calibrated(Logistic.fit(view[examples], marks, counts, 0.02).log_odds(view))
+
+    handed = [[], []]
+    for _ in range(3):
+        log_odds = list(map(judged, views, handed))
+        for teacher, pupil in zip(log_odds, reversed(handed), strict=True):
+            pupil += [(row, teacher[row] > 0) for row in range(160, 300) if abs(teacher[row]) >= math.log(9)]
+    assert any(handed)
+    assert scores.to_numpy() == pytest.approx(1 / (1 + np.exp(-calibrated(sum(log_odds)))), abs=0.01)
+
+
 def test_an_empty_table_stays_empty(frame):
     described = describe(frame(PAGES, []))
     assert QualityModel.co_train(described, frame(LABELS, [(1, 1)]), rounds=1).score(described).collect() == []
