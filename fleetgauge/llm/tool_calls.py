@@ -11,7 +11,7 @@ task, however long it is.
 import heapq
 from collections import defaultdict
 from collections.abc import Callable
-from functools import cache
+from functools import cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,13 +21,15 @@ from fleetgauge.functions.evaluation import once
 from fleetgauge.llm.json_schema import violations
 from fleetgauge.llm.json_values import canonical, parse
 from fleetgauge.scaling.lookup import Directory, lookup
-from fleetgauge.scaling.ordered import Ordered, row_number
+from fleetgauge.scaling.ordered import Ordered, before, row_number
 from fleetgauge.scaling.scratch import Workspace, materialize
 
 CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 MESSAGES = f"conv_id bigint, turn bigint, role string, text string, tool_calls {CALLS}, tool_call_id string"
 
 _LAST_TURN = 2**63 - 1
+# The ways in which a message can mention an identifier, in the order in which they take effect.
+_ANSWERS, _ISSUES, _NEEDS = range(3)
 _RANKS = pa.list_(pa.struct({"rank": pa.int32(), "in_cycle": pa.bool_()}))
 _RENDERED = pa.struct({"json": pa.string(), "faults": pa.list_(pa.string())})
 
@@ -134,19 +136,42 @@ def _calls(rows: DataFrame) -> DataFrame:
     )
 
 
-def _events(calls: DataFrame, others: DataFrame) -> DataFrame:
+def _reuses(mentions: dict[int, DataFrame], work: Workspace) -> DataFrame:
+    """Each `mention` of an identifier that was answered and issued anew, with the message that began this `use`."""
+    issued = mentions[_ISSUES].where("link.id IS NOT NULL").groupBy("link").count()
+    listed = (rows.selectExpr("link", "place.at_turn", "message", f"{way} AS way") for way, rows in mentions.items())
+    repeated = lookup(reduce(DataFrame.union, listed), work.store(issued.where("count > 1")), "link", "left_semi")
+    history = work.store(repeated.select("link.*", "at_turn", "message", "way").distinct())
+    in_order, way = Ordered(history, ["conv_id", "id"], ["at_turn", "message", "way"]), F.col("way")
+    states = in_order.scan(history, last=before(F.when(way != _NEEDS, way)), known=before(F.when(way == _ISSUES, True)))
+    begins = F.when((way == _ISSUES) & (F.col("last") == _ANSWERS) & F.col("known"), F.col("message"))
+    uses = in_order.scan(states, begun=before(begins)).withColumn("use", F.coalesce(begins, "begun"))
+    return work.store(uses.where("use IS NOT NULL").select(F.struct("message", "id", "way").alias("mention"), "use"))
+
+
+def _with_use(rows: DataFrame, way: int, reuses: DataFrame) -> DataFrame:
+    """`rows` whose `link` also names the use of the identifier, which is null for its first."""
+    mentioning = rows.withColumn("mention", F.struct("message", "link.id", F.lit(way).alias("way")))
+    found = lookup(mentioning, reuses, "mention", "left")
+    return found.withColumn("link", F.col("link").withField("use", F.col("use"))).drop("mention", "use")
+
+
+def _events(calls: DataFrame, others: DataFrame, work: Workspace) -> DataFrame:
     """Every call, result and plain message with its `place` and the `faults` of its links."""
-    results, has_id = others.where("is_result"), F.col("link.id").isNotNull()
+    needs = calls.select("message", "slot", "place", "link.conv_id", F.explode("needs").alias("need"))
+    needs = needs.withColumn("link", _link(F.col("need")))
+    mentions = {_ANSWERS: others.where("is_result"), _ISSUES: calls, _NEEDS: needs}
+    reuses, has_id = _reuses(mentions, work), F.col("link.id").isNotNull()
+    results, calls, needs = (_with_use(rows, way, reuses) for way, rows in mentions.items())
     issued = calls.where(has_id).groupBy("link").agg(F.min(F.struct("place", "tool")).alias("call"))
     answered = results.where(has_id).groupBy("link").agg(F.min("place").alias("answer"))
     links = issued.join(answered.hint("shuffle_hash"), "link", "left")
 
-    needs = calls.select("message", "slot", "place", "link.conv_id", F.explode("needs").alias("need"))
     unmet = _faults(
         unknown_dependency=F.some(F.isnull("call")),
         later_dependency=F.some(F.expr("call.place > place AND call.place.at_message != message")),
     )
-    dependencies = _hash_join(needs.withColumn("link", _link(F.col("need"))), links).groupBy("message", "slot")
+    dependencies = _hash_join(needs, links).groupBy("message", "slot")
     own = _faults(
         missing_id=~has_id,
         repeated_id=F.col("call.place") != F.col("place"),
@@ -184,7 +209,7 @@ def _layout(rows: DataFrame) -> DataFrame:
             _place(0).alias("place"),
             "is_result",
         )
-        events = work.store(_events(work.store(_calls(rows)), work.store(others.distinct())))
+        events = work.store(_events(work.store(_calls(rows)), work.store(others.distinct()), work))
         numbered = Ordered(events, ["conv_id"], ["at_turn", "at_message", "step"]).scan(events, position=row_number())
         return materialize(numbered.select("message", "slot", "position", "kind", "id", "tool", "faults"))
 
@@ -200,11 +225,13 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     Nothing is dropped for a fault. A call can have `missing_id`, `repeated_id`, `missing_result`,
     `dependency_cycle`, `unknown_dependency`, `later_dependency`, `unknown_tool`, `unusable_schema`,
     `malformed_arguments`, and `invalid_argument` with a path and a keyword. The first call with an identifier gets
-    the first result with it. Other results stay at their own turn, as `orphan_result` or `repeated_result`.
+    the first result with it. Other results stay at their own turn, as `orphan_result` or `repeated_result`. Once an
+    identifier has been answered it is free again: a later call may take it, and results and dependencies from then on
+    mean that call. A cycle through several messages must point ahead somewhere, and is a `later_dependency` there.
 
     Repeated rows count once. Messages that share a turn are ordered by a digest of their content, and null turns
     come last. The rows with a null `conv_id` are one conversation. A null role or text is written as JSON null,
-    and null or empty arguments as an empty object.
+    and null or empty arguments as an empty object. An empty table gives no rows.
     """
     rows = _normalised(messages)
     first_schema = F.ifnull(F.min("parameters"), F.lit("true"))

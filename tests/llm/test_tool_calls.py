@@ -1,6 +1,7 @@
 """Calls and results are linked, ordered, validated and spelled in one way. All chat turns are made up."""
 
 import json
+import random
 
 import pytest
 
@@ -108,6 +109,61 @@ def test_every_fault_is_named_and_nothing_is_dropped(link):
     ]
 
 
+def test_an_answered_identifier_may_be_used_again(link):
+    rows = [asks(1, call("a")), answers(2, "a", "first"), asks(3, call("b", "a"), call("a", name="weather"))]
+    events = link([*rows, answers(4, "b"), answers(5, "a", "second"), asks(6, call("a"))]).collect()
+    assert [(row.turn, row.call_id, row.tool, *row.faults) for row in events] == [
+        (1, "a", "free"),
+        (2, "a", "free"),
+        (3, "a", "weather", "invalid_argument $.city: required"),
+        (5, "a", "weather"),
+        (3, "b", "free"),
+        (4, "b", "free"),
+        (6, "a", "free", "missing_result"),
+    ]
+
+
+def replayed(turns: list[tuple[str, str, str | None]]) -> list[tuple]:
+    """The turn, kind and faults of each event, for turns that each give a kind, an identifier and a dependency."""
+    first = {call_id: {"call": [], "result": []} for call_id in "abcd"}
+    current, meant = dict(first), []
+    for turn, (kind, call_id, need) in enumerate(turns):
+        use = current[call_id]
+        if kind == "call" and use["call"] and max(use["result"], default=-1) > use["call"][-1]:
+            use = current[call_id] = {"call": [], "result": []}
+        use[kind].append(turn)
+        meant.append((kind, use, current.get(need)))
+    events = []
+    for turn, (kind, use, needed) in enumerate(meant):
+        if kind == "result":
+            if not use["call"] or turn != use["result"][0]:
+                events.append((turn, kind, {"repeated_result" if use["call"] else "orphan_result"}))
+            continue
+        faults = {
+            "repeated_id": turn != use["call"][0],
+            "missing_result": not use["result"],
+            "unknown_dependency": needed and not needed["call"],
+            "later_dependency": needed and min(needed["call"], default=0) > turn,
+            "dependency_cycle": needed is use,
+        }
+        events.append((turn, kind, {name for name, holds in faults.items() if holds}))
+        if turn == use["call"][0] and use["result"]:
+            events.append((use["result"][0], "result", set()))
+    return events
+
+
+def test_equals_a_plain_replay_of_random_conversations(link, either_way):
+    pick = random.Random(5).choice
+    chats = [[(pick(["call", "result"]), pick("abc"), pick([*"abcd", None])) for _ in range(n)] for n in range(25)]
+    rows = [
+        asks(turn, call(call_id, need), conv_id=number) if kind == "call" else answers(turn, call_id, conv_id=number)
+        for number, turns in enumerate(chats)
+        for turn, (kind, call_id, need) in enumerate(turns)
+    ]
+    expected = [(number, *event) for number, turns in enumerate(chats) for event in replayed(turns)]
+    assert [(row.conv_id, row.turn, row.kind, set(row.faults)) for row in link(rows).collect()] == expected
+
+
 def test_nulls_ties_copies_and_long_texts(link):
     long = (1, 0, "user", "x" * 300_000, [], None)
     nameless = [(None,) * 6, asks(1, call("a"), None, conv_id=None), answers(None, "a", None, conv_id=None)]
