@@ -10,6 +10,7 @@ from fleetgauge.jobs import archive, capture_files, captures, configuration, con
 from fleetgauge.jobs.outbox import PACE_SETTINGS
 from fleetgauge.operators.oid_lists import MAX_OIDS_PER_LIST
 from fleetgauge.plans.catalog import all_queries
+from fleetgauge.scaling.scratch import scratch_scope
 from fleetgauge.session import build_session
 from fleetgauge.sources.schemas import INPUTS
 from fleetgauge.sources.transports import HttpTransport, RehearsalTransport
@@ -179,4 +180,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     folders = {name: given.get(name) for name in ("oid_folder", "mapping_folder", "log_folder")}
     max_oids = given.get("max_oids", MAX_OIDS_PER_LIST) or None
     pace = {setting: str(given[name]) for name, setting in PACE_SETTINGS.items() if name in given}
-    args.run(Fleet(build_session(overrides=pace), args.data, locations, **folders, max_oids=max_oids), args)
+    with scratch_scope():
+        args.run(Fleet(build_session(overrides=pace), args.data, locations, **folders, max_oids=max_oids), args)

@@ -1,8 +1,8 @@
 """A fleet's input locations, and the tables that most jobs derive from them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,18 +11,30 @@ from fleetgauge.operators.gauges import VALUE_COLUMNS, polled_values, screen_pol
 from fleetgauge.operators.polls import Traffic, resolve_polls
 from fleetgauge.operators.series import Series, finite_values, supersede
 from fleetgauge.scaling.lookup import Directory
-from fleetgauge.scaling.scratch import materialize
+from fleetgauge.scaling.scratch import Scope, current_scope, materialize, within
 from fleetgauge.session import REPEATED_MEMBERS
 from fleetgauge.sources import filesystem, inputs
 
 
+def _derived(compute: Callable) -> cached_property:
+    """A table that is worked out on first use. What it stores outlives the batch that happened to need it first."""
+
+    @wraps(compute)
+    def in_own_scope(fleet: "Fleet"):
+        with within(fleet.scope):
+            return compute(fleet)
+
+    return cached_property(in_own_scope)
+
+
 @dataclass(frozen=True)
 class Fleet:
     """Finds each input table at `data_dir/NAME.parquet`, unless `locations` has another path for NAME.
 
     OID lists, mappings and collector logs can come from folders of the original text files instead.
     Nothing is read until it is used, so a job needs only its own inputs. A device is polled for the first
-    `max_oids` of its list, or with None for all of them.
+    `max_oids` of its list, or with None for all of them. Derived tables last as long as the `scope` in which the fleet
+    was made.
     """
 
     spark: SparkSession
@@ -32,6 +44,7 @@ class Fleet:
     mapping_folder: str | None = None
     log_folder: str | None = None
     max_oids: int | None = oid_lists.MAX_OIDS_PER_LIST
+    scope: Scope = field(default_factory=current_scope, init=False, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         self.spark.conf.set(REPEATED_MEMBERS, "true")
@@ -53,42 +66,42 @@ class Fleet:
     def _location(self, name: str) -> str:
         return self.locations.get(name, f"{self.data_dir}/{name}.parquet")
 
-    @cached_property
+    @_derived
     def devices(self) -> DataFrame:
         """The inventory rows in force, one per target."""
         return inventory.devices(self.table("targets"))
 
-    @cached_property
+    @_derived
     def timings(self) -> DataFrame:
         """Each device's interval, retries and timeout, stored so that a stream validates the inventory only once."""
         return Directory.store(self.devices.select("target", "interval_s", "retries", "timeout_ms"), "target").table
 
-    @cached_property
+    @_derived
     def oids(self) -> DataFrame:
         """Every line of every OID list, with its verdict."""
         return oid_lists.validate_lists(self.table("oid_files"), self.max_oids)
 
-    @cached_property
+    @_derived
     def mapping_entries(self) -> DataFrame:
         """Every entry of every mapping file, and one row for each bad file."""
         return mappings.scan_entries(self.table("mapping_files"))
 
-    @cached_property
+    @_derived
     def mapping(self) -> DataFrame:
         """The entry in force for each mapping file and OID."""
         return mappings.first_wins(self.mapping_entries)
 
-    @cached_property
+    @_derived
     def stored_mapping(self) -> DataFrame:
         """`mapping`, stored so that a stream parses the files only once."""
         return materialize(self.mapping)
 
-    @cached_property
+    @_derived
     def plan(self) -> DataFrame:
         """One row per device and position in its OID list."""
         return planning.expand_plan(self.devices, self.oids)
 
-    @cached_property
+    @_derived
     def profiles(self) -> Directory:
         """One row per device, with its planned series and their labels.
 
@@ -96,37 +109,37 @@ class Fleet:
         """
         return Directory.store(planning.device_profiles(self.devices, self.oids, self.mapping), "target")
 
-    @cached_property
+    @_derived
     def unnamed_profiles(self) -> Directory:
         """`profiles` for work that needs no labels, and so no mapping files."""
         return Directory.store(planning.device_profiles(self.devices, self.oids), "target")
 
-    @cached_property
+    @_derived
     def gauges(self) -> DataFrame:
         """The gauge points of the distinct samples."""
         return to_gauges(polled_values(self.table("samples")), self.profiles, once_by="sample_id")
 
-    @cached_property
+    @_derived
     def readings(self) -> DataFrame:
         """The finite value in force for each target, OID and time. Filters on these three reach the scan."""
         return supersede(finite_values(self.table("samples")))
 
-    @cached_property
+    @_derived
     def series(self) -> Series:
         """The same readings, laid out for work on every series."""
         return Series.from_samples(self.table("samples"))
 
-    @cached_property
+    @_derived
     def traffic(self) -> Traffic:
         """The decoded requests and responses of the capture, laid out for matching."""
         return Traffic.from_packets(self.table("packets"))
 
-    @cached_property
+    @_derived
     def polls(self) -> DataFrame:
         """One row per request and its retries."""
         return resolve_polls(self.traffic, self.devices)
 
-    @cached_property
+    @_derived
     def screened_polls(self) -> DataFrame:
         """One row per poll, with the value it won or the `reason` why it yields no gauge."""
         return self.screen(self.traffic)

@@ -3,8 +3,10 @@
 import atexit
 import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,51 @@ from fleetgauge.sources.filesystem import OwnFolder, new_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The folders that go when a `scratch_scope` ends. None stands for the whole application, whose folders stay.
+Scope = list[OwnFolder] | None
+
+
+class _Scopes(threading.local):
+    """Each thread's innermost scope. Code that is sent to the executors takes none along."""
+
+    innermost = None
+
+    def __reduce__(self) -> tuple:
+        return type(self), ()
+
+
+_scopes = _Scopes()
+
+
+def current_scope() -> Scope:
+    """The scope to which this thread's next working table will belong."""
+    return _scopes.innermost
+
+
+@contextmanager
+def within(scope: Scope) -> Iterator[None]:
+    """Let the working tables that this thread makes in a `with` block last as long as an outer `scope`."""
+    usual, _scopes.innermost = _scopes.innermost, scope
+    try:
+        yield
+    finally:
+        _scopes.innermost = usual
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """At the end of a `with` block, remove the working tables that this thread made in it.
+
+    Operators return DataFrames that read such tables, so store or collect their results before the block ends.
+    """
+    folders = []
+    try:
+        with within(folders):
+            yield
+    finally:
+        for folder in folders:
+            folder.remove()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -35,8 +82,11 @@ def _temporary_folder(master: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new location in the shared folder."""
-    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A new location in the shared folder, which lasts to the end of the `scratch_scope` if there is one."""
+    if (scope := current_scope()) is None:
+        return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    scope.append(folder := new_folder(spark, _shared_folder(spark), label))
+    return f"{folder.path}/{label}"
 
 
 def _store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -87,6 +137,8 @@ class Workspace:
         self._folders.pop(table).remove()
 
     def keep(self, table: DataFrame) -> DataFrame:
-        """Let a stored `table` outlive the block."""
-        del self._folders[table]
+        """Let a stored `table` outlive the block, as if it had been `materialize`d."""
+        folder = self._folders.pop(table)
+        if (scope := current_scope()) is not None:
+            scope.append(folder)
         return table
