@@ -5,7 +5,7 @@ and language, its size and its layout. In each round both judge all unlabelled d
 which it is confident to the other. At the end each view is calibrated on labels that neither has learned from, and
 their log-odds are added and calibrated once more.
 
-Features are computed once, and all judging runs on the executors. Only the examples for the two fits are
+Features are computed once, and a round judges them once, on the executors. Only the examples for the two fits are
 collected, as samples whose sizes are parameters.
 """
 
@@ -17,7 +17,8 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import owners
@@ -27,7 +28,7 @@ from fleetgauge.llm.kernels import Columns, map_chunks
 from fleetgauge.llm.sparse import SparseLogistic, SparseRows
 from fleetgauge.llm.words import Words, encoded
 from fleetgauge.scaling.lookup import Directory
-from fleetgauge.scaling.scratch import materialize
+from fleetgauge.scaling.scratch import Workspace, materialize
 
 _VIEWS = ("content", "metadata")
 _VALUE_BUCKETS = 64
@@ -125,7 +126,7 @@ class QualityModel:
         """
         marks = labels.selectExpr("bigint(doc_id) AS doc_id", "boolean(quality) AS is_good").dropna()
         known = Directory.store(marks.groupBy("doc_id").agg(F.min("is_good").alias("is_good")), "doc_id")
-        labelled = _draw(known.attach(described), max_labelled, seed=0)
+        labelled = _lowest_draws(known.attach(described).select(*_VIEWS, _draw(0), "is_good"), max_labelled)
         held_back = labelled["draw"].to_numpy() % _CALIBRATION_FOLDS == 0
         taught, unseen = labelled.filter(~held_back), labelled.filter(held_back)
         unlabelled = known.attach(described, "left_anti")
@@ -133,11 +134,9 @@ class QualityModel:
         handed = {view: labelled.slice(0, 0) for view in _VIEWS}
         model = cls._fit(taught, handed, unseen)
         for number in range(1, rounds + 1):
+            guesses = model._guesses(unlabelled.select(*_VIEWS, _draw(number)), confidence, exchanged_per_round)
             for teacher, pupil in _OTHER_VIEW.items():
-                score = F.col(f"{teacher}_score")
-                confident = model._judge(unlabelled).where((score >= confidence) | (score <= 1 - confidence))
-                guessed = confident.select(*described.columns, (score > 0.5).alias("is_good"))
-                handed[pupil] = pa.concat_tables([handed[pupil], _draw(guessed, exchanged_per_round, number)])
+                handed[pupil] = pa.concat_tables([handed[pupil], guesses[teacher]])
             model = cls._fit(taught, handed, unseen)
         return model
 
@@ -156,24 +155,53 @@ class QualityModel:
 
     def score(self, described: DataFrame) -> DataFrame:
         """For each row of `describe`: `doc_id`, the probability `score` that it is good, and that of each view."""
-        return self._judge(described).select("doc_id", "score", "content_score", "metadata_score")
+        return self._judge(described, "doc_id").select("doc_id", "score", "content_score", "metadata_score")
 
-    def _judge(self, described: DataFrame) -> DataFrame:
+    def _guesses(self, drawn: DataFrame, confidence: float, size: int) -> dict[str, pa.Table]:
+        """For each view, up to `size` of the documents of which it is confident, as examples with its verdict.
+
+        One pass judges all documents for both views. The samples are chosen among the verdicts alone, and only then
+        are their features fetched.
+        """
+
+        def verdict(view: str) -> Column:
+            score = F.col(f"{view}_score")
+            return F.when((score >= confidence) | (score <= 1 - confidence), score > 0.5).alias(view)
+
+        with Workspace() as work:
+            verdicts = work.store(self._judge(drawn, "draw").select("draw", *map(verdict, _VIEWS)))
+            chosen = {view: _lowest_draws(verdicts.select("draw", view).dropna(), size) for view in _VIEWS}
+        draws = pa.concat_tables(sample.select(["draw"]) for sample in chosen.values())
+        wanted = F.broadcast(drawn.sparkSession.createDataFrame(draws.combine_chunks()))
+        features = _collected(drawn.join(wanted, "draw", "left_semi").distinct().select(*_VIEWS, "draw"))
+        return {
+            view: features.take(pc.index_in(sample["draw"], features["draw"])).append_column("is_good", sample[view])
+            for view, sample in chosen.items()
+        }
+
+    def _judge(self, described: DataFrame, key: str) -> DataFrame:
         def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                summed = 0
+                judged, summed = batch.select([key]), 0
                 for view, classifier in self.classifiers.items():
                     log_odds = self.calibrations[view].log_odds(classifier.log_odds(SparseRows.read(batch[view])))
-                    batch = batch.append_column(f"{view}_score", pa.array(probability(log_odds)))
+                    judged = judged.append_column(f"{view}_score", pa.array(probability(log_odds)))
                     summed += log_odds
-                yield batch.append_column("score", pa.array(probability(self.combined.log_odds(summed))))
+                yield judged.append_column("score", pa.array(probability(self.combined.log_odds(summed))))
 
         scores = "".join(f"{view}_score double, " for view in self.classifiers)
-        return described.mapInArrow(judge, f"{described.schema.toDDL()}, {scores}score double")
+        return described.select(key, *_VIEWS).mapInArrow(judge, f"{key} bigint, {scores}score double")
+
 
+def _draw(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", *_VIEWS).alias("draw")
 
-def _draw(examples: DataFrame, size: int, seed: int) -> pa.Table:
-    """Up to `size` of `examples`, the same ones in the same order on every run."""
-    drawn = examples.select(*_VIEWS, "is_good", F.xxhash64(F.lit(seed), "doc_id", *_VIEWS).alias("draw"))
-    table = bounded_sample(drawn, size, "draw").toArrow()
+
+def _collected(rows: DataFrame) -> pa.Table:
+    table = rows.toArrow()
     return pa.table(table.columns, names=table.column_names)
+
+
+def _lowest_draws(rows: DataFrame, size: int) -> pa.Table:
+    """Up to `size` of `rows`, the same ones in the same order on every run."""
+    return _collected(bounded_sample(rows, size, "draw"))

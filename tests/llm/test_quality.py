@@ -105,6 +105,24 @@ def test_equals_plain_co_training_on_dense_matrices(frame):
     assert scores.to_numpy() == pytest.approx(1 / (1 + np.exp(-calibrated(sum(log_odds)))), abs=0.01)
 
 
+def test_a_round_judges_each_unlabelled_document_once(spark, frame, monkeypatch):
+    judged, judge = spark.sparkContext.accumulator(0), QualityModel._judge
+
+    def count(batches):
+        for batch in batches:
+            judged.add(len(batch))
+            yield batch
+
+    def counting(model, described, key):
+        return judge(model, described.mapInArrow(count, described.schema), key)
+
+    monkeypatch.setattr(QualityModel, "_judge", counting)
+    pages = [(number, text(prose(number, 12, ["spam", "ba ko"][number % 2])), "web", "xx") for number in range(150)]
+    labels = frame(LABELS, [(number, number % 2) for number in range(100)])
+    QualityModel.co_train(describe(frame(PAGES, pages)), labels, rounds=2, exchanged_per_round=10)
+    assert judged.value == 2 * 50
+
+
 def test_an_empty_table_stays_empty(frame):
     described = describe(frame(PAGES, []))
     assert QualityModel.co_train(described, frame(LABELS, [(1, 1)]), rounds=1).score(described).collect() == []
