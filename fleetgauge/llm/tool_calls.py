@@ -5,14 +5,15 @@ topological: a result follows its call, and a call follows the results that it d
 since a model cannot have used what a later turn asked for; within a turn, calls are sorted by their dependencies.
 
 The order is worked out on identifiers alone, and the texts are shuffled once. No conversation is gathered in one
-task, however long it is.
+task, however long it is. Only the arguments of calls go to Python, and the JVM writes all other JSON.
 """
 
 import heapq
 from collections import defaultdict
 from collections.abc import Callable
-from functools import cache, reduce
+from functools import cache, partial, reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,9 @@ _LAST_TURN = 2**63 - 1
 # The ways in which a message can mention an identifier, in the order in which they take effect.
 _ANSWERS, _ISSUES, _NEEDS = range(3)
 _RANKS = pa.list_(pa.struct({"rank": pa.int32(), "in_cycle": pa.bool_()}))
-_RENDERED = pa.struct({"json": pa.string(), "faults": pa.list_(pa.string())})
+_CHECKED = pa.struct({"json": pa.string(), "faults": pa.list_(pa.string())})
+# In JSON, the escape of a control character up to its last digit, after any number of escaped backslashes.
+_CONTROL_ESCAPE = r"(?<!\\)((?:\\\\)*+\\u00[01])"
 
 
 def _dependency_order(calls: list) -> list[tuple[int, bool]]:
@@ -57,31 +60,52 @@ def _dependency_orders(outlines: pa.Array) -> pa.Array:
     return pa.array([_dependency_order(calls) for calls in outlines.to_pylist()], _RANKS)
 
 
-def _check_arguments(arguments: str | None, schema: str | None, parse_schema: Callable) -> tuple[dict, list[str]]:
-    """How a call's arguments appear in its JSON, and what is wrong with them."""
+def _check_arguments(arguments: str, schema: str | None, parse_schema: Callable) -> tuple[str | None, list[str]]:
+    """A call's arguments in canonical JSON, unless they are malformed, and what is wrong with them."""
     faults = ["unknown_tool"] if schema is None else []
     try:
         value = parse(arguments or "{}")
     except ValueError:
-        return {"raw_arguments": arguments}, [*faults, "malformed_arguments"]
+        return None, [*faults, "malformed_arguments"]
     try:
         faults += [f"invalid_argument {broken}" for broken in violations(value, parse_schema(schema or "true"))]
     except ValueError:
         faults.append("unusable_schema")
-    return {"arguments": value}, faults
+    return canonical(value), faults
 
 
-def _render(*columns: pa.Array) -> pa.Array:
-    """Each event's JSON, and the faults of its arguments. A schema is parsed once for the whole batch."""
-    parse_schema, rendered = cache(parse), []
-    events = zip(*(column.to_numpy(zero_copy_only=False) for column in columns), strict=True)
-    for kind, role, call_id, tool, body, schema in events:
-        event = {"type": kind, "role": role}
-        if kind != "message":
-            event |= {"id": call_id, "name": tool}
-        content, faults = _check_arguments(body, schema, parse_schema) if kind == "call" else ({"content": body}, [])
-        rendered.append((canonical(event | content), faults))
-    return pa.array(rendered, _RENDERED)
+def _check_calls(arguments: pa.Array, schemas: pa.Array) -> pa.Array:
+    """`_check_arguments` where there are any, and else null. What repeats within a batch is checked once."""
+    check = cache(partial(_check_arguments, parse_schema=cache(parse)))
+    is_call = arguments.is_valid().to_numpy(zero_copy_only=False)
+    checked = map(check, arguments.drop_null().to_pylist(), schemas.filter(is_call).to_pylist())
+    return pa.array(list(checked), _CHECKED).take(pa.array(np.cumsum(is_call) - 1, mask=~is_call))
+
+
+def _json_object(**members: Column) -> Column:
+    in_order = F.struct(*(members[name].alias(name) for name in sorted(members)))
+    return F.to_json(in_order, {"ignoreNullFields": "false"})
+
+
+def _event_json(body: Column, arguments: Column) -> Column:
+    """An event with its `body`, in whose place a call has its canonical `arguments` unless those are null."""
+    kind = F.col("kind")
+    plain = {"type": kind, "role": F.col("role")}
+    linked = plain | {"id": F.make_valid_utf8("id"), "name": F.make_valid_utf8("tool")}
+    return (
+        F.when(kind == "message", _json_object(**plain, content=body))
+        .when(kind == "result", _json_object(**linked, content=body))
+        .when(arguments.isNull(), _json_object(**linked, raw_arguments=body))
+        .otherwise(F.concat(F.lit('{"arguments":'), arguments, F.lit(","), F.substr(_json_object(**linked), F.lit(2))))
+    )
+
+
+def _with_lower_case_escapes(json: Column) -> Column:
+    """Spark escapes control characters in upper-case hexadecimal, and canonical JSON in lower case."""
+    lowered = json
+    for digit in "abcdef":
+        lowered = F.regexp_replace(lowered, _CONTROL_ESCAPE + digit.upper(), f"$1{digit}")
+    return F.when(json.contains("\\u00"), lowered).otherwise(json)
 
 
 def _faults(**conditions: Column) -> Column:
@@ -238,21 +262,22 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     schemas = tools.groupBy(F.col("name").alias("tool")).agg(first_schema.alias("schema"))
     events = rows.dropDuplicates(["message"]).join(_layout(rows), "message")
     body = F.when(F.col("slot") > 0, F.try_element_at("calls", "slot")["arguments"]).otherwise(F.col("text"))
-    inputs = (F.make_valid_utf8(column) for column in ("kind", "role", "id", "tool", body, "schema"))
-    rendered = F.arrow_udf(_render, "struct<json: string, faults: array<string>>").asNondeterministic()
+    arguments, schema = F.ifnull("body", F.lit("")), F.make_valid_utf8("schema")
+    check = F.arrow_udf(_check_calls, "struct<json: string, faults: array<string>>").asNondeterministic()
     return (
         Directory.store(schemas, "tool")
-        .attach(events, "left")
-        .withColumn("rendered", rendered(*inputs))
-        .selectExpr(
+        .attach(events.withColumn("body", F.make_valid_utf8(body)), "left")
+        .withColumn("checked", check(*(F.when(F.col("kind") == "call", given) for given in (arguments, schema))))
+        .withColumn("json", _event_json(F.col("body"), F.col("checked.json")))
+        .select(
             "conv_id",
             "position",
             "turn",
             "kind",
-            "id AS call_id",
+            F.col("id").alias("call_id"),
             "tool",
-            "concat(faults, rendered.faults) AS faults",
-            "rendered.json AS json",
+            F.expr("concat(faults, ifnull(checked.faults, array())) AS faults"),
+            _with_lower_case_escapes(F.col("json")).alias("json"),
         )
     )
 
