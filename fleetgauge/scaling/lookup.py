@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.scaling.ordered import Ordered
 from fleetgauge.scaling.scratch import materialize
+from fleetgauge.scaling.sizes import row_bytes
 
 logger = logging.getLogger(__name__)
 
@@ -41,13 +42,10 @@ class Directory:
 
     @classmethod
     def store(cls, table: DataFrame, key: str) -> Self:
-        """Compute and measure `table`.
-
-        Spark would go by the size of the files, and repetitive rows can be a hundred times larger in memory.
-        """
+        """Compute `table` and measure its rows, where Spark would go by the size of its files."""
         limit = int(table.sparkSession.conf.get(MAX_BROADCAST_SETTING, None) or _DEFAULT_MAX_BROADCAST)
         stored = materialize(table)
-        size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        size = row_bytes(stored)
         strategy = "broadcast" if size <= limit else "merge"
         logger.info("a directory by %s measures %d bytes: %s join", key, size, strategy)
         return cls(stored.hint(strategy), key, is_broadcast=size <= limit)

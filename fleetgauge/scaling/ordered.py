@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.scaling.blocks import plan_blocks
 from fleetgauge.scaling.scratch import materialize
-from fleetgauge.scaling.sizes import input_bytes
+from fleetgauge.scaling.sizes import row_bytes
 
 _BLOCK = "_block"
 _MAX_CARRY_BYTES = 16 * 2**20
@@ -163,7 +163,7 @@ class Ordered:
         """Compute `columns` with the `_carry` that each row's block has in `carried`."""
         # Its rows are bounded by the number of cut points, but the values that they carry can be of any size.
         stored = materialize(carried)
-        strategy = "broadcast" if input_bytes(stored) <= _MAX_CARRY_BYTES else "merge"
+        strategy = "broadcast" if row_bytes(stored) <= _MAX_CARRY_BYTES else "merge"
         joined = rows.join(stored.hint(strategy), F.struct(*self._unit) == F.col("_unit"), "left")
         return joined.withColumns(columns).drop("_unit", "_carry")
 

@@ -1,6 +1,7 @@
 """Decisions that depend on how large the input is. They affect speed only, never results."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Spark does not split files into pieces smaller than this.
 _SMALLEST_SPLIT = 4 * 2**20
@@ -13,6 +14,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
+def row_bytes(rows: DataFrame) -> int:
+    """The size of `rows` when spelled out. Repetitive ones can be a hundred times larger in memory than in files."""
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def spread_out(rows: DataFrame) -> DataFrame:
     """Share costly per-row work among the cores if the input is too small to split; else change nothing."""
     size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism

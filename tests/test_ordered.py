@@ -118,3 +118,13 @@ def test_ties_are_reduced_before_the_shuffle_only_if_they_are_many(spark, config
 def test_small_groups_are_left_whole(spark, configure):
     configure({MIN_ROWS_SETTING: 1000})
     assert Ordered(spark.range(100_000).selectExpr("id", "id DIV 50 AS key"), ["key"], ["id"]).blocks is None
+
+
+@pytest.mark.parametrize(("length", "is_broadcast"), [(10, True), (2**20, False)])
+def test_what_blocks_carry_is_measured_as_rows_and_not_as_files(spark, configure, length, is_broadcast):
+    configure({MIN_ROWS_SETTING: 2})
+    rows = spark.range(60).selectExpr("id", "0 AS key", f"repeat('x', {length}) AS text")
+    scanned = Ordered(rows, ["key"], ["id"]).scan(rows, earlier=ordered.before("text"))
+    lengths = scanned.select("id", F.length("earlier").alias("length"))
+    assert ("BroadcastHashJoin" in lengths._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+    assert values(lengths, "length") == [None, *[length] * 59]
