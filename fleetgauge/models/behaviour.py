@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.matrices import hourly_matrix, row_medians
 from fleetgauge.models.hourly import hourly_means
 from fleetgauge.operators.series import SERIES
+from fleetgauge.scaling.lookup import lookup
+from fleetgauge.scaling.ordered import Ordered, group_size, row_number
+from fleetgauge.scaling.scratch import materialize
 
 _MIN_HOURS = 8
 _TYPICAL_SHARE = 0.75
@@ -80,19 +83,29 @@ def _score_device(series: pa.Table) -> pa.Table:
     )
 
 
-def score_device_hours(readings: DataFrame) -> DataFrame:
+def _with_season(means: DataFrame, max_hours: int) -> DataFrame:
+    """Add the `season` of each hour: a device's hours are cut into the fewest equal runs of at most `max_hours`."""
+    hours = means.select("target", "hour_start").distinct()
+    numbered = Ordered(hours, ["target"], ["hour_start"]).scan(hours, place=row_number(), n_hours=group_size())
+    season = f"(place - 1) * ceil(n_hours / {max_hours}) DIV n_hours AS season"
+    return lookup(means, numbered.selectExpr("target", "hour_start", season), ["target", "hour_start"])
+
+
+def score_device_hours(readings: DataFrame, season_hours: int = 13 * 7 * 24) -> DataFrame:
     """One row per `target` and `hour_start` that has readings.
 
     `score` is the Mahalanobis distance divided by the root of `n_oids`, the number of series that could be
-    judged: about 1 for an ordinary hour, and 0 if there were none. `top_oid` contributes most to it. Each
-    device has one model over all its series, and its task gets one mean per series and hour.
+    judged: about 1 for an ordinary hour, and 0 if there were none. `top_oid` contributes most to it.
+
+    A device has one model over all its series for each season of at most `season_hours` hours with readings. So what
+    is normal may change over the years, and a task gets one mean per series and hour of one season.
     """
     series = (
-        hourly_means(readings)
-        .groupBy(*SERIES)
+        _with_season(materialize(hourly_means(readings)), season_hours)
+        .groupBy(*SERIES, "season")
         .agg(F.expr("collect_list(struct(unix_micros(hour_start) AS at, value)) AS hours"))
     )
-    distances = series.repartition("target").groupBy("target").applyInArrow(_score_device, _PARTS)
+    distances = series.repartition("target", "season").groupBy("target", "season").applyInArrow(_score_device, _PARTS)
     return distances.selectExpr(
         "target",
         "timestamp_micros(at) AS hour_start",

@@ -5,7 +5,8 @@ left is added, again and again, while it is significant. Steps that are soon und
 help the fit but do not split the series; neither does anything that the trend or the wave explains.
 
 The fit sees the means of short slots, in overlapping stretches of bounded length, so its cost is linear in the
-length of a series. Each shift is then moved to the very reading at which the new level begins.
+length of a series, and a long one is shared among tasks. Each shift is then moved to the very reading at which the
+new level begins.
 """
 
 from itertools import pairwise
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import DAY, HOUR, MINUTE
 from fleetgauge.operators.series import SERIES
 from fleetgauge.scaling.lookup import lookup
-from fleetgauge.scaling.scratch import materialize
+from fleetgauge.scaling.ordered import Ordered, row_number
+from fleetgauge.scaling.scratch import Workspace, materialize
 
 _MIN_SLOTS = 5
 # However short a series is, it has room for so many slots, and for so many lasting levels.
@@ -27,6 +29,8 @@ _SLOTS_PER_SPAN = 128
 _LEVELS_PER_SPAN = 8
 # The slots that one fit decides on. It sees half as many again on either side.
 _STRETCH = 256
+# The slots that one row brings to be decided on, which must be whole stretches.
+_PIECE = 16 * _STRETCH
 # In standard errors: what a step needs to enter the fit, and what a shift needs to be reported.
 _T_TO_FIT = 4
 _T_TO_REPORT = 7
@@ -62,10 +66,12 @@ def _significant_steps(smooth: np.ndarray, values: np.ndarray, noise: float) ->
     return sorted(steps)
 
 
-def lasting_shifts(at: np.ndarray, values: np.ndarray, min_duration: int) -> list[tuple[int, float]]:
-    """Position and size of each change between two levels that both last `min_duration` microseconds."""
+def lasting_shifts(
+    at: np.ndarray, values: np.ndarray, min_duration: int, own: slice = slice(None)
+) -> list[tuple[int, float]]:
+    """Position and size of each change in `own` between two levels that both last `min_duration` microseconds."""
     shifts, margin = [], _STRETCH // 2
-    for start in range(0, len(values), _STRETCH):
+    for start in range(len(values))[own][::_STRETCH]:
         end = min(start + _STRETCH, len(values))
         low = min(max(start - margin, 0), np.searchsorted(at, at[start] - 2 * min_duration))
         high = max(end + margin, np.searchsorted(at, at[end - 1] + 2 * min_duration))
@@ -109,32 +115,58 @@ def _shifts_within(at: np.ndarray, values: np.ndarray, min_duration: int) -> lis
     return shifts
 
 
-def _rough_shifts(readings: DataFrame, min_duration: int, slot: int) -> DataFrame:
-    """Each `shift` with the times `low` and `high` between which it lies, and the value `midway` between its levels."""
+def _slot_means(readings: DataFrame, slot: int) -> DataFrame:
+    width = F.expr(f"least({slot}, (max(at) - min(at)) DIV {_SLOTS_PER_SPAN} + 1) AS width")
+    return (
+        lookup(readings, readings.groupBy(*SERIES).agg(width), SERIES)
+        .groupBy(*SERIES, F.expr("at - pmod(at, width)"))
+        .agg(F.expr("min(at) AS at"), F.expr("avg(value) AS value"))
+        .select(*SERIES, "at", "value")
+    )
 
-    def bracket(at: np.ndarray, values: np.ndarray) -> list[tuple[int, int, float, float]]:
-        def midway(place: int) -> float:
-            return np.median(values[place - 4 : place - 1]) / 2 + np.median(values[place + 1 : place + 4]) / 2
 
-        found = lasting_shifts(at, values, min(min_duration, (at[-1] - at[0]) // _LEVELS_PER_SPAN))
-        return [(at[place - 1], at[place + 1], midway(place), size) for place, size in found]
+def _pieces(means: DataFrame, min_duration: int, slot: int) -> DataFrame:
+    """The `slots` of each piece of a series with those around it that its fits see, of which `n_before` precede it.
+
+    `lasting` is the time after which a level of the series counts.
+    """
+    reach = max(_STRETCH // 2, 2 * min_duration // slot + 2)
+    seen_by = f"sequence(greatest(place - 1 - {reach}, 0) DIV {_PIECE}, (place - 1 + {reach}) DIV {_PIECE})"
+    pieces = (
+        Ordered(means, SERIES, ["at"])
+        .scan(means, place=row_number())
+        .withColumn("piece", F.explode(F.expr(seen_by)))
+        .groupBy(*SERIES, "piece")
+        .agg(
+            F.expr("sort_array(collect_list(struct(at, value))) AS slots"),
+            F.expr(f"count_if(place <= piece * {_PIECE}) AS n_before"),
+        )
+    )
+    lasting = F.expr(f"least({min_duration}, (max(at) - min(at)) DIV {_LEVELS_PER_SPAN}) AS lasting")
+    return lookup(pieces, means.groupBy(*SERIES).agg(lasting), SERIES)
+
+
+def _brackets(at: np.ndarray, values: np.ndarray, n_before: int, lasting: int) -> list[tuple[int, int, float, float]]:
+    def midway(place: int) -> float:
+        return np.median(values[place - 4 : place - 1]) / 2 + np.median(values[place + 1 : place + 4]) / 2
+
+    found = lasting_shifts(at, values, lasting, slice(n_before, n_before + _PIECE))
+    return [(at[place - 1], at[place + 1], midway(place), size) for place, size in found]
+
+
+def _rough_shifts(pieces: DataFrame) -> DataFrame:
+    """Each `shift` with the times `low` and `high` between which it lies, and the value `midway` between its levels."""
 
     @F.arrow_udf("array<struct<low: bigint, high: bigint, midway: double, shift: double>>")
-    def find_shifts(series: pa.Array) -> pa.Array:
+    def find_shifts(series: pa.Array, n_before: pa.Array, lasting: pa.Array) -> pa.Array:
         slots, ends = pc.list_flatten(series), pc.list_value_length(series).to_numpy().cumsum()
         times, values = (np.split(slots.field(name).to_numpy(), ends)[:-1] for name in ("at", "value"))
         fields = {"low": pa.int64(), "high": pa.int64(), "midway": pa.float64(), "shift": pa.float64()}
-        return pa.array(list(map(bracket, times, values)), pa.list_(pa.struct(fields)))
+        found = map(_brackets, times, values, n_before.to_pylist(), lasting.to_pylist())
+        return pa.array(list(found), pa.list_(pa.struct(fields)))
 
-    width = F.expr(f"least({slot}, (max(at) - min(at)) DIV {_SLOTS_PER_SPAN} + 1) AS width")
-    return (
-        lookup(readings, readings.groupBy(*SERIES).agg(width), SERIES)
-        .groupBy(*SERIES, F.expr("at - pmod(at, width)"))
-        .agg(F.expr("min(at) AS at"), F.expr("avg(value) AS value"))
-        .groupBy(*SERIES)
-        .agg(F.expr("sort_array(collect_list(struct(at, value))) AS slots"))
-        .select(*SERIES, find_shifts("slots").alias("shifts"))
-    )
+    found = pieces.select(*SERIES, find_shifts("slots", "n_before", "lasting").alias("shifts"))
+    return found.groupBy(*SERIES).agg(F.flatten(F.collect_list("shifts")).alias("shifts"))
 
 
 def _exact_splits(readings: DataFrame, rough: DataFrame) -> DataFrame:
@@ -163,7 +195,9 @@ def level_segments(readings: DataFrame, min_duration: int = 6 * HOUR, slot: int
     its series, whichever is shorter. Slots are `slot` microseconds long, and shorter in a short series.
     """
     stored = materialize(readings.selectExpr(*SERIES, "unix_micros(ts) AS at", "value"))
-    splits = _exact_splits(stored, materialize(_rough_shifts(stored, min_duration, slot)))
+    with Workspace() as work:
+        pieces = _pieces(work.store(_slot_means(stored, slot)), min_duration, slot)
+        splits = _exact_splits(stored, materialize(_rough_shifts(pieces)))
     return (
         lookup(stored, splits, SERIES, "left")
         .withColumn("passed", F.expr("zeroifnull(array_size(filter(splits, split -> split.at <= at)))"))

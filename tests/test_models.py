@@ -103,6 +103,19 @@ def test_related_series_stay_in_one_model_among_many(frame, n_oids):
     assert max(values(scores, "score", "hour_start", "n_oids"))[1:] == (at(30 * 3600), n_oids)
 
 
+def test_a_long_history_is_judged_season_by_season(frame):
+    series = np.random.default_rng(4).normal(0, 1, (3, 150)) + 40 * (np.arange(150) >= 100)
+    readings = frame(READINGS, [("a", str(oid), at(hour * 7200), now) for (oid, hour), now in np.ndenumerate(series)])
+    seasons = (readings.where(F.col("ts").between(at(hour * 7200), at((hour + 49) * 7200))) for hour in (0, 50, 100))
+
+    def scores(rows, **settings) -> list[float]:
+        return values(behaviour.score_device_hours(rows, **settings).drop("target"), "score")
+
+    seasonal = scores(readings, season_hours=60)
+    assert seasonal == [score for season in seasons for score in scores(season)]
+    assert max(seasonal) < 4
+
+
 def test_a_reading_beyond_the_plausible_scores_no_lower(frame):
     heat = [40] * 9 + [70, 71, 72, 149, 199, 201, 1e9]
     rows = [(f"d{n:02}", oids.TEMPERATURE, at(3600), now) for n, now in enumerate(heat)]
@@ -146,6 +159,21 @@ def test_short_and_long_series_are_split_at_the_very_reading(frame):
     assert values(later, "target", "start_ts", "n_readings") == expected
 
 
+@pytest.mark.parametrize("min_duration", [6 * HOUR, 20 * HOUR])
+def test_a_series_in_pieces_has_the_shifts_of_the_whole(frame, monkeypatch, min_duration):
+    monkeypatch.setattr(level_shifts, "_PIECE", 256)
+    times = np.arange(1500) * 15 * MINUTE
+    series = _restless_series(3, 1500) + 30 * np.searchsorted([255, 512, 769, 1100, 1400], np.arange(1500), "right")
+    readings = frame(READINGS, [("a", OID, at(slot * 900), value) for slot, value in enumerate(series)])
+    whole = level_shifts.lasting_shifts(times, series, min_duration)
+    later = level_shifts.level_segments(readings, min_duration).where("segment_no > 1").select("start_ts", "shift")
+    assert len(whole) == 5
+    assert values(later) == [(at(place * 900), pytest.approx(size)) for place, size in whole]
+
+    means = readings.selectExpr("target", "oid", "unix_micros(ts) AS at", "value")
+    assert max(map(len, values(level_shifts._pieces(means, min_duration, 15 * MINUTE), "slots"))) < 600
+
+
 def test_the_work_on_a_series_is_linear_in_its_length(monkeypatch):
     lengths = []
     monkeypatch.setattr(level_shifts, "_shifts_within", lambda times, *_: lengths.append(len(times)) or [])
