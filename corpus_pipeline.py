@@ -18,7 +18,7 @@ from fleetgauge.llm.mixing import Mix, cyclic_weights
 from fleetgauge.llm.queries import SOURCE_WEIGHTS, read_table
 from fleetgauge.llm.substring_dedup import SubstringDedup
 from fleetgauge.scaling.lookup import Directory
-from fleetgauge.scaling.scratch import Workspace
+from fleetgauge.scaling.scratch import Workspace, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -89,11 +89,13 @@ def run(
 ) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is stored in the shared folder and read again.
 
-    `model` and `wanted` go to the first stage, which chooses the languages.
+    `model` and `wanted` go to the first stage, which chooses the languages. A stage's working tables and its input are
+    removed as soon as its result is stored.
     """
     (_, first), *later = STAGES
     with Workspace() as work:
         docs = work.store(first(spark, read_table(spark, sf_dir, "documents"), sf_dir, model, wanted))
         for _, stage in later:
-            docs = work.replace(docs, stage(spark, docs, sf_dir))
+            with scratch_scope():
+                docs = work.replace(docs, stage(spark, docs, sf_dir))
         return work.keep(docs)
