@@ -1,9 +1,12 @@
 """Every stage's decisions take effect, and clean documents pass unchanged."""
 
+from pathlib import Path
+
 import corpus_pipeline
 import pyarrow.parquet as pq
 import pytest
 
+from fleetgauge.llm import queries
 from fleetgauge.llm.language_id import LanguageProfiles
 from fleetgauge.scaling.scratch import materialize
 from tests.builders import arrow_table, values
@@ -50,6 +53,16 @@ def test_each_stage_removes_what_it_is_there_for(spark, tmp_path):
     assert {row.doc_id for row in mixed} < set(values(docs, "doc_id"))
 
 
+def test_no_flagged_document_reaches_the_mix_and_only_the_mix_stays_stored(spark, data_dir):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.glob("*/*"))
+    mixed = corpus_pipeline.run(spark, data_dir)
+    assert len(set(shared.glob("*/*")) - earlier) == 1
+    flagged, taken = values(queries.decontamination(spark, data_dir).where("contaminated"), "doc_id"), mixed.collect()
+    assert flagged and taken
+    assert {row.doc_id for row in taken}.isdisjoint(flagged)
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path, [])).collect() == []
 
