@@ -181,7 +181,8 @@ def test_nulls_ties_copies_and_long_texts(link):
 
 
 def test_every_character_is_spelled_as_by_the_plain_encoder(link):
-    odd = "".join(map(chr, range(0xA1))) + "\u2028\ufffe😀 \\u001B \\\x1b \\\\u001F \x1e\x1e\x1f" + "\\" * 50_001 + "\x0b"
+    odd = "".join(map(chr, range(0xA1))) + "\u2028\ufffe😀 \\u001B \\\x1b \\\\u001F \x1e\x1e\x1f"
+    odd += "\\" * 50_001 + "\x0b"
     sound, cut = call(odd, name=odd, arguments=json.dumps({odd: odd})), call("cut", arguments=odd)
     events = link([(1, 0, odd, odd, None, None), asks(1, sound, cut), answers(2, odd, odd)]).collect()
     assert [row.json for row in events] == [
