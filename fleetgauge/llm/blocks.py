@@ -22,8 +22,9 @@ from fleetgauge.llm.routes import Route
 
 # A Python worker needs about twenty times this much memory. Larger blocks make fewer and fuller rows.
 BLOCK_BYTES = 8 * 2**20
-# With blocks of that size, 4 GB of text are exchanged directly, 2 TB in two hops and a petabyte in three.
-FAN_OUT = 512
+# A hop shuffles everything once more, which pays only when a direct row would hold less than a few hundred bytes.
+# With blocks of that size, 32 GB of text are exchanged directly, and 128 TB in two hops.
+FAN_OUT = 4096
 
 _BYTES_PER_ROW = 64
 

@@ -1,11 +1,12 @@
 """Removes passages that occurred before, with a count-min sketch as the prefilter.
 
-1. Every block sketches its windows. The merged sketch never underestimates, so a window that it counts once is
-   certainly unique, and most windows are.
+1. Every block sketches its windows, each by its anchor. The merged sketch never underestimates, so a window that it
+   counts once is certainly unique, and most windows are.
 2. Only the other windows are grouped exactly, by a 128-bit digest, to find the first occurrence of each.
 3. The positions of all later occurrences return to their blocks, which cut the words out.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,11 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetgauge.llm.anchors import AnchoredWindows
 from fleetgauge.llm.arrays import as_lists, offsets_of, opens_run, owners, pack, unpack
 from fleetgauge.llm.blocks import BLOCK_BYTES, FAN_OUT, Blocks, shard_of, to_shards
 from fleetgauge.llm.count_min import CountMin
 from fleetgauge.llm.frames import slots_of, texts_of
-from fleetgauge.llm.kernels import Columns
+from fleetgauge.llm.kernels import Columns, chunks
 from fleetgauge.llm.words import Words, encoded, span_hashes
 
 _SUSPECTS = "block int, shard int, high binary, low binary, doc_ids binary, positions binary, repeats binary"
@@ -36,6 +38,7 @@ class SubstringDedup:
     block_bytes: int = BLOCK_BYTES
     counters_per_window: float = 4.0
     fan_out: int = FAN_OUT
+    anchor_words: int = 12
 
     def remove_repeats(self, documents: DataFrame) -> DataFrame:
         """`documents` without each word that is covered by a window whose words also start earlier.
@@ -70,7 +73,7 @@ class SubstringDedup:
         blocks = Blocks.deal(rows, self.block_bytes, fan_out=self.fan_out)
 
         sketch = CountMin(blocks.count, ceiling=2, counters_per_key=self.counters_per_window)
-        counts = sketch.count(blocks, lambda block: self._windows(Words.verbatim(block["text"]))[1])
+        counts = sketch.count(blocks, lambda block: np.concatenate([part.keys() for part in self._windows(block)]))
         later = blocks.ask(partial(self._suspects, sketch=sketch), _SUSPECTS, _later_occurrences, _LATER, counts)
         cut = blocks.apply(
             lambda block, answers: [*self._cut(block, answers), *(block[slot] for slot in carried)],
@@ -79,23 +82,30 @@ class SubstringDedup:
         )
         return cut, [(name, F.col(slot if slot in carried else "text")) for slot, name in slots.items()]
 
-    def _windows(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The position, which is the number of its first word in the block, and the hash of every window."""
-        positions = words.windows(self.window)
-        return positions, span_hashes(words.hashes(), positions, positions + self.window)
+    def _windows(self, block: pa.Table) -> Iterator[AnchoredWindows]:
+        """The block's windows, in parts that fit a processor's cache."""
+        for chunk in chunks(block["text"]):
+            yield AnchoredWindows.of(Words.verbatim(block["text"][chunk]), self.window, self.anchor_words)
+
+    def _digests(self, part: AnchoredWindows, suspected: np.ndarray, first_word: int) -> tuple[np.ndarray, ...]:
+        """For the windows of `suspected` anchors, the number of their first word in the block, and two hashes."""
+        starts = part.anchored_at(suspected)
+        halves = part.hashes, part.words.hashes(seed=1)
+        return starts + first_word, *(span_hashes(hashes, starts, starts + self.window) for hashes in halves)
 
     def _suspects(self, block: pa.Table, answers: pa.Table, sketch: CountMin) -> Columns:
         """The block's first occurrence of each window that may be repeated. Its other occurrences are settled."""
-        words = Words.verbatim(block["text"])
-        positions, high = self._windows(words)
-        suspected = sketch.estimates(high, answers) > 1
-        positions, high = positions[suspected], high[suspected]
-        low = span_hashes(words.hashes(seed=1), positions, positions + self.window)
+        parts = list(self._windows(block))
+        estimates = sketch.estimates(np.concatenate([part.keys() for part in parts]), answers)
+        suspected = np.split(estimates > 1, offsets_of([len(part.anchors) for part in parts])[1:-1])
+        digests = map(self._digests, parts, suspected, offsets_of([len(part.hashes) for part in parts]))
+        positions, high, low = map(np.concatenate, zip(*digests, strict=True))
+        documents = owners(np.concatenate([part.words.counts for part in parts]))
 
         is_first = _comes_first(high, low)
         shards = shard_of(high, sketch.n_shards)
         firsts = np.flatnonzero(is_first)[np.argsort(shards[is_first], kind="stable")]
-        doc_ids = block["doc_id"].fill_null(_LAST_ID).to_numpy()[owners(words.counts)[positions[firsts]]]
+        doc_ids = block["doc_id"].fill_null(_LAST_ID).to_numpy()[documents[positions[firsts]]]
         positions = positions.astype(np.uint32)
         rows = to_shards(block, shards[firsts], high[firsts], low[firsts], doc_ids, positions[firsts])
         # The settled positions ride along in equal parts, so that those of one frequent window burden no shard.
@@ -121,11 +131,18 @@ class SubstringDedup:
         return kept, words.counts, np.diff(offsets_of(ends - starts)[bounds]), as_lists(spans, bounds)
 
 
-def _comes_first(high: np.ndarray, low: np.ndarray, *rank: np.ndarray) -> np.ndarray:
+def _comes_first(high: np.ndarray, low: np.ndarray, rank: np.ndarray | None = None) -> np.ndarray:
     """Whether each entry is the first with its digest, by `rank` and then in the given order."""
-    order = np.lexsort((*rank, low, high))
-    is_first = np.empty(len(order), bool)
-    is_first[order] = opens_run(high[order], low[order])
+    order = np.argsort(high)
+    # Sorting by both halves is several times slower, and needed only if two digests share their first.
+    if (opens_run(low[order]) & ~opens_run(high[order])).any():
+        order = np.lexsort((low, high))
+    opens = opens_run(high[order], low[order])
+    starts, is_first = np.flatnonzero(opens), np.zeros(len(order), bool)
+    if rank is not None:
+        ranks = rank[order]
+        order = np.where(ranks == np.minimum.reduceat(ranks, starts)[np.cumsum(opens) - 1], order, len(order))
+    is_first[np.minimum.reduceat(order, starts)] = True
     return is_first
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
+from fleetgauge.llm.blocks import BLOCK_BYTES, FAN_OUT
 from fleetgauge.llm.routes import Route
 
 LETTERS = "sender int, receiver int, body binary"
@@ -30,6 +31,10 @@ def test_every_row_arrives_once_and_no_node_gets_more_parcels_than_the_fan_out(s
         assert bodies == [b"%d>%d" % (sender, node) for sender in range(n_nodes)]
 
 
+def test_rows_that_are_still_full_are_shuffled_only_once(spark):
+    assert Route(LETTERS, "sender", "receiver", BLOCK_BYTES // 4096, FAN_OUT).hops == 1
+
+
 def test_a_node_may_have_nothing_to_send_or_to_open(spark):
     route = Route(LETTERS, "sender", "receiver", 100, 10)
     nodes, parcels = route.post([[], [], []])
