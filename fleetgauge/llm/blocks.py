@@ -46,9 +46,20 @@ class Blocks:
     fan_out: int = FAN_OUT
 
     @classmethod
-    def deal(cls, texts: DataFrame, block_bytes: int, by: Sequence[str] = ("doc_id",), fan_out: int = FAN_OUT) -> Self:
-        """Deal `texts` by a hash of `by` into blocks of about `block_bytes`, and at least one for each core."""
-        size = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW)).first()[0] or 0
+    def deal(
+        cls,
+        texts: DataFrame,
+        block_bytes: int,
+        by: Sequence[str] = ("doc_id",),
+        fan_out: int = FAN_OUT,
+        lengths: DataFrame | None = None,
+    ) -> Self:
+        """Deal `texts` by a hash of `by` into blocks of about `block_bytes`, and at least one for each core.
+
+        A table with the texts' `lengths` in bytes as its only column saves a pass over them.
+        """
+        lengths = texts.select(F.octet_length("text")) if lengths is None else lengths
+        size = lengths.toDF("length").agg(F.sum(F.zeroifnull("length") + _BYTES_PER_ROW)).first()[0] or 0
         count = max(-(-size // block_bytes), texts.sparkSession.sparkContext.defaultParallelism)
         return cls(texts.withColumn("block", F.pmod(F.xxhash64(*by), F.lit(count)).cast("int")), count, fan_out)
 

@@ -73,6 +73,19 @@ def test_the_meetings_within_a_large_group_grow_only_with_its_size(frame, monkey
     assert 90 <= sum(meetings) <= 110
 
 
+def test_only_texts_that_may_link_are_profiled_in_full(frame, monkeypatch):
+    profiles, profiled = JaccardJoin._profiles, []
+
+    def noting(join, texts, *more):
+        profiled.extend(row.doc_id for row in texts.collect())
+        return profiles(join, texts, *more)
+
+    monkeypatch.setattr(JaccardJoin, "_profiles", noting)
+    documents = [(seed, text(prose(seed, 400))) for seed in range(40)] + [(40, text(edited(prose(7, 400), 1, 9)))]
+    assert values(JaccardJoin().components(frame(TEXTS, documents))) == by_all_pairs(documents)
+    assert sorted(profiled) == [7, 40]
+
+
 def test_the_threshold_itself_links_and_twins_need_not_link_with_each_other(frame):
     words = [f"w{number}" for number in range(10)]
     documents = [(number, text(words, list(more))) for number, more in enumerate(["", "ab", "cd", "efg"], 1)]
