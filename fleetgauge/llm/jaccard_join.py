@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.arrays import mix, offsets_of, pack, unpack
 from fleetgauge.llm.blocks import BLOCK_BYTES, Blocks
 from fleetgauge.llm.count_min import CountMin
-from fleetgauge.llm.frames import slots_of, texts_of
+from fleetgauge.llm.frames import slots_of, texts_of, without_ids
 from fleetgauge.llm.kernels import Columns, arrow_schema, chunks
 from fleetgauge.llm.prefix_filter import Tile, links
 from fleetgauge.llm.words import Words
@@ -93,12 +93,18 @@ class JaccardJoin:
 
         A repeated row stays once. Rows that link with nothing stay.
         """
-        surplus = self.groups(documents).where("doc_id != component_id").select("doc_id")
-        slots = slots_of(documents)
+        groups, slots = self.groups(documents), slots_of(documents)
+        surplus = Directory.store(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id")
+        kept = without_ids(documents, surplus)
+        # Only rows that share an id can be repeated, so no other text is shuffled. The hash gives null ids a key too.
+        uses = groups.groupBy(F.xxhash64("doc_id").alias("id_hash")).count()
+        reused = Directory.store(uses.where("count > 1").select("id_hash"), "id_hash")
+        if reused.table.isEmpty():
+            return kept
         slot_of = {name.lower(): slot for slot, name in slots.items()}
-        kept = documents.toDF(*slots).join(surplus.hint("merge"), F.col(slot_of["doc_id"]) == F.col("doc_id"), "anti")
-        # The join's shuffle has already brought repeated rows together.
-        return kept.dropDuplicates([slot_of["doc_id"], slot_of["text"]]).toDF(*documents.columns)
+        keyed = kept.toDF(*slots).withColumn("id_hash", F.xxhash64(F.col(slot_of["doc_id"]).cast("bigint")))
+        once = reused.attach(keyed, "left_semi").dropDuplicates([slot_of["doc_id"], slot_of["text"]])
+        return reused.attach(keyed, "left_anti").unionByName(once).select(*slots).toDF(*documents.columns)
 
     def _join(self, documents: DataFrame, find_links: Callable[[DataFrame, Workspace], DataFrame]) -> DataFrame:
         with Workspace() as work:

@@ -110,6 +110,13 @@ def test_keeps_one_of_each_group_with_repeated_rows_null_ids_and_clashing_column
     assert values(kept, "doc_id", "component_id") == [(5, "a"), (8, None), (9, "d"), (10, "e"), (None, "c")]
 
 
+def test_keeping_one_of_each_shuffles_no_text_where_ids_are_unique(frame, capsys):
+    kept = JaccardJoin().keep_one_of_each(frame(TEXTS, [(number, text(prose(number // 2, 30))) for number in range(6)]))
+    kept.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert values(kept, "doc_id") == [0, 2, 4]
+
+
 def test_an_empty_table_stays_empty(frame):
     assert JaccardJoin().components(frame(TEXTS, [])).collect() == []
 
