@@ -22,6 +22,7 @@ from fleetgauge.operators.series import SERIES
 from fleetgauge.scaling.lookup import lookup
 from fleetgauge.scaling.ordered import Ordered, row_number
 from fleetgauge.scaling.scratch import Workspace, materialize
+from fleetgauge.scaling.sizes import bounded_tasks
 
 _MIN_SLOTS = 5
 # However short a series is, it has room for so many slots, and for so many lasting levels.
@@ -194,12 +195,15 @@ def level_segments(readings: DataFrame, min_duration: int = 6 * HOUR, slot: int
     trend and daily wave; null for the first. A level is lasting after `min_duration` microseconds or an eighth of
     its series, whichever is shorter. Slots are `slot` microseconds long, and shorter in a short series.
     """
-    stored = materialize(readings.selectExpr(*SERIES, "unix_micros(ts) AS at", "value"))
-    with Workspace() as work:
+    with bounded_tasks(readings), Workspace() as work:
+        stored = work.store(readings.selectExpr(*SERIES, "unix_micros(ts) AS at", "value"))
         pieces = _pieces(work.store(_slot_means(stored, slot)), min_duration, slot)
-        splits = _exact_splits(stored, materialize(_rough_shifts(pieces)))
+        return materialize(_segments(stored, _exact_splits(stored, work.store(_rough_shifts(pieces)))))
+
+
+def _segments(readings: DataFrame, splits: DataFrame) -> DataFrame:
     return (
-        lookup(stored, splits, SERIES, "left")
+        lookup(readings, splits, SERIES, "left")
         .withColumn("passed", F.expr("zeroifnull(array_size(filter(splits, split -> split.at <= at)))"))
         .groupBy(*SERIES, "passed", F.expr("get(splits, passed - 1).shift AS shift"))
         .agg(

@@ -1,11 +1,24 @@
 """Decisions that depend on how large the input is. They affect speed only, never results."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.session import setting
+
 # Spark does not split files into pieces smaller than this.
 _SMALLEST_SPLIT = 4 * 2**20
 _WORTH_A_TASK = 64 * 2**10
+# Telemetry takes ten to forty times its compressed size in a task's hash table or sort buffer.
+_BYTES_PER_TASK = 16 * 2**20
+_TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+_PARTITIONS = "spark.sql.shuffle.partitions"
+# A shuffle of rows is about so many times larger than their Parquet files.
+_SHUFFLE_GROWTH = 4
+_UNKNOWN_SIZE = 2**63 - 1
+_MOST_PARTITIONS = 2**16
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -24,3 +37,23 @@ def spread_out(rows: DataFrame) -> DataFrame:
     size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _WORTH_A_TASK + 1)
     return rows.repartition(tasks) if tasks >= 2 * (size // _SMALLEST_SPLIT + 1) else rows
+
+
+@contextmanager
+def bounded_tasks(rows: DataFrame) -> Iterator[None]:
+    """Let the jobs of a `with` block meet more `rows` with more tasks, not with larger ones.
+
+    Adaptive execution merges shuffle partitions but never adds any, so their number has to follow the input. A session
+    that asks for smaller or more tasks gets them.
+    """
+    spark, size = rows.sparkSession, input_bytes(rows)
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    chosen = {name: spark.conf.get(name, None) or str(_BYTES_PER_TASK) for name in _TASK_SIZES}
+    settings = {name: min(as_bytes(value), _BYTES_PER_TASK) for name, value in chosen.items()}
+    if size < _UNKNOWN_SIZE:
+        needed = min(_SHUFFLE_GROWTH * size // max(settings.values()) + 1, _MOST_PARTITIONS)
+        settings[_PARTITIONS] = max(int(spark.conf.get(_PARTITIONS)), needed)
+    with ExitStack() as changed:
+        for name, value in settings.items():
+            changed.enter_context(setting(spark, name, value))
+        yield
