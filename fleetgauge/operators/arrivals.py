@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import MINUTE, SECOND, micros_between
 from fleetgauge.operators.series import SERIES, sample_values
+from fleetgauge.scaling.scratch import materialize
+from fleetgauge.scaling.sizes import bounded_tasks
 
 
 def arrival_lag(samples: DataFrame, tolerance: int = 10 * MINUTE) -> DataFrame:
@@ -29,7 +31,7 @@ def arrival_lag(samples: DataFrame, tolerance: int = 10 * MINUTE) -> DataFrame:
 
 def resend_conflicts(samples: DataFrame) -> DataFrame:
     """Each series and time whose samples disagree, with the first and the last of them."""
-    return (
+    conflicts = (
         sample_values(samples)
         .groupBy(*SERIES, "ts")
         .agg(
@@ -42,3 +44,6 @@ def resend_conflicts(samples: DataFrame) -> DataFrame:
         .where("disagree")
         .drop("disagree")
     )
+    # Nearly every sample is a group of its own, so a task's hash table is as large as its share of the input.
+    with bounded_tasks(samples):
+        return materialize(conflicts)

@@ -4,6 +4,7 @@ import pytest
 
 from fleetgauge.fleet import Fleet
 from fleetgauge.models.level_shifts import level_segments
+from fleetgauge.operators.arrivals import resend_conflicts
 from fleetgauge.scaling.sizes import bounded_tasks, input_bytes
 from tests.builders import OID, device, sample, values
 
@@ -43,3 +44,9 @@ def test_level_segments_are_shared_among_tasks(fleet):
     segments = level_segments(fleet.series.readings)
     assert values(segments, "n_readings") == [20] * 50
     assert len(segments.inputFiles()) >= 4
+
+
+def test_resend_conflicts_are_shared_among_tasks(fleet):
+    conflicts = resend_conflicts(fleet.table("samples"))
+    assert sorted(values(conflicts, "first_sample_id", "last_sample_id")) == [(n, n + 1) for n in range(0, 2000, 2)]
+    assert len(conflicts.inputFiles()) >= 4
