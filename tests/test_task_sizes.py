@@ -3,6 +3,7 @@
 import pytest
 
 from fleetgauge.fleet import Fleet
+from fleetgauge.jobs.conversion import convert_samples
 from fleetgauge.models.level_shifts import level_segments
 from fleetgauge.operators.arrivals import resend_conflicts
 from fleetgauge.scaling.sizes import bounded_tasks, input_bytes
@@ -50,3 +51,9 @@ def test_resend_conflicts_are_shared_among_tasks(fleet):
     conflicts = resend_conflicts(fleet.table("samples"))
     assert sorted(values(conflicts, "first_sample_id", "last_sample_id")) == [(n, n + 1) for n in range(0, 2000, 2)]
     assert len(conflicts.inputFiles()) >= 4
+
+
+def test_the_conversion_is_shared_among_tasks(fleet, output):
+    points = convert_samples(fleet, output)
+    assert sorted(values(points, "sample_id")) == list(range(2000))
+    assert len(points.inputFiles()) >= 4
