@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge.llm.arrays import opens_run, pack
-from fleetgauge.llm.kernels import Columns, arrow_schema
+from fleetgauge.llm.kernels import Columns, arrow_schema, release_memory
 from fleetgauge.llm.routes import Route
 
 # A Python worker needs about twenty times this much memory. Larger blocks make fewer and fuller rows.
@@ -71,7 +71,9 @@ class Blocks:
         layout, order = arrow_schema(schema), [("doc_id", "ascending"), ("text", "ascending")]
 
         def call(documents: pa.Table, *more: pa.Table) -> pa.Table:
-            return pa.table(list(kernel(documents.sort_by(order), *more)), schema=layout)
+            result = pa.table(list(kernel(documents.sort_by(order), *more)), schema=layout)
+            release_memory()
+            return result
 
         # Under new aliases, the blocks are not mistaken for those that the answers were computed from.
         groups = self.rows.toDF(*self.rows.columns).groupBy("block")
@@ -97,7 +99,9 @@ class Blocks:
         layout = arrow_schema(back.schema)
 
         def reply(arrived: pa.Table) -> pa.Table:
-            return pa.table(list(back.post(answer(out.open(arrived)))), schema=layout)
+            result = pa.table(list(back.post(answer(out.open(arrived)))), schema=layout)
+            release_memory()
+            return result
 
         questions = out.deliver(self.apply(lambda *tables: out.post(question(*tables)), out.schema, known))
         return Answers(back.deliver(questions.groupBy("shard").applyInArrow(reply, back.schema)), back.open)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.arrays import as_lists, find
 from fleetgauge.llm.bloom import BloomFilter
 from fleetgauge.llm.frames import annotate, identity, slots_of, texts_of
-from fleetgauge.llm.kernels import Columns, arrow_schema, chunks, map_chunks
+from fleetgauge.llm.kernels import Columns, arrow_schema, chunks, map_chunks, releasing
 from fleetgauge.llm.simhash import HammingIndex, window_fingerprints
 from fleetgauge.llm.words import Words, sliding_hashes, span_hashes
 from fleetgauge.scaling.lookup import Directory, lookup
@@ -154,7 +154,7 @@ class Decontaminator:
                         rows, *found = map(list, zip(*hits, strict=True))
                         yield pa.record_batch([*batch[chunk].drop_columns("text").take(rows), *found], schema=layout)
 
-        found = materialize((texts if len(items) else texts.limit(0)).mapInArrow(search, _MATCHES))
+        found = materialize((texts if len(items) else texts.limit(0)).mapInArrow(releasing(search), _MATCHES))
         shared.destroy()
         return found
 

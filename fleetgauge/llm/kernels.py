@@ -1,5 +1,7 @@
 """Runs numpy kernels over texts in chunks, so that a worker's memory follows the chunk and not the partition."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -13,6 +15,7 @@ from pyspark.sql.types import StructType
 from fleetgauge.llm.arrays import offsets_of
 
 Columns = Sequence[np.ndarray | pa.Array | pa.ChunkedArray | list]
+Batches = Iterator[pa.RecordBatch]
 
 _CHUNK_BYTES = 2**19
 
@@ -22,6 +25,27 @@ def arrow_schema(schema: str | StructType) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
+def release_memory() -> None:
+    """Hand what this process has freed back to the system.
+
+    Spark keeps its Python workers between tasks, and their allocators keep freed memory. Every worker, busy or idle,
+    would otherwise stay as large as the largest kernel that it ever ran.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def releasing(apply: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """A function for `mapInArrow` that calls `release_memory` when its task ends."""
+
+    def apply_and_release(batches: Batches) -> Batches:
+        yield from apply(batches)
+        release_memory()
+
+    return apply_and_release
+
+
 def chunks(texts: pa.Array, max_rows: int = 4096) -> Iterator[slice]:
     """Divide `texts` into runs of about half a megabyte. A longer text is a chunk of its own, and is never cut."""
     offsets, start = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy()), 0
@@ -41,7 +65,7 @@ def map_chunks(rows: DataFrame, kernel: Callable[[pa.RecordBatch], Columns], sch
             for chunk in chunks(batch["text"]):
                 yield pa.record_batch(list(kernel(batch[chunk])), schema=layout)
 
-    return rows.withColumn("text", F.make_valid_utf8("text")).mapInArrow(apply, schema)
+    return rows.withColumn("text", F.make_valid_utf8("text")).mapInArrow(releasing(apply), schema)
 
 
 def text_column(
@@ -50,7 +74,9 @@ def text_column(
     """The value that `kernel` gives each `text`. Invalid UTF-8 becomes U+FFFD."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[chunk]) for chunk in chunks(texts, max_rows)])
+        values = pa.concat_arrays([kernel(texts[chunk]) for chunk in chunks(texts, max_rows)])
+        release_memory()
+        return values
 
     # The mark stops Spark from running the kernel a second time for a filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(F.make_valid_utf8(text))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import mix, opens_run, owners
-from fleetgauge.llm.kernels import chunks, text_column
+from fleetgauge.llm.kernels import chunks, releasing, text_column
 
 UNDETERMINED = "und"
 
@@ -115,7 +115,7 @@ class LanguageProfiles:
 
         cells = (
             labelled.select(number.alias("number"), F.make_valid_utf8("text").alias("text"))
-            .mapInArrow(partial_sums, "cell bigint, value bigint")
+            .mapInArrow(releasing(partial_sums), "cell bigint, value bigint")
             .groupBy("cell")
             .agg(F.sum("value").alias("value"))
             .toArrow()
