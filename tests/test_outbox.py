@@ -6,12 +6,13 @@ import uuid
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
 from fleetgauge.jobs.export import deliver_samples, receipt_table
 from fleetgauge.jobs.outbox import PACE_SETTINGS, Outbox, Pace
-from fleetgauge.operators.posting import LANES, Waves
+from fleetgauge.operators.posting import LANES, Waves, _Turn
 from fleetgauge.sources.tables import AppendTable
 from fleetgauge.streaming.gauges import GaugeStream
 from tests.builders import OID, at, device, reply, sample, values
@@ -174,3 +175,15 @@ def test_limits_come_from_arguments_then_settings_then_defaults(spark, pace):
     assert Pace.of(spark, tasks_per_collector=5, unit_size=None) == Pace(unit_size=7, tasks_per_collector=5)
     with pytest.raises(ValueError, match="positive"):
         Pace(in_flight=0)
+
+
+def test_a_task_builds_each_endpoint_once():
+    class Recording(list):
+        def post(self, endpoint, body, content_type):
+            self.append(endpoint)
+            return "HTTP/1.1 200 OK"
+
+    endpoints = [{"scheme": "http", "host": "ab"[n % 2], "port": 80, "path": "/"} for n in range(10)]
+    documents, posted = pa.record_batch({"endpoint": endpoints, "body": ["{}"] * 10}), Recording()
+    assert len(_Turn(max_timeouts=3, deadline=float("inf")).post_each(posted, documents)) == 10
+    assert [endpoint._asdict() for endpoint in posted] == endpoints and len(set(map(id, posted))) == 2
