@@ -1,7 +1,8 @@
 """Messages wait in the state store in parcels, and come out of it unchanged."""
 
-from fleetgauge.streaming.polls import PollStream
-from tests.builders import request, values
+from fleetgauge.sources.transports import RehearsalTransport
+from fleetgauge.streaming.polls import CollectorStream, PollStream
+from tests.builders import OID, device, reply, request, values
 from tests.feeding import feed
 
 
@@ -10,3 +11,13 @@ def test_the_state_has_a_key_for_many_messages(spark, make_fleet, output):
     assert feed(job, *(request(n, 30, f"d{n}") for n in range(500))) == []
     assert spark.read.format("statestore").load(job.checkpoint).count() == 1
     assert values(job.finish(), "poll_id", "outcome") == [(n, "exhausted") for n in range(500)]
+
+
+def test_copies_in_different_parcels_count_once(make_fleet, output):
+    fleet = make_fleet(targets=[device(1, "a")], oid_files=[("list", OID)])
+    job = CollectorStream(fleet, output, RehearsalTransport(), state_stores=1)
+    feed(job, request(1, 30), request(1, 30), reply(2, 30.5))
+    feed(job, reply(2, 30.5))
+    assert values(job.finish(), "poll_id") == [1]
+    counts = dict(values(job.ledger(), "stage", "n_items"))
+    assert counts == {"datagram": 2, "poll": 1, "convert": 1, "export": 1}
