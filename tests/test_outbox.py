@@ -13,6 +13,7 @@ from pyspark import TaskContext
 from fleetgauge.jobs.export import deliver_samples, receipt_table
 from fleetgauge.jobs.outbox import PACE_SETTINGS, Outbox, Pace
 from fleetgauge.operators.posting import LANES, Waves, _Turn
+from fleetgauge.scaling.scratch import Workspace
 from fleetgauge.sources.tables import AppendTable
 from fleetgauge.streaming.gauges import GaugeStream
 from tests.builders import OID, at, device, reply, sample, values
@@ -152,6 +153,23 @@ def test_a_collector_never_has_more_tasks_than_its_limit(make_fleet, pace, outpu
     assert sorted(tasks.values()) == [1, 2, 2, 2, 2] and len({wave for wave, _ in tasks}) == 3
 
 
+def test_cached_documents_are_stored_only_to_divide_them_into_waves(spark, posts, output, monkeypatch):
+    endpoint = "struct('http' AS scheme, 'h' AS host, 80 AS port, '/' AS path) AS endpoint"
+    fixed = "'a' AS target", "timestamp_seconds(id) AS ts", "'http://h' AS endpoint_url", endpoint
+    documents = spark.range(40).selectExpr("id AS sample_id", "string(id) AS body", *fixed)
+    copies, store = [], Workspace.store
+
+    def noting_copies(work, rows, partition_by=()):
+        copies.append(list(partition_by))
+        return store(work, rows, partition_by)
+
+    monkeypatch.setattr(Workspace, "store", noting_copies)
+    receipts, pace = receipt_table(spark, output, "sample_id"), Pace(unit_size=10, tasks_per_collector=2)
+    Outbox(receipts, f"{output}/outbox", flaky_transport(posts, []), pace).send(documents, is_cached=True)
+    assert values(receipts.read(), "sample_id") == list(range(40)) and posted_once(posts) == 40
+    assert copies == [["wave"]]
+
+
 def test_a_wave_does_not_grow_with_the_backlog_and_needs_no_window(spark):
     rows = spark.range(9).selectExpr("id", "struct('h' AS host, 80 AS port) AS endpoint")
     for backlog in (10**3, 10**10):

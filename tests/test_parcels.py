@@ -1,8 +1,10 @@
 """Messages wait in the state store in parcels, and come out of it unchanged."""
 
+from fleetgauge.operators.packets import decode_each
+from fleetgauge.scaling.scratch import materialize
 from fleetgauge.sources.transports import RehearsalTransport
 from fleetgauge.streaming.polls import CollectorStream, PollStream
-from tests.builders import OID, device, reply, request, values
+from tests.builders import OID, at, device, reply, request, values
 from tests.feeding import feed
 
 
@@ -13,6 +15,42 @@ def test_the_state_has_a_key_for_many_messages(spark, make_fleet, output):
     assert values(job.finish(), "poll_id", "outcome") == [(n, "exhausted") for n in range(500)]
 
 
+def test_a_parcel_gathers_the_messages_of_many_arrow_batches(spark, make_fleet, configure, output):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 10})
+    job = PollStream(make_fleet(), output, state_stores=1)
+    assert feed(job, *(request(n, 30 + 60 * (n % 5), f"d{n}") for n in range(500))) == []
+    assert spark.read.format("statestore").load(job.checkpoint).count() == 5
+    assert values(job.finish(), "poll_id", "ts") == [(n, at(30 + 60 * (n % 5))) for n in range(500)]
+
+
+def test_copies_are_dropped_by_the_sort_of_their_socket(make_fleet, frame, either_way, output):
+    packets = frame("packets", [request(1, 0), reply(2, 0.5), request(3, 60), request(4, 0, "b")])
+    homes = "explode(IF(packet_id = 3, array(false, false), array(false, false, false, true, false))) AS is_home"
+    polls = PollStream(make_fleet(), output).conclude(materialize(decode_each(packets).selectExpr("*", homes)))
+    assert values(polls, "poll_id", "attempts", "reply_packet_id") == [(1, 1, 2), (4, 1, None)]
+
+
+def test_released_messages_are_shuffled_once_by_socket_and_once_by_poll(make_fleet, frame, output):
+    released = materialize(decode_each(frame("packets", [request(1, 0)])).selectExpr("*", "true AS is_home"))
+    plan = PollStream(make_fleet(), output).conclude(released)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_a_large_release_gets_more_tasks_and_no_method_too_long_to_compile(spark, make_fleet, monkeypatch, output):
+    names, seen = ("spark.sql.shuffle.partitions", "spark.sql.codegen.hugeMethodLimit"), []
+
+    def note_settings(job, released, batch_id):
+        seen.append([int(released.sparkSession.conf.get(name)) for name in names])
+
+    monkeypatch.setattr("fleetgauge.scaling.sizes._ROWS_PER_TASK", 10)
+    monkeypatch.setattr(PollStream, "store_polls", note_settings)
+    job, usual = PollStream(make_fleet(), output, state_stores=2), [spark.conf.get(name) for name in names]
+    feed(job, *(request(n, 30, f"d{n}") for n in range(95)), request(95, 900))
+    feed(job, request(96, 1800))
+    assert seen == [[10, 8000], [2, 8000]]
+    assert [spark.conf.get(name) for name in names] == usual
+
+
 def test_copies_in_different_parcels_count_once(make_fleet, output):
     fleet = make_fleet(targets=[device(1, "a")], oid_files=[("list", OID)])
     job = CollectorStream(fleet, output, RehearsalTransport(), state_stores=1)
